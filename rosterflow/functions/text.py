@@ -40,8 +40,8 @@ def shape(text: Column | str) -> Column:
 def folder_name(text: Column | str) -> Column:
     """A short ASCII name for the folder that holds the rows with this value.
 
-    File systems limit the length and the characters of a name, and Spark reads an empty one as null,
-    so data values never name a folder directly. Plain values keep their spelling.
+    File systems limit the length and the characters of a name, and Spark reserves some names for
+    null, so data values never name a folder directly. Plain values keep their spelling.
     """
     encoded = F.url_encode(text)
-    return F.when(F.length(encoded).between(1, 64), encoded).otherwise(F.sha2(text, 256))
+    return F.when(encoded.rlike(r"\A(?!__).{1,64}\z"), encoded).otherwise(F.sha2(text, 256))

@@ -13,9 +13,9 @@ from rosterflow.functions.text import normalise, shape
 EVIDENCE = ("first_name", "last_name", "phone", "post_code")
 
 # The world has fewer countries than this, so rarer values are damaged addresses and are not learnt.
-# Together the two limits keep the model, which every task gets, under 20 MB.
 _MAX_COUNTRIES = 300
-_HASHED_CLUES = 1 << 13
+# Countries times hashed clues. This keeps the model, which every task gets, at 4 MB.
+_MODEL_WEIGHTS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -33,28 +33,30 @@ class CountryModel:
         if not countries:
             raise ValueError("No user has a country to learn from.")
         labelled = users.withColumn("label", F.array_position(F.lit(countries), F.col("country")) - 1.0)
-        return cls(NaiveBayes(smoothing=0.01).fit(_with_features(labelled.where("label >= 0"))), countries)
+        examples = _with_features(labelled.where("label >= 0"), _MODEL_WEIGHTS // len(countries))
+        return cls(NaiveBayes(smoothing=0.01).fit(examples), countries)
 
     def predict(self, users: DataFrame) -> DataFrame:
         """Add ``predicted_country`` and the model's ``confidence`` in it."""
-        return self.classifier.transform(_with_features(users)).select(
+        return self.classifier.transform(_with_features(users, self.classifier.numFeatures)).select(
             *users.columns,
             F.get(F.lit(self.countries), F.col("prediction").cast("int")).alias("predicted_country"),
             F.array_max(vector_to_array("probability")).alias("confidence"),
         )
 
 
-def _with_features(users: DataFrame) -> DataFrame:
-    """Countries differ in how they lay out numbers, how their codes begin, and in their letters."""
+def _with_features(users: DataFrame, size: int) -> DataFrame:
+    """Countries differ in how they lay out numbers, in their names and in the letters of those."""
     phone, post_code = shape(normalise("phone")), shape(normalise("post_code"))
     name = F.lower(F.concat_ws(" ", "first_name", "last_name"))
     clues = {
         "phone": phone,
         "post": post_code,
         "both": F.concat(phone, F.lit("|"), post_code),
-        "zone": F.concat(post_code, F.substring(F.trim("post_code"), 1, 1)),
+        "first": normalise("first_name"),
+        "last": normalise("last_name"),
     }
     tagged = F.array_compact(F.array(*(F.concat(F.lit(f"{tag}:"), clue) for tag, clue in clues.items())))
     letters = F.array_distinct(F.regexp_extract_all(name, F.lit(r"[^\p{ASCII}]"), 0))
-    hashing = HashingTF(numFeatures=_HASHED_CLUES, inputCol="clues", outputCol="features")
+    hashing = HashingTF(numFeatures=size, inputCol="clues", outputCol="features")
     return hashing.transform(users.withColumn("clues", F.concat(tagged, letters)))

@@ -20,8 +20,7 @@ def compare_pairs(pairs: DataFrame, users: DataFrame) -> DataFrame:
     The evidence is one edit distance per trait. It ignores the ids and is the same for both orders
     of a pair.
     """
-    traits = _traits()
-    described = users.select("id", F.array(*traits).alias("traits"))
+    described = users.select("id", F.array(*_traits()).alias("traits"))
     distances = F.zip_with("left_traits", "right_traits", _distance)
     return (
         pairs.join(described.toDF("left_id", "left_traits"), "left_id")
@@ -44,7 +43,8 @@ class SamePersonModel:
             array_to_vector("evidence").alias("features"), F.col("same_person").cast("double").alias("label")
         )
         total, matches = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        learner = RandomForestClassifier(numTrees=40, maxDepth=6, minInstancesPerNode=2, seed=1)
+        # Trees differ by their features only: resampling rows would tie the model to the order of the rows.
+        learner = RandomForestClassifier(numTrees=30, maxDepth=5, minInstancesPerNode=3, bootstrap=False, seed=1)
         return cls(learner.fit(examples) if 0 < matches < total else None, matches / total if total else 0.0)
 
     def score(self, compared: DataFrame) -> DataFrame:
@@ -63,11 +63,11 @@ def _traits() -> list[Column]:
         real_phone("phone"),
         date_of("dob").cast("string"),
         F.col("registered_date"),
-        F.col("picture"),
+        F.md5("picture"),  # A picture can be a huge inline image, and is either the same or not.
     ]
 
 
 def _distance(left: Column, right: Column) -> Column:
     # Beyond its threshold Spark answers -1, which pmod turns into the threshold plus one.
     edits = F.pmod(F.levenshtein(left, right, _MAX_EDITS), F.lit(_MAX_EDITS + 2))
-    return F.when(left.isNotNull() & right.isNotNull(), edits).otherwise(_UNKNOWN)
+    return F.when(left == right, 0).when(left != right, edits).otherwise(_UNKNOWN)

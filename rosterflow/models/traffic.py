@@ -44,17 +44,23 @@ class TrafficModel:
             .withColumn("total", F.sum("count").over(Window.partitionBy("day")))
             .withColumn("weight", F.expr(f"count * pow(2, day / {_HALF_LIFE_DAYS})"))
         )
-        terms = ("1", "day", "total", "day * day", "day * total")
+        terms = ("1", "day", "total", "day * day", "day * total", "total * total")
         week = history.groupBy(F.pmod("hour", F.lit(WEEK_HOURS))).agg(*(F.expr(f"sum(weight * {t})") for t in terms))
         sums = np.zeros((7, 24, len(terms)))
         for hour, *values in week.collect():
             sums[divmod(hour, 24)] = values
 
-        weight, day, total, day_squared, day_total = sums.sum(axis=1).T
+        weight, day, total, day_squared, day_total, total_squared = sums.sum(axis=1).T
         mean_day, mean_total = (np.divide(s, weight, out=np.zeros(7), where=weight > 0) for s in (day, total))
-        spread = (day_squared - day * mean_day).sum()
-        # Growth shows only between days of the same weekday, so it takes more than one week.
-        growth = (day_total - day * mean_total).sum() / spread if spread > weight.sum() else 0.0
+        day_spread = (day_squared - day * mean_day).sum()
+        total_spread = (total_squared - total * mean_total).sum()
+        covariance = (day_total - day * mean_total).sum()
+        # Growth shows only between days of the same weekday, so it takes more than one week. It is
+        # trusted as far as it explains the differences between those days.
+        growth = 0.0
+        if day_spread > weight.sum() and total_spread > 0:
+            explained = min(1.0, covariance**2 / (day_spread * total_spread))
+            growth = explained * covariance / day_spread
         shares = sums[:, :, 0].sum(axis=0) / (weight.sum() or 1.0)
         return cls((mean_total - growth * mean_day).tolist(), float(growth), shares.tolist())
 

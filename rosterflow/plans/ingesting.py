@@ -89,16 +89,17 @@ def ingest_users_restart(spark: SparkSession, data_dir: str, output: str | None
     return table.read_with_refs()
 
 
+def default_rules() -> dict[str, Column]:
+    """A message must be readable and have an email."""
+    return {"unreadable": F.col("form") == "object", "no_email": F.isnotnull("email")}
+
+
 def ingest_with_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None, rules: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Stream the log into an empty user table while setting bad messages aside; list both tables.
-
-    Unless ``rules`` are given, a message must be readable and have an email.
-    """
+    """Stream the log into an empty user table while setting bad messages aside; list both tables."""
     output = output or fresh_path(spark, "consumer")
-    if rules is None:
-        rules = {"unreadable": F.col("form") == "object", "no_email": F.isnotnull("email")}
+    rules = default_rules() if rules is None else rules
     table = ParquetUserTable.private(spark, output)
     quarantine = Quarantine(rules, BatchTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA))
     Consumer(table, quarantine).run(stream_messages(spark, data_dir), Run(f"{output}/checkpoint", Drain()))

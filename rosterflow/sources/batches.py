@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.operators.rows import latest_per_key
 from rosterflow.sources.tables import stream_parquet
-from rosterflow.storage import list_folder, make_folder, rename
+from rosterflow.storage import exists, list_folder, make_folder, rename
 
 COMPACT_AFTER = 32
 
@@ -41,7 +41,9 @@ class BatchTable:
         return _next_number(list_folder(self.spark, self.path))
 
     def read(self) -> DataFrame:
-        return self._scan(list_folder(self.spark, self.path))
+        if not exists(self.spark, self.path):
+            return self._scan([])
+        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
     def read_batch(self, label: str) -> DataFrame:
         return self._scan([name for name in list_folder(self.spark, self.path) if _label_of(name) == label])

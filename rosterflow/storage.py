@@ -44,6 +44,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.isFile(location)
@@ -56,8 +61,10 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless ``path`` exists."""
     files, location = _locate(spark, path)
-    files.mkdirs(location)
+    if not files.exists(location):
+        files.mkdirs(location)
 
 
 def list_folder(spark: SparkSession, path: str) -> list[str]:
