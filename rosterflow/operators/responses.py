@@ -1,7 +1,5 @@
 """API responses to flat user profiles. Every operator works on batches and on streams."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +48,8 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     """
     parsed = with_document(responses, "document", F.when(~request_failed(), F.col("body")))
     profile = F.try_variant_get("document", "$.results[0]", profile_type("variant"))
-    missing = F.concat_ws(",", *(F.expr(f"IF(profile.{p} IS NULL, '{p}', NULL)") for p in REQUIRED_PATHS))
+    absent = ", ".join(f"IF(profile.{path} IS NULL, '{path}', NULL)" for path in REQUIRED_PATHS)
+    missing = F.expr(f"concat_ws(',', {absent})")
     reason = (
         F.when(F.isnull("status"), "transport")
         .when(request_failed(), "http_error")
@@ -65,8 +64,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
     """The accepted responses with their 11 user fields as text in place of ``body``."""
-    kept = [name for name in responses.columns if name != "body"]
-    return _accepted(responses).select(*kept, *_user_fields(_leaf_text))
+    return _with_user_fields(_accepted(responses)).selectExpr(*responses.drop("body").columns, *FIELD_PATHS)
 
 
 def profile_messages(responses: DataFrame) -> DataFrame:
@@ -77,14 +75,12 @@ def profile_messages(responses: DataFrame) -> DataFrame:
     """
     members = []
     for field, paths in FIELD_PATHS.items():
-        if field == "address":
-            value = F.to_json(format_address(*map(_leaf_text, paths)).cast("variant"))
-        else:
-            value = _leaf_json(*paths)
-        members.append(F.concat(F.lit(f'"{field}":'), value))
-    payload = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
-    return _accepted(responses).select(
-        F.col("request_id").alias("sequence"), payload.cast("binary").alias("msg_value")
+        value = f"btrim(to_json(array({field})), '[]')"
+        if field != "address":
+            value = f"IF(schema_of_variant(profile.{paths[0]}) IN ('STRING', 'VOID'), {value}, {field})"
+        members.append(f"""'"{field}":' || {value}""")
+    return _with_user_fields(_accepted(responses)).selectExpr(
+        "request_id AS sequence", f"binary('{{' || concat_ws(',', {', '.join(members)}) || '}}') AS msg_value"
     )
 
 
@@ -95,40 +91,23 @@ def flatten_typed(records: DataFrame) -> DataFrame:
     first element or one of the structs above a leaf is null.
     """
     parents = dict.fromkeys(path.rpartition(".")[0] for path in REQUIRED_PATHS if "." in path)
-    kept = [name for name in records.columns if name != "results"]
-    return (
-        records.withColumn("profile", F.get("results", 0))
-        .where(" AND ".join(f"profile.{parent} IS NOT NULL" for parent in parents))
-        .select(*kept, *_user_fields(lambda path: F.expr(f"profile.{path}")))
+    usable = records.withColumn("typed", F.get("results", 0)).where(
+        " AND ".join(f"typed.{parent} IS NOT NULL" for parent in parents)
     )
-
-
-def _user_fields(leaf: Callable[[str], Column]) -> list[Column]:
-    return [
-        (format_address(*map(leaf, paths)) if field == "address" else leaf(*paths)).alias(field)
-        for field, paths in FIELD_PATHS.items()
-    ]
+    return _with_user_fields(usable).selectExpr(*records.drop("results").columns, *FIELD_PATHS)
 
 
 def _accepted(responses: DataFrame) -> DataFrame:
-    """Accepted responses, with ``as_sent`` for the rare profile whose leaves a variant would alter.
+    """The accepted responses, with their profile once more as ``typed``, whose leaves are text.
 
-    A variant sorts the keys of an object and turns ``1.0`` into ``1``. Only profiles with such a
-    leaf pay for a second parse, which gives every leaf's text in its original order.
+    The text is read from the body, since a variant sorts an object's keys and turns ``1.0`` into ``1``.
     """
     first_result = F.get(F.from_json("body", "results array<string>")["results"], 0)
-    altered = F.expr(" OR ".join(map(_is_altered, REQUIRED_PATHS)))
-    as_sent = F.when(altered, F.from_json(first_result, profile_type("string")))
-    return evaluate_once(judge_responses(responses).where("reason IS NULL"), "as_sent", as_sent)
-
-
-def _is_altered(path: str) -> str:
-    return f"schema_of_variant(profile.{path}) NOT IN ('STRING', 'BIGINT', 'BOOLEAN', 'VOID')"
-
-
-def _leaf_text(path: str) -> Column:
-    return F.expr(f"IF(as_sent IS NULL, CAST(profile.{path} AS string), as_sent.{path})")
+    typed = F.from_json(first_result, profile_type("string"))
+    return evaluate_once(judge_responses(responses).where("reason IS NULL"), "typed", typed)
 
 
-def _leaf_json(path: str) -> Column:
-    return F.expr(f"IF(as_sent IS NOT NULL AND {_is_altered(path)}, as_sent.{path}, to_json(profile.{path}))")
+def _with_user_fields(profiles: DataFrame) -> DataFrame:
+    address = format_address(*(F.expr(f"typed.{path}") for path in FIELD_PATHS["address"]))
+    copied = [f"typed.{paths[0]} AS {field}" for field, paths in FIELD_PATHS.items() if field != "address"]
+    return profiles.selectExpr("*", *copied).withColumn("address", address)

@@ -29,7 +29,8 @@ class Running(NamedTuple):
 
 
 def offset_block() -> Column:
-    return F.shiftright("msg_offset", BLOCK_BITS)
+    """The block of a row's ``msg_offset``; rows without one come before all others."""
+    return F.expr(f"coalesce(shiftright(msg_offset, {BLOCK_BITS}), {-(2**63)}L)")
 
 
 def with_previous(messages: DataFrame, key: Sequence[str], columns: Sequence[str], keep: Column) -> DataFrame:
