@@ -28,8 +28,10 @@ from rosterflow.sources.user_tables import (
     ParquetUserTable,
     UserTable,
 )
-from rosterflow.streaming.consumer import AUDIT_SCHEMA, QUARANTINE_SCHEMA, Consumer, Quarantine
+from rosterflow.streaming.audit import Audit
+from rosterflow.streaming.consumer import Consumer
 from rosterflow.streaming.producer import Producer, polling_requests
+from rosterflow.streaming.quarantine import Quarantine
 from rosterflow.streaming.run import Drain, Run, Timed
 from rosterflow.streaming.service import run_service
 
@@ -139,8 +141,8 @@ def _consumer(spark: SparkSession, args: argparse.Namespace) -> Consumer:
     rules = {name: F.expr(condition) for name, condition in args.rule}
     return Consumer(
         _table(spark, args),
-        quarantine=Quarantine(rules, BatchTable(spark, args.quarantine, QUARANTINE_SCHEMA)) if rules else None,
-        audit=BatchTable(spark, args.audit, AUDIT_SCHEMA) if args.audit else None,
+        quarantine=Quarantine(spark, args.quarantine, rules) if rules else None,
+        audit=Audit(spark, args.audit) if args.audit else None,
         preview_rows=args.preview,
         id_salt=args.id_salt,
     )

@@ -22,10 +22,12 @@ def address_piece(address: Column | str, name: str) -> Column:
 
     Pieces are counted from the end, because a street can hold commas of its own.
     """
-    pieces = F.split(address, _SEPARATOR)
-    count = F.size(pieces)
+    places = F.substring_index(address, _SEPARATOR, -3)
+    street_length = F.length(address) - F.length(places) - len(_SEPARATOR)
     if name == "street":
-        piece = F.array_join(F.slice(pieces, 1, count - 3), _SEPARATOR)
+        piece = F.left(address, street_length)
     else:
-        piece = F.get(pieces, count - len(ADDRESS_PIECES) + ADDRESS_PIECES.index(name))
-    return F.when(count >= len(ADDRESS_PIECES), F.when(~piece.rlike(rf"\A({_ABSENT}| *)\z"), piece))
+        from_end = ADDRESS_PIECES.index(name) - len(ADDRESS_PIECES)
+        piece = F.substring_index(F.substring_index(address, _SEPARATOR, from_end), _SEPARATOR, 1)
+    is_complete = F.octet_length(places) < F.octet_length(address)
+    return F.when(is_complete & (piece != _ABSENT) & (F.trim(piece) != ""), piece)

@@ -3,6 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The Spark types that parsed JSON can have, which differ in their first three letters.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "OBJECT": "object",
+    "ARRAY": "array",
+}
+
 
 def encode_json(record: Column) -> Column:
     """A struct as UTF-8 JSON, with its fields in order and its nulls written out."""
@@ -21,5 +33,5 @@ def decode_text(value: Column) -> Column:
 
 def json_type(variant: Column | str) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``; null for a missing value."""
-    spark_type = F.lower(F.regexp_extract(F.schema_of_variant(variant), "[A-Z]+", 0))
-    return F.regexp_replace(F.regexp_replace(spark_type, "bigint|decimal|double", "number"), "void", "null")
+    names = F.map_from_arrays(F.lit([name[:3] for name in _JSON_TYPES]), F.lit(list(_JSON_TYPES.values())))
+    return names[F.substring(F.schema_of_variant(variant), 1, 3)]

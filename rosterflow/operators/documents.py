@@ -1,4 +1,4 @@
-"""Parsing JSON of unknown shape into variants."""
+"""Strict parsing of JSON whose shape is not known beforehand."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ def accept_repeated_keys(spark: SparkSession) -> None:
 
 
 def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add ``text`` as a variant column, which is null unless the whole text is one standard JSON value.
+    """Add ``text`` parsed for :func:`document_part`; null unless all of it is one standard JSON value.
 
     Spark stops reading after the first value and overlooks anything behind it. The text is therefore
     parsed as ``[<text>, <hash of the text>]``: the hash comes second only if nothing else is there.
@@ -24,6 +24,15 @@ def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
     accept_repeated_keys(rows.sparkSession)
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    document = F.when(whole, F.try_variant_get("_sealed", "$[0]", "variant"))
-    return evaluate_once(evaluate_once(rows, "_sealed", sealed), name, document).drop("_sealed")
+    is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
+    return evaluate_once(rows, name, sealed).withColumn(name, F.when(is_whole, F.col(name)))
+
+
+def document_part(name: str, path: str = "", as_type: str = "variant") -> Column:
+    """The part of a document at a path such as ``.results[0]``; null if it is absent or of another type."""
+    return F.try_variant_get(name, f"$[0]{path}", as_type)
+
+
+def document_element(name: str, index: Column) -> Column:
+    """An element of a document that is an array, as a variant."""
+    return F.try_variant_get(name, F.format_string("$[0][%d]", index), "variant")

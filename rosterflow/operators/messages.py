@@ -1,6 +1,11 @@
-"""Topic messages to user rows and back. Every operator works on batches and on streams."""
+"""Topic messages to user rows and back. Every operator works on batches and on streams.
+
+Expressions that every micro-batch needs are cached, as each node of one costs a call into the JVM.
+"""
 
 from collections.abc import Sequence
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +20,9 @@ DEFAULT_ID_SALT = "v1"
 
 JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
 
+# The key "id" in either kind of quotes, and the start of a JSON escape for one of its letters.
+_ID_MARKS = (b'"id"', b"'id'", rb"\u006")
+
 
 def of_topic(log: DataFrame, topic: str = USER_TOPIC) -> DataFrame:
     return log.where(F.col("topic") == topic)
@@ -47,6 +55,13 @@ def parse_messages(messages: DataFrame, columns: Sequence[str] = USER_COLUMNS) -
     )
 
 
+@cache
+def may_have_id() -> Column:
+    """False if a message certainly has no ``id`` key. A byte search, at a fraction of the cost of a parse."""
+    found = reduce(or_, (F.contains("msg_value", F.lit(mark)) for mark in _ID_MARKS))
+    return F.isnotnull("msg_value") & found
+
+
 def assign_ids(parsed: DataFrame, new_id: Column | None = None) -> DataFrame:
     """Give every row a UUID in ``id``: the supplied one if it is valid, else ``new_id``.
 
@@ -55,12 +70,17 @@ def assign_ids(parsed: DataFrame, new_id: Column | None = None) -> DataFrame:
     stay separate users and a message that is read twice gets the same id.
     """
     new_id = id_from_position() if new_id is None else new_id
-    return (
-        parsed.withColumns({"raw_id": F.col("id"), "supplied_id": canonical_uuid(F.col("id"))})
-        .withColumns({"id": F.coalesce("supplied_id", new_id), "id_generated": F.isnull("supplied_id")})
-    )
+    checked = parsed.withColumns({"raw_id": F.col("id"), "supplied_id": supplied_id()})
+    return checked.withColumns({"id": F.coalesce("supplied_id", new_id), "id_generated": F.isnull("supplied_id")})
+
+
+@cache
+def supplied_id() -> Column:
+    """The canonical form of a parsed ``id``; null if it is missing or invalid."""
+    return canonical_uuid(F.col("id"))
 
 
+@cache
 def id_from_position(salt: str = DEFAULT_ID_SALT) -> Column:
     return derived_uuid(salt, "topic", *POSITION)
 
@@ -72,9 +92,9 @@ def user_ref() -> Column:
 
 def account_updates(messages: DataFrame, fields: Sequence[str] = USER_FIELDS) -> DataFrame:
     """Messages that name an account: its canonical ``id``, ``fields``, position and ``msg_ts``."""
-    parsed = parse_messages(messages, ["id", *fields])
+    parsed = parse_messages(messages.where(may_have_id()), ["id", *fields])
     return (
-        evaluate_once(parsed, "_account", canonical_uuid(F.col("id")))
+        evaluate_once(parsed, "_account", supplied_id())
         .where("_account IS NOT NULL")
         .selectExpr("_account AS id", *fields, *POSITION, "msg_ts")
     )
@@ -82,7 +102,7 @@ def account_updates(messages: DataFrame, fields: Sequence[str] = USER_FIELDS) ->
 
 def signups(messages: DataFrame) -> DataFrame:
     """Parsed messages that describe a new user: no valid id, and at least one user field."""
-    return parse_messages(messages).where(canonical_uuid(F.col("id")).isNull() & has_user_fields()).drop("id")
+    return parse_messages(messages).where(supplied_id().isNull() & has_user_fields()).drop("id")
 
 
 def has_user_fields() -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.address import format_address
-from rosterflow.operators.documents import with_document
+from rosterflow.operators.documents import document_part, with_document
 from rosterflow.operators.rows import evaluate_once
 from rosterflow.schemas import profile_type
 
@@ -41,13 +41,12 @@ def request_failed() -> Column:
 def judge_responses(responses: DataFrame) -> DataFrame:
     """Parse each ``body`` once and decide whether it holds a usable profile.
 
-    Adds ``document`` (the body as a variant), ``profile`` (its first result; later ones are ignored),
+    Adds ``document`` (the parsed body), ``profile`` (its first result; later ones are ignored),
     ``reason`` (the first of :data:`REJECT_REASONS` that applies, null if accepted) and, for
     ``missing_path``, the comma-separated ``missing_paths``. The leaves of ``profile`` are variants,
     which tells a JSON null, which is accepted, from a missing key, which is not.
     """
     parsed = with_document(responses, "document", F.when(~request_failed(), F.col("body")))
-    profile = F.try_variant_get("document", "$.results[0]", profile_type("variant"))
     absent = ", ".join(f"IF(profile.{path} IS NULL, '{path}', NULL)" for path in REQUIRED_PATHS)
     missing = F.expr(f"concat_ws(',', {absent})")
     reason = (
@@ -55,11 +54,19 @@ def judge_responses(responses: DataFrame) -> DataFrame:
         .when(request_failed(), "http_error")
         .when(F.isnull("document"), "bad_json")
         .when(missing == "", None)
-        .when(F.isnull(F.try_variant_get("document", "$.results[0]", "variant")), "no_result")
+        .when(F.isnull(first_result()), "no_result")
         .otherwise("missing_path")
     )
-    judged = evaluate_once(evaluate_once(parsed, "profile", profile), "reason", reason)
-    return judged.withColumn("missing_paths", F.when(F.col("reason") == "missing_path", missing))
+    return (
+        parsed.transform(evaluate_once, "profile", first_result(profile_type("variant")))
+        .transform(evaluate_once, "reason", reason)
+        .withColumn("missing_paths", F.when(F.col("reason") == "missing_path", missing))
+    )
+
+
+def first_result(as_type: str = "variant") -> Column:
+    """The first element of ``results`` in the ``document`` of a judged response."""
+    return document_part("document", ".results[0]", as_type)
 
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
@@ -73,14 +80,10 @@ def profile_messages(responses: DataFrame) -> DataFrame:
     The value is a JSON object of the 11 user fields. Leaves keep the JSON type that the API gave
     them, so a numeric post code stays a number.
     """
-    members = []
-    for field, paths in FIELD_PATHS.items():
-        value = f"btrim(to_json(array({field})), '[]')"
-        if field != "address":
-            value = f"IF(schema_of_variant(profile.{paths[0]}) IN ('STRING', 'VOID'), {value}, {field})"
-        members.append(f"""'"{field}":' || {value}""")
-    return _with_user_fields(_accepted(responses)).selectExpr(
-        "request_id AS sequence", f"binary('{{' || concat_ws(',', {', '.join(members)}) || '}}') AS msg_value"
+    members = F.concat_ws(",", *map(_json_member, FIELD_PATHS))
+    return _with_user_fields(_accepted(responses)).select(
+        F.col("request_id").alias("sequence"),
+        F.concat(F.lit("{"), members, F.lit("}")).cast("binary").alias("msg_value"),
     )
 
 
@@ -101,13 +104,26 @@ def _accepted(responses: DataFrame) -> DataFrame:
     """The accepted responses, with their profile once more as ``typed``, whose leaves are text.
 
     The text is read from the body, since a variant sorts an object's keys and turns ``1.0`` into ``1``.
+    If later results do not fit the schema, the first is cut out and parsed on its own.
     """
-    first_result = F.get(F.from_json("body", "results array<string>")["results"], 0)
-    typed = F.from_json(first_result, profile_type("string"))
-    return evaluate_once(judge_responses(responses).where("reason IS NULL"), "typed", typed)
+    schema = profile_type("string")
+    whole = F.from_json("body", f"results array<{schema}>, misfit string", {"columnNameOfCorruptRecord": "misfit"})
+    first_alone = F.from_json(F.get(F.from_json("body", "results array<string>")["results"], 0), schema)
+    typed = F.when(F.isnull("_whole.misfit"), F.get("_whole.results", 0)).otherwise(first_alone)
+    accepted = judge_responses(responses).where("reason IS NULL")
+    return evaluate_once(accepted, "_whole", whole).withColumn("typed", typed)
 
 
 def _with_user_fields(profiles: DataFrame) -> DataFrame:
     address = format_address(*(F.expr(f"typed.{path}") for path in FIELD_PATHS["address"]))
     copied = [f"typed.{paths[0]} AS {field}" for field, paths in FIELD_PATHS.items() if field != "address"]
     return profiles.selectExpr("*", *copied).withColumn("address", address)
+
+
+def _json_member(field: str) -> Column:
+    """``"<field>":<value>``. The text of any leaf but a string or a null is JSON already."""
+    value = f"btrim(to_json(array({field})), '[]')"
+    if field != "address":
+        (path,) = FIELD_PATHS[field]
+        value = f"IF(schema_of_variant(profile.{path}) IN ('STRING', 'VOID'), {value}, {field})"
+    return F.expr(f"""concat('"{field}":', {value})""")

@@ -33,17 +33,18 @@ def with_reject_reason(rows: DataFrame, rules: Mapping[str, Column]) -> DataFram
 
 
 def latest_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], totals: Sequence[Column] = ()
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], totals: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Keep, for each key, the whole row that sorts last by ``order``; nulls sort first.
 
     This is an aggregate, not a window, so every task reduces its own rows first and a hot key sends
-    one row per task to the shuffle. ``totals`` are further aggregates over all rows of the key.
+    one row per task to the shuffle. ``totals`` adds or replaces columns by aggregates over the key.
     """
-    others = _quoted([name for name in rows.columns if name not in key])
+    totals = totals or {}
+    others = _quoted([name for name in rows.columns if name not in key and name not in totals])
     winner = F.expr(f"max_by(struct({others}), struct({_quoted(order)})) AS _winner")
-    grouped = rows.groupBy(*key).agg(winner, *totals)
-    return grouped.selectExpr(*("_winner.*" if name == "_winner" else f"`{name}`" for name in grouped.columns))
+    grouped = rows.groupBy(*key).agg(winner, *(total.alias(name) for name, total in totals.items()))
+    return grouped.selectExpr(*key, "_winner.*", *totals)
 
 
 def _quoted(names: Sequence[str]) -> str:

@@ -25,10 +25,12 @@ def field_usage(messages: DataFrame) -> DataFrame:
     text = F.col("msg_value").cast("string")
     # The consumer also reads single-quoted JSON, which has to be rewritten before it makes a variant.
     rewritten = F.to_json(F.from_json(text, "map<string, variant>", JSON_OPTIONS))
-    members = F.coalesce(F.try_parse_json(text), F.try_parse_json(rewritten)).try_cast("map<string, variant>")
+    documents = messages.select("msg_ts", F.coalesce(F.try_parse_json(text), F.try_parse_json(rewritten)).alias("json"))
+    members = messages.sparkSession.tvf.variant_explode(F.col("json").outer())
     return (
-        messages.select("msg_ts", F.explode(members).alias("field_name", "value"))
-        .groupBy("field_name", json_type("value").alias("json_type"))
+        documents.lateralJoin(members)
+        .where("key IS NOT NULL")  # The elements of an array have none.
+        .groupBy(F.col("key").alias("field_name"), json_type("value").alias("json_type"))
         .agg(
             F.col("field_name").isin(*USER_COLUMNS).alias("in_schema"),
             F.count("*").alias("messages"),

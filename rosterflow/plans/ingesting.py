@@ -7,18 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.dates import utc_day
-from rosterflow.functions.ids import canonical_uuid
-from rosterflow.operators.messages import assign_ids, parse_messages
+from rosterflow.operators.messages import assign_ids, may_have_id, parse_messages, supplied_id
 from rosterflow.plans.producing import publish_responses
 from rosterflow.schemas import POSITION, USER_COLUMNS
-from rosterflow.sources.batches import BatchTable
 from rosterflow.sources.tables import read_messages, read_table, stream_messages
 from rosterflow.sources.topics import FolderTopic
 from rosterflow.sources.user_tables import ParquetUserTable
 from rosterflow.storage import fresh_path
-from rosterflow.streaming.consumer import AUDIT_SCHEMA, QUARANTINE_SCHEMA, Consumer, Quarantine
+from rosterflow.streaming.audit import Audit
+from rosterflow.streaming.consumer import Consumer
+from rosterflow.streaming.quarantine import Quarantine, default_rules
 from rosterflow.streaming.replay import Replay
-from rosterflow.streaming.run import Batch, Drain, Run, Schedule
+from rosterflow.streaming.run import Batch, Drain, Run, Timed
 
 PREVIEW_ROWS = 20
 
@@ -43,15 +43,21 @@ def bootstrap_user_table(spark: SparkSession, data_dir: str, output: str | None
 
 
 def ingest_users(
-    spark: SparkSession, data_dir: str, output: str | None = None, schedule: Schedule = Drain()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    follow: bool = False,
+    interval_seconds: float = Timed.interval_seconds,
+    limit_seconds: float = Timed.limit_seconds,
 ) -> DataFrame:
     """Stream the retained log into an empty user table and return the table.
 
-    The log is finite, so the stream ends with it. ``Timed()`` gives the pace of a live consumer
-    instead: a batch every 5 seconds for 300 seconds.
+    The stream ends with the log. With ``follow`` it goes on looking for new messages every
+    ``interval_seconds`` (5) until ``limit_seconds`` (300) have passed.
     """
     output = output or fresh_path(spark, "consumer")
     table = ParquetUserTable.private(spark, output)
+    schedule = Timed(interval_seconds, limit_seconds) if follow else Drain()
     Consumer(table).run(stream_messages(spark, data_dir), Run(f"{output}/checkpoint", schedule))
     return table.read_with_refs()
 
@@ -89,23 +95,17 @@ def ingest_users_restart(spark: SparkSession, data_dir: str, output: str | None
     return table.read_with_refs()
 
 
-def default_rules() -> dict[str, Column]:
-    """A message must be readable and have an email."""
-    return {"unreadable": F.col("form") == "object", "no_email": F.isnotnull("email")}
-
-
 def ingest_with_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None, rules: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Stream the log into an empty user table while setting bad messages aside; list both tables."""
     output = output or fresh_path(spark, "consumer")
-    rules = default_rules() if rules is None else rules
     table = ParquetUserTable.private(spark, output)
-    quarantine = Quarantine(rules, BatchTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA))
+    quarantine = Quarantine(spark, f"{output}/quarantine", default_rules() if rules is None else rules)
     Consumer(table, quarantine).run(stream_messages(spark, data_dir), Run(f"{output}/checkpoint", Drain()))
 
-    rejects = parse_messages(quarantine.table.read(), ["id", "email", "username"]).withColumns(
-        {"destination": F.lit("quarantine"), "supplied_id": canonical_uuid(F.col("id"))}
+    rejects = parse_messages(quarantine.read(), ["id", "email", "username"]).withColumns(
+        {"destination": F.lit("quarantine"), "supplied_id": supplied_id()}
     )
     users = table.versions.read().withColumns(
         {"destination": F.lit("table"), "supplied_id": F.expr("IF(id_generated, NULL, id)")}
@@ -118,7 +118,7 @@ def ingest_with_quarantine(
 def ingest_batch_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the log into an empty user table one day at a time, and return each batch's audit row."""
     output = output or fresh_path(spark, "consumer")
-    audit = BatchTable(spark, f"{output}/audit", AUDIT_SCHEMA)
+    audit = Audit(spark, f"{output}/audit")
     replay = Replay.by_day(read_messages(spark, data_dir), f"{output}/replay")
     consumer = Consumer(ParquetUserTable.private(spark, output), audit=audit)
     consumer.run(replay.stream(), Run(f"{output}/checkpoint", replay))
@@ -135,7 +135,7 @@ def parse_user_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def changed_ids(messages: DataFrame) -> DataFrame:
     """Messages whose supplied id is stored in another spelling, or is replaced because it is invalid."""
     return (
-        assign_ids(parse_messages(messages, ["id"]))
+        assign_ids(parse_messages(messages.where(may_have_id()), ["id"]))
         .where("raw_id != '' AND raw_id IS DISTINCT FROM supplied_id")
         .selectExpr(
             *POSITION,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.dates import as_utc
 from rosterflow.functions.ids import canonical_uuid
 from rosterflow.functions.json_values import decode_text
-from rosterflow.operators.messages import account_updates, assign_ids, parse_messages, user_ref
+from rosterflow.operators.messages import account_updates, assign_ids, may_have_id, parse_messages, user_ref
 from rosterflow.operators.rows import evaluate_once, latest_per_key
 from rosterflow.plans.ingesting import copy_of_stored_users
 from rosterflow.schemas import LOG_ORDER, POSITION, USER_COLUMNS, USER_FIELDS
@@ -30,9 +30,9 @@ def merge_messages(users: DataFrame, messages: DataFrame) -> DataFrame:
     """The users after all messages, as the consumer would leave them, with each row's ``outcome``."""
     incoming = assign_ids(parse_messages(messages)).select(*USER_COLUMNS, *POSITION, "id_generated")
     versions = incoming.unionByName(users.select(*USER_COLUMNS), allowMissingColumns=True)
-    was_stored = F.bool_or(F.isnull("msg_offset")).alias("was_stored")
+    was_stored = F.bool_or(F.isnull("msg_offset"))
     outcome = F.when(F.isnull("msg_offset"), "kept").when(F.col("was_stored"), "overwritten")
-    return latest_per_key(versions, ["id"], LOG_ORDER, [was_stored]).select(
+    return latest_per_key(versions, ["id"], LOG_ORDER, {"was_stored": was_stored}).select(
         user_ref(), *USER_COLUMNS, outcome.otherwise("inserted").alias("outcome")
     )
 
@@ -126,7 +126,8 @@ def patch_merge_users(spark: SparkSession, data_dir: str, output: str | None = N
 
 def merge_with_deletes(users: DataFrame, messages: DataFrame) -> DataFrame:
     """The users after all messages that name an account, where a null value deletes its key's account."""
-    parsed = parse_messages(messages).withColumn("deleted", F.isnull("msg_value"))
+    marked = messages.withColumn("deleted", F.isnull("msg_value"))
+    parsed = parse_messages(marked.where(F.col("deleted") | may_have_id()))
     named = F.when(F.col("deleted"), decode_text(F.col("msg_key"))).otherwise(F.col("id"))
     changes = evaluate_once(parsed.withColumn("id", named), "account", canonical_uuid(F.col("id")))
     versions = (

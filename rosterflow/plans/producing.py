@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from rosterflow.functions.ids import derived_uuid
 from rosterflow.functions.json_values import decode_text, json_type
 from rosterflow.operators.messages import parse_messages
-from rosterflow.operators.responses import flatten_responses, flatten_typed, judge_responses, profile_messages
+from rosterflow.operators.responses import (
+    flatten_responses,
+    flatten_typed,
+    judge_responses,
+    profile_messages,
+    request_failed,
+)
 from rosterflow.schemas import USER_FIELDS
 from rosterflow.sources.batches import BatchTable
 from rosterflow.sources.daily import DailyUsers
@@ -22,8 +28,9 @@ from rosterflow.streaming.run import Drain, Run
 
 
 def publish_responses(responses: DataFrame, topic: Topic, label: str | None = None) -> None:
-    """Publish one message per accepted request. Repeated rows are dropped once they are small."""
-    topic.append(profile_messages(responses).distinct(), label)
+    """Publish one message per accepted request. Repeated rows are dropped before the costly parse."""
+    answered = responses.where(~request_failed()).select("request_id", "status", "body").distinct()
+    topic.append(profile_messages(answered), label)
 
 
 def publish_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

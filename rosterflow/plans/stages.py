@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.json_values import decode_text
 from rosterflow.operators.messages import account_updates, assign_ids, parse_messages
-from rosterflow.operators.responses import flatten_responses, judge_responses, profile_messages
+from rosterflow.operators.responses import first_result, flatten_responses, judge_responses, profile_messages
 from rosterflow.operators.rows import conform, latest_per_key, with_reject_reason
-from rosterflow.plans.ingesting import default_rules
 from rosterflow.schemas import LOG_ORDER, POSITION, USER_FIELDS, USER_SCHEMA
 from rosterflow.sources.tables import read_messages, read_table
+from rosterflow.streaming.quarantine import default_rules
 
 
 def json_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,9 +19,8 @@ def json_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first element of each successful response's ``results``, as JSON with sorted keys."""
-    first = F.to_json(F.try_variant_get("document", "$.results[0]", "variant"))
     with_result = _judged(spark, data_dir).where("reason IS NULL OR reason = 'missing_path'")
-    return with_result.select("request_id", first.alias("profile")).distinct()
+    return with_result.select("request_id", F.to_json(first_result()).alias("profile")).distinct()
 
 
 def path_checks(spark: SparkSession, data_dir: str) -> DataFrame:

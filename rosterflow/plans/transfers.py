@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.ids import derived_uuid
 from rosterflow.functions.json_values import decode_text, fingerprint, json_type
 from rosterflow.functions.text import normalise
-from rosterflow.operators.documents import with_document
+from rosterflow.operators.documents import document_element, document_part, with_document
 from rosterflow.operators.messages import assign_ids, parse_messages, user_messages
 from rosterflow.operators.responses import flatten_responses
 from rosterflow.operators.rows import conform, latest_per_key
@@ -115,13 +115,14 @@ def recovered_messages(messages: DataFrame) -> DataFrame:
     """
     text = F.col("msg_value").cast("string")
     suspects = with_document(messages.where(text.rlike(r'\A[ \t\r\n]*["\[]')), "outer", text)
-    quoted = json_type("outer") == "string"
+    quoted = json_type(document_part("outer")) == "string"
+    content = F.array(document_part("outer", as_type="string"))
     # Elements are taken from the text, because a variant would reorder their keys.
-    elements = F.when(quoted, F.array(F.col("outer").cast("string"))).otherwise(F.from_json(text, "array<string>"))
+    elements = F.when(quoted, content).otherwise(F.from_json(text, "array<string>"))
     unpacked = suspects.where("outer IS NOT NULL").select("*", F.posexplode(elements).alias("element_no", "element"))
-    inner = with_document(unpacked, "inner", F.when(quoted, F.col("element")))
-    in_array = F.try_variant_get("outer", F.format_string("$[%d]", "element_no"), "variant")
-    return inner.where(json_type(F.coalesce("inner", in_array)) == "object").select(
+    parsed = with_document(unpacked, "inner", F.when(quoted, F.col("element")))
+    candidate = F.coalesce(document_part("inner"), document_element("outer", F.col("element_no")))
+    return parsed.where(json_type(candidate) == "object").select(
         *POSITION,
         "element_no",
         F.when(quoted, "unquoted").otherwise("unwrapped").alias("repair"),

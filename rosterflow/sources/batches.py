@@ -4,19 +4,21 @@ A batch is written under a hidden name and then renamed, so readers see all of i
 streaming checkpoint, this needs a file system with atomic renames and one writer at a time.
 """
 
+import json
 import uuid
-from collections.abc import Sequence
-from itertools import takewhile
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rosterflow.operators.rows import latest_per_key
+from rosterflow.operators.rows import conform, latest_per_key
 from rosterflow.sources.tables import stream_parquet
-from rosterflow.storage import exists, list_folder, make_folder, rename
+from rosterflow.storage import exists, make_folder, names_descending, rename
 
 COMPACT_AFTER = 32
 
-_SNAPSHOT = ".snapshot"
+_DIGITS = 10
+_SNAPSHOT = ".snapshot"  # Sorts after the batch of the same number.
 
 
 class BatchTable:
@@ -29,16 +31,20 @@ class BatchTable:
 
     def write(self, rows: DataFrame, label: str | None = None) -> bool:
         """Add a batch. If one with this label exists, ``rows`` is not computed and the result is False."""
-        folders = list_folder(self.spark, self.path)
-        label = label or uuid.uuid4().hex
-        if label in map(_label_of, folders):
+        if label and self._folder_of(label):
             return False
-        self._commit(rows, f"{_next_number(folders):010d}-{label}")
+        self._commit(rows, f"{self.next_number():0{_DIGITS}d}-{label or uuid.uuid4().hex}")
         return True
 
+    def write_row(self, values: Mapping[str, object], label: str | None = None) -> bool:
+        """Add a batch of one row, such as the counts of a micro-batch."""
+        row = F.from_json(F.lit(json.dumps([values], default=str)), f"array<struct<{self.schema}>>")
+        return self.write(self.spark.range(0, 1, numPartitions=1).select(F.inline(row)), label)
+
     def next_number(self) -> int:
         """The number that the next batch will get; it only ever rises."""
-        return _next_number(list_folder(self.spark, self.path))
+        newest = next(self._newest_first(), None)
+        return int(newest[:_DIGITS]) + 1 if newest else 0
 
     def read(self) -> DataFrame:
         if not exists(self.spark, self.path):
@@ -46,7 +52,8 @@ class BatchTable:
         return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
     def read_batch(self, label: str) -> DataFrame:
-        return self._scan([name for name in list_folder(self.spark, self.path) if _label_of(name) == label])
+        folder = self._folder_of(label)
+        return self._scan([folder] if folder else [])
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         make_folder(self.spark, self.path)
@@ -54,6 +61,12 @@ class BatchTable:
             self.spark, self.path, self.schema, recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch
         )
 
+    def _newest_first(self, ending: str = "*") -> Iterator[str]:
+        return names_descending(self.spark, self.path, "[0-9]" * _DIGITS + ending)
+
+    def _folder_of(self, label: str) -> str | None:
+        return next(self._newest_first(f"-{label}"), None)
+
     def _commit(self, rows: DataFrame, folder: str) -> None:
         staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
         rows.write.parquet(staging)
@@ -61,7 +74,7 @@ class BatchTable:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return self.spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{self.schema}>>))").limit(0)
+            return conform(self.spark.range(0), self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
 
@@ -90,7 +103,7 @@ class KeyedTable(BatchTable):
     def write(self, rows: DataFrame, label: str | None = None) -> bool:
         written = super().write(rows, label)
         if self.compact_after and len(self._live_folders()) > self.compact_after:
-            self.compact()
+            self._add_snapshot()
         return written
 
     def read(self, before: str | None = None) -> DataFrame:
@@ -113,29 +126,25 @@ class KeyedTable(BatchTable):
 
     def compact(self) -> list[str]:
         """Add a snapshot of the current rows, and return the older folders, which reads now skip."""
+        self._add_snapshot()
+        live = self._live_folders()
+        return sorted(f"{self.path}/{name}" for name in self._newest_first() if name not in live)
+
+    def _add_snapshot(self) -> None:
         live = self._live_folders()
         if len(live) > 1:
-            self._commit(self._merge(self._scan(live), live), _number_of(live[-1]) + _SNAPSHOT)
-        live = set(self._live_folders())
-        return [f"{self.path}/{name}" for name in list_folder(self.spark, self.path) if name not in live]
+            self._commit(self._merge(self._scan(live), live), live[0][:_DIGITS] + _SNAPSHOT)
 
     def _live_folders(self, before: str | None = None) -> list[str]:
-        folders = list(takewhile(lambda name: _label_of(name) != before, list_folder(self.spark, self.path)))
-        snapshots = [index for index, name in enumerate(folders) if not _label_of(name)]
-        return folders[max(snapshots, default=0) :]
+        """From the newest folder back to the last snapshot."""
+        hidden_from = before and self._folder_of(before)
+        live = []
+        for name in self._newest_first():
+            if not hidden_from or name < hidden_from:
+                live.append(name)
+                if name.endswith(_SNAPSHOT):
+                    break
+        return live
 
     def _merge(self, versions: DataFrame, folders: Sequence[str]) -> DataFrame:
         return latest_per_key(versions, self.key, self.order) if len(folders) > 1 else versions
-
-
-def _next_number(folders: Sequence[str]) -> int:
-    return int(_number_of(folders[-1])) + 1 if folders else 0
-
-
-def _number_of(folder: str) -> str:
-    return folder.removesuffix(_SNAPSHOT).partition("-")[0]
-
-
-def _label_of(folder: str) -> str:
-    """A batch's label; empty for a snapshot."""
-    return folder.partition("-")[2]

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,13 +67,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
         files.mkdirs(location)
 
 
-def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """Sorted names in a folder, without those that Spark's readers ignore; none if it is absent."""
-    files, location = _locate(spark, path)
-    if not files.exists(location):
-        return []
-    names = (status.getPath().getName() for status in files.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+def names_descending(spark: SparkSession, path: str, pattern: str) -> Iterator[str]:
+    """The names in a folder that match a glob ``pattern``, greatest first; none if the folder is absent.
+
+    Names are fetched from the JVM one by one, so the first few are cheap even in a very full folder.
+    """
+    literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    files, matches = _locate(spark, f"{literal_path}/{pattern}")
+    for status in reversed(files.globStatus(matches) or []):
+        yield status.getPath().getName()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -21,8 +21,7 @@ class TopicArchive:
 
     def run(self, log: DataFrame, run: Run) -> None:
         folders = {"topic_folder": folder_name("topic"), "msg_day": utc_day("msg_ts")}
-        writer = log.withColumns(folders).writeStream.format("parquet").partitionBy(*folders)
-        run.to_sink(writer.option("path", self.path))
+        run.to_files(log.withColumns(folders), self.path, list(folders))
 
     def read(self) -> DataFrame:
         """The message columns and ``msg_day``."""

@@ -1,55 +1,23 @@
 """The consumer: messages are parsed, given ids and upserted into the user table."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rosterflow.functions.dates import utc_day
-from rosterflow.operators.messages import (
-    DEFAULT_ID_SALT,
-    assign_ids,
-    has_user_fields,
-    id_from_position,
-    parse_messages,
-)
-from rosterflow.operators.rows import conform, latest_per_key, with_reject_reason
-from rosterflow.schemas import LOG_ORDER, MESSAGE_SCHEMA, POSITION, USER_COLUMNS, USER_FIELDS
-from rosterflow.sources.batches import BatchTable
+from rosterflow.operators.messages import DEFAULT_ID_SALT, assign_ids, id_from_position, may_have_id, parse_messages
+from rosterflow.operators.rows import latest_per_key, with_reject_reason
+from rosterflow.schemas import LOG_ORDER, POSITION, USER_COLUMNS
 from rosterflow.sources.user_tables import UserTable
-from rosterflow.streaming.run import Batch, Run, cached, compute
+from rosterflow.streaming.audit import Audit
+from rosterflow.streaming.quarantine import Quarantine
+from rosterflow.streaming.run import Batch, Run, compute
 
 log = logging.getLogger(__name__)
 
-QUARANTINE_SCHEMA = f"{MESSAGE_SCHEMA}, reason string"
-
-# The audit counts, for each name, the messages of a batch that meet the condition.
-_TALLIES = {
-    "rows_in": "true",
-    "ids_valid": "NOT id_generated",
-    "ids_missing": "coalesce(raw_id, '') = ''",
-    "ids_invalid": "id_generated AND raw_id != ''",
-    "rows_all_null": "all_null",
-    "rows_rejected": "reason IS NOT NULL",
-}
-AUDIT_SCHEMA = "query_id string, batch_no bigint, batch_day date, rows_written bigint, " + ", ".join(
-    f"{name} bigint" for name in _TALLIES
-)
-
-
-@dataclass(frozen=True)
-class Quarantine:
-    """Messages that break a rule go to ``table``, raw, and never reach the user table.
-
-    ``rules`` maps a reason to the condition that a good message meets. Conditions can use the message
-    columns, ``form``, ``raw_id``, ``supplied_id`` and the user fields.
-    """
-
-    rules: Mapping[str, Column]
-    table: BatchTable
+_USER_ROW = (*USER_COLUMNS, *POSITION, "id_generated")
 
 
 @dataclass(frozen=True)
@@ -60,70 +28,54 @@ class Consumer:
     becomes a user of its own unless ``quarantine`` sets it aside. A failed write fails its batch,
     which then runs again after a restart and adds nothing twice.
 
-    ``audit`` gets one row of counts per batch. ``preview_rows`` prints the start of each batch, and is
-    off by default because the rows are personal data. ``after_write`` is called when a batch is
-    written but not yet committed.
+    ``preview_rows`` prints the start of each batch, and is off by default because the rows are
+    personal data. ``after_write`` is called when a batch is written but not yet committed.
     """
 
     table: UserTable
     quarantine: Quarantine | None = None
-    audit: BatchTable | None = None
+    audit: Audit | None = None
     preview_rows: int = 0
     id_salt: str = DEFAULT_ID_SALT
     after_write: Callable[[Batch], None] | None = None
 
     def run(self, messages: DataFrame, run: Run) -> None:
         self.table.ensure()
-        run.batches(self._prepare(messages), self._write)
-
-    def _prepare(self, messages: DataFrame) -> DataFrame:
-        """Parse before the batch handler, and pass it only what it uses: Spark cannot prune across it."""
-        users = assign_ids(parse_messages(messages), id_from_position(self.id_salt))
-        users = with_reject_reason(users, self.quarantine.rules if self.quarantine else {})
-        needed = [*USER_COLUMNS, *POSITION, "msg_ts", "raw_id", "id_generated", "reason"]
-        raw = [name for name in messages.columns if name not in needed] if self.quarantine else []
-        return users.select(*needed, *raw, (~has_user_fields()).alias("all_null"))
+        run.batches(messages, self._consume)
 
-    def _write(self, rows: DataFrame, batch: Batch) -> None:
-        if rows.isEmpty():
+    def _consume(self, messages: DataFrame, batch: Batch) -> None:
+        # Messages without ids cannot overwrite each other, so a batch of sign-ups needs no shuffle.
+        ids_can_repeat = not messages.where(may_have_id()).isEmpty()
+        if not ids_can_repeat and messages.isEmpty():
             log.info("Batch %d is empty", batch.number)
             return
         if self.preview_rows:
-            shown = rows.orderBy(*POSITION).selectExpr(*POSITION, "raw_id AS id", *USER_FIELDS)
-            shown.show(self.preview_rows, truncate=False)
+            first = parse_messages(messages.orderBy(*POSITION).limit(self.preview_rows))
+            first.select(*POSITION, *USER_COLUMNS).show(self.preview_rows, truncate=False)
+
+        rows = assign_ids(parse_messages(messages), id_from_position(self.id_salt))
+        rows = with_reject_reason(rows, self.quarantine.rules if self.quarantine else {})
         if self.quarantine:
-            with cached(rows):
-                rejects = conform(rows.where("reason IS NOT NULL"), QUARANTINE_SCHEMA)
-                self.quarantine.table.write(rejects, batch.label)
-                self._upsert(rows.drop("msg_key", "msg_value"), batch)
+            # A second pass over the batch costs less than caching its parsed rows, and needs no memory.
+            self.quarantine.set_aside(rows, batch)
+        if self.audit:
+            self._upsert_and_audit(rows, batch, ids_can_repeat)
         else:
-            self._upsert(rows, batch)
+            self._upsert(rows, batch, ids_can_repeat)
         log.info("Batch %d is written", batch.number)
         if self.after_write:
             self.after_write(batch)
 
-    def _upsert(self, rows: DataFrame, batch: Batch) -> None:
-        if not self.audit:
-            passing = rows.where("reason IS NULL").drop("msg_ts", "raw_id", "reason", "all_null")
-            self.table.upsert(latest_per_key(passing, ["id"], LOG_ORDER), batch.label)
-            return
-        # The counts ride through the shuffle and are taken in the writing stage. That saves a pass,
-        # and only in a job's last stage does Spark count a retried task once.
-        per_user, per_batch = self._audit_totals
+    def _upsert(self, rows: DataFrame, batch: Batch, ids_can_repeat: bool) -> None:
+        users = rows.where("reason IS NULL").selectExpr(*_USER_ROW)
+        self.table.upsert(latest_per_key(users, ["id"], LOG_ORDER) if ids_can_repeat else users, batch.label)
+
+    def _upsert_and_audit(self, rows: DataFrame, batch: Batch, ids_can_repeat: bool) -> None:
+        rows = rows.withColumns(self.audit.per_message).selectExpr(*_USER_ROW, "reason", *self.audit.per_message)
+        if ids_can_repeat:
+            rows = latest_per_key(rows, ["id", "reason"], LOG_ORDER, self.audit.per_user)
         counts = Observation()
-        users = latest_per_key(rows, ["id", "reason"], LOG_ORDER, per_user)
-        users = users.observe(counts, *per_batch).where("reason IS NULL")
+        users = rows.observe(counts, *self.audit.per_batch).where("reason IS NULL")
         if not self.table.upsert(users, batch.label):
             compute(users)
-        entry = {"query_id": batch.query_id, "batch_no": batch.number, **counts.get}
-        row = rows.sparkSession.range(0, 1, 1, 1).withColumns({k: F.lit(v) for k, v in entry.items()})
-        self.audit.write(conform(row, AUDIT_SCHEMA), batch.label)
-
-    @cached_property
-    def _audit_totals(self) -> tuple[list[Column], list[Column]]:
-        per_user = [F.expr(f"count_if({holds}) AS {name}") for name, holds in _TALLIES.items()]
-        per_batch = [F.expr(f"sum({name}) AS {name}") for name in _TALLIES]
-        per_user.append(F.expr("min(msg_ts) AS first_ts"))
-        per_batch.append(utc_day(F.min("first_ts")).alias("batch_day"))
-        per_batch.append(F.expr("count_if(reason IS NULL) AS rows_written"))
-        return per_user, per_batch
+        self.audit.record(batch, counts.get)

@@ -11,7 +11,7 @@ from rosterflow.operators.messages import signups
 from rosterflow.operators.responses import request_failed
 from rosterflow.sources.batches import COMPACT_AFTER, KeyedTable
 from rosterflow.streaming.copies import drop_copies, with_max_delay
-from rosterflow.streaming.run import LARGE_STATE, Batch, Run, write_stateful
+from rosterflow.streaming.run import LARGE_STATE, Batch, Run, compute
 
 
 class LiveTotals:
@@ -28,7 +28,8 @@ class LiveTotals:
 
     def _update(self, changed: DataFrame, batch: Batch) -> None:
         update_no = F.lit(self._table.next_number()).cast("bigint")
-        write_stateful(self._table, changed.withColumn("update_no", update_no), batch)
+        if not self._table.write(changed.withColumn("update_no", update_no), batch.label):
+            compute(changed)  # An earlier attempt wrote the rows, but the state is saved only if they are computed.
 
 
 class HourlySignups(LiveTotals):

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.dates import time_slot
 from rosterflow.schemas import POSITION
-from rosterflow.sources.batches import BatchTable
 from rosterflow.streaming.copies import drop_copies, with_max_delay
-from rosterflow.streaming.run import LARGE_STATE, Run, write_stateful
+from rosterflow.streaming.run import LARGE_STATE, Run
 
 CONFIRM_SECONDS = 10
 
+_SCHEMA = (
+    "send_id bigint, producer string, topic string, msg_partition int, msg_offset bigint, "
+    "sent_at timestamp, msg_ts timestamp"
+)
+
 
 class ConfirmedSends:
     """Sends whose reported position holds a message stamped within ``within_seconds`` of the send.
@@ -22,11 +26,8 @@ class ConfirmedSends:
     def __init__(
         self, spark: SparkSession, path: str, within_seconds: int = CONFIRM_SECONDS, max_delay: str | None = None
     ):
-        schema = (
-            "send_id bigint, producer string, topic string, msg_partition int, msg_offset bigint, "
-            "sent_at timestamp, msg_ts timestamp"
-        )
-        self._confirmed = BatchTable(spark, path, schema)
+        self.spark = spark
+        self.path = path
         self.within_seconds = within_seconds
         self.max_delay = max_delay
 
@@ -46,7 +47,7 @@ class ConfirmedSends:
             .where(F.col("msg_ts").between(F.col("sent_at") - margin, F.col("sent_at") + margin))
             .drop("slot")
         )
-        run.batches(confirmed, lambda rows, batch: write_stateful(self._confirmed, rows, batch), settings=LARGE_STATE)
+        run.to_files(confirmed, self.path, settings=LARGE_STATE)
 
     def read(self) -> DataFrame:
-        return self._confirmed.read()
+        return self.spark.read.schema(_SCHEMA).parquet(self.path)

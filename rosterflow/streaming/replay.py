@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rosterflow.functions.dates import utc_day
 from rosterflow.sources.tables import stream_parquet
-from rosterflow.storage import list_folder, make_folder, rename
+from rosterflow.storage import make_folder, names_descending, rename
 
 
 class Replay:
@@ -24,7 +24,7 @@ class Replay:
         self._delivered = f"{folder}/delivered"
         log.withColumn("instalment", instalment).write.parquet(self._waiting, partitionBy="instalment")
         make_folder(self._spark, self._delivered)
-        self._queue = iter(list_folder(self._spark, self._waiting))
+        self._queue = iter(sorted(names_descending(self._spark, self._waiting, "instalment=*")))
 
     @classmethod
     def by_day(cls, log: DataFrame, folder: str) -> "Replay":

@@ -1,6 +1,6 @@
 """Starting, waiting for and stopping streams. No function here leaves a stream running."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,16 +9,18 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rosterflow.sources.batches import BatchTable
-
-# For streams whose state grows with the data: keep it off the heap and upload only what changed.
+# For streams whose state grows with the data: keep it off the heap, upload only what changed, and
+# spare the read before every write that serves only the row count in the progress report.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_POLL_SECONDS = 0.05
+
 
 class Schedule(Protocol):
     """When a stream starts its batches and when it ends."""
@@ -30,7 +32,11 @@ class Schedule(Protocol):
 
 @dataclass(frozen=True)
 class Timed:
-    """A batch every ``interval_seconds``, until ``limit_seconds`` have passed or, with None, for ever."""
+    """A batch every ``interval_seconds``, until ``limit_seconds`` have passed or, with None, for ever.
+
+    The batch that is under way at the limit may finish. If it were cut off, a backlog that takes
+    longer than the limit would be started by every run and finished by none.
+    """
 
     interval_seconds: float = 5
     limit_seconds: float | None = 300
@@ -40,6 +46,9 @@ class Timed:
 
     def wait(self, query: StreamingQuery) -> None:
         query.awaitTermination(self.limit_seconds)
+        reported = _last_report(query)
+        while query.isActive and query.status["isTriggerActive"] and _last_report(query) == reported:
+            query.awaitTermination(_POLL_SECONDS)
 
 
 @dataclass(frozen=True)
@@ -86,32 +95,30 @@ class Run:
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(
             lambda rows, number: handle(rows, Batch(query_id.result(), number))
         )
-        with _session_defaults(stream.sparkSession, settings or {}), self._started(writer) as query:
+        with self._started(writer, stream.sparkSession, settings) as query:
             query_id.set_result(query.id)
             self.schedule.wait(query)
 
-    def to_sink(self, writer: DataStreamWriter) -> None:
-        """Run a stream into one of Spark's own sinks."""
-        with self._started(writer) as query:
+    def to_files(
+        self, stream: DataFrame, path: str, partition_by: Sequence[str] = (), settings: Mapping[str, str] | None = None
+    ) -> None:
+        """Append to a Parquet table. Readers follow the sink's commit log, so each row arrives exactly once."""
+        writer = stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
+        with self._started(writer, stream.sparkSession, settings) as query:
             self.schedule.wait(query)
 
     @contextmanager
-    def _started(self, writer: DataStreamWriter) -> Iterator[StreamingQuery]:
-        query = self.schedule.trigger(writer).option("checkpointLocation", self.checkpoint).start()
-        try:
-            yield query
-        finally:
-            query.stop()
-
-
-def write_stateful(table: BatchTable, rows: DataFrame, batch: Batch) -> None:
-    """Write the output of a stateful operator.
-
-    The operator saves its state only when its output is computed, so that has to happen even if the
-    table has the batch from an earlier attempt.
-    """
-    if not table.write(rows, batch.label):
-        compute(rows)
+    def _started(
+        self, writer: DataStreamWriter, spark: SparkSession, settings: Mapping[str, str] | None
+    ) -> Iterator[StreamingQuery]:
+        with _session_defaults(spark, settings or {}):
+            query = self.schedule.trigger(writer).option("checkpointLocation", self.checkpoint).start()
+            try:
+                yield query
+                if failure := query.exception():
+                    raise failure
+            finally:
+                query.stop()
 
 
 def compute(rows: DataFrame) -> None:
@@ -129,6 +136,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _last_report(query: StreamingQuery) -> str | None:
+    progress = query.lastProgress
+    return progress.timestamp if progress else None
+
+
 @contextmanager
 def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for a while, those settings that the session's owner has not chosen."""

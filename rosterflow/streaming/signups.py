@@ -10,7 +10,7 @@ from rosterflow.schemas import POSITION, USER_FIELDS, USER_SCHEMA
 from rosterflow.sources.batches import BatchTable
 from rosterflow.storage import materialize
 from rosterflow.streaming.copies import drop_copies
-from rosterflow.streaming.run import LARGE_STATE, Batch, Run, write_stateful
+from rosterflow.streaming.run import LARGE_STATE, Batch, Run
 
 
 class DistinctSignups:
@@ -20,7 +20,8 @@ class DistinctSignups:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._users = BatchTable(spark, path, f"digest string, {USER_SCHEMA}")
+        self.spark = spark
+        self.path = path
 
     def run(self, messages: DataFrame, run: Run) -> None:
         digested = signups(messages).select(F.unhex(F.sha2("msg_value", 256)).alias("digest"), *USER_FIELDS)
@@ -29,10 +30,10 @@ class DistinctSignups:
             .withColumn("digest", F.lower(F.hex("digest")))
             .withColumn("id", derived_uuid("signup", "digest"))
         )
-        run.batches(users, lambda rows, batch: write_stateful(self._users, rows, batch), settings=LARGE_STATE)
+        run.to_files(users, self.path, settings=LARGE_STATE)
 
     def read(self) -> DataFrame:
-        return self._users.read()
+        return self.spark.read.schema(f"digest string, {USER_SCHEMA}").parquet(self.path)
 
 
 class ReturningSignups:

@@ -11,18 +11,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rosterflow.plans.ingesting import default_rules
 from rosterflow.schemas import TABLE_SCHEMAS
 from rosterflow.sources.batches import BatchTable
 from rosterflow.sources.http import ANSWER_SCHEMA, Endpoint
 from rosterflow.sources.tables import read_table, stream_parquet
 from rosterflow.sources.topics import FolderTopic
 from rosterflow.sources.user_tables import ParquetUserTable
-from rosterflow.streaming.consumer import AUDIT_SCHEMA, QUARANTINE_SCHEMA, Consumer, Quarantine
+from rosterflow.streaming.audit import Audit
+from rosterflow.streaming.consumer import Consumer
 from rosterflow.streaming.counts import ApiErrorRate, HourlySignups
 from rosterflow.streaming.emails import EmailChanges, EmailLookup
 from rosterflow.streaming.lateness import LatenessRouter
 from rosterflow.streaming.producer import Producer, polling_requests
+from rosterflow.streaming.quarantine import Quarantine, default_rules
 from rosterflow.streaming.receipts import ConfirmedSends
 from rosterflow.streaming.run import Drain, Run, Timed
 from rosterflow.streaming.service import run_service
@@ -102,10 +103,10 @@ def api(odd):
 
 
 def test_consumer_with_quarantine_and_audit(spark, odd, inbox, table, tmp_path):
-    rejects = BatchTable(spark, str(tmp_path / "rejects"), QUARANTINE_SCHEMA)
-    audit = BatchTable(spark, str(tmp_path / "audit"), AUDIT_SCHEMA)
+    rejects = Quarantine(spark, str(tmp_path / "rejects"), default_rules())
+    audit = Audit(spark, str(tmp_path / "audit"))
     parts = thirds(odd.messages)
-    run_roughly(Consumer(table, Quarantine(default_rules(), rejects), audit).run, tmp_path, {inbox: parts})
+    run_roughly(Consumer(table, rejects, audit).run, tmp_path, {inbox: parts})
 
     passing = {row["user_ref"]: row for row in odd.messages if row["email"] is not None}
     assert_rows(table.read_with_refs(), passing.values(), ignore=["id"])
