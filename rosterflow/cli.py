@@ -2,8 +2,6 @@
 
 import argparse
 import logging
-import math
-import time
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,31 +10,46 @@ from pyspark.sql import functions as F
 
 from rosterflow import jobs
 from rosterflow.operators.messages import DEFAULT_ID_SALT
-from rosterflow.plans.merging import catch_up, saved_positions
+from rosterflow.plans.backlog import catch_up, saved_positions
 from rosterflow.plans.producing import load_days, publish_responses
 from rosterflow.schemas import TABLE_SCHEMAS, USER_SCHEMA, USER_TOPIC
 from rosterflow.session import build_session
 from rosterflow.sources.batches import BatchTable
 from rosterflow.sources.daily import DailyUsers
-from rosterflow.sources.http import ANSWER_SCHEMA, Endpoint
+from rosterflow.sources.http import ANSWER_SCHEMA, LIVE_REQUESTS_PER_SECOND, LIVE_TIMEOUT_SECONDS, Endpoint
 from rosterflow.sources.tables import read_table
-from rosterflow.sources.topics import FolderTopic, KafkaTopic, Topic
+from rosterflow.sources.topics import KAFKA_SCHEME, Topic, open_topic
 from rosterflow.sources.user_tables import (
+    CASSANDRA_SCHEME,
     DEFAULT_NAMESPACE,
     DEFAULT_TABLE,
-    CassandraUserTable,
     ParquetUserTable,
     UserTable,
+    open_user_table,
 )
+from rosterflow.streaming.archive import TopicArchive
 from rosterflow.streaming.audit import Audit
 from rosterflow.streaming.consumer import Consumer
-from rosterflow.streaming.producer import Producer, polling_requests
+from rosterflow.streaming.counts import HourlySignups
+from rosterflow.streaming.emails import EmailChanges, EmailLookup
+from rosterflow.streaming.lateness import LatenessRouter
+from rosterflow.streaming.producer import Producer, paced_requests
 from rosterflow.streaming.quarantine import Quarantine
 from rosterflow.streaming.run import Drain, Run, Timed
 from rosterflow.streaming.service import run_service
+from rosterflow.streaming.sessions import EditSessions
+from rosterflow.streaming.signups import DistinctSignups
 
-_KAFKA = "kafka://"
-_CASSANDRA = "cassandra://"
+# The live views that need nothing but the topic.
+_VIEWS = {
+    "archive": TopicArchive,
+    "distinct-signups": DistinctSignups,
+    "edit-sessions": EditSessions,
+    "email-changes": EmailChanges,
+    "email-lookup": EmailLookup,
+    "hourly-signups": HourlySignups,
+    "late-messages": LatenessRouter,
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -86,21 +99,25 @@ def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream the topic into the user table."""
-    schedule = Drain() if args.drain else Timed(args.interval, args.limit)
-    _consumer(spark, args).run(_topic(spark, args).stream(), Run(args.checkpoint, schedule))
+    _consumer(spark, args).run(_topic(spark, args).stream(), _run(args))
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a live view of the topic up to date."""
+    _VIEWS[args.view](spark, args.output).run(_topic(spark, args).stream(), _run(args))
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Poll and ingest at the same time."""
-    schedule = Timed(args.interval, args.limit)
-    run_service(_producer(spark, args), _requests(spark, args), _consumer(spark, args), args.checkpoint, schedule)
+    sides = _producer(spark, args), _requests(spark, args), _consumer(spark, args)
+    run_service(*sides, args.checkpoint, Timed(args.interval, args.limit), args.interval)
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply, in one batch, the messages beyond the saved positions."""
     table = _table(spark, args)
     table.ensure()
-    written = catch_up(table, _topic(spark, args).read(), saved_positions(spark, args.positions))
+    written = catch_up(table, _topic(spark, args).read(), saved_positions(spark, args.positions), args.id_salt)
     print(f"{written.count()} users written")
 
 
@@ -116,16 +133,16 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
         print(folder)
 
 
+def _run(args: argparse.Namespace) -> Run:
+    return Run(args.checkpoint, Drain() if args.drain else Timed(args.interval, args.limit))
+
+
 def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
-    if args.topic.startswith(_KAFKA):
-        return KafkaTopic(spark, args.topic.removeprefix(_KAFKA), args.topic_name, args.max_per_batch)
-    return FolderTopic(spark, args.topic, args.topic_name, args.max_per_batch)
+    return open_topic(spark, args.topic, args.topic_name, args.max_per_batch)
 
 
 def _table(spark: SparkSession, args: argparse.Namespace) -> UserTable:
-    if args.table.startswith(_CASSANDRA):
-        return CassandraUserTable(spark, args.table.removeprefix(_CASSANDRA), args.namespace, args.table_name)
-    return ParquetUserTable(spark, args.table, args.namespace, args.table_name)
+    return open_user_table(spark, args.table, args.namespace, args.table_name)
 
 
 def _producer(spark: SparkSession, args: argparse.Namespace) -> Producer:
@@ -134,7 +151,7 @@ def _producer(spark: SparkSession, args: argparse.Namespace) -> Producer:
 
 
 def _requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return polling_requests(spark, args.url, math.ceil(args.rate * args.interval), run_id=int(time.time()))
+    return paced_requests(spark, args.url, args.rate, args.interval)
 
 
 def _consumer(spark: SparkSession, args: argparse.Namespace) -> Consumer:
@@ -157,7 +174,7 @@ def _check(args: argparse.Namespace) -> None:
         jobs.parse_options(job, dict(args.set))
     if "rule" in args and bool(args.rule) != bool(args.quarantine):
         raise ValueError("--rule and --quarantine must be given together.")
-    if args.command == "compact" and args.table.startswith(_CASSANDRA):
+    if args.command == "compact" and args.table.startswith(CASSANDRA_SCHEME):
         raise ValueError("Cassandra compacts its tables itself.")
 
 
@@ -174,14 +191,18 @@ def _positive(text: str) -> float:
     return float(text)
 
 
+def _limit(text: str) -> float | None:
+    return None if text == "none" else _positive(text)
+
+
 def _topic_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--topic", required=True, help=f"{_KAFKA}HOST:PORT[,...] or a folder")
+    parser.add_argument("--topic", required=True, help=f"{KAFKA_SCHEME}HOST:PORT[,...] or a folder")
     parser.add_argument("--topic-name", default=USER_TOPIC)
     parser.add_argument("--max-per-batch", type=int, help="most offsets (Kafka) or files (folder) to read at once")
 
 
 def _table_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--table", required=True, help=f"{_CASSANDRA}CATALOG or the folder of the namespace")
+    parser.add_argument("--table", required=True, help=f"{CASSANDRA_SCHEME}CATALOG or the folder of the namespace")
     parser.add_argument("--namespace", default=DEFAULT_NAMESPACE)
     parser.add_argument("--table-name", default=DEFAULT_TABLE)
 
@@ -189,14 +210,22 @@ def _table_options(parser: argparse.ArgumentParser) -> None:
 def _stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="durable folder for the stream's position")
     parser.add_argument("--interval", type=_positive, default=Timed.interval_seconds, help="seconds between batches")
-    parser.add_argument("--limit", type=_positive, default=Timed.limit_seconds, help="seconds until the stream stops")
+    parser.add_argument("--limit", type=_limit, default=Timed.limit_seconds, help="seconds until it stops, or 'none'")
+
+
+def _drain_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--drain", action="store_true", help="read what is there, without a time limit, and stop")
+
+
+def _salt_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--id-salt", default=DEFAULT_ID_SALT, help="change it when the topic is recreated")
 
 
 def _producer_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--url", required=True, help="the profile API")
     parser.add_argument("--answers", required=True, help="folder for the raw answers")
-    parser.add_argument("--rate", type=_positive, default=1.0, help="requests per second")
-    parser.add_argument("--timeout", type=_positive, default=10.0, help="seconds to wait for an answer")
+    parser.add_argument("--rate", type=_positive, default=LIVE_REQUESTS_PER_SECOND, help="requests per second")
+    parser.add_argument("--timeout", type=_positive, default=LIVE_TIMEOUT_SECONDS, help="seconds to wait for an answer")
 
 
 def _consumer_options(parser: argparse.ArgumentParser) -> None:
@@ -206,7 +235,7 @@ def _consumer_options(parser: argparse.ArgumentParser) -> None:
     )
     parser.add_argument("--audit", help="folder for one row of counts per batch")
     parser.add_argument("--preview", type=int, default=0, metavar="ROWS", help="print the start of each batch")
-    parser.add_argument("--id-salt", default=DEFAULT_ID_SALT, help="change it when the topic is recreated")
+    _salt_option(parser)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -231,10 +260,12 @@ def _parser() -> argparse.ArgumentParser:
     command("setup", _setup, _table_options).add_argument("--users", help="Parquet users to upsert afterwards")
     command("publish", _publish, _topic_options).add_argument("--responses", required=True, help="Parquet responses")
     command("poll", _poll, _producer_options, _topic_options, _stream_options)
-    ingest = command("ingest", _ingest, _topic_options, _table_options, _stream_options, _consumer_options)
-    ingest.add_argument("--drain", action="store_true", help="read what is there, without a time limit, and stop")
+    command("ingest", _ingest, _topic_options, _table_options, _stream_options, _drain_option, _consumer_options)
+    watch = command("watch", _watch, _topic_options, _stream_options, _drain_option)
+    watch.add_argument("view", choices=_VIEWS)
+    watch.add_argument("--output", required=True, help="folder for the view's tables")
     command("live", _live, _producer_options, _topic_options, _table_options, _stream_options, _consumer_options)
-    catch_up_command = command("catch-up", _catch_up, _topic_options, _table_options)
+    catch_up_command = command("catch-up", _catch_up, _topic_options, _table_options, _salt_option)
     catch_up_command.add_argument("--positions", required=True, help="folder for the saved positions")
 
     days = command("load-days", _load_days)

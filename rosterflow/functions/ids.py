@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CANONICAL = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+UUID_PATTERN = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
 
 
 def canonical_uuid(text: Column) -> Column:
@@ -15,7 +15,7 @@ def canonical_uuid(text: Column) -> Column:
     unmarked = F.replace(F.replace(text, F.lit("urn:")), F.lit("uuid:"))
     digits = F.replace(F.btrim(unmarked, F.lit("{}")), F.lit("-"))
     grouped = F.regexp_replace(F.lower(digits), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
-    return F.when(text.rlike(_CANONICAL), text).when(digits.rlike(r"\A[0-9a-fA-F]{32}\z"), grouped)
+    return F.when(text.rlike(rf"\A{UUID_PATTERN}\z"), text).when(digits.rlike(r"\A[0-9a-fA-F]{32}\z"), grouped)
 
 
 def derived_uuid(salt: str, *origin: Column | str) -> Column:

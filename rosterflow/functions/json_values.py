@@ -22,8 +22,9 @@ def encode_json(record: Column) -> Column:
 
 
 def fingerprint(*columns: str) -> Column:
-    """32 bytes that stand in for the exact values of ``columns``, nulls included, in a shuffle."""
-    return F.unhex(F.sha2(encode_json(F.struct(*columns)), 256))
+    """32 bytes that stand in for the exact values of text ``columns``, nulls included, in a shuffle."""
+    measured = ", ".join(f"coalesce(octet_length(`{name}`), -1), `{name}`" for name in columns)
+    return F.expr(f"unhex(sha2(concat_ws(':', {measured}), 256))")
 
 
 def decode_text(value: Column) -> Column:

@@ -27,10 +27,11 @@ def find_waves(signups: DataFrame) -> DataFrame:
 
     A trait's ordinary share is its mean share over the other windows. Every window counts the same,
     so even a wave that outnumbers all ordinary users cannot make itself look normal. Resent copies
-    of a sign-up count as one account.
+    of a sign-up count once in each half of a window, so they never make a wave.
     """
-    accounts = _in_windows(signups).select("window", "email", "username").distinct()
-    counts = materialize(_with_traits(accounts).groupBy("window", "trait").agg(F.count("*").alias("accounts")))
+    accounts = _with_step(signups).select("step", "email", "username").distinct()
+    sightings = _in_windows(_with_traits(accounts))
+    counts = materialize(sightings.groupBy("window", "trait").agg(F.count("*").alias("accounts")))
     totals = counts.where(F.col("trait") == _EVERYONE).selectExpr("window", "accounts AS total")
 
     windows = totals.select(F.count("*")).scalar()
@@ -53,8 +54,9 @@ def flag_scripted(signups: DataFrame, waves: DataFrame, min_score: float = MIN_S
     Of the accounts in a wave, ``expected`` are ordinary. The score is the share that is not, taken
     from the most telling of the sign-up's waves; ``evidence`` lists the traits of all of them.
     """
+    suspects = _in_windows(_with_step(signups)).join(waves.select("window").distinct(), "window", "left_semi")
     return (
-        _with_traits(_in_windows(signups))
+        _with_traits(suspects)
         .join(waves, ["window", "trait"])
         .groupBy(*signups.columns)
         .agg(
@@ -66,9 +68,12 @@ def flag_scripted(signups: DataFrame, waves: DataFrame, min_score: float = MIN_S
     )
 
 
+def _with_step(signups: DataFrame) -> DataFrame:
+    return signups.withColumn("step", time_slot("msg_ts", _STEP_SECONDS))
+
+
 def _in_windows(signups: DataFrame) -> DataFrame:
-    step = time_slot("msg_ts", _STEP_SECONDS)
-    return signups.withColumn("window", F.explode(F.array(step - 1, step)))
+    return signups.withColumn("window", F.expr("explode(array(step - 1, step))"))
 
 
 def _with_traits(signups: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.dates import date_of
 from rosterflow.functions.text import mailbox, normalise, real_phone
+from rosterflow.schemas import USER_FIELDS
 
 _UNKNOWN = -1.0
 _MAX_EDITS = 8  # Values that differ by more are simply unlike, which keeps long ones cheap to compare.
@@ -20,11 +21,12 @@ def compare_pairs(pairs: DataFrame, users: DataFrame) -> DataFrame:
     The evidence is one edit distance per trait. It ignores the ids and is the same for both orders
     of a pair.
     """
-    described = users.select("id", F.array(*_traits()).alias("traits"))
-    distances = F.zip_with("left_traits", "right_traits", _distance)
+    # A picture can be a huge inline image, and is either the same or not.
+    described = users.withColumn("picture", F.md5("picture")).select("id", F.struct(*USER_FIELDS))
+    distances = F.zip_with(_traits(F.col("left_user")), _traits(F.col("right_user")), _distance)
     return (
-        pairs.join(described.toDF("left_id", "left_traits"), "left_id")
-        .join(described.toDF("right_id", "right_traits"), "right_id")
+        pairs.join(described.toDF("left_id", "left_user"), "left_id")
+        .join(described.toDF("right_id", "right_user"), "right_id")
         .select(*pairs.columns, distances.alias("evidence"))
     )
 
@@ -55,16 +57,16 @@ class SamePersonModel:
         return scored.select(*compared.columns, vector_to_array("probability")[1].alias("score"))
 
 
-def _traits() -> list[Column]:
+def _traits(user: Column) -> Column:
     plain = ("first_name", "last_name", "gender", "address", "post_code", "username")
-    return [
-        *map(normalise, plain),
-        mailbox("email"),
-        real_phone("phone"),
-        date_of("dob").cast("string"),
-        F.col("registered_date"),
-        F.md5("picture"),  # A picture can be a huge inline image, and is either the same or not.
-    ]
+    return F.array(
+        *(normalise(user[name]) for name in plain),
+        mailbox(user["email"]),
+        real_phone(user["phone"]),
+        date_of(user["dob"]).cast("string"),
+        user["registered_date"],
+        user["picture"],
+    )
 
 
 def _distance(left: Column, right: Column) -> Column:

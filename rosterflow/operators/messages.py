@@ -10,8 +10,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.functions.ids import canonical_uuid, derived_uuid
-from rosterflow.functions.json_values import encode_json
+from rosterflow.functions.ids import UUID_PATTERN, canonical_uuid, derived_uuid
+from rosterflow.functions.json_values import decode_text, encode_json
 from rosterflow.operators.rows import evaluate_once
 from rosterflow.schemas import POSITION, USER_COLUMNS, USER_FIELDS, USER_TOPIC, text_schema
 
@@ -58,8 +58,7 @@ def parse_messages(messages: DataFrame, columns: Sequence[str] = USER_COLUMNS) -
 @cache
 def may_have_id() -> Column:
     """False if a message certainly has no ``id`` key. A byte search, at a fraction of the cost of a parse."""
-    found = reduce(or_, (F.contains("msg_value", F.lit(mark)) for mark in _ID_MARKS))
-    return F.isnotnull("msg_value") & found
+    return F.isnotnull("msg_value") & _has_id_mark(F.col("msg_value"))
 
 
 def assign_ids(parsed: DataFrame, new_id: Column | None = None) -> DataFrame:
@@ -90,19 +89,23 @@ def user_ref() -> Column:
     return F.expr("IF(id_generated, concat_ws(':', msg_partition, msg_offset), id) AS user_ref")
 
 
-def account_updates(messages: DataFrame, fields: Sequence[str] = USER_FIELDS) -> DataFrame:
-    """Messages that name an account: its canonical ``id``, ``fields``, position and ``msg_ts``."""
-    parsed = parse_messages(messages.where(may_have_id()), ["id", *fields])
-    return (
-        evaluate_once(parsed, "_account", supplied_id())
-        .where("_account IS NOT NULL")
-        .selectExpr("_account AS id", *fields, *POSITION, "msg_ts")
-    )
+def account_updates(messages: DataFrame, fields: Sequence[str] = USER_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
+    """Messages that name an account: its canonical ``id``, ``fields``, position, ``msg_ts`` and ``keep``."""
+    return _with_valid_id(parse_messages(messages.where(may_have_id()), ["id", *fields]), [*fields, *keep])
+
+
+def account_events(messages: DataFrame, fields: Sequence[str] = USER_FIELDS) -> DataFrame:
+    """The :func:`account_updates` and, marked as ``deleted``, the null values whose key is an account's id."""
+    marked = messages.withColumn("deleted", F.isnull("msg_value"))
+    parsed = parse_messages(marked.where(F.col("deleted") | may_have_id()), ["id", *fields])
+    named = F.when(F.col("deleted"), decode_text(F.col("msg_key"))).otherwise(F.col("id"))
+    return _with_valid_id(parsed.withColumn("id", named), [*fields, "deleted"])
 
 
 def signups(messages: DataFrame) -> DataFrame:
     """Parsed messages that describe a new user: no valid id, and at least one user field."""
-    return parse_messages(messages).where(supplied_id().isNull() & has_user_fields()).drop("id")
+    parsed = parse_messages(messages.where(~_opens_with_only_id()))
+    return parsed.where(supplied_id().isNull() & has_user_fields()).drop("id")
 
 
 def has_user_fields() -> Column:
@@ -115,3 +118,21 @@ def user_messages(users: DataFrame) -> DataFrame:
         F.col("id").cast("binary").alias("msg_key"),
         encode_json(F.struct(*USER_COLUMNS)).alias("msg_value"),
     )
+
+
+def _with_valid_id(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return (
+        evaluate_once(parsed, "_account", supplied_id())
+        .where("_account IS NOT NULL")
+        .selectExpr("_account AS id", *columns, *POSITION, "msg_ts")
+    )
+
+
+def _has_id_mark(value: Column) -> Column:
+    return reduce(or_, (F.contains(value, F.lit(mark)) for mark in _ID_MARKS))
+
+
+def _opens_with_only_id() -> Column:
+    """True for the usual update, which starts with a canonical id and has no other; it needs no parse."""
+    opening = F.expr("CAST(substr(msg_value, 1, 48) AS string)").rlike(rf'\A\{{"id": ?"{UUID_PATTERN}"')
+    return opening & ~_has_id_mark(F.expr("substr(msg_value, 7)"))

@@ -32,6 +32,8 @@ REQUIRED_PATHS = tuple(path for paths in FIELD_PATHS.values() for path in paths)
 
 REJECT_REASONS = ("transport", "http_error", "bad_json", "no_result", "missing_path")
 
+_PLAIN_TYPES = "('STRING', 'BIGINT', 'BOOLEAN', 'VOID')"
+
 
 def request_failed() -> Column:
     """Whether a request got no answer or an error status."""
@@ -103,15 +105,14 @@ def flatten_typed(records: DataFrame) -> DataFrame:
 def _accepted(responses: DataFrame) -> DataFrame:
     """The accepted responses, with their profile once more as ``typed``, whose leaves are text.
 
-    The text is read from the body, since a variant sorts an object's keys and turns ``1.0`` into ``1``.
-    If later results do not fit the schema, the first is cut out and parsed on its own.
+    A variant sorts an object's keys and turns ``1.0`` into ``1``. The rare profile with a fraction, an
+    object or an array as a leaf is therefore read again from the body.
     """
     schema = profile_type("string")
-    whole = F.from_json("body", f"results array<{schema}>, misfit string", {"columnNameOfCorruptRecord": "misfit"})
-    first_alone = F.from_json(F.get(F.from_json("body", "results array<string>")["results"], 0), schema)
-    typed = F.when(F.isnull("_whole.misfit"), F.get("_whole.results", 0)).otherwise(first_alone)
-    accepted = judge_responses(responses).where("reason IS NULL")
-    return evaluate_once(accepted, "_whole", whole).withColumn("typed", typed)
+    is_plain = " AND ".join(f"schema_of_variant(profile.{path}) IN {_PLAIN_TYPES}" for path in REQUIRED_PATHS)
+    from_body = F.from_json(F.get(F.from_json("body", "results array<string>")["results"], 0), schema)
+    typed = F.when(F.expr(is_plain), F.col("profile").cast(schema)).otherwise(from_body)
+    return evaluate_once(judge_responses(responses).where("reason IS NULL"), "typed", typed)
 
 
 def _with_user_fields(profiles: DataFrame) -> DataFrame:

@@ -32,19 +32,25 @@ def with_reject_reason(rows: DataFrame, rules: Mapping[str, Column]) -> DataFram
     return rows.withColumn("reason", F.coalesce(*broken, F.lit(None).cast("string")))
 
 
-def latest_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], totals: Mapping[str, Column] | None = None
-) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep, for each key, the whole row that sorts last by ``order``; nulls sort first.
 
-    This is an aggregate, not a window, so every task reduces its own rows first and a hot key sends
-    one row per task to the shuffle. ``totals`` adds or replaces columns by aggregates over the key.
+    Spark picks the winners inside every task before it shuffles (a partial ``WindowGroupLimit`` in
+    the plan), so a hot key sends only one row per task.
     """
-    totals = totals or {}
+    last_first = ", ".join(f"`{name}` DESC" for name in order)
+    rank = f"row_number() OVER (PARTITION BY {_quoted(key)} ORDER BY {last_first}) AS _rank"
+    return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
+
+
+def latest_with_totals(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], totals: Mapping[str, str]
+) -> DataFrame:
+    """Like :func:`latest_per_key`, but the columns named in ``totals`` are SQL aggregates over the key."""
     others = _quoted([name for name in rows.columns if name not in key and name not in totals])
     winner = F.expr(f"max_by(struct({others}), struct({_quoted(order)})) AS _winner")
-    grouped = rows.groupBy(*key).agg(winner, *(total.alias(name) for name, total in totals.items()))
-    return grouped.selectExpr(*key, "_winner.*", *totals)
+    summed = F.expr(f"struct({', '.join(f'{total} AS `{name}`' for name, total in totals.items())}) AS _totals")
+    return rows.groupBy(*key).agg(winner, summed).selectExpr(*key, "_winner.*", "_totals.*")
 
 
 def _quoted(names: Sequence[str]) -> str:

@@ -8,6 +8,8 @@ text. Texts meet only in the bucket of such a segment, never merely because they
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.operators.windows import shared_groups
+from rosterflow.session import shuffle_partitions
 from rosterflow.storage import materialize
 
 MAX_EDITS = 2
@@ -21,10 +23,11 @@ _MAX_SPLITS = 6
 def similar_pairs(rows: DataFrame, crowded: int = CROWDED_BUCKET, tile_rows: int = TILE_ROWS) -> DataFrame:
     """All ``(left_id, right_id, distance)`` of rows in one ``block`` whose ``text`` is within two edits.
 
-    ``rows`` has a unique ``id`` and is read three times. Equal texts are matched once, as one
-    spelling. The ids of a spelling are dealt into tiles of about ``tile_rows``, so that the many
-    result pairs of a common spelling are produced by many tasks.
+    ``rows`` has a unique ``id``. Most rows are alone in their block and are dropped first. Equal texts
+    are matched once, as one spelling. The ids of a spelling are dealt into tiles of about
+    ``tile_rows``, so that the many result pairs of a common spelling are produced by many tasks.
     """
+    rows = materialize(shared_groups(rows, ["block"], member="id", rank="id").select("id", "block", "text"))
     spellings = materialize(
         rows.groupBy("block", "text").agg(F.expr(f"CAST(ceil(count(*) / {tile_rows}) AS int) AS tiles"))
     )
@@ -38,7 +41,7 @@ def similar_pairs(rows: DataFrame, crowded: int = CROWDED_BUCKET, tile_rows: int
         "block", "text", "CAST(pmod(xxhash64(id), tiles) AS int) AS tile", "id"
     )
     # An explicit count keeps Spark from merging these small but very productive partitions.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     other_key = ["block", "other_text", "other_tile"]
     return (
         tile_pairs.join(members, ["block", "text", "tile"])

@@ -77,16 +77,17 @@ def with_running(
 def shared_groups(rows: DataFrame, key: Sequence[str], member: str, rank: Column | str) -> DataFrame:
     """Rows whose key is also that of another row, with the group's ``size`` and its ``least`` rank.
 
-    A group is spread over salts by ``member``. Totals are merged from one row per salt and joined
-    back by salt, so neither step brings a large group together. Null keys match nothing.
+    The totals are a plain aggregate, which every task starts on its own rows. For the join back, a
+    group is spread over at most :data:`SALTS` salts by ``member``, and its totals are copied only to
+    the salts that it uses. Neither step brings a large group together. Null keys match nothing.
     """
-    salted = rows.dropna(subset=list(key)).withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(SALTS)))
-    group = Window.partitionBy(*key)
+    has_key = " AND ".join(f"`{name}` IS NOT NULL" for name in key)
+    salted = rows.where(has_key).withColumn("_salt", F.expr(f"pmod(hash(`{member}`), {SALTS})"))
     totals = (
-        salted.groupBy(*key, "_salt")
-        .agg(F.count("*").alias("size"), F.min(rank).alias("least"))
-        .withColumns({"size": F.sum("size").over(group), "least": F.min("least").over(group)})
+        salted.groupBy(*key)
+        .agg(F.count("*").alias("size"), F.min(rank).alias("least"), F.collect_set("_salt").alias("_salt"))
         .where("size > 1")
+        .withColumn("_salt", F.explode("_salt"))
     )
     return salted.join(totals, [*key, "_salt"]).drop("_salt")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.json_values import fingerprint
 from rosterflow.operators.messages import account_updates
 from rosterflow.operators.rows import latest_per_key
-from rosterflow.operators.windows import offset_block
+from rosterflow.operators.windows import offset_block, with_previous
 from rosterflow.schemas import LOG_ORDER, POSITION, USER_FIELDS
 from rosterflow.sources.tables import read_messages, read_table
 from rosterflow.storage import fresh_path, save
@@ -95,34 +95,19 @@ def user_history(spark: SparkSession, data_dir: str, output: str | None = None)
 def lost_values(users: DataFrame, messages: DataFrame) -> DataFrame:
     """Fields that once had a value and end up null: the last value, and the message that erased it.
 
-    A value is lost exactly if another state follows the last one that holds it. That last holder is
-    found per block of offsets first, so that only one row per block of an account comes together.
+    Only the few messages that fill or empty a field matter. A value is lost if the last of those for
+    its field emptied it.
     """
-    states = account_updates(messages).unionByName(users, allowMissingColumns=True)
-    in_block = Window.partitionBy("id", "block").orderBy(*LOG_ORDER)
-    last_holders = [
-        F.expr(f"max_by(struct({field} AS value, next), IF({field} IS NULL, NULL, place)) AS {field}")
-        for field in USER_FIELDS
-    ]
-    blocks = (
-        states.withColumns({"block": offset_block(), "place": F.struct(*LOG_ORDER)})
-        .withColumn("next", F.lead("place").over(in_block))
-        .groupBy("id", "block")
-        .agg(F.min("place").alias("place"), *last_holders)
-    )
+    states = account_updates(messages).drop("msg_ts").unionByName(users, allowMissingColumns=True)
+    toggles = {field: f"isnull({field}) != isnull(previous.{field})" for field in USER_FIELDS}
+    per_field = ", ".join(f"'{field}', {toggled}, previous.{field}" for field, toggled in toggles.items())
     return (
-        blocks.withColumn("next_block", F.lead("place").over(Window.partitionBy("id").orderBy("block")))
-        .selectExpr(
-            "id",
-            "place",
-            "next_block",
-            f"explode(map({', '.join(f'{field!r}, {field}' for field in USER_FIELDS)})) AS (field_name, held)",
-        )
-        .where("held IS NOT NULL")
-        .selectExpr("id", "field_name", "place", "held.value", "coalesce(held.next, next_block) AS eraser")
-        .transform(latest_per_key, ["id", "field_name"], ["place"])
-        .where("eraser IS NOT NULL")
-        .selectExpr("id", "field_name", "value AS lost_value", "eraser.msg_partition", "eraser.msg_offset")
+        with_previous(states, ["id"], USER_FIELDS, F.expr(" OR ".join(toggles.values())))
+        .selectExpr("id", *POSITION, f"stack({len(toggles)}, {per_field}) AS (field_name, toggled, lost_value)")
+        .where("toggled")
+        .transform(latest_per_key, ["id", "field_name"], LOG_ORDER)
+        .where("lost_value IS NOT NULL")
+        .select("id", "field_name", "lost_value", *POSITION)
     )
 
 

@@ -1,16 +1,17 @@
-"""Checks on what reached the topic: volumes, gaps, lost sends and resent messages."""
+"""Checks on what reached the topic: volumes, gaps, lost sends, resent and misrouted messages."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterflow.functions.dates import MICROS_PER_SECOND, micros_between
+from rosterflow.functions.dates import MICROS_PER_SECOND, micros_between, utc_day
 from rosterflow.functions.ids import canonical_uuid
-from rosterflow.operators.messages import parse_messages
+from rosterflow.operators.messages import account_updates, parse_messages
 from rosterflow.operators.windows import with_previous
-from rosterflow.schemas import POSITION
+from rosterflow.schemas import LOG_ORDER, POSITION
 from rosterflow.sources.tables import read_messages, read_table
 
 RETRY_SECONDS = 10
+ACK_SECONDS = 10
 
 _VALUE_BYTES = "coalesce(octet_length(msg_value), 0)"
 
@@ -62,7 +63,7 @@ def problem_sends(receipts: DataFrame, log: DataFrame) -> DataFrame:
     stored = log.selectExpr("topic", *POSITION, f"{_VALUE_BYTES} AS stored_bytes")
     columns = ["send_id", "producer", "topic", *POSITION, "value_bytes", "stored_bytes", "problem"]
     acknowledged = F.expr("msg_partition IS NOT NULL AND msg_offset IS NOT NULL")
-    problem = F.expr("CASE WHEN stored_bytes IS NULL THEN 'lost' WHEN value_bytes != stored_bytes THEN 'size_differs' END")
+    problem = F.when(F.isnull("stored_bytes"), "lost").when(F.expr("value_bytes != stored_bytes"), "size_differs")
     # Failed sends share a null position and would all meet in one task, so they go around the join.
     failed = receipts.where(~acknowledged).withColumn("problem", F.lit("failed"))
     checked = receipts.where(acknowledged).join(stored, ["topic", *POSITION], "left").withColumn("problem", problem)
@@ -75,6 +76,42 @@ def reconcile_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return problem_sends(read_table(spark, data_dir, "send_receipts"), read_table(spark, data_dir, "topic_messages"))
 
 
+def daily_send_totals(receipts: DataFrame, ack_seconds: float = ACK_SECONDS) -> DataFrame:
+    """Per producer and day: sends, failures, the most common error, and how long acknowledgements took.
+
+    A send failed if the broker reported no position. An acknowledgement is slow if it came more than
+    ``ack_seconds`` after the send, when a producer has usually given up and sent the message again.
+    """
+    failed = F.expr("msg_partition IS NULL OR msg_offset IS NULL")
+    sends = receipts.select(
+        "send_id",
+        "producer",
+        utc_day("sent_at").alias("send_day"),
+        failed.alias("failed"),
+        F.when(failed, F.col("error_text")).alias("error"),
+        F.when(~failed, micros_between("sent_at", "acked_at")).alias("wait"),
+    ).distinct()
+    by_error = sends.groupBy("producer", "send_day", "error").agg(
+        F.count("*").alias("sends"),
+        F.count_if("failed").alias("failures"),
+        F.count_if(F.col("wait") > int(ack_seconds * MICROS_PER_SECOND)).alias("slow_acks"),
+        F.count("wait").alias("acks"),
+        F.sum(F.col("wait").cast("double")).alias("total_wait"),
+        F.max("wait").alias("longest_wait"),
+    )
+    return by_error.groupBy("producer", "send_day").agg(
+        *(F.sum(name).alias(name) for name in ("sends", "failures", "slow_acks")),
+        F.expr("min(IF(error IS NULL, NULL, struct(-sends, error))).error AS top_error"),
+        F.expr("try_divide(sum(total_wait), 1000 * sum(acks)) AS mean_ack_ms"),
+        F.expr("max(longest_wait) / 1000 AS max_ack_ms"),
+    )
+
+
+def producer_health(spark: SparkSession, data_dir: str, ack_seconds: float = ACK_SECONDS) -> DataFrame:
+    """Show for each producer and day how many sends failed, why, and how long the broker took to answer."""
+    return daily_send_totals(read_table(spark, data_dir, "send_receipts"), ack_seconds)
+
+
 def resent_messages(messages: DataFrame, within_seconds: float = RETRY_SECONDS) -> DataFrame:
     """Messages stamped within ``within_seconds`` of the previous identical one in their partition.
 
@@ -93,3 +130,37 @@ def resent_messages(messages: DataFrame, within_seconds: float = RETRY_SECONDS)
 def retry_duplicates(spark: SparkSession, data_dir: str, within_seconds: float = RETRY_SECONDS) -> DataFrame:
     """Find what producer retries wrote again, and which of those copies would become a second user."""
     return resent_messages(read_messages(spark, data_dir), within_seconds)
+
+
+def scattered_accounts(messages: DataFrame) -> DataFrame:
+    """Accounts with updates on several partitions, between which the topic keeps no order.
+
+    ``wrong_keys`` counts the updates whose key is not exactly the canonical id, which is the usual
+    cause. ``stale`` tells that the upsert does not pick the newest of the partitions' last updates.
+    """
+    place = f"struct({', '.join(LOG_ORDER)}, msg_ts)"
+    per_partition = (
+        account_updates(messages, [], keep=["msg_key"])
+        .groupBy("id", "msg_partition")
+        .agg(
+            F.count("*").alias("messages"),
+            F.expr("count_if(msg_key IS DISTINCT FROM binary(id)) AS wrong_keys"),
+            F.max("msg_offset").alias("msg_offset"),
+            F.max_by("msg_ts", "msg_offset").alias("msg_ts"),
+        )
+    )
+    return (
+        per_partition.groupBy("id")
+        .agg(
+            F.count("*").alias("partitions"),
+            F.sum("messages").alias("messages"),
+            F.sum("wrong_keys").alias("wrong_keys"),
+            F.expr(f"max({place}).msg_ts < max(msg_ts) AS stale"),
+        )
+        .where("partitions > 1")
+    )
+
+
+def misrouted_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the accounts whose updates were sent to several partitions and can overtake each other."""
+    return scattered_accounts(read_messages(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.dates import date_of
 from rosterflow.functions.text import mailbox, normalise, phone_digits, real_phone
 from rosterflow.operators.components import connected_components
+from rosterflow.operators.rows import evaluate_once
 from rosterflow.operators.similarity import similar_pairs
 from rosterflow.operators.windows import shared_groups
 from rosterflow.schemas import USER_FIELDS
@@ -17,12 +18,10 @@ from rosterflow.storage import fresh_path, save
 
 def contested_usernames(users: DataFrame) -> DataFrame:
     """Every holder of a shared username except its owner, the holder who registered first."""
-    registered = date_of("registered_date")
-    holders = users.select(
-        "id", normalise("username").alias("username_key"), F.struct(F.isnull(registered), registered, "id").alias("claim")
-    )
+    registered = date_of("registered_date").alias("registered")
+    holders = users.select("id", normalise("username").alias("username_key"), registered)
     return (
-        shared_groups(holders, ["username_key"], member="id", rank="claim")
+        shared_groups(holders, ["username_key"], member="id", rank=F.expr("struct(isnull(registered), registered, id)"))
         .where("id != least.id")
         .selectExpr("id", "username_key", "least.id AS owner_id", "size AS holders")
     )
@@ -37,7 +36,8 @@ def likely_duplicates(users: DataFrame) -> DataFrame:
     """All pairs of users with the same birth date and post code whose names are within two edits."""
     block = F.concat(date_of("dob").cast("string"), normalise("post_code"))
     name = F.concat(normalise("first_name"), F.lit(" "), normalise("last_name"))
-    return similar_pairs(users.select("id", block.alias("block"), name.alias("text")).dropna())
+    described = evaluate_once(evaluate_once(users, "block", block), "text", name)
+    return similar_pairs(described.select("id", "block", "text").dropna())
 
 
 def similar_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

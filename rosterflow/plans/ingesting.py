@@ -7,20 +7,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.dates import utc_day
-from rosterflow.operators.messages import assign_ids, may_have_id, parse_messages, supplied_id
+from rosterflow.operators.messages import assign_ids, may_have_id, of_topic, parse_messages, supplied_id
 from rosterflow.plans.producing import publish_responses
 from rosterflow.schemas import POSITION, USER_COLUMNS
 from rosterflow.sources.tables import read_messages, read_table, stream_messages
 from rosterflow.sources.topics import FolderTopic
-from rosterflow.sources.user_tables import ParquetUserTable
+from rosterflow.sources.user_tables import DEFAULT_NAMESPACE, DEFAULT_TABLE, ParquetUserTable
 from rosterflow.storage import fresh_path
 from rosterflow.streaming.audit import Audit
 from rosterflow.streaming.consumer import Consumer
 from rosterflow.streaming.quarantine import Quarantine, default_rules
-from rosterflow.streaming.replay import Replay
+from rosterflow.streaming.replay import DailyReplay, log_in_halves
 from rosterflow.streaming.run import Batch, Drain, Run, Timed
 
 PREVIEW_ROWS = 20
+STORED_USERS_LABEL = "stored-users"  # Under a fixed label, loading them again overwrites no later upsert.
 
 
 class PlannedCrash(RuntimeError):
@@ -31,13 +32,28 @@ def copy_of_stored_users(spark: SparkSession, data_dir: str, location: str) -> P
     """Set up a user table at ``location`` and load the stored users, leaving their files as they are."""
     table = ParquetUserTable.private(spark, location)
     table.ensure()
-    table.upsert(read_table(spark, data_dir, "stored_users"), "stored-users")
+    table.upsert(read_table(spark, data_dir, "stored_users"), STORED_USERS_LABEL)
     return table
 
 
-def bootstrap_user_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Set up the user table, load the stored users, and set it up again as every consumer start does."""
-    table = copy_of_stored_users(spark, data_dir, output or fresh_path(spark, "users"))
+def bootstrap_user_table(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    namespace: str = DEFAULT_NAMESPACE,
+    name: str = DEFAULT_TABLE,
+) -> DataFrame:
+    """Set up the user table, load the stored users, and set it up again as every consumer start does.
+
+    The table at ``output`` is called ``spark_streams.created_users`` unless other names are given. A
+    trial without ``output`` gets a namespace of its own, so that it never takes the real table's name.
+    """
+    if output:
+        table = ParquetUserTable(spark, output, namespace, name)
+    else:
+        table = ParquetUserTable.private(spark, fresh_path(spark, "users"))
+    table.ensure()
+    table.upsert(read_table(spark, data_dir, "stored_users"), STORED_USERS_LABEL)
     table.ensure()
     return table.read()
 
@@ -80,18 +96,16 @@ def ingest_users_restart(spark: SparkSession, data_dir: str, output: str | None
     """
     output = output or fresh_path(spark, "recovery-drill")
     table = copy_of_stored_users(spark, data_dir, output)
-    replay = Replay.in_two_halves(read_messages(spark, data_dir), f"{output}/replay")
+    before_stop, after_stop = map(of_topic, log_in_halves(spark, data_dir))
     run = Run(f"{output}/checkpoint", Drain())
 
-    replay.deliver()
-    Consumer(table).run(replay.stream(), run)
-    replay.deliver()
+    Consumer(table).run(before_stop, run)
     try:
-        Consumer(table, after_write=_crash).run(replay.stream(), run)
+        Consumer(table, after_write=_crash).run(after_stop, run)
     except StreamingQueryException as failure:
         if PlannedCrash.__name__ not in str(failure):
             raise
-    Consumer(table).run(replay.stream(), run)
+    Consumer(table).run(after_stop, run)
     return table.read_with_refs()
 
 
@@ -119,7 +133,7 @@ def ingest_batch_audit(spark: SparkSession, data_dir: str, output: str | None =
     """Stream the log into an empty user table one day at a time, and return each batch's audit row."""
     output = output or fresh_path(spark, "consumer")
     audit = Audit(spark, f"{output}/audit")
-    replay = Replay.by_day(read_messages(spark, data_dir), f"{output}/replay")
+    replay = DailyReplay(read_messages(spark, data_dir), f"{output}/replay")
     consumer = Consumer(ParquetUserTable.private(spark, output), audit=audit)
     consumer.run(replay.stream(), Run(f"{output}/checkpoint", replay))
     return audit.read().select(

@@ -1,7 +1,7 @@
 """Batch merges of the retained log into the user table.
 
 A stored user is treated as a version without a position, which sorts before every message. Each
-merge is then one aggregate by id: a single shuffle, no join, and a hot account is reduced map-side.
+merge shuffles a row at most once, by id, and a hot account is reduced before that.
 """
 
 from datetime import UTC, datetime
@@ -10,30 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.dates import as_utc
-from rosterflow.functions.ids import canonical_uuid
-from rosterflow.functions.json_values import decode_text
-from rosterflow.operators.messages import account_updates, assign_ids, may_have_id, parse_messages, user_ref
-from rosterflow.operators.rows import evaluate_once, latest_per_key
-from rosterflow.plans.ingesting import copy_of_stored_users
+from rosterflow.operators.messages import account_events, account_updates, assign_ids, parse_messages, user_ref
+from rosterflow.operators.rows import latest_per_key
 from rosterflow.schemas import LOG_ORDER, POSITION, USER_COLUMNS, USER_FIELDS
-from rosterflow.sources.batches import COMPACT_AFTER, KeyedTable
 from rosterflow.sources.tables import read_messages, read_table
-from rosterflow.sources.user_tables import UserTable
-from rosterflow.storage import fresh_path, materialize, save
+from rosterflow.storage import fresh_path, save
 
 RESTORE_MOMENT = datetime(2024, 1, 15, tzinfo=UTC)
 
-_MAX_PUSHED_POSITIONS = 200
-
 
 def merge_messages(users: DataFrame, messages: DataFrame) -> DataFrame:
     """The users after all messages, as the consumer would leave them, with each row's ``outcome``."""
-    incoming = assign_ids(parse_messages(messages)).select(*USER_COLUMNS, *POSITION, "id_generated")
-    versions = incoming.unionByName(users.select(*USER_COLUMNS), allowMissingColumns=True)
-    was_stored = F.bool_or(F.isnull("msg_offset"))
-    outcome = F.when(F.isnull("msg_offset"), "kept").when(F.col("was_stored"), "overwritten")
-    return latest_per_key(versions, ["id"], LOG_ORDER, {"was_stored": was_stored}).select(
-        user_ref(), *USER_COLUMNS, outcome.otherwise("inserted").alias("outcome")
+    fields = f"struct({', '.join(USER_FIELDS)})"
+    incoming = latest_per_key(assign_ids(parse_messages(messages)), ["id"], LOG_ORDER)
+    outcome = "CASE WHEN sent IS NULL THEN 'kept' WHEN stored IS NULL THEN 'inserted' ELSE 'overwritten' END"
+    return (
+        incoming.selectExpr("id", "id_generated", *POSITION, f"{fields} AS sent")
+        .join(users.selectExpr("id", f"{fields} AS stored"), "id", "full")
+        .selectExpr("*", "coalesce(sent, stored) AS merged", f"{outcome} AS outcome")
+        .select(user_ref(), "id", "merged.*", "outcome")
     )
 
 
@@ -43,58 +38,6 @@ def upsert_stored_users(spark: SparkSession, data_dir: str, output: str | None =
     return save(merged, output or fresh_path(spark, "merged-users"))
 
 
-def saved_positions(spark: SparkSession, path: str) -> KeyedTable:
-    """The table in which :func:`catch_up` keeps the first unread offset of each partition."""
-    schema = "msg_partition int, next_offset bigint"
-    return KeyedTable(spark, path, schema, ["msg_partition"], ["next_offset"], COMPACT_AFTER)
-
-
-def unread_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    """Messages at or beyond their partition's ``next_offset``; all of a partition that has none.
-
-    A few positions become a filter that lets the scan skip what was read. Many are joined instead.
-    """
-    few = positions.take(_MAX_PUSHED_POSITIONS + 1)
-    if len(few) > _MAX_PUSHED_POSITIONS:
-        joined = messages.join(positions, "msg_partition", "left")
-        return joined.where("next_offset IS NULL OR msg_offset >= next_offset").drop("next_offset")
-    unread = [f"(msg_partition != {row.msg_partition} OR msg_offset >= {row.next_offset}L)" for row in few]
-    return messages.where(" AND ".join(unread) or "true")
-
-
-def catch_up(table: UserTable, messages: DataFrame, positions: KeyedTable) -> DataFrame:
-    """Upsert the unread messages, then save the new positions. Returns the rows written.
-
-    The new positions are taken before the rows are read, so a message that arrives meanwhile can be
-    applied twice, which is harmless, but is never skipped.
-    """
-    backlog = unread_messages(messages, positions.read())
-    reached = materialize(backlog.groupBy("msg_partition").agg(F.expr("max(msg_offset) + 1 AS next_offset")))
-    users = assign_ids(parse_messages(backlog)).select(*USER_COLUMNS, *POSITION, "id_generated")
-    written = materialize(flag_stored(latest_per_key(users, ["id"], LOG_ORDER), table))
-    if not reached.isEmpty():
-        table.upsert(written)
-        positions.write(reached)
-    return written.select(*POSITION, "supplied_id", *USER_COLUMNS, "was_stored")
-
-
-def flag_stored(users: DataFrame, table: UserTable) -> DataFrame:
-    """Add ``supplied_id``, null for a generated id, and ``was_stored``: whether the table has the id."""
-    known = table.read().selectExpr("id", "true AS was_stored")
-    return users.join(known, "id", "left").withColumns(
-        {"supplied_id": F.expr("IF(id_generated, NULL, id)"), "was_stored": F.isnotnull("was_stored")}
-    )
-
-
-def catch_up_backlog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply to a copy of the stored users only what the consumer's progress log has not committed."""
-    output = output or fresh_path(spark, "catch-up")
-    positions = saved_positions(spark, f"{output}/positions")
-    committed = read_table(spark, data_dir, "consumer_batches").where("committed_at IS NOT NULL")
-    positions.write(committed.groupBy("msg_partition").agg(F.max("until_offset").alias("next_offset")))
-    return catch_up(copy_of_stored_users(spark, data_dir, output), read_messages(spark, data_dir), positions)
-
-
 def users_as_of(users: DataFrame, messages: DataFrame, moment: datetime) -> DataFrame:
     """The keyed users after the messages stamped before ``moment``, with the deciding position."""
     updates = account_updates(messages.where(F.col("msg_ts") < as_utc(moment))).drop("msg_ts")
@@ -126,15 +69,7 @@ def patch_merge_users(spark: SparkSession, data_dir: str, output: str | None = N
 
 def merge_with_deletes(users: DataFrame, messages: DataFrame) -> DataFrame:
     """The users after all messages that name an account, where a null value deletes its key's account."""
-    marked = messages.withColumn("deleted", F.isnull("msg_value"))
-    parsed = parse_messages(marked.where(F.col("deleted") | may_have_id()))
-    named = F.when(F.col("deleted"), decode_text(F.col("msg_key"))).otherwise(F.col("id"))
-    changes = evaluate_once(parsed.withColumn("id", named), "account", canonical_uuid(F.col("id")))
-    versions = (
-        changes.where("account IS NOT NULL")
-        .selectExpr("account AS id", *USER_FIELDS, *POSITION, "deleted")
-        .unionByName(users, allowMissingColumns=True)
-    )
+    versions = account_events(messages).unionByName(users, allowMissingColumns=True)
     return latest_per_key(versions, ["id"], LOG_ORDER).where("deleted IS NOT TRUE").select(*USER_COLUMNS)
 
 

@@ -7,6 +7,7 @@ from rosterflow.functions.dates import date_of
 from rosterflow.functions.json_values import fingerprint
 from rosterflow.functions.text import is_blank, real_phone
 from rosterflow.operators.messages import has_user_fields
+from rosterflow.operators.rows import evaluate_once
 from rosterflow.operators.windows import shared_groups
 from rosterflow.schemas import USER_FIELDS
 from rosterflow.sources.tables import read_table
@@ -66,7 +67,7 @@ def validate_user_values(spark: SparkSession, data_dir: str, output: str | None
 
 def redundant_users(users: DataFrame) -> DataFrame:
     """Rows that hold only an id (``empty``), or that equal the row of a lesser ``kept_id`` (``copy``)."""
-    filled = users.where(has_user_fields()).select("id", fingerprint(*USER_FIELDS).alias("content"))
+    filled = evaluate_once(users.where(has_user_fields()), "content", fingerprint(*USER_FIELDS)).select("id", "content")
     copies = shared_groups(filled, ["content"], member="id", rank="id").where("id != least")
     empty = users.where(~has_user_fields()).selectExpr("id", "'empty'", "NULL")
     return copies.selectExpr("id", "'copy' AS reason", "least AS kept_id").union(empty)

@@ -1,6 +1,7 @@
-"""The live views of :mod:`rosterflow.streaming`, run over the stored tables until those end."""
+"""The live views of :mod:`rosterflow.streaming`, run over the stored tables until those end.
 
-from collections.abc import Callable
+Run a job again with the same ``output`` and it goes on from its checkpoint, with only the new files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from rosterflow.streaming.counts import ApiErrorRate, HourlySignups
 from rosterflow.streaming.emails import EmailChanges, EmailLookup
 from rosterflow.streaming.lateness import LATE_SECONDS, LatenessRouter
 from rosterflow.streaming.receipts import ConfirmedSends
-from rosterflow.streaming.replay import Replay
+from rosterflow.streaming.replay import log_in_halves
 from rosterflow.streaming.run import Drain, Run
 from rosterflow.streaming.sessions import EditSessions
 from rosterflow.streaming.signups import DistinctSignups, ReturningSignups
@@ -23,7 +24,8 @@ def stream_archive_topic(spark: SparkSession, data_dir: str, output: str | None
     """Archive all topics, with a restart half way, and count what the archive holds per topic and day."""
     output = output or fresh_path(spark, "archive")
     archive = TopicArchive(spark, f"{output}/archive")
-    _run_with_restart(archive.run, read_table(spark, data_dir, "topic_messages"), output)
+    for log in log_in_halves(spark, data_dir):
+        archive.run(log, _to_the_end(output))
     return archive.read().groupBy("topic", "msg_day").agg(
         F.count("*").alias("messages"),
         F.count_if(F.isnull("msg_value")).alias("null_values"),
@@ -49,10 +51,10 @@ def stream_api_error_rate(spark: SparkSession, data_dir: str, output: str | None
 
 
 def stream_distinct_signups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Ingest sign-ups so that a resent one makes no second user, even after the restart half way."""
+    """Ingest sign-ups so that a resent one makes no second user, even if it comes after a restart."""
     output = output or fresh_path(spark, "distinct-signups")
     users = DistinctSignups(spark, f"{output}/users")
-    _run_with_restart(users.run, read_messages(spark, data_dir), output)
+    users.run(stream_messages(spark, data_dir), _to_the_end(output))
     return users.read()
 
 
@@ -74,10 +76,10 @@ def stream_match_receipts(spark: SparkSession, data_dir: str, output: str | None
 
 
 def stream_email_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Emit an event for every change of an account's email, across a restart half way."""
+    """Emit an event for every change of an account's email, remembering the last one across restarts."""
     output = output or fresh_path(spark, "email-changes")
     changes = EmailChanges(spark, output)
-    _run_with_restart(changes.run, read_messages(spark, data_dir), output)
+    changes.run(stream_messages(spark, data_dir, in_log_order=True), _to_the_end(output))
     return changes.read()
 
 
@@ -104,17 +106,9 @@ def stream_late_messages(
     """Route late and on-time messages to separate tables, and list the late ones."""
     output = output or fresh_path(spark, "late-messages")
     router = LatenessRouter(spark, output, late_seconds)
-    router.run(stream_messages(spark, data_dir), _to_the_end(output))
+    router.run(stream_messages(spark, data_dir, in_log_order=True), _to_the_end(output))
     return router.late.read().select(*POSITION, "msg_ts", "high_mark", "late_seconds")
 
 
 def _to_the_end(output: str) -> Run:
     return Run(f"{output}/checkpoint", Drain())
-
-
-def _run_with_restart(start: Callable[[DataFrame, Run], None], log: DataFrame, output: str) -> None:
-    """Stream the first half of the log, stop, and stream the rest from the checkpoint."""
-    replay = Replay.in_two_halves(log, f"{output}/replay")
-    for _ in range(2):
-        replay.deliver()
-        start(replay.stream(), _to_the_end(output))

@@ -11,12 +11,11 @@ from rosterflow.operators.messages import assign_ids, parse_messages, user_messa
 from rosterflow.operators.responses import flatten_responses
 from rosterflow.operators.rows import conform, latest_per_key
 from rosterflow.plans.ingesting import copy_of_stored_users
-from rosterflow.plans.merging import flag_stored
 from rosterflow.schemas import POSITION, USER_COLUMNS, USER_FIELDS, USER_SCHEMA
 from rosterflow.sources.csv_files import read_csv, write_csv
 from rosterflow.sources.tables import read_messages, read_table
 from rosterflow.sources.topics import FolderTopic
-from rosterflow.sources.user_tables import ParquetUserTable, UserTable
+from rosterflow.sources.user_tables import ParquetUserTable, UserTable, flag_stored
 from rosterflow.storage import fresh_path, materialize, save
 
 

@@ -1,4 +1,4 @@
-"""Session set-up for the command line. Library functions work with any session they are given."""
+"""Session set-up for the command line. Library functions work with any session that they are given."""
 
 from collections.abc import Mapping
 
@@ -18,3 +18,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Return a session for these jobs. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("rosterflow").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks for which the session's owner has sized a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,16 +4,14 @@ A batch is written under a hidden name and then renamed, so readers see all of i
 streaming checkpoint, this needs a file system with atomic renames and one writer at a time.
 """
 
-import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rosterflow.operators.rows import conform, latest_per_key
 from rosterflow.sources.tables import stream_parquet
-from rosterflow.storage import exists, make_folder, names_descending, rename
+from rosterflow.storage import PARQUET_OPTIONS, exists, make_folder, names_descending, rename
 
 COMPACT_AFTER = 32
 
@@ -36,16 +34,14 @@ class BatchTable:
         self._commit(rows, f"{self.next_number():0{_DIGITS}d}-{label or uuid.uuid4().hex}")
         return True
 
-    def write_row(self, values: Mapping[str, object], label: str | None = None) -> bool:
-        """Add a batch of one row, such as the counts of a micro-batch."""
-        row = F.from_json(F.lit(json.dumps([values], default=str)), f"array<struct<{self.schema}>>")
-        return self.write(self.spark.range(0, 1, numPartitions=1).select(F.inline(row)), label)
-
     def next_number(self) -> int:
         """The number that the next batch will get; it only ever rises."""
         newest = next(self._newest_first(), None)
         return int(newest[:_DIGITS]) + 1 if newest else 0
 
+    def has_batches(self) -> bool:
+        return self.next_number() > 0
+
     def read(self) -> DataFrame:
         if not exists(self.spark, self.path):
             return self._scan([])
@@ -69,7 +65,7 @@ class BatchTable:
 
     def _commit(self, rows: DataFrame, folder: str) -> None:
         staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-        rows.write.parquet(staging)
+        rows.write.options(**PARQUET_OPTIONS).parquet(staging)
         rename(self.spark, staging, f"{self.path}/{folder}")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:

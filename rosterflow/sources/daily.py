@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.schemas import USER_COLUMNS, USER_SCHEMA
 from rosterflow.sources.batches import COMPACT_AFTER, KeyedTable
+from rosterflow.storage import PARQUET_OPTIONS
 
 
 class DailyUsers:
@@ -26,7 +27,7 @@ class DailyUsers:
         """Make ``users`` the whole content of the distinct ``run_date`` values in ``days``."""
         load = F.lit(uuid.uuid4().hex).alias("load")
         rows = users.select(*USER_COLUMNS, "run_date", load).hint("rebalance", "run_date")
-        rows.write.parquet(self.path, mode="append", partitionBy=["run_date", "load"])
+        rows.write.options(**PARQUET_OPTIONS).parquet(self.path, mode="append", partitionBy=["run_date", "load"])
         self._loads.write(days.select("run_date", load, F.lit(self._loads.next_number()).alias("load_no")))
 
     def read(self) -> DataFrame:

@@ -10,7 +10,11 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from rosterflow.session import shuffle_partitions
+
 ANSWER_SCHEMA = "request_id bigint, run_id bigint, url string, status int, body string"
+LIVE_REQUESTS_PER_SECOND = 1.0
+LIVE_TIMEOUT_SECONDS = 10.0
 
 # A transport opens one connection per task. The connection answers a request row with a status and a
 # body, and raises OSError if there is no answer.
@@ -31,7 +35,9 @@ class Endpoint:
     context: DataFrame | None = None
 
     @classmethod
-    def live(cls, requests_per_second: float | None = 1.0, timeout_seconds: float = 10.0) -> "Endpoint":
+    def live(
+        cls, requests_per_second: float | None = LIVE_REQUESTS_PER_SECOND, timeout_seconds: float = LIVE_TIMEOUT_SECONDS
+    ) -> "Endpoint":
         """Real HTTP. Needs the ``requests`` package on the executors."""
         return cls(partial(_http_connection, timeout_seconds), requests_per_second)
 
@@ -47,13 +53,14 @@ class Endpoint:
         Adds ``status`` and ``body``; both are null after a transport failure. The result is lazy and
         every action on it fetches again, so store it before using it.
         """
-        requests = requests.select("request_id", "run_id", "url")
+        spark = requests.sparkSession
+        # A request is a few bytes but slow to answer, so the size of the input says nothing about the work.
+        requests = requests.select("request_id", "run_id", "url").repartition(shuffle_partitions(spark), "request_id")
         if self.context is not None:
             requests = requests.join(self.context, "request_id", "left")
         pause = 0.0
         if self.requests_per_second:
-            cores = requests.sparkSession.sparkContext.defaultParallelism
-            lanes = min(math.ceil(self.requests_per_second), cores)
+            lanes = min(math.ceil(self.requests_per_second), spark.sparkContext.defaultParallelism)
             requests, pause = requests.repartition(lanes), lanes / self.requests_per_second
         return requests.mapInArrow(partial(_fetch_partition, self.transport, pause), ANSWER_SCHEMA)
 

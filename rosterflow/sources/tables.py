@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.operators.messages import of_topic
 from rosterflow.schemas import TABLE_SCHEMAS
+from rosterflow.session import shuffle_partitions
 from rosterflow.storage import is_file
 
+_BATCH_BYTES_PER_TASK = 128 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name])
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: object) -> DataFrame:
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name], **options)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,16 +23,27 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return of_topic(read_table(spark, data_dir, "topic_messages"))
 
 
-def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retained log of the user topic, as a stream."""
-    return of_topic(stream_table(spark, data_dir, "topic_messages"))
+def stream_messages(spark: SparkSession, data_dir: str, in_log_order: bool = False) -> DataFrame:
+    """The retained log of the user topic, as a stream.
+
+    Stored files can hold the offsets in any order. ``in_log_order`` therefore makes one batch of all
+    files that are waiting; files that arrive later must hold later offsets.
+    """
+    options = {"maxBytesPerTrigger": None} if in_log_order else {}
+    return of_topic(stream_table(spark, data_dir, "topic_messages", **options))
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options: object) -> DataFrame:
-    """A stream of the Parquet files under a folder, or of a single file."""
+    """A stream of the Parquet files under a folder, or of a single file.
+
+    Unless ``options`` set another limit, a backlog is cut into batches that fit the session's shuffle,
+    so that a failure costs one batch and not the whole backlog.
+    """
     if is_file(spark, path):
         # The file source refuses a plain file but accepts a pattern that matches just that file.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
+    if not options.get("maxFilesPerTrigger"):
+        options.setdefault("maxBytesPerTrigger", shuffle_partitions(spark) * _BATCH_BYTES_PER_TASK)
     given = {name: value for name, value in options.items() if value is not None}
     return spark.readStream.schema(schema).options(**given).parquet(path)

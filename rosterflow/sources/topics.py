@@ -16,6 +16,11 @@ from rosterflow.operators.rows import conform
 from rosterflow.schemas import MESSAGE_SCHEMA, USER_TOPIC
 from rosterflow.sources.batches import BatchTable
 
+KAFKA_SCHEME = "kafka://"
+
+# Spark gives each Kafka partition to one task unless it may split it, and one can hold most of the topic.
+KAFKA_CONSUMER_OPTIONS = {"startingOffsets": "earliest", "maxRecordsPerPartition": "500000"}
+
 # Wait for all replicas, and keep one request in flight so that a retry cannot reorder messages.
 KAFKA_PRODUCER_OPTIONS = {
     "kafka.acks": "all",
@@ -68,7 +73,7 @@ class KafkaTopic:
         return self._load(self.spark.readStream, {"maxOffsetsPerTrigger": str(limit)} if limit else {})
 
     def _load(self, reader, extra: Mapping[str, str]) -> DataFrame:
-        options = self._options({"subscribe": self.name, "startingOffsets": "earliest", **extra})
+        options = self._options({"subscribe": self.name, **KAFKA_CONSUMER_OPTIONS, **extra})
         return reader.load(format="kafka", **options).withColumnsRenamed(_KAFKA_COLUMNS)
 
     def _options(self, defaults: Mapping[str, str]) -> dict[str, str]:
@@ -112,3 +117,10 @@ class FolderTopic:
 
     def stream(self) -> DataFrame:
         return of_topic(self._log.stream(self.max_files_per_batch), self.name)
+
+
+def open_topic(spark: SparkSession, address: str, name: str = USER_TOPIC, max_per_batch: int | None = None) -> Topic:
+    """The topic at ``kafka://HOST:PORT`` or in a folder. ``max_per_batch`` counts offsets or files."""
+    if address.startswith(KAFKA_SCHEME):
+        return KafkaTopic(spark, address.removeprefix(KAFKA_SCHEME), name, max_per_batch)
+    return FolderTopic(spark, address, name, max_per_batch)

@@ -1,6 +1,6 @@
 """The user table, keyed by ``id``: in Cassandra, or as Parquet in Spark's own catalog."""
 
-import uuid
+import hashlib
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterflow.operators.messages import user_ref
+from rosterflow.operators.rows import conform
 from rosterflow.schemas import LOG_ORDER, POSITION, USER_COLUMNS, USER_FIELDS, USER_SCHEMA
 from rosterflow.sources.batches import KeyedTable
 from rosterflow.storage import make_folder, qualified
 
 DEFAULT_NAMESPACE = "spark_streams"
 DEFAULT_TABLE = "created_users"
+CASSANDRA_SCHEME = "cassandra://"
 
 _VERSION_SCHEMA = f"{USER_SCHEMA}, msg_partition int, msg_offset bigint, id_generated boolean, revision int"
 _VERSION_ORDER = (*LOG_ORDER, "revision")
@@ -57,8 +59,9 @@ class ParquetUserTable:
 
     @classmethod
     def private(cls, spark: SparkSession, location: str) -> "ParquetUserTable":
-        """A table in a namespace of its own, for a job that must not meet other runs in the catalog."""
-        return cls(spark, location, f"{DEFAULT_NAMESPACE}_{uuid.uuid4().hex[:12]}")
+        """A table in a namespace that is named after ``location``, so that it meets no other in the catalog."""
+        suffix = hashlib.sha256(qualified(spark, location).encode()).hexdigest()[:12]
+        return cls(spark, location, f"{DEFAULT_NAMESPACE}_{suffix}")
 
     def ensure(self) -> None:
         versions = _identifier(self.namespace, f"{self.name}_versions")
@@ -85,10 +88,12 @@ class ParquetUserTable:
     def upsert(self, users: DataFrame, label: str | None = None) -> bool:
         if "msg_offset" in users.columns:
             rows = users.selectExpr(*USER_COLUMNS, *POSITION, "id_generated", "0 AS revision")
-        else:
+        elif self.versions.has_batches():
             current = self.versions.look_up(users, ["id_generated"])
             rows = users.select(*USER_COLUMNS).join(current, "id", "left")
             rows = rows.withColumn("revision", F.expr("coalesce(revision + 1, 0)"))
+        else:
+            rows = conform(users.selectExpr(*USER_COLUMNS, "0 AS revision"), _VERSION_SCHEMA)
         written = self.versions.write(rows, label)
         # The session remembers a table's file list, and would go on showing the old rows in SQL.
         self.spark.catalog.refreshTable(_identifier(self.namespace, f"{self.name}_versions"))
@@ -145,6 +150,23 @@ class CassandraUserTable:
         return _identifier(self.catalog, self.namespace, self.name)
 
 
+def open_user_table(
+    spark: SparkSession, address: str, namespace: str = DEFAULT_NAMESPACE, name: str = DEFAULT_TABLE
+) -> UserTable:
+    """The user table at ``cassandra://CATALOG`` or in a folder."""
+    if address.startswith(CASSANDRA_SCHEME):
+        return CassandraUserTable(spark, address.removeprefix(CASSANDRA_SCHEME), namespace, name)
+    return ParquetUserTable(spark, address, namespace, name)
+
+
+def flag_stored(users: DataFrame, table: UserTable) -> DataFrame:
+    """Add ``supplied_id``, null for a generated id, and ``was_stored``: whether the table has the id."""
+    known = table.read().selectExpr("id", "true AS was_stored")
+    return users.join(known, "id", "left").withColumns(
+        {"supplied_id": F.expr("IF(id_generated, NULL, id)"), "was_stored": F.isnotnull("was_stored")}
+    )
+
+
 def _check_columns(spark: SparkSession, table: str, schema: str) -> None:
     """``IF NOT EXISTS`` accepts any table of that name, so its columns are compared here."""
     wanted = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}

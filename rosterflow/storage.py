@@ -4,9 +4,16 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Most columns of a user or a message hardly repeat, so building dictionaries for them only slows a write.
+PARQUET_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    **{f"parquet.enable.dictionary#{name}": "true" for name in ("topic", "msg_partition", "gender", "url")},
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -27,7 +34,7 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as read back. Fails if ``path`` exists."""
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -84,6 +91,15 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}.")
 
 
+def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Add a small file to a folder without a Spark job. Readers see all of it or none."""
+    staging = f"{folder}/_staging-{uuid.uuid4().hex}"
+    files, location = _locate(spark, staging)
+    with closing(files.create(location, False)) as stream:
+        stream.write(text.encode())
+    rename(spark, staging, f"{folder}/{name}")
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 

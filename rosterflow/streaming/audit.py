@@ -1,25 +1,29 @@
 """The consumer's audit trail: one row of counts per micro-batch, and no personal data."""
 
-from collections.abc import Mapping
+import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.dates import utc_day
 from rosterflow.operators.messages import has_user_fields
-from rosterflow.sources.batches import BatchTable
+from rosterflow.operators.rows import latest_with_totals
+from rosterflow.schemas import LOG_ORDER
+from rosterflow.storage import exists, make_folder, write_text
 from rosterflow.streaming.run import Batch
 
 
 class Audit:
-    """Counts a batch in the job that writes it, and stores the counts.
+    """Counts a batch in the job that writes it, and keeps the counts as one small JSON file per batch.
 
-    Each message gets the 0 or 1 of :attr:`per_message`, messages that overwrite each other add theirs
-    up with :attr:`per_user`, and :attr:`per_batch` is observed while the users are written. That saves
-    a second pass, and only in the last stage of a job does Spark count a retried task once.
+    Each message carries a 0 or 1 per count, messages that overwrite each other add theirs up, and the
+    sums are observed while the users are written. That saves a second pass, and only in the last
+    stage of a job does Spark count a retried task once.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
         conditions = {
             "rows_in": F.lit(True),
             "ids_valid": F.expr("NOT id_generated"),
@@ -28,21 +32,35 @@ class Audit:
             "rows_all_null": ~has_user_fields(),
             "rows_rejected": F.isnotnull("reason"),
         }
-        self.per_message: dict[str, Column] = {
-            "batch_day": utc_day("msg_ts"),
-            **{name: holds.cast("bigint") for name, holds in conditions.items()},
-        }
-        self.per_user = {"batch_day": F.min("batch_day"), **{name: F.sum(name) for name in conditions}}
-        totals = {**self.per_user, "rows_written": F.count_if(F.isnull("reason"))}
-        self.per_batch = [total.alias(name) for name, total in totals.items()]
-
+        flags = {name: holds.cast("bigint") for name, holds in conditions.items()}
+        self._per_message = {"batch_day": utc_day("msg_ts"), **flags}
+        self._per_user = {"batch_day": "min(batch_day)", **{name: f"sum({name})" for name in conditions}}
+        per_batch = {**self._per_user, "rows_written": "count_if(reason IS NULL)"}
+        self._per_batch = [F.expr(f"{total} AS {name}") for name, total in per_batch.items()]
         counts = ", ".join(f"{name} bigint" for name in [*conditions, "rows_written"])
-        self._table = BatchTable(spark, path, f"query_id string, batch_no bigint, batch_day date, {counts}")
+        self._schema = f"query_id string, batch_no bigint, batch_day date, {counts}"
+
+    def count_messages(self, checked: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+        """The columns ``keep`` of each checked message, its ``reason`` and its share of the counts."""
+        return checked.withColumns(self._per_message).selectExpr(*keep, "reason", *self._per_message)
+
+    def last_per_user(self, counted: DataFrame) -> DataFrame:
+        """The last message per id and ``reason``, with the counts of all those that it overwrites."""
+        return latest_with_totals(counted, ["id", "reason"], LOG_ORDER, self._per_user)
+
+    def observe(self, counted: DataFrame) -> tuple[DataFrame, Observation]:
+        """The same rows, and the totals that will be known once they have been computed."""
+        totals = Observation()
+        return counted.observe(totals, *self._per_batch), totals
 
-    def record(self, batch: Batch, observed: Mapping[str, object]) -> None:
-        """Store what was observed for :attr:`per_batch`. A batch that runs again keeps its first row."""
-        self._table.write_row({"query_id": batch.query_id, "batch_no": batch.number, **observed}, batch.label)
+    def record(self, batch: Batch, totals: Observation) -> None:
+        """Store the totals of a batch. A batch that runs again keeps its first row."""
+        name = f"{batch.label}.json"
+        if not exists(self.spark, f"{self.path}/{name}"):
+            row = {"query_id": batch.query_id, "batch_no": batch.number, **totals.get}
+            write_text(self.spark, self.path, name, json.dumps(row, default=str) + "\n")
 
     def read(self) -> DataFrame:
         """One row per batch; ``batch_day`` is the day of its earliest stamp."""
-        return self._table.read()
+        make_folder(self.spark, self.path)
+        return self.spark.read.schema(self._schema).json(self.path, mode="FAILFAST")

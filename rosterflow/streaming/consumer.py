@@ -4,8 +4,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from rosterflow.operators.messages import DEFAULT_ID_SALT, assign_ids, id_from_position, may_have_id, parse_messages
 from rosterflow.operators.rows import latest_per_key, with_reject_reason
@@ -71,11 +70,9 @@ class Consumer:
         self.table.upsert(latest_per_key(users, ["id"], LOG_ORDER) if ids_can_repeat else users, batch.label)
 
     def _upsert_and_audit(self, rows: DataFrame, batch: Batch, ids_can_repeat: bool) -> None:
-        rows = rows.withColumns(self.audit.per_message).selectExpr(*_USER_ROW, "reason", *self.audit.per_message)
-        if ids_can_repeat:
-            rows = latest_per_key(rows, ["id", "reason"], LOG_ORDER, self.audit.per_user)
-        counts = Observation()
-        users = rows.observe(counts, *self.audit.per_batch).where("reason IS NULL")
+        counted = self.audit.count_messages(rows, _USER_ROW)
+        observed, totals = self.audit.observe(self.audit.last_per_user(counted) if ids_can_repeat else counted)
+        users = observed.where("reason IS NULL")
         if not self.table.upsert(users, batch.label):
-            compute(users)
-        self.audit.record(batch, counts.get)
+            compute(users)  # An earlier attempt wrote the users, but may have failed before their audit row.
+        self.audit.record(batch, totals)

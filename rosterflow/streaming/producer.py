@@ -1,5 +1,7 @@
 """The producer: a stream of requests is fetched, and the usable profiles are published."""
 
+import math
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +50,11 @@ def polling_requests(spark: SparkSession, url: str, requests_per_batch: int, run
     )
 
 
+def paced_requests(spark: SparkSession, url: str, requests_per_second: float, interval_seconds: float) -> DataFrame:
+    """The :func:`polling_requests` of a run that starts now, with as many as fit into each interval."""
+    return polling_requests(spark, url, math.ceil(requests_per_second * interval_seconds), run_id=int(time.time()))
+
+
 def due_within_run(requests: DataFrame, runs: DataFrame, limit_seconds: float = RUN_SECONDS) -> DataFrame:
     """The planned requests that fall due from their run's start until ``limit_seconds`` after it."""
     waited = micros_between("started_at", "due_at")

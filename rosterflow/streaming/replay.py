@@ -1,56 +1,54 @@
-"""Feeding a stored log to a stream in instalments, such as day by day."""
+"""Feeding a stored log to a stream in instalments: in two halves, or day by day."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rosterflow.functions.dates import utc_day
-from rosterflow.sources.tables import stream_parquet
-from rosterflow.storage import make_folder, names_descending, rename
+from rosterflow.sources.tables import read_table, stream_parquet, stream_table
+from rosterflow.storage import PARQUET_OPTIONS, make_folder, names_descending, rename
 
 
-class Replay:
-    """Cuts ``log`` into instalments in one pass, and hands them to :meth:`stream` one at a time.
+def log_in_halves(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Two streams for one checkpoint: the log up to its middle offset, and the log once the rest has arrived.
 
-    An instalment is a folder with any number of files, so it is written and read in parallel.
-    Instalments follow the text order of the ``instalment`` column. A replay is also a schedule,
-    which makes one micro-batch of each instalment that is still waiting.
+    Nothing is copied. Both streams have one source per half over the same files, and in the first
+    stream the source of the upper half is shown no file yet.
     """
+    low, high = read_table(spark, data_dir, "topic_messages").agg(F.min("msg_offset"), F.max("msg_offset")).first()
+    is_lower = F.col("msg_offset") <= (0 if low is None else (low + high) // 2)
 
-    def __init__(self, log: DataFrame, instalment: Column, folder: str):
+    def with_upper_files(pattern: str) -> DataFrame:
+        lower = stream_table(spark, data_dir, "topic_messages").where(is_lower)
+        return lower.union(stream_table(spark, data_dir, "topic_messages", pathGlobFilter=pattern).where(~is_lower))
+
+    return with_upper_files("_none"), with_upper_files("*")
+
+
+class DailyReplay:
+    """A stream of ``log``, and the schedule that makes one micro-batch of each UTC day of it.
+
+    One pass cuts the log into a folder per day, with any number of files. A day arrives when its
+    folder is moved to where the stream looks.
+    """
+
+    def __init__(self, log: DataFrame, folder: str):
         self._spark = log.sparkSession
         self._schema = log.schema.toDDL()
         self._waiting = f"{folder}/waiting"
         self._delivered = f"{folder}/delivered"
-        log.withColumn("instalment", instalment).write.parquet(self._waiting, partitionBy="instalment")
+        dated = log.withColumn("day", utc_day("msg_ts"))
+        dated.write.options(**PARQUET_OPTIONS).parquet(self._waiting, partitionBy="day")
         make_folder(self._spark, self._delivered)
-        self._queue = iter(sorted(names_descending(self._spark, self._waiting, "instalment=*")))
-
-    @classmethod
-    def by_day(cls, log: DataFrame, folder: str) -> "Replay":
-        return cls(log, utc_day("msg_ts"), folder)
-
-    @classmethod
-    def in_two_halves(cls, log: DataFrame, folder: str) -> "Replay":
-        """The lower half of the offset range and then the upper, so that batches follow log order."""
-        low, high = log.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-        middle = 0 if low is None else (low + high) // 2
-        return cls(log, (F.col("msg_offset") > middle).cast("int"), folder)
 
     def stream(self) -> DataFrame:
-        return stream_parquet(self._spark, self._delivered, self._schema, recursiveFileLookup=True)
-
-    def deliver(self) -> bool:
-        """Let the next instalment arrive; False if there is none left."""
-        name = next(self._queue, None)
-        if name is not None:
-            rename(self._spark, f"{self._waiting}/{name}", f"{self._delivered}/{name}")
-        return name is not None
+        whole_days = {"recursiveFileLookup": True, "maxBytesPerTrigger": None}
+        return stream_parquet(self._spark, self._delivered, self._schema, **whole_days)
 
     def trigger(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.trigger(processingTime="0 seconds")
 
     def wait(self, query: StreamingQuery) -> None:
-        query.processAllAvailable()
-        while self.deliver():
+        for day in sorted(names_descending(self._spark, self._waiting, "day=*")):
+            rename(self._spark, f"{self._waiting}/{day}", f"{self._delivered}/{day}")
             query.processAllAvailable()

@@ -9,6 +9,8 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rosterflow.storage import PARQUET_OPTIONS
+
 # For streams whose state grows with the data: keep it off the heap, upload only what changed, and
 # spare the read before every write that serves only the row count in the progress report.
 LARGE_STATE = {
@@ -46,9 +48,23 @@ class Timed:
 
     def wait(self, query: StreamingQuery) -> None:
         query.awaitTermination(self.limit_seconds)
-        reported = _last_report(query)
-        while query.isActive and query.status["isTriggerActive"] and _last_report(query) == reported:
+        _finish_batch(query)
+
+
+@dataclass(frozen=True)
+class Alongside:
+    """A batch every ``interval_seconds`` for as long as the work ``other`` is under way."""
+
+    other: Future
+    interval_seconds: float = Timed.interval_seconds
+
+    def trigger(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return Timed(self.interval_seconds).trigger(writer)
+
+    def wait(self, query: StreamingQuery) -> None:
+        while query.isActive and not self.other.done():
             query.awaitTermination(_POLL_SECONDS)
+        _finish_batch(query)
 
 
 @dataclass(frozen=True)
@@ -103,7 +119,7 @@ class Run:
         self, stream: DataFrame, path: str, partition_by: Sequence[str] = (), settings: Mapping[str, str] | None = None
     ) -> None:
         """Append to a Parquet table. Readers follow the sink's commit log, so each row arrives exactly once."""
-        writer = stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
+        writer = stream.writeStream.format("parquet").partitionBy(*partition_by).options(path=path, **PARQUET_OPTIONS)
         with self._started(writer, stream.sparkSession, settings) as query:
             self.schedule.wait(query)
 
@@ -136,6 +152,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _finish_batch(query: StreamingQuery) -> None:
+    reported = _last_report(query)
+    while query.isActive and query.status["isTriggerActive"] and _last_report(query) == reported:
+        query.awaitTermination(_POLL_SECONDS)
+
+
 def _last_report(query: StreamingQuery) -> str | None:
     progress = query.lastProgress
     return progress.timestamp if progress else None

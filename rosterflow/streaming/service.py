@@ -7,20 +7,25 @@ from pyspark.sql import DataFrame
 
 from rosterflow.streaming.consumer import Consumer
 from rosterflow.streaming.producer import Producer
-from rosterflow.streaming.run import Drain, Run, Timed
+from rosterflow.streaming.run import Alongside, Drain, Run, Schedule, Timed
 
 
 def run_service(
-    producer: Producer, requests: DataFrame, consumer: Consumer, checkpoints: str, schedule: Timed = Timed()
+    producer: Producer,
+    requests: DataFrame,
+    consumer: Consumer,
+    checkpoints: str,
+    polling: Schedule = Timed(),
+    interval_seconds: float = Timed.interval_seconds,
 ) -> None:
-    """Poll and consume at the same time, then consume what was published last.
+    """Consume every ``interval_seconds`` while the producer polls, then consume what it published last.
 
-    Each side has its own checkpoint and goes on to its time limit if the other fails.
+    Each side has its own checkpoint. If one fails, the other still finishes before the error is raised.
     """
     produce = inheritable_thread_target(requests.sparkSession)(producer.run)
     messages = producer.topic.stream()
     with ThreadPoolExecutor(max_workers=1) as background:
-        producing = background.submit(produce, requests, Run(f"{checkpoints}/producer", schedule))
-        consumer.run(messages, Run(f"{checkpoints}/consumer", schedule))
+        producing = background.submit(produce, requests, Run(f"{checkpoints}/producer", polling))
+        for schedule in (Alongside(producing, interval_seconds), Drain()):
+            consumer.run(messages, Run(f"{checkpoints}/consumer", schedule))
         producing.result()
-    consumer.run(messages, Run(f"{checkpoints}/consumer", Drain()))

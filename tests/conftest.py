@@ -48,6 +48,13 @@ def sample():
     return Data(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def stated(request):
+    """The tables on which the SQL statements run."""
+    folders = request.config.getoption("--data", None)
+    return Data(Path(folders[0])) if folders else request.getfixturevalue("sample")
+
+
 @pytest.fixture(scope="session")
 def large():
     return Data(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")

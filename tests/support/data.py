@@ -141,4 +141,5 @@ def _read_distinct(path: Path) -> list[dict]:
 
 
 def _in_utc(row: dict) -> dict:
-    return {name: value.astimezone(UTC) if isinstance(value, datetime) else value for name, value in row.items()}
+    moments = {name: value for name, value in row.items() if isinstance(value, datetime)}
+    return row | {name: value.replace(tzinfo=value.tzinfo or UTC).astimezone(UTC) for name, value in moments.items()}

@@ -1,6 +1,8 @@
 from collections import Counter
+from datetime import timedelta
 from itertools import pairwise
 from operator import itemgetter
+from statistics import mean
 
 from rosterflow.plans import delivery
 from tests.support import plain
@@ -9,6 +11,10 @@ from tests.support.data import assert_rows
 position = itemgetter("topic", "msg_partition", "msg_offset")
 
 
+def producer_day(send):
+    return send["producer"], send["sent_at"].date()
+
+
 def partitions(data):
     return plain.grouped(sorted(data.table("topic_messages"), key=position), itemgetter("topic", "msg_partition")).values()
 
@@ -71,3 +77,39 @@ def test_retry_duplicates(spark, data):
         if abs((row["msg_ts"] - previous["msg_ts"]).total_seconds()) <= 10
     ]
     assert_rows(delivery.retry_duplicates(spark, data.path), expected)
+
+
+def test_producer_health(spark, data):
+    expected = []
+    for (producer, day), sends in plain.grouped(data.table("send_receipts"), producer_day).items():
+        failed = [send for send in sends if None in position(send)]
+        acked = [send for send in sends if None not in position(send) and send["acked_at"]]
+        waits = [(send["acked_at"] - send["sent_at"]) / timedelta(milliseconds=1) for send in acked]
+        errors = sorted(send["error_text"] for send in failed if send["error_text"] is not None)
+        expected.append(
+            {
+                "producer": producer,
+                "send_day": day,
+                "sends": len(sends),
+                "failures": len(failed),
+                "slow_acks": sum(wait > 10_000 for wait in waits),
+                "top_error": max(errors, key=errors.count, default=None),
+                "mean_ack_ms": mean(waits) if waits else None,
+                "max_ack_ms": max(waits, default=None),
+            }
+        )
+    assert_rows(delivery.producer_health(spark, data.path), expected)
+
+
+def test_misrouted_accounts(spark, data):
+    expected = []
+    for account, updates in plain.grouped(data.updates, "id").items():
+        last_stamps = {row["msg_partition"]: row["msg_ts"] for row in updates}
+        counts = {
+            "partitions": len(last_stamps),
+            "messages": len(updates),
+            "wrong_keys": sum(row["msg_key"] != account.encode() for row in updates),
+        }
+        if len(last_stamps) > 1:
+            expected.append({"id": account, **counts, "stale": updates[-1]["msg_ts"] < max(last_stamps.values())})
+    assert_rows(delivery.misrouted_accounts(spark, data.path), expected)

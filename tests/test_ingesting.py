@@ -1,6 +1,7 @@
 from rosterflow.plans import ingesting
+from rosterflow.sources.user_tables import ParquetUserTable
 from tests.support import plain
-from tests.support.data import assert_rows, assert_unique_uuids, rows
+from tests.support.data import Data, assert_rows, assert_unique_uuids, frame, message, rows, uid
 
 
 def assert_user_table(result, stored, messages):
@@ -88,3 +89,19 @@ def test_preview_messages(spark, data):
         for number, row in enumerate(batch[:20], 1)
     ]
     assert_rows(ingesting.preview_messages(spark, data.path), expected)
+
+
+def test_an_update_can_name_the_id_that_a_sign_up_was_given(spark, tmp_path):
+    log = [message(0, {"email": "first@mail.example"})]
+    (user,) = rows(ingesting.ingest_users(spark, Data.write(tmp_path / "before", topic_messages=log).path))
+    log.append(message(1, {"id": user["id"], "email": "second@mail.example"}))
+    table = ingesting.ingest_users(spark, Data.write(tmp_path / "after", topic_messages=log).path)
+    assert_rows(table.select("id", "email"), [{"id": user["id"], "email": "second@mail.example"}])
+
+
+def test_a_repeated_bootstrap_keeps_later_upserts(spark, odd, tmp_path):
+    ingesting.bootstrap_user_table(spark, odd.path, str(tmp_path), namespace="bootstrapped")
+    changed = {**odd.users[uid(10)], "email": "changed@mail.example"}
+    ParquetUserTable(spark, str(tmp_path), "bootstrapped").upsert(frame(spark, [changed], "stored_users"))
+    ingesting.bootstrap_user_table(spark, odd.path, str(tmp_path), namespace="bootstrapped")
+    assert_rows(spark.table("bootstrapped.created_users"), {**odd.users, uid(10): changed}.values())

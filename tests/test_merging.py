@@ -1,7 +1,6 @@
 from datetime import datetime
 
 from rosterflow.plans import merging
-from rosterflow.plans.ingesting import copy_of_stored_users
 from rosterflow.sources.tables import read_messages
 from tests.support import plain
 from tests.support.data import assert_rows, assert_unique_uuids, frame, message, rows, uid
@@ -24,38 +23,6 @@ def test_merging_the_same_messages_again_changes_no_user(spark, odd):
     assert_rows(merging.merge_messages(merged, read_messages(spark, odd.path)), rows(merged), ignore=["outcome"])
 
 
-def test_catch_up_backlog(spark, data):
-    committed = [row for row in data.table("consumer_batches") if row["committed_at"]]
-    saved = {key: max(r["until_offset"] for r in group) for key, group in plain.grouped(committed, "msg_partition").items()}
-    expected = {
-        row["user_ref"]: {**row, "supplied_id": row["valid_id"], "was_stored": row["valid_id"] in data.users}
-        for row in data.messages
-        if row["msg_offset"] >= saved.get(row["msg_partition"], row["msg_offset"])
-    }
-    found = rows(merging.catch_up_backlog(spark, data.path))
-    assert_rows(found, expected.values(), ignore=["id"])
-    assert_unique_uuids(found)
-    assert all(row["supplied_id"] in (None, row["id"]) for row in found)
-
-
-def test_a_second_catch_up_writes_nothing(spark, odd, tmp_path):
-    table = copy_of_stored_users(spark, odd.path, str(tmp_path))
-    positions = merging.saved_positions(spark, str(tmp_path / "positions"))
-    written = rows(merging.catch_up(table, read_messages(spark, odd.path), positions))
-    assert_rows(table.read(), {**odd.users, **{row["id"]: row for row in written}}.values())
-
-    files = set(tmp_path.rglob("*"))
-    assert merging.catch_up(table, read_messages(spark, odd.path), positions).isEmpty()
-    assert set(tmp_path.rglob("*")) == files
-
-
-def test_positions_of_many_partitions_are_joined(spark):
-    log = [message(offset, "x", partition) for partition in range(301) for offset in (4, 5)]
-    positions = spark.range(300).selectExpr("int(id) AS msg_partition", "5L AS next_offset")
-    unread = merging.unread_messages(frame(spark, log, "topic_messages"), positions)
-    assert_rows(unread, [row for row in log if row["msg_offset"] == 5 or row["msg_partition"] == 300])
-
-
 def test_restore_users_as_of(spark, data):
     expected = {user_id: {**user, **NO_POSITION} for user_id, user in data.users.items()}
     expected.update({row["id"]: row for row in data.updates if row["msg_ts"] < merging.RESTORE_MOMENT})

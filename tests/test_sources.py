@@ -91,6 +91,7 @@ def test_kafka_is_read_from_the_earliest_offset_into_message_columns(spark):
         "kafka.bootstrap.servers": "broker.example:9092",
         "subscribe": "user_data",
         "startingOffsets": "earliest",
+        "maxRecordsPerPartition": "500000",
         "maxOffsetsPerTrigger": "500",
     }
 

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from contextlib import contextmanager
 from dataclasses import replace
+from unittest.mock import patch
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from pyspark.errors import StreamingQueryException
 from rosterflow.schemas import TABLE_SCHEMAS
 from rosterflow.sources.batches import BatchTable
 from rosterflow.sources.http import ANSWER_SCHEMA, Endpoint
-from rosterflow.sources.tables import read_table, stream_parquet
+from rosterflow.sources.tables import read_table, stream_messages, stream_parquet
 from rosterflow.sources.topics import FolderTopic
 from rosterflow.sources.user_tables import ParquetUserTable
 from rosterflow.streaming.audit import Audit
@@ -25,6 +26,7 @@ from rosterflow.streaming.lateness import LatenessRouter
 from rosterflow.streaming.producer import Producer, polling_requests
 from rosterflow.streaming.quarantine import Quarantine, default_rules
 from rosterflow.streaming.receipts import ConfirmedSends
+from rosterflow.streaming.replay import log_in_halves
 from rosterflow.streaming.run import Drain, Run, Timed
 from rosterflow.streaming.service import run_service
 from rosterflow.streaming.sessions import EditSessions
@@ -140,6 +142,25 @@ def test_committed_batches_are_not_read_again_and_empty_ones_write_nothing(inbox
     assert table.versions.next_number() == 2
 
 
+def test_a_backlog_is_read_in_batches_of_bounded_size(spark, odd, tmp_path):
+    sizes = []
+    with patch("rosterflow.sources.tables._BATCH_BYTES_PER_TASK", 1):
+        for name, in_log_order in (("any order", False), ("log order", True)):
+            backlog = stream_messages(spark, odd.path, in_log_order)
+            Run(str(tmp_path / name), Drain()).batches(backlog, lambda batch_rows, _: sizes.append(batch_rows.count()))
+    *one_per_file, whole = sizes
+    assert len(one_per_file) == 3 and sum(one_per_file) == whole == len(odd.messages)
+
+
+def test_the_halves_of_a_log_arrive_once_and_in_order(spark, odd, tmp_path):
+    batches = []
+    for log in log_in_halves(spark, odd.path):
+        Run(str(tmp_path), Drain()).batches(log, lambda batch_rows, _: batches.append(rows(batch_rows)))
+    lower, upper = batches
+    assert max(row["msg_offset"] for row in lower) < min(row["msg_offset"] for row in upper)
+    assert_rows(lower + upper, odd.table("topic_messages"))
+
+
 def test_rows_are_printed_only_on_request_and_in_full(inbox, table, tmp_path, capsys):
     inbox.add([message(n, {"id": uid(n), "picture": f"{'x' * 100}-{n}"}) for n in (3, 1, 2)])
     Consumer(table).run(inbox.stream, Run(str(tmp_path / "quiet"), Drain()))
@@ -184,7 +205,7 @@ def test_the_service_stores_everything_that_it_publishes(spark, api, table, tmp_
     producer = Producer(api, answers, FolderTopic(spark, str(tmp_path / "topic")))
     for run_id in (1, 2):
         requests = polling_requests(spark, "https://api.example/", 3, run_id)
-        run_service(producer, requests, Consumer(table), str(tmp_path / "checkpoints"), Timed(0.5, 7))
+        run_service(producer, requests, Consumer(table), str(tmp_path / "checkpoints"), Timed(0.5, 7), 0.5)
 
     asked = sorted(row["request_id"] for row in rows(answers.read()))
     assert asked and asked == list(range(len(asked)))

@@ -4,11 +4,14 @@ from hashlib import sha256
 from itertools import pairwise
 from operator import itemgetter
 
+import pyarrow.parquet as pq
+import pytest
+
 from rosterflow.plans import streams
 from rosterflow.streaming.archive import TopicArchive
 from rosterflow.streaming.lateness import LatenessRouter
 from tests.support import plain
-from tests.support.data import assert_rows, assert_unique_uuids, rows
+from tests.support.data import Data, arrow_table, assert_rows, assert_unique_uuids, rows
 
 position = itemgetter("topic", "msg_partition", "msg_offset")
 
@@ -159,3 +162,16 @@ def test_stream_late_messages(spark, data, tmp_path):
     router, late_positions = LatenessRouter(spark, str(tmp_path)), set(map(position, late))
     assert_rows(router.late.read(), late)
     assert_rows(router.on_time.read(), [row for row in data.messages if position(row) not in late_positions])
+
+
+@pytest.mark.parametrize(
+    ("job", "expected", "ignore"),
+    [(streams.stream_distinct_signups, distinct_signups, ["id"]), (streams.stream_email_changes, email_changes, [])],
+)
+def test_a_job_goes_on_from_its_output(spark, odd, tmp_path, job, expected, ignore):
+    half = len(odd.messages) // 2
+    data = Data.write(tmp_path / "data", topic_messages=odd.messages[:half])
+    job(spark, data.path, str(tmp_path / "out"))
+    later = arrow_table(odd.messages[half:], "topic_messages")
+    pq.write_table(later, data.folder / "topic_messages.parquet" / "later.parquet")
+    assert_rows(job(spark, data.path, str(tmp_path / "out")), expected(odd), ignore)
