@@ -63,6 +63,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         _check(args)
     except ValueError as problem:
         parser.error(str(problem))
+    if args.command == "describe":
+        print(jobs.describe(jobs.all_jobs()[args.name]))
+        return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("rosterflow").setLevel(logging.INFO)
     args.run(spark or build_session(args.master), args)
@@ -167,11 +170,10 @@ def _consumer(spark: SparkSession, args: argparse.Namespace) -> Consumer:
 
 def _check(args: argparse.Namespace) -> None:
     """Find the mistakes that argparse cannot, before a session is started."""
+    if "name" in args and args.name not in jobs.all_jobs():
+        raise ValueError(f"There is no job {args.name}; see the command 'list'.")
     if args.command == "job":
-        job = jobs.all_jobs().get(args.name)
-        if job is None:
-            raise ValueError(f"There is no job {args.name}; see the command 'list'.")
-        jobs.parse_options(job, dict(args.set))
+        jobs.parse_options(jobs.all_jobs()[args.name], dict(args.set))
     if "rule" in args and bool(args.rule) != bool(args.quarantine):
         raise ValueError("--rule and --quarantine must be given together.")
     if args.command == "compact" and args.table.startswith(CASSANDRA_SCHEME):
@@ -243,6 +245,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the jobs.")
+    commands.add_parser("describe", help="Explain a job and its options.").add_argument("name")
 
     def command(name, run, *option_groups) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

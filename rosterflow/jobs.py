@@ -13,8 +13,6 @@ from rosterflow import plans
 
 Job = Callable[..., DataFrame]
 
-_PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
-
 
 def all_jobs() -> dict[str, Job]:
     """Every public function that turns ``(spark, data_dir)`` into a DataFrame."""
@@ -33,15 +31,33 @@ def summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
+def describe(job: Job) -> str:
+    """What a job does and returns, and its options with their defaults."""
+    parameters = inspect.signature(job).parameters
+    options = [f"  {name} (default: {parameters[name].default})" for name in _option_parsers(job)]
+    return "\n".join([inspect.getdoc(job), "", "Options for --set:", *(options or ["  none"])])
+
+
 def parse_options(job: Job, texts: Mapping[str, str]) -> dict[str, object]:
     """Convert option texts to the types of the job's optional parameters."""
-    parsers = {
-        name: _PARSERS[kind]
-        for name, parameter in list(inspect.signature(job).parameters.items())[2:]
-        for kind in typing.get_args(parameter.annotation) or [parameter.annotation]
-        if kind in _PARSERS
-    }
+    parsers = _option_parsers(job)
     unknown = sorted(texts.keys() - parsers.keys())
     if unknown:
         raise ValueError(f"{job.__name__} has no option {unknown[0]}; it takes: {', '.join(parsers) or 'none'}.")
     return {name: parsers[name](text) for name, text in texts.items()}
+
+
+def _option_parsers(job: Job) -> dict[str, Callable[[str], object]]:
+    by_type = {str: str, int: int, float: float, bool: _flag} | {kind: kind.fromisoformat for kind in (date, datetime)}
+    return {
+        name: by_type[kind]
+        for name, parameter in list(inspect.signature(job).parameters.items())[2:]
+        for kind in typing.get_args(parameter.annotation) or [parameter.annotation]
+        if kind in by_type
+    }
+
+
+def _flag(text: str) -> bool:
+    if text not in ("true", "false"):
+        raise ValueError(f"Expected true or false, got {text!r}.")
+    return text == "true"

@@ -1,6 +1,7 @@
 """General row-level operators: fitting rows to a schema, checking rules and picking winners."""
 
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,5 +54,10 @@ def latest_with_totals(
     return rows.groupBy(*key).agg(winner, summed).selectExpr(*key, "_winner.*", "_totals.*")
 
 
+def known_value(end: Literal["min", "max"], name: str, order: Sequence[str]) -> Column:
+    """An aggregate: the non-null value of ``name`` from the row that sorts first or last by ``order``."""
+    return F.expr(f"{end}(IF(`{name}` IS NULL, NULL, struct({_quoted([*order, name])}))).`{name}` AS `{name}`")
+
+
 def _quoted(names: Sequence[str]) -> str:
     return ", ".join(f"`{name}`" for name in names)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterflow.schemas import LOG_ORDER
+from rosterflow.session import shuffle_partitions
 
 # A block spans 4,096 offsets, so it holds at most that many messages of a topic partition.
 BLOCK_BITS = 12
@@ -71,7 +72,9 @@ def with_running(
         carried[name] = aggregate(name).over(_one_side(key, ["_block"], side))
         inside = aggregate(value).over(_one_side([*key, "_block"], ["msg_offset", *ties], side))
         merged[name] = _MERGE[aggregate](F.col(name), inside)
-    return blocked.join(summaries.withColumns(carried), [*key, "_block"]).withColumns(merged).drop("_block")
+    # Offsets compress so well that Spark would merge far too many blocks into one task without a count.
+    spread = blocked.repartition(shuffle_partitions(rows.sparkSession), *key, "_block")
+    return spread.join(summaries.withColumns(carried), [*key, "_block"]).withColumns(merged).drop("_block")
 
 
 def shared_groups(rows: DataFrame, key: Sequence[str], member: str, rank: Column | str) -> DataFrame:

@@ -31,7 +31,12 @@ def typed_users(users: DataFrame, age_on: date = AGE_ON) -> DataFrame:
 
 
 def typed_user_table(spark: SparkSession, data_dir: str, output: str | None = None, age_on: date = AGE_ON) -> DataFrame:
-    """Write the typed users in one folder per country. A large country is written by many tasks."""
+    """Write the users in a form for analysis, in one folder per country.
+
+    The user table holds only text. Here dates are dates (null if unreadable), ``age`` is in completed
+    years on ``age_on``, the address is split, and gender, email and username are normalised. Returns one
+    row per user, also for those without a country. A large country is written by many tasks.
+    """
     typed = typed_users(read_table(spark, data_dir, "stored_users"), age_on)
     by_country = typed.withColumn("country_folder", folder_name("country")).hint("rebalance", "country_folder")
     return save(by_country, output or fresh_path(spark, "typed-users"), ["country_folder"]).drop("country_folder")
@@ -48,7 +53,11 @@ def demographic_counts(typed: DataFrame) -> DataFrame:
 
 
 def user_demographics(spark: SparkSession, data_dir: str, age_on: date = AGE_ON) -> DataFrame:
-    """Count the stored users by country, gender and age band, with all subtotals."""
+    """Count the stored users by country, gender and ten-year age band, with all subtotals.
+
+    A missing value is counted as ``unknown``, so that a null always marks a column that is summed over.
+    ``share`` is the row's part of all users.
+    """
     return demographic_counts(typed_users(read_table(spark, data_dir, "stored_users"), age_on))
 
 
@@ -66,5 +75,9 @@ def registration_growth(typed: DataFrame) -> DataFrame:
 
 
 def monthly_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the user base of each country grew."""
+    """Show how the user base of each country grew.
+
+    Returns one row per country and month with a registration, with the total so far and the count of the
+    calendar month before. Users without a readable registration date are left out.
+    """
     return registration_growth(typed_users(read_table(spark, data_dir, "stored_users")))

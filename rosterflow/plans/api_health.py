@@ -24,7 +24,12 @@ def request_funnel(runs: DataFrame, requests: DataFrame, responses: DataFrame) -
 
 
 def poll_run_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each polling run where its requests were lost on the way to the topic."""
+    """Show for each polling run where its requests were lost on the way to the topic.
+
+    The producer skips a bad answer silently, so a run can look fine and publish little. Returns one row
+    per run. Each planned request counts at the first stage that stopped it, or as ``accepted``, so the
+    stages add up to ``planned``.
+    """
     tables = ("poll_runs", "api_requests", "api_responses")
     return request_funnel(*(read_table(spark, data_dir, name) for name in tables))
 
@@ -83,5 +88,9 @@ def _streak_totals(
 
 
 def api_outages(spark: SparkSession, data_dir: str, min_failures: int = OUTAGE_FAILURES) -> DataFrame:
-    """Find the stretches in which the API kept failing, and when it recovered."""
+    """Find the stretches in which the API kept failing, and when it recovered.
+
+    An outage is ``min_failures`` or more answers of one run in a row that are missing or have an error
+    status. Returns one row per outage; ``recovered_at`` is null if it lasted until the run ended.
+    """
     return failure_streaks(read_table(spark, data_dir, "api_responses"), min_failures)

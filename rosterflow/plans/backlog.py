@@ -52,7 +52,12 @@ def catch_up(table: UserTable, messages: DataFrame, positions: KeyedTable, id_sa
 
 
 def catch_up_backlog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply to a copy of the stored users only what the consumer's progress log has not committed."""
+    """Apply to a copy of the stored users only what the consumer has not yet committed.
+
+    After downtime this is far cheaper than a backfill, because each partition is read from the highest
+    committed offset in the progress log. Returns the users written, each with the position of its message
+    and whether the table had the id before.
+    """
     output = output or fresh_path(spark, "catch-up")
     positions = saved_positions(spark, f"{output}/positions")
     committed = read_table(spark, data_dir, "consumer_batches").where("committed_at IS NOT NULL")
@@ -79,7 +84,11 @@ def recover_skipped(
 
 
 def recover_skipped_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply to a copy of the stored users the skipped messages, which no restart of the consumer would read."""
+    """Apply to a copy of the stored users the messages that the consumer skipped.
+
+    They lie behind a committed offset, so neither a restart nor a catch-up would ever read them. Returns
+    the users written, in the same form as :func:`catch_up_backlog`.
+    """
     table = copy_of_stored_users(spark, data_dir, output or fresh_path(spark, "recovered-users"))
     return recover_skipped(table, read_messages(spark, data_dir), read_table(spark, data_dir, "consumer_batches"))
 

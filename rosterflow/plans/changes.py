@@ -30,7 +30,12 @@ def pending_changes(users: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def user_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the inserts and real updates that the retained log brings to the stored users."""
+    """List the inserts and real updates that the retained log brings to the stored users.
+
+    Systems downstream need not hear of an update that changes nothing. Returns one row per account that
+    is new or whose last message differs from its stored row, with the names of the ``changed_fields`` and
+    the position of that message. Messages without a valid id are left out.
+    """
     return pending_changes(read_table(spark, data_dir, "stored_users"), read_messages(spark, data_dir))
 
 
@@ -88,7 +93,12 @@ def _block_context(starts: DataFrame) -> DataFrame:
 
 
 def user_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write every version of every account to a history table."""
+    """Write every version of every account to a history table.
+
+    An upsert keeps only the last. Here each message that differs from the account's previous one starts a
+    version, which holds from its stamp (``valid_from``) to that of the next (``valid_to``). Versions
+    follow log order, even where the senders' clocks do not.
+    """
     return save(user_versions(read_messages(spark, data_dir)), output or fresh_path(spark, "user-history"))
 
 
@@ -112,5 +122,9 @@ def lost_values(users: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def erased_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the values that whole-row upserts wiped out, so that they can be restored."""
+    """Find the values that whole-row upserts wiped out, so that they can be restored.
+
+    A sender that leaves a field out sets it to null. Returns one row per account and field that once had
+    a value and ends without one: the ``lost_value`` and the position of the message that erased it.
+    """
     return lost_values(read_table(spark, data_dir, "stored_users"), read_messages(spark, data_dir))

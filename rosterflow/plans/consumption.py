@@ -55,7 +55,12 @@ def hourly_lag(messages: DataFrame, progress: DataFrame) -> DataFrame:
 
 
 def consumer_lag_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track, hour by hour, how many messages each partition had waiting for the consumer."""
+    """Track, hour by hour, how many messages each partition had waiting for the consumer.
+
+    Returns one row per partition and hour with traffic: what ``arrived``, the highest offset committed by
+    the end of the hour, and the ``backlog`` at that time. The backlog counts messages, not offsets, so
+    holes in the log do not inflate it.
+    """
     return hourly_lag(read_messages(spark, data_dir), read_table(spark, data_dir, "consumer_batches"))
 
 
@@ -92,7 +97,12 @@ def irregular_reads(messages: DataFrame, progress: DataFrame) -> DataFrame:
 
 
 def consumption_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the messages that the consumer did not read and commit exactly once."""
+    """Find the messages that the consumer did not read and commit exactly once.
+
+    A message is ``skipped`` if a commit passed it without covering it, ``pending`` if no commit has
+    reached it, and ``replayed`` if it was committed and read more than once. Returns one row per such
+    message, with the numbers of ``reads`` and ``commits``.
+    """
     return irregular_reads(read_messages(spark, data_dir), read_table(spark, data_dir, "consumer_batches"))
 
 
@@ -109,7 +119,11 @@ def commit_delays(messages: DataFrame, progress: DataFrame) -> DataFrame:
 
 
 def approx_commit_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each day's median and tail delay from a message's stamp to its commit."""
+    """Estimate each day's median and tail delay from a message's stamp to its first commit.
+
+    This is how long a new user waits to appear in the table. Returns one row per day; the count and the
+    maximum are exact. A sender whose clock runs ahead gives negative delays, which are kept.
+    """
     delays = commit_delays(read_messages(spark, data_dir), read_table(spark, data_dir, "consumer_batches"))
     estimates = F.percentile_approx("seconds", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return delays.groupBy(utc_day("msg_ts").alias("msg_day")).agg(

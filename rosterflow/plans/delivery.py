@@ -35,7 +35,12 @@ def partition_summaries(log: DataFrame) -> DataFrame:
 
 
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report what each partition of each topic holds."""
+    """Report what each partition of each topic holds.
+
+    Spark's Kafka sink hands out no receipts, so this is how to see what arrived and whether the load is
+    even. Returns one row per partition, with its counts, its offset and time ranges, its bytes and its
+    ``share`` of the topic's messages.
+    """
     return partition_summaries(read_table(spark, data_dir, "topic_messages"))
 
 
@@ -54,7 +59,11 @@ def missing_offset_ranges(log: DataFrame) -> DataFrame:
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the holes inside each partition of the retained log."""
+    """List the holes inside each partition of the retained log.
+
+    A hole can mean lost messages. Returns one row per range of missing offsets, with the stamps of the
+    messages on both sides, which tell when it happened.
+    """
     return missing_offset_ranges(read_table(spark, data_dir, "topic_messages"))
 
 
@@ -72,7 +81,11 @@ def problem_sends(receipts: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def reconcile_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the producers' receipts with what the topic holds."""
+    """Compare the producers' receipts with what the topic holds, to show that no send was lost.
+
+    Returns one row per send with a ``problem``: ``failed`` if the broker reported no position, ``lost``
+    if that position holds nothing, and ``size_differs`` if it holds a value of another size.
+    """
     return problem_sends(read_table(spark, data_dir, "send_receipts"), read_table(spark, data_dir, "topic_messages"))
 
 
@@ -108,7 +121,11 @@ def daily_send_totals(receipts: DataFrame, ack_seconds: float = ACK_SECONDS) ->
 
 
 def producer_health(spark: SparkSession, data_dir: str, ack_seconds: float = ACK_SECONDS) -> DataFrame:
-    """Show for each producer and day how many sends failed, why, and how long the broker took to answer."""
+    """Show for each producer and day how many sends failed, why, and how long the broker took to answer.
+
+    This points to the sender or the day behind lost and doubled messages. ``slow_acks`` counts the
+    answers that took more than ``ack_seconds``, and ``top_error`` is the most common cause of a failure.
+    """
     return daily_send_totals(read_table(spark, data_dir, "send_receipts"), ack_seconds)
 
 
@@ -128,7 +145,12 @@ def resent_messages(messages: DataFrame, within_seconds: float = RETRY_SECONDS)
 
 
 def retry_duplicates(spark: SparkSession, data_dir: str, within_seconds: float = RETRY_SECONDS) -> DataFrame:
-    """Find what producer retries wrote again, and which of those copies would become a second user."""
+    """Find what producer retries wrote again, and which of those copies would become a second user.
+
+    A retry has the key and value of an earlier message in its partition, and a stamp within
+    ``within_seconds`` of the nearest such message. Returns one row per retry. It ``makes_extra_user`` if
+    it has no valid id, since the consumer then stores every copy under an id of its own.
+    """
     return resent_messages(read_messages(spark, data_dir), within_seconds)
 
 
@@ -162,5 +184,9 @@ def scattered_accounts(messages: DataFrame) -> DataFrame:
 
 
 def misrouted_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the accounts whose updates were sent to several partitions and can overtake each other."""
+    """Find the accounts whose updates were sent to several partitions and can overtake each other.
+
+    The upsert relies on senders keying each update by its id. Returns one row per account for which that
+    failed, with the number of its ``wrong_keys`` and whether its stored row is likely to be ``stale``.
+    """
     return scattered_accounts(read_messages(spark, data_dir))

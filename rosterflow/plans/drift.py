@@ -41,7 +41,11 @@ def field_usage(messages: DataFrame) -> DataFrame:
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which fields and types senders use, and which of them the consumer silently drops."""
+    """Show which fields and types senders use, and which of them the consumer silently drops.
+
+    Returns one row per top-level key and JSON type in the readable messages, with their number and their
+    first and last stamp. A key that is not ``in_schema`` is new or misspelt, and never reaches the table.
+    """
     return field_usage(read_messages(spark, data_dir))
 
 
@@ -66,7 +70,12 @@ def path_usage(responses: DataFrame) -> DataFrame:
 
 
 def response_path_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover every nested path and type in the API's answers, to see when it changes shape."""
+    """Discover every nested path and type in the API's answers, to see when it changes shape.
+
+    Returns one row per path, such as ``$.results[].name.first``, and JSON type found at its end: how many
+    ``leaves`` and ``responses`` have it, and when it was first seen. Empty arrays and objects are leaves
+    too.
+    """
     return path_usage(read_table(spark, data_dir, "api_responses"))
 
 

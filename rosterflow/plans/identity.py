@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.dates import date_of
 from rosterflow.functions.text import mailbox, normalise, phone_digits, real_phone
 from rosterflow.operators.components import connected_components
-from rosterflow.operators.rows import evaluate_once
+from rosterflow.operators.rows import evaluate_once, known_value
 from rosterflow.operators.similarity import similar_pairs
 from rosterflow.operators.windows import shared_groups
 from rosterflow.schemas import USER_FIELDS
@@ -28,7 +28,11 @@ def contested_usernames(users: DataFrame) -> DataFrame:
 
 
 def username_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the accounts that hold a username which someone registered before them."""
+    """Find the accounts that hold a username which someone registered before them.
+
+    Case and outer spaces are ignored. The owner is the holder with the earliest registration date, and
+    then the least id. Returns one row per other holder, with the owner and the number of all holders.
+    """
     return contested_usernames(read_table(spark, data_dir, "stored_users"))
 
 
@@ -41,7 +45,11 @@ def likely_duplicates(users: DataFrame) -> DataFrame:
 
 
 def similar_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find likely double registrations among the stored users."""
+    """Find likely double registrations among the stored users.
+
+    Returns every pair of users with the same birth date and post code whose full names are at most two
+    edits apart, ignoring case and outer spaces. The search is exact, and ``left_id`` is the lesser id.
+    """
     return likely_duplicates(read_table(spark, data_dir, "stored_users"))
 
 
@@ -61,7 +69,12 @@ def account_groups(users: DataFrame, links: Sequence[Column]) -> DataFrame:
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the stored accounts that are connected through shared emails or phone numbers."""
+    """Group the stored accounts that are connected through shared emails or phone numbers.
+
+    Links chain over any number of steps, which brings out households, offices and rings of accounts.
+    Placeholders such as ``n/a`` and all-zero numbers link nobody. Returns one row per user, with the
+    least id of the group and its size.
+    """
     users = read_table(spark, data_dir, "stored_users")
     groups = account_groups(users, [mailbox("email"), real_phone("phone")])
     return users.join(groups, "id", "left").selectExpr(
@@ -84,19 +97,18 @@ def with_person_ids(users: DataFrame) -> DataFrame:
 def merge_accounts(accounts: DataFrame) -> DataFrame:
     """One record per ``person_id``, with each field from the newest account that has a value for it."""
     registered = F.unix_date(date_of("registered_date"))
-    newest_first = F.struct(F.isnull(registered), -registered, "id")
-    return (
-        accounts.withColumn("rank", newest_first)
-        .groupBy("person_id")
-        .agg(
-            F.count("*").alias("accounts"),
-            *(F.expr(f"min_by({field}, IF({field} IS NULL, NULL, rank)) AS {field}") for field in USER_FIELDS),
-        )
-    )
+    ranked = accounts.withColumns({"undated": F.isnull(registered), "days_back": -registered})
+    newest = (known_value("min", field, ["undated", "days_back", "id"]) for field in USER_FIELDS)
+    return ranked.groupBy("person_id").agg(F.count("*").alias("accounts"), *newest)
 
 
 def golden_user_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write one merged record per person and the mapping from every account to it; return the records."""
+    """Merge the accounts of each person into one record with their newest known values.
+
+    Accounts belong together if they share a birth date and also an email, a username, or a first name and
+    phone. Writes ``people``, one row per person, which is returned, and ``person_ids``, which maps every
+    account to its person.
+    """
     output = output or fresh_path(spark, "golden-records")
     accounts = with_person_ids(read_table(spark, data_dir, "stored_users"))
     save(accounts.select("id", "person_id"), f"{output}/person_ids")

@@ -68,8 +68,12 @@ def ingest_users(
 ) -> DataFrame:
     """Stream the retained log into an empty user table and return the table.
 
+    This is the consumer. The last message of each valid id replaces the whole row. Every other message,
+    even an unreadable one, becomes a user with a new id, whose ``user_ref`` is the message's position.
+
     The stream ends with the log. With ``follow`` it goes on looking for new messages every
-    ``interval_seconds`` (5) until ``limit_seconds`` (300) have passed.
+    ``interval_seconds`` (5) until ``limit_seconds`` (300) have passed. The command ``ingest`` runs the
+    same consumer with any topic, table and checkpoint.
     """
     output = output or fresh_path(spark, "consumer")
     table = ParquetUserTable.private(spark, output)
@@ -79,7 +83,11 @@ def ingest_users(
 
 
 def api_to_user_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run producer and consumer: stored API responses go through a topic into the user table."""
+    """Run the producer and then the consumer: stored API responses go through a topic into the user table.
+
+    Returns one user per accepted response, with a new id and the ``request_id`` that fetched it. Equal
+    profiles from different requests stay separate users.
+    """
     output = output or fresh_path(spark, "api-to-users")
     topic = FolderTopic(spark, f"{output}/topic")
     table = ParquetUserTable.private(spark, output)
@@ -112,7 +120,12 @@ def ingest_users_restart(spark: SparkSession, data_dir: str, output: str | None
 def ingest_with_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None, rules: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Stream the log into an empty user table while setting bad messages aside; list both tables."""
+    """Stream the log into an empty user table while setting bad messages aside; list both tables.
+
+    Without a quarantine, a bad message becomes an empty user or blanks a good one. ``rules`` maps each
+    reason to what a message must meet; by default it must be readable and have an email. Returns one row
+    per rejected message and one per stored user, told apart by ``destination``.
+    """
     output = output or fresh_path(spark, "consumer")
     table = ParquetUserTable.private(spark, output)
     quarantine = Quarantine(spark, f"{output}/quarantine", default_rules() if rules is None else rules)
@@ -130,7 +143,11 @@ def ingest_with_quarantine(
 
 
 def ingest_batch_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the log into an empty user table one day at a time, and return each batch's audit row."""
+    """Stream the log into an empty user table one day at a time, and return each batch's audit row.
+
+    The audit shows what the consumer did without logging personal data: how many messages came in, how
+    many had a valid, missing or invalid id or no user field at all, and how many rows that made.
+    """
     output = output or fresh_path(spark, "consumer")
     audit = Audit(spark, f"{output}/audit")
     replay = DailyReplay(read_messages(spark, data_dir), f"{output}/replay")
@@ -142,7 +159,11 @@ def ingest_batch_audit(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def parse_user_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message as a row of 12 text columns, with the form that its value had."""
+    """Show every message as the consumer reads it: a row of 12 text columns.
+
+    No message is left out, and no id is checked. ``form`` tells whether the value was a JSON ``object``,
+    ``empty`` or ``unreadable``; the last two give 12 nulls.
+    """
     return parse_messages(read_messages(spark, data_dir)).select(*POSITION, "form", *USER_COLUMNS)
 
 
@@ -162,7 +183,11 @@ def changed_ids(messages: DataFrame) -> DataFrame:
 
 
 def replaced_id_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell senders under which id the consumer stores a user whose id it did not take as sent."""
+    """Tell senders under which id the consumer stores a user whose id it did not take as sent.
+
+    Returns one row per message whose id was ``respelled`` into its canonical form, or ``replaced``
+    because it is no UUID. The ids are the very ones that the consumer assigns.
+    """
     return changed_ids(read_messages(spark, data_dir))
 
 
@@ -179,7 +204,11 @@ def first_of_each_day(messages: DataFrame, rows: int) -> DataFrame:
 
 
 def preview_messages(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """Show the start of each day's batch at full length."""
+    """Show the first ``rows`` messages of each day's batch, parsed and at full length.
+
+    This is a quick look at what senders send. Messages are taken by partition and then offset, and
+    unreadable ones keep their place.
+    """
     return first_of_each_day(read_messages(spark, data_dir), rows)
 
 

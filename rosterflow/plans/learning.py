@@ -20,7 +20,11 @@ FORECAST_CUTOFF = datetime(2024, 1, 22, tzinfo=UTC)
 
 
 def learn_same_person(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the labelled pairs of users, and score the pairs that were held out."""
+    """Learn from labelled pairs whether two users are one person, and score the pairs that were held out.
+
+    Fixed rules miss typos and merge twins. Returns one row per held-out pair of stored users, with a
+    ``score`` from 0 to 1, the ``predicted`` verdict and the given one, which the model never saw.
+    """
     pairs = read_table(spark, data_dir, "pair_labels")
     compared = materialize(compare_pairs(pairs, read_table(spark, data_dir, "stored_users")))
     model = SamePersonModel.fit(compared.where("NOT held_out"))
@@ -30,9 +34,10 @@ def learn_same_person(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_missing_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the country of users who have none (``fill``) and of a held-out share (``test``).
+    """Predict from name, phone and post code the country of users whose address has none.
 
-    Users whose id ends in 0, 1 or 2 are held out, so that the accuracy can be read from the result.
+    Returns one row per such user (``fill``) and per user who was held out (``test``), with the model's
+    ``confidence``. Those whose id ends in 0, 1 or 2 are held out, so the result also shows the accuracy.
     """
     usage = F.when(F.isnull("country"), "fill").when(F.col("id").rlike(r"[012]\z"), "test").otherwise("train")
     users = (
@@ -50,7 +55,11 @@ def learn_missing_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_hourly_messages(
     spark: SparkSession, data_dir: str, cutoff: datetime = FORECAST_CUTOFF, hours: int = WEEK_HOURS
 ) -> DataFrame:
-    """Forecast the hours from ``cutoff`` on from the traffic before it, beside what really came."""
+    """Forecast the topic's hourly traffic, to plan brokers and workers.
+
+    Returns one row for each of ``hours`` hours from ``cutoff``: the ``forecast``, which rests only on the
+    traffic before the cut-off, and the ``actual`` count to measure it against.
+    """
     counts = materialize(hourly_counts(read_messages(spark, data_dir), cutoff))
     hour = F.col("hour")
     return spark.range(0, hours, numPartitions=1).toDF("hour").join(counts, "hour", "left").select(
@@ -61,6 +70,11 @@ def forecast_hourly_messages(
 
 
 def detect_signup_abuse(spark: SparkSession, data_dir: str, min_score: float = MIN_SCORE) -> DataFrame:
-    """List the sign-ups that came in scripted waves, each with a score and the traits that gave it away."""
+    """List the sign-ups that came in scripted waves.
+
+    The model learns how common each email domain and each pattern of mailbox and username is, and looks
+    for minutes in which one is far more common. Returns one row per sign-up with a ``score`` of at least
+    ``min_score``, with the start of its wave and the ``evidence`` that gave it away.
+    """
     arrivals = materialize(signups(read_messages(spark, data_dir)).select(*POSITION, "msg_ts", "email", "username"))
     return flag_scripted(arrivals, materialize(find_waves(arrivals)), min_score)

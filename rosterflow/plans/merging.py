@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.dates import as_utc
 from rosterflow.operators.messages import account_events, account_updates, assign_ids, parse_messages, user_ref
-from rosterflow.operators.rows import latest_per_key
+from rosterflow.operators.rows import known_value, latest_per_key
 from rosterflow.schemas import LOG_ORDER, POSITION, USER_COLUMNS, USER_FIELDS
 from rosterflow.sources.tables import read_messages, read_table
 from rosterflow.storage import fresh_path, save
@@ -33,7 +33,11 @@ def merge_messages(users: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def upsert_stored_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Backfill: write a new table with the whole retained log merged into the stored users."""
+    """Backfill: write a new table with the whole retained log merged into the stored users.
+
+    The rows and ids are those that the consumer would give, without a stream. Returns every user, with
+    the ``outcome`` for the stored table: ``kept``, ``overwritten`` or ``inserted``.
+    """
     merged = merge_messages(read_table(spark, data_dir, "stored_users"), read_messages(spark, data_dir))
     return save(merged, output or fresh_path(spark, "merged-users"))
 
@@ -47,7 +51,11 @@ def users_as_of(users: DataFrame, messages: DataFrame, moment: datetime) -> Data
 def restore_users_as_of(
     spark: SparkSession, data_dir: str, output: str | None = None, moment: datetime = RESTORE_MOMENT
 ) -> DataFrame:
-    """Write a new table of the users as they stood at a moment. Sign-ups without an id are left out."""
+    """Write a new table of the users as they stood at ``moment``, for example before a faulty sender started.
+
+    Of an account's messages that are stamped earlier, the last in log order wins; its position is
+    returned too, and is null for a user who is unchanged. Sign-ups without an id are left out.
+    """
     restored = users_as_of(read_table(spark, data_dir, "stored_users"), read_messages(spark, data_dir), moment)
     return save(restored, output or fresh_path(spark, "restored-users"))
 
@@ -55,14 +63,15 @@ def restore_users_as_of(
 def patch_users(users: DataFrame, messages: DataFrame) -> DataFrame:
     """The users with each field at its last non-null value, so that a partial update erases nothing."""
     versions = account_updates(messages).unionByName(users, allowMissingColumns=True)
-    order = f"struct({', '.join(LOG_ORDER)})"
-    return versions.groupBy("id").agg(
-        *(F.expr(f"max_by({field}, IF({field} IS NULL, NULL, {order})) AS {field}") for field in USER_FIELDS)
-    )
+    return versions.groupBy("id").agg(*(known_value("max", field, LOG_ORDER) for field in USER_FIELDS))
 
 
 def patch_merge_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a new table with the log merged into the stored users field by field."""
+    """Write a new table with the log merged into the stored users field by field.
+
+    Use it for senders that send only what changed: a missing or null field keeps its value, where the
+    consumer would erase it. An empty text does overwrite. Messages without a valid id are left out.
+    """
     patched = patch_users(read_table(spark, data_dir, "stored_users"), read_messages(spark, data_dir))
     return save(patched, output or fresh_path(spark, "patched-users"))
 
@@ -74,6 +83,10 @@ def merge_with_deletes(users: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def apply_deletes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a new table that honours account closures; its files hold nothing of a deleted user."""
+    """Write a new table that honours account closures; its files hold nothing of a deleted user.
+
+    A null value with an account's id as its key closes the account, and a later update opens it again.
+    Returns the remaining users. Messages that name no account are left out.
+    """
     remaining = merge_with_deletes(read_table(spark, data_dir, "stored_users"), read_messages(spark, data_dir))
     return save(remaining, output or fresh_path(spark, "remaining-users"))

@@ -34,7 +34,12 @@ def publish_responses(responses: DataFrame, topic: Topic, label: str | None = No
 
 
 def publish_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the usable stored API responses, and return the messages that the topic then holds."""
+    """Publish the usable stored API responses, and return the messages that the topic then holds.
+
+    This is the producer, in batch. Each accepted response becomes one unkeyed JSON message of the 11 user
+    fields, and the others are skipped. Returns each message as text and as columns, with the JSON type of
+    its post code. The command ``publish`` does the same for any source and topic.
+    """
     topic = FolderTopic(spark, output or fresh_path(spark, "topic"))
     publish_responses(read_table(spark, data_dir, "api_responses"), topic)
     payload = decode_text(F.col("msg_value"))
@@ -99,13 +104,22 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
 
 
 def response_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the responses that the producer drops to a quarantine table."""
+    """Write the responses that the producer drops to a quarantine table.
+
+    Returns one row per dropped request with its raw body, so that it can be examined and loaded later.
+    ``reason`` is ``transport``, ``http_error``, ``bad_json``, ``no_result`` or ``missing_path``; the last
+    comes with the ``missing_paths``.
+    """
     rejects = rejected_responses(read_table(spark, data_dir, "api_responses"))
     return save(rejects, output or fresh_path(spark, "rejected-responses"))
 
 
 def flatten_nested_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten archived profiles that are already typed records into the user fields."""
+    """Flatten archived profiles that are already typed records into the user fields.
+
+    The mapping is the producer's. Returns one row per record that has a first result with all of its
+    nested parts; null values inside those parts pass.
+    """
     return flatten_typed(read_table(spark, data_dir, "nested_profiles")).distinct()
 
 
@@ -124,7 +138,12 @@ def load_days(
 
 
 def daily_run_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load all days, load the newest one again as its late answers would require, and report each day."""
+    """Load each day's polling runs into a folder of its own, and report on each day.
+
+    The newest day is then loaded again, as its late answers would require, which touches no other.
+    Returns one row per run date with its runs and responses, the users stored and dropped, and the total
+    so far. The command ``load-days`` loads chosen dates.
+    """
     responses = read_table(spark, data_dir, "api_responses")
     runs = read_table(spark, data_dir, "poll_runs")
     store = DailyUsers(spark, output or fresh_path(spark, "daily-users"))

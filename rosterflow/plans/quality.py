@@ -35,7 +35,11 @@ def column_profiles(rows: DataFrame) -> DataFrame:
 
 
 def user_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each column of the user table in one pass."""
+    """Profile each column of the user table in one pass.
+
+    Returns one row per column with its nulls and blanks, its exact number of distinct values, its
+    shortest and longest length, and its most common value, which tends to reveal placeholders.
+    """
     return column_profiles(read_table(spark, data_dir, "stored_users"))
 
 
@@ -60,7 +64,11 @@ def broken_rules(users: DataFrame) -> DataFrame:
 
 
 def validate_user_values(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check the stored values and write the violations to a table."""
+    """Check the stored values, which ingestion takes as they come, and write the violations to a table.
+
+    Names and username must not be blank, email and phone must look usable, both dates must be real, and
+    nobody registers before being born. Returns one row per user and broken rule.
+    """
     violations = broken_rules(read_table(spark, data_dir, "stored_users"))
     return save(violations, output or fresh_path(spark, "violations"))
 
@@ -74,7 +82,12 @@ def redundant_users(users: DataFrame) -> DataFrame:
 
 
 def remove_replayed_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the user table without the leftovers of replays and bad messages; return what was removed."""
+    """Write the user table without the leftovers of replays and bad messages; return what was removed.
+
+    A consumer with random ids stores a replayed batch twice, and an unreadable message as a bare id. Of
+    rows that are equal in all 11 fields the least id stays. Writes ``users`` and ``removed``, which
+    together hold every id of the input.
+    """
     output = output or fresh_path(spark, "cleaned-users")
     users = read_table(spark, data_dir, "stored_users")
     removed = save(redundant_users(users), f"{output}/removed")

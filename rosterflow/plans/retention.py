@@ -27,7 +27,11 @@ def without_overwritten(messages: DataFrame) -> DataFrame:
 
 
 def compact_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a shorter log from which a new consumer builds the same table, and list its messages."""
+    """Write a shorter log from which a new consumer builds the same table.
+
+    Updates that a later one overwrites are left out. Returns the position, stamp and size of each message
+    that is kept.
+    """
     compacted = without_overwritten(read_messages(spark, data_dir))
     return _listing(save(compacted, f"{output or fresh_path(spark, 'compacted-log')}/topic_messages.parquet"))
 
@@ -51,7 +55,11 @@ def without_accounts(messages: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def purge_closed_accounts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the closed accounts, and a log without their personal data; list the messages that remain."""
+    """Write a log without the personal data of closed accounts, and a table of those accounts.
+
+    Deleting a user from the table leaves every old update in the log. Returns the position, stamp and
+    size of each message that is kept.
+    """
     output = output or fresh_path(spark, "purged-log")
     messages = read_messages(spark, data_dir)
     closed = save(closed_accounts(messages), f"{output}/closed_accounts.parquet")

@@ -36,7 +36,11 @@ def active_between(sketches: DataFrame, first: date, last: date) -> int:
 
 
 def approx_active_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store one sketch per day, and estimate from them each day's and each trailing week's accounts."""
+    """Estimate the accounts that were active on each day and in the week up to it.
+
+    Distinct counts cannot be added up, but sketches can. One is stored per day, so that any range of days
+    can be answered later without the log. Returns one row per day; ``messages`` is exact.
+    """
     sketches = save(daily_account_sketches(read_messages(spark, data_dir)), output or fresh_path(spark, "sketches"))
     weeks = (
         sketches.selectExpr("explode(sequence(msg_day, msg_day + 6)) AS msg_day", "sketch")
@@ -68,7 +72,11 @@ def hot_accounts(messages: DataFrame, min_share: float = HOT_SHARE) -> DataFrame
 
 
 def approx_hot_ids(spark: SparkSession, data_dir: str, min_share: float = HOT_SHARE) -> DataFrame:
-    """Find the accounts that are rewritten often enough to overload one node of a keyed database."""
+    """Find the accounts that are rewritten often enough to overload one node of a keyed database.
+
+    Returns one row per account with at least ``min_share`` of all updates, with its estimated count and
+    the exact total. No id is shuffled, only one small sketch per task.
+    """
     return hot_accounts(read_messages(spark, data_dir), min_share)
 
 
@@ -84,6 +92,10 @@ def screen_emails(responses: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def approx_known_emails(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a summary of the stored emails, and use it to tell which fetched emails need a look-up."""
+    """Store a summary of the stored emails, and use it to tell which fetched emails need a look-up.
+
+    Returns one row per distinct fetched email. ``maybe_stored`` is true for every email that is stored
+    and for about one in 2,000 of the others, so most new people never cost a read of the table.
+    """
     known = save(email_filter(read_table(spark, data_dir, "stored_users")), output or fresh_path(spark, "email-filter"))
     return screen_emails(read_table(spark, data_dir, "api_responses"), known)

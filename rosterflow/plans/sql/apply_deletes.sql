@@ -2,7 +2,9 @@
 WITH closures AS (
     SELECT TRY_CAST(digits AS UUID)::VARCHAR AS id, msg_partition, msg_offset, true AS deleted
     FROM (
-        SELECT *, replace(trim(replace(replace(try(decode(msg_key)), 'urn:', ''), 'uuid:', ''), '{}'), '-', '') AS digits
+        SELECT
+            *,
+            replace(trim(replace(replace(try(decode(msg_key)), 'urn:', ''), 'uuid:', ''), '{}'), '-', '') AS digits
         FROM user_log
     )
     WHERE msg_value IS NULL AND digits SIMILAR TO '[0-9a-fA-F]{32}'

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.schemas import POSITION
-from rosterflow.sources.tables import read_messages, read_table, stream_messages, stream_table
+from rosterflow.sources.tables import read_table, stream_messages, stream_table
 from rosterflow.storage import fresh_path
 from rosterflow.streaming.archive import TopicArchive
 from rosterflow.streaming.counts import ApiErrorRate, HourlySignups
@@ -21,7 +21,11 @@ from rosterflow.streaming.signups import DistinctSignups, ReturningSignups
 
 
 def stream_archive_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive all topics, with a restart half way, and count what the archive holds per topic and day."""
+    """Archive all topics byte for byte, so that they can be replayed after the broker has dropped them.
+
+    The stream is stopped half way and restarted from its checkpoint. Returns what the archive holds per
+    topic and day; ``distinct_positions`` equals ``messages`` if nothing was archived twice.
+    """
     output = output or fresh_path(spark, "archive")
     archive = TopicArchive(spark, f"{output}/archive")
     for log in log_in_halves(spark, data_dir):
@@ -35,23 +39,37 @@ def stream_archive_topic(spark: SparkSession, data_dir: str, output: str | None
 
 
 def stream_signups_hourly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep hourly counts of new users by country."""
+    """Keep live hourly counts of new users by country.
+
+    Returns one row per hour and country, with the sign-ups and those of them without an email. A late
+    message is counted in its own hour, however late it is.
+    """
     output = output or fresh_path(spark, "hourly-signups")
     counts = HourlySignups(spark, f"{output}/counts")
     counts.run(stream_messages(spark, data_dir), _to_the_end(output))
     return counts.read()
 
 
-def stream_api_error_rate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Watch the API's failure rate and response time in sliding windows."""
+def stream_api_error_rate(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_delay: str | None = None
+) -> DataFrame:
+    """Watch the API's failure rate and response time in sliding windows.
+
+    Returns one row per one-minute window with a response; a window starts every 15 seconds. A repeated
+    row counts once. Late rows always count, unless ``max_delay``, such as ``3 days``, bounds the state.
+    """
     output = output or fresh_path(spark, "api-error-rate")
-    rates = ApiErrorRate(spark, f"{output}/rates")
+    rates = ApiErrorRate(spark, f"{output}/rates", max_delay)
     rates.run(stream_table(spark, data_dir, "api_responses"), _to_the_end(output))
     return rates.read()
 
 
 def stream_distinct_signups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Ingest sign-ups so that a resent one makes no second user, even if it comes after a restart."""
+    """Ingest sign-ups so that a resent one makes no second user, even if it comes after a restart.
+
+    Sign-ups are the same only if their values are equal byte for byte. Returns one user per distinct
+    value, with the SHA-256 ``digest`` of that value.
+    """
     output = output or fresh_path(spark, "distinct-signups")
     users = DistinctSignups(spark, f"{output}/users")
     users.run(stream_messages(spark, data_dir), _to_the_end(output))
@@ -59,24 +77,38 @@ def stream_distinct_signups(spark: SparkSession, data_dir: str, output: str | No
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Group each account's updates into sessions."""
+    """Group each account's updates into sessions, which end after more than 30 minutes without one.
+
+    Returns one row per session, open ones included, with its first and last stamp and its number of
+    messages. A late message can still join two sessions.
+    """
     output = output or fresh_path(spark, "edit-sessions")
     sessions = EditSessions(spark, f"{output}/sessions")
     sessions.run(stream_messages(spark, data_dir), _to_the_end(output))
     return sessions.read()
 
 
-def stream_match_receipts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Confirm deliveries by matching the stream of send receipts with the topic stream."""
+def stream_match_receipts(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_delay: str | None = None
+) -> DataFrame:
+    """Confirm deliveries by matching the stream of send receipts with the topic stream.
+
+    Returns one row per send whose reported position holds a message stamped within 10 seconds of it.
+    Either side waits for the other for ever, unless ``max_delay``, such as ``3 days``, bounds the state.
+    """
     output = output or fresh_path(spark, "confirmed-sends")
-    sends = ConfirmedSends(spark, f"{output}/confirmed")
+    sends = ConfirmedSends(spark, f"{output}/confirmed", max_delay=max_delay)
     receipts, log = (stream_table(spark, data_dir, name) for name in ("send_receipts", "topic_messages"))
     sends.run(receipts, log, _to_the_end(output))
     return sends.read()
 
 
 def stream_email_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Emit an event for every change of an account's email, remembering the last one across restarts."""
+    """Emit an event for every change of an account's email, for example to warn the old address.
+
+    Returns one row per change, with both emails in normalised form. A change of case is none, and an
+    update without an email is skipped. Each account's last email is remembered across restarts.
+    """
     output = output or fresh_path(spark, "email-changes")
     changes = EmailChanges(spark, output)
     changes.run(stream_messages(spark, data_dir, in_log_order=True), _to_the_end(output))
@@ -84,7 +116,11 @@ def stream_email_changes(spark: SparkSession, data_dir: str, output: str | None
 
 
 def email_lookup_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the table that finds stored users by email, and keep it in step with the topic."""
+    """Build the table that finds stored users by email, and keep it in step with the topic.
+
+    The user table can only be searched by id. Returns one row per account that has an email, under its
+    normalised form. When an email is changed or erased, the same batch removes the old entry.
+    """
     output = output or fresh_path(spark, "email-lookup")
     lookup = EmailLookup(spark, output)
     lookup.build(read_table(spark, data_dir, "stored_users"))
@@ -93,7 +129,11 @@ def email_lookup_table(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stream_returning_signups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Flag the sign-ups whose email already belongs to a stored user."""
+    """Flag the sign-ups whose email already belongs to a stored user.
+
+    These people more likely forgot an account than want a second. Returns one row per such sign-up, with
+    the number of stored accounts that have the email and the least of their ids.
+    """
     output = output or fresh_path(spark, "returning-signups")
     returning = ReturningSignups(spark, f"{output}/flagged")
     returning.run(stream_messages(spark, data_dir), read_table(spark, data_dir, "stored_users"), _to_the_end(output))
@@ -103,7 +143,12 @@ def stream_returning_signups(spark: SparkSession, data_dir: str, output: str | N
 def stream_late_messages(
     spark: SparkSession, data_dir: str, output: str | None = None, late_seconds: float = LATE_SECONDS
 ) -> DataFrame:
-    """Route late and on-time messages to separate tables, and list the late ones."""
+    """Route late and on-time messages to separate tables, and list the late ones.
+
+    A message is late if it is stamped more than ``late_seconds`` before an earlier message of its
+    partition. Each comes with that ``high_mark`` and how far behind it is, which also shows how long a
+    watermark would have to wait.
+    """
     output = output or fresh_path(spark, "late-messages")
     router = LatenessRouter(spark, output, late_seconds)
     router.run(stream_messages(spark, data_dir, in_log_order=True), _to_the_end(output))

@@ -11,7 +11,7 @@ from rosterflow.operators.messages import assign_ids, parse_messages, user_messa
 from rosterflow.operators.responses import flatten_responses
 from rosterflow.operators.rows import conform, latest_per_key
 from rosterflow.plans.ingesting import copy_of_stored_users
-from rosterflow.schemas import POSITION, USER_COLUMNS, USER_FIELDS, USER_SCHEMA
+from rosterflow.schemas import POSITION, USER_COLUMNS, USER_SCHEMA
 from rosterflow.sources.csv_files import read_csv, write_csv
 from rosterflow.sources.tables import read_messages, read_table
 from rosterflow.sources.topics import FolderTopic
@@ -37,7 +37,11 @@ def import_users(table: UserTable, export: DataFrame, export_name: str) -> DataF
 
 
 def import_legacy_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Import the older sign-up system's export into a copy of the stored users."""
+    """Import the older sign-up system's export into a copy of the stored users.
+
+    The export has other columns: extra ones are ignored, and those that it lacks become null, also for
+    users who were stored. Per valid id the last exported row wins. Returns the users written.
+    """
     table = copy_of_stored_users(spark, data_dir, output or fresh_path(spark, "legacy-import"))
     return import_users(table, read_table(spark, data_dir, "legacy_users"), "legacy_users")
 
@@ -65,13 +69,21 @@ def insert_unknown_profiles(table: UserTable, responses: DataFrame) -> DataFrame
 
 
 def insert_new_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add to a copy of the stored users the fetched profiles of people it does not know by email."""
+    """Add to a copy of the stored users the fetched profiles of people it does not know by email.
+
+    The API can return one person many times, and the producer would make a user of each. Returns the
+    users added, with the request that fetched them. No stored row is changed.
+    """
     table = copy_of_stored_users(spark, data_dir, output or fresh_path(spark, "new-profiles"))
     return insert_unknown_profiles(table, read_table(spark, data_dir, "api_responses"))
 
 
 def republish_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the stored users with their ids, so that another consumer can rebuild the table."""
+    """Publish the stored users with their ids, so that another consumer can rebuild the table.
+
+    Each user becomes one message that is keyed by its id. Returns the messages as read back, as text and
+    parsed into the 12 columns.
+    """
     topic = FolderTopic(spark, output or fresh_path(spark, "topic"))
     topic.append(user_messages(read_table(spark, data_dir, "stored_users")))
     return parse_messages(topic.read()).select(
@@ -99,7 +111,11 @@ def migrate_users(users: DataFrame, export_path: str, target: UserTable) -> None
 
 
 def migrate_user_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Move the stored users through CSV files into a new table, and return that table."""
+    """Move the stored users through CSV files into a new table, and return that table.
+
+    CSV is what every store can read, but it easily loses nulls, spaces and line breaks. The job therefore
+    compares source and target, and fails on any difference.
+    """
     output = output or fresh_path(spark, "migration")
     target = ParquetUserTable.private(spark, output)
     migrate_users(read_table(spark, data_dir, "stored_users"), f"{output}/export", target)
@@ -131,7 +147,11 @@ def recovered_messages(messages: DataFrame) -> DataFrame:
 
 
 def repair_rejected_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Recover users from wrongly wrapped messages, send them again, and list what was recovered."""
+    """Recover users from wrongly wrapped messages, and send them again.
+
+    The consumer cannot read an object that was encoded twice or put into an array. Returns one row per
+    object that was ``unquoted`` or ``unwrapped``, with the position that it came from.
+    """
     output = output or fresh_path(spark, "repairs")
     recovered = save(recovered_messages(read_messages(spark, data_dir)), f"{output}/recovered")
     FolderTopic(spark, f"{output}/topic").append(recovered.select("msg_key", "msg_value"))

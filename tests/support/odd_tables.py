@@ -31,7 +31,15 @@ _VALUES = {
     "email": ["n/a", "a@b", "a@.b", "a@..b", "a@b.", "a@b..", "@b.c", "a b@c.d", "a@@b.c", " a@b.c ", "a@b.c\n"],
     "username": ["guest", "Guest ", "ÅSA", "åsa"],
     "dob": ["1990-02-01T00:00:00Z", "1990-02-01", "1990-02-02", "2000-02-29", "2024-02-02", "1999-02-29", "0000-01-01"],
-    "registered_date": ["2020-01-31T1", "2020-02-01", "2019-12-05", "2020-04-01", "2020-4-01", "0001-01-01", "1582-10-10"],
+    "registered_date": [
+        "2020-01-31T1",
+        "2020-02-01",
+        "2019-12-05",
+        "2020-04-01",
+        "2020-4-01",
+        "0001-01-01",
+        "1582-10-10",
+    ],
     "phone": ["000-000-0000", "12345", "555 0100 1", "(555) 010-01", "٠١٢٣٤٥٦٧٨"],
     "picture": ["https://img.example/1.jpg", "data:" + "A" * 40_000],
 }
@@ -233,7 +241,8 @@ def _progress(rng, log) -> list[dict]:
             first = rng.randrange(len(offsets) - 60)
             ends = offsets[first], offsets[max(0, first + rng.choice([-2, 0, 1, 3, 5, 8, 40]))] + rng.randrange(2)
             committed_at = None if rng.random() < 0.3 else at(3600 * (22 + first // 12) + rng.choice([0, -1, 20_000]))
-            progress += [(batch_id, attempt, partition, *ends, committed_at) for attempt in range(rng.choice([1, 1, 2]))]
+            attempts = range(rng.choice([1, 1, 2]))
+            progress += [(batch_id, attempt, partition, *ends, committed_at) for attempt in attempts]
     progress += [(0, 0, 11, -(2**63), 2**63 - 1, at(90_000)), (0, 0, 50, 0, 10, at(0))]
     names = ("batch_id", "attempt", "msg_partition", "from_offset", "until_offset", "committed_at")
     return [{**dict(zip(names, row)), "started_at": at(0)} for row in progress]

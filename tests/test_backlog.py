@@ -8,7 +8,7 @@ from tests.support.data import assert_rows, assert_unique_uuids, frame, message,
 
 def test_catch_up_backlog(spark, data):
     committed = [row for row in data.table("consumer_batches") if row["committed_at"]]
-    saved = {key: max(r["until_offset"] for r in group) for key, group in plain.grouped(committed, "msg_partition").items()}
+    saved = dict(sorted((row["msg_partition"], row["until_offset"]) for row in committed))
     expected = {
         row["user_ref"]: {**row, "supplied_id": row["valid_id"], "was_stored": row["valid_id"] in data.users}
         for row in data.messages
@@ -42,7 +42,8 @@ def test_recover_skipped_messages(spark, data, tmp_path):
     commits = plain.grouped([row for row in data.table("consumer_batches") if row["committed_at"]], "msg_partition")
 
     def was_skipped(row):
-        beyond = [commit for commit in commits.get(row["msg_partition"], []) if commit["until_offset"] > row["msg_offset"]]
+        own = commits.get(row["msg_partition"], [])
+        beyond = [commit for commit in own if commit["until_offset"] > row["msg_offset"]]
         return beyond and all(commit["from_offset"] > row["msg_offset"] for commit in beyond)
 
     expected = [

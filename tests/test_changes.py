@@ -32,5 +32,6 @@ def test_erased_values(spark, data):
         for name in plain.FIELDS:
             holders = [index for index, state in enumerate(states) if state[name] is not None]
             if holders and states[-1][name] is None:
-                expected.append({**states[holders[-1] + 1], "field_name": name, "lost_value": states[holders[-1]][name]})
+                holder, eraser = states[holders[-1]], states[holders[-1] + 1]
+                expected.append({**eraser, "field_name": name, "lost_value": holder[name]})
     assert_rows(changes.erased_values(spark, data.path), expected)

@@ -16,7 +16,8 @@ def producer_day(send):
 
 
 def partitions(data):
-    return plain.grouped(sorted(data.table("topic_messages"), key=position), itemgetter("topic", "msg_partition")).values()
+    log = sorted(data.table("topic_messages"), key=position)
+    return plain.grouped(log, itemgetter("topic", "msg_partition")).values()
 
 
 def test_delivery_report(spark, data):
@@ -62,7 +63,8 @@ def test_reconcile_receipts(spark, data):
     for receipt in data.table("send_receipts"):
         size = sizes.get(position(receipt))
         if size is None:
-            expected.append({**receipt, "stored_bytes": None, "problem": "failed" if None in position(receipt) else "lost"})
+            problem = "failed" if None in position(receipt) else "lost"
+            expected.append({**receipt, "stored_bytes": None, "problem": problem})
         elif receipt["value_bytes"] not in (None, size):
             expected.append({**receipt, "stored_bytes": size, "problem": "size_differs"})
     assert_rows(delivery.reconcile_receipts(spark, data.path), expected)

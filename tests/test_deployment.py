@@ -23,7 +23,8 @@ def test_a_rehearsal_stores_the_profiles_that_fall_due_within_their_run(spark, d
 
 def test_with_a_url_the_api_is_polled_until_the_limit(spark, odd, tmp_path):
     body = odd.profiles[0]["body"]
-    api = Endpoint(lambda: nullcontext(lambda request: (200 if request["url"] == "https://api.example/" else 404, body)))
+    answers = {"https://api.example/": (200, body)}
+    api = Endpoint(lambda: nullcontext(lambda request: answers[request["url"]]))
     addresses = {"url": "https://api.example/", "topic": str(tmp_path / "topic")}
     with patch.object(Endpoint, "live", return_value=api) as live:
         users = live_services_run(spark, odd.path, **addresses, interval_seconds=1, limit_seconds=4)

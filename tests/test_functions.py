@@ -38,12 +38,14 @@ def uuid_spellings(draw):
 
 
 def test_spellings_of_a_uuid(spark):
-    spellings = [U, U.upper(), U.replace("-", ""), "-".join(U), "{" + U + "}", "}}" + U + "{", f"urn:uuid:{U}", f"uuurn:id:{U}"]
+    wrapped = ["{" + U + "}", "}}" + U + "{", f"urn:uuid:{U}", f"uuurn:id:{U}"]
+    spellings = [U, U.upper(), U.replace("-", ""), "-".join(U), *wrapped]
     assert_maps(spark, canonical_uuid, {**dict.fromkeys(spellings, U), "0" * 32: str(uuid.UUID(int=0))})
 
 
 def test_texts_that_are_no_uuid(spark):
-    texts = [None, "", f" {U}", f"{U}\n", f"URN:UUID:{U}", U[:-1], f"g{U[1:]}", f"0x{U[2:]}", f"+{U[1:]}", f"١{U[1:]}", f"-{{{U}"]
+    not_hex = [f"g{U[1:]}", f"0x{U[2:]}", f"+{U[1:]}", f"١{U[1:]}"]
+    texts = [None, "", f" {U}", f"{U}\n", f"URN:UUID:{U}", *not_hex, f"-{{{U}"]
     assert_maps(spark, canonical_uuid, dict.fromkeys(texts))
 
 
@@ -103,7 +105,11 @@ def test_a_null_piece_of_an_address_is_spelt_out(spark):
 
 
 @few_large_examples
-@given(st.lists(st.lists(st.sampled_from(["a", ", ", ", ", ",", " ", "None", "\n"])).map("".join), min_size=50, max_size=50))
+@given(
+    st.lists(
+        st.lists(st.sampled_from(["a", ", ", ", ", ",", " ", "None", "\n"])).map("".join), min_size=50, max_size=50
+    )
+)
 def test_address_pieces(spark, addresses):
     def pieces(address):
         return F.struct(*(address_piece(address, name).alias(name) for name in ADDRESS_PIECES))
@@ -113,7 +119,8 @@ def test_address_pieces(spark, addresses):
 
 def test_json_type(spark):
     kinds = {'"1"': "string", "1": "number", "1.5": "number", "1e3": "number", "true": "boolean", "null": "null"}
-    assert_maps(spark, lambda text: json_type(F.parse_json(text)), {**kinds, '{"a":1}': "object", "[]": "array", None: None})
+    kinds |= {'{"a":1}': "object", "[]": "array", None: None}
+    assert_maps(spark, lambda text: json_type(F.parse_json(text)), kinds)
 
 
 def test_fingerprints_tell_nulls_and_column_borders_apart(spark):

@@ -26,7 +26,8 @@ def test_username_conflicts(spark, data):
     for key, holders in plain.grouped(data.users.values(), lambda user: plain.normalise(user["username"])).items():
         owner, *others = sorted(holders, key=claim)
         if key:
-            expected += [{**user, "username_key": key, "owner_id": owner["id"], "holders": len(holders)} for user in others]
+            conflict = {"username_key": key, "owner_id": owner["id"], "holders": len(holders)}
+            expected += [{**user, **conflict} for user in others]
     assert_rows(identity.username_conflicts(spark, data.path), expected)
 
 

@@ -65,7 +65,12 @@ def test_parse_user_messages(spark, data):
 
 def test_replaced_id_log(spark, data):
     expected = [
-        {**row, "raw_id": row["id"], "canonical_id": row["valid_id"], "outcome": "respelled" if row["valid_id"] else "replaced"}
+        {
+            **row,
+            "raw_id": row["id"],
+            "canonical_id": row["valid_id"],
+            "outcome": "respelled" if row["valid_id"] else "replaced",
+        }
         for row in data.messages
         if row["id"] and row["id"] != row["valid_id"]
     ]

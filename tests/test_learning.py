@@ -15,14 +15,16 @@ def accuracy(found, predicted, actual):
 
 
 def forecast(spark, history):
-    counts = frame(spark, [{"hour": hour, "count": count} for hour, count in history.items()], "hour bigint, count bigint")
+    records = [{"hour": hour, "count": count} for hour, count in history.items()]
+    counts = frame(spark, records, "hour bigint, count bigint")
     hours = spark.range(168)
     return [row["value"] for row in rows(hours.select(TrafficModel.fit(counts).forecast(hours.id).alias("value")))]
 
 
 def test_every_held_out_pair_of_stored_users_is_scored(spark, data):
     found = rows(learning.learn_same_person(spark, data.path))
-    pairs = [p for p in data.table("pair_labels") if p["held_out"] and {p["left_id"], p["right_id"]} <= data.users.keys()]
+    held_out = [pair for pair in data.table("pair_labels") if pair["held_out"]]
+    pairs = [pair for pair in held_out if {pair["left_id"], pair["right_id"]} <= data.users.keys()]
     assert_rows(found, pairs, ignore=["score", "predicted"])
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) for row in found)
 
@@ -38,7 +40,9 @@ def test_scores_ignore_held_out_verdicts_and_the_order_of_a_pair(spark, sample,
 
     pairs = sample.table("pair_labels")
     turned = [
-        {**p, "left_id": p["right_id"], "right_id": p["left_id"], "same_person": not p["same_person"]} if p["held_out"] else p
+        {**p, "left_id": p["right_id"], "right_id": p["left_id"], "same_person": not p["same_person"]}
+        if p["held_out"]
+        else p
         for p in pairs
     ]
     assert_rows(scores("turned", turned), scores("given", pairs), ignore=["same_person"])

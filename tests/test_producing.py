@@ -78,7 +78,8 @@ def test_loading_a_day_again_replaces_only_that_day(spark, odd, tmp_path):
     store, day = DailyUsers(spark, str(tmp_path)), date(2024, 1, 15)
 
     def other_files():
-        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("users/run_date=*/*/*") if str(day) not in str(path)}
+        files = tmp_path.glob("users/run_date=*/*/*")
+        return {path: path.stat().st_mtime_ns for path in files if str(day) not in str(path)}
 
     producing.load_days(responses, runs, store)
     loaded, files = rows(store.read()), other_files()

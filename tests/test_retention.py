@@ -33,7 +33,8 @@ def test_purge_closed_accounts(spark, data, tmp_path):
 
 
 def test_the_shorter_logs_give_the_same_users(spark, odd, tmp_path):
-    for shorten, merge in ((retention.compact_topic, upsert_stored_users), (retention.purge_closed_accounts, apply_deletes)):
+    merges = {retention.compact_topic: upsert_stored_users, retention.purge_closed_accounts: apply_deletes}
+    for shorten, merge in merges.items():
         folder = tmp_path / shorten.__name__
         assert shorten(spark, odd.path, str(folder)).count() < len(odd.messages)
         (folder / "stored_users.parquet").symlink_to(odd.folder / "stored_users.parquet")

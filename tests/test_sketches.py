@@ -46,9 +46,13 @@ def test_approx_hot_ids(spark, data):
 
 
 def test_hot_ids_are_found_among_more_ids_than_the_sketch_holds(spark):
-    account = F.expr("CASE WHEN id % 3 = 0 THEN 0 WHEN id % 10 = 1 THEN id % 310 WHEN id % 10 = 2 THEN id % 800 ELSE id END")
+    account = F.expr(
+        "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 10 = 1 THEN id % 310 WHEN id % 10 = 2 THEN id % 800 ELSE id END"
+    )
     ids = spark.range(0, 150_000, 1, 5).select(F.format_string("00000000-0000-0000-0000-%012d", account).alias("id"))
-    log = ids.selectExpr("binary(to_json(struct(id))) AS msg_value", "0 AS msg_partition", "0 AS msg_offset", "now() AS msg_ts")
+    log = ids.selectExpr(
+        "binary(to_json(struct(id))) AS msg_value", "0 AS msg_partition", "0 AS msg_offset", "now() AS msg_ts"
+    )
     assert_hot_ids(rows(sketches.hot_accounts(log)), Counter(row["id"] for row in rows(ids)))
 
 

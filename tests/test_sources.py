@@ -17,7 +17,9 @@ from rosterflow.sources.user_tables import CassandraUserTable, ParquetUserTable,
 from tests.support import plain
 from tests.support.data import assert_rows, frame, rows, uid
 
-KAFKA_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+KAFKA_SCHEMA = (
+    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+)
 
 
 def users(spark, *emails):
@@ -50,7 +52,8 @@ def test_the_default_table_is_a_view_of_twelve_columns_that_follows_upserts(spar
 
 def test_a_loaded_row_holds_until_a_later_message(spark, tmp_path):
     def from_message(email, offset):
-        return users(spark, email).selectExpr("*", "0 AS msg_partition", f"{offset}L AS msg_offset", "false AS id_generated")
+        origin = ["0 AS msg_partition", f"{offset}L AS msg_offset", "false AS id_generated"]
+        return users(spark, email).selectExpr("*", *origin)
 
     table = ParquetUserTable.private(spark, str(tmp_path))
     table.ensure()
@@ -101,7 +104,12 @@ def test_kafka_is_written_with_full_acknowledgement_and_in_order(spark):
         KafkaTopic(spark, "broker.example:9092").append(spark.sql("SELECT 1 AS sequence, X'7B7D' AS msg_value"))
     (writer,), options = save.call_args
     assert rows(writer._df) == [{"key": None, "value": b"{}"}]
-    wanted = {"topic": "user_data", "kafka.acks": "all", "kafka.retries": "3", "kafka.max.in.flight.requests.per.connection": "1"}
+    wanted = {
+        "topic": "user_data",
+        "kafka.acks": "all",
+        "kafka.retries": "3",
+        "kafka.max.in.flight.requests.per.connection": "1",
+    }
     assert wanted.items() <= options.items()
 
 

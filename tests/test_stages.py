@@ -16,12 +16,14 @@ def test_json_responses(spark, odd):
 
 
 def test_first_results(spark, odd):
-    found = sorted((row["request_id"], json.loads(row["profile"])) for row in rows(stages.first_results(spark, odd.path)))
+    results = rows(stages.first_results(spark, odd.path))
+    found = sorted((row["request_id"], json.loads(row["profile"])) for row in results)
     assert found == sorted((row["request_id"], json.loads(row["body"])["results"][0]) for row in with_result(odd))
 
 
 def test_path_checks(spark, odd):
-    assert_rows(stages.path_checks(spark, odd.path), [{**row, "complete": not row["reason"]} for row in with_result(odd)])
+    expected = [{**row, "complete": not row["reason"]} for row in with_result(odd)]
+    assert_rows(stages.path_checks(spark, odd.path), expected)
 
 
 def test_flat_profiles(spark, odd):
@@ -30,7 +32,9 @@ def test_flat_profiles(spark, odd):
 
 def test_encoded_profiles(spark, odd):
     payloads = {row["request_id"]: plain.as_text(row["profile"]) for row in odd.profiles}
-    expected = [{"request_id": key, "payload": text, "value_bytes": len(text.encode())} for key, text in payloads.items()]
+    expected = [
+        {"request_id": key, "payload": text, "value_bytes": len(text.encode())} for key, text in payloads.items()
+    ]
     assert_rows(stages.encoded_profiles(spark, odd.path), expected)
 
 

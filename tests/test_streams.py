@@ -21,7 +21,12 @@ def hourly_signups(data):
         return plain.hour_of(row["msg_ts"]), plain.address_pieces(row["address"])["country"] or "unknown"
 
     return [
-        {"hour_start": hour, "country": country, "signups": len(log), "without_email": sum(r["email"] is None for r in log)}
+        {
+            "hour_start": hour,
+            "country": country,
+            "signups": len(log),
+            "without_email": sum(row["email"] is None for row in log),
+        }
         for (hour, country), log in plain.grouped(data.signups, cell).items()
     ]
 

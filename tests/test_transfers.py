@@ -80,7 +80,8 @@ def test_repair_rejected_messages(spark, data, tmp_path):
         repair, elements = ("unquoted", [plain.strict_json(outer)]) if isinstance(outer, str) else ("unwrapped", outer)
         for number, element in enumerate(elements if isinstance(elements, list) else []):
             if isinstance(element, dict):
-                expected.append({**row, **plain.user_of(element), "form": "object", "repair": repair, "element_no": number})
+                recovered = {**plain.user_of(element), "form": "object", "repair": repair, "element_no": number}
+                expected.append({**row, **recovered})
     assert_rows(transfers.repair_rejected_messages(spark, data.path, str(tmp_path)), expected)
 
     resent = parse_messages(FolderTopic(spark, str(tmp_path / "topic")).read())
