@@ -18,7 +18,7 @@ from rosterflow.sources.batches import BatchTable
 from rosterflow.sources.daily import DailyUsers
 from rosterflow.sources.http import ANSWER_SCHEMA, LIVE_REQUESTS_PER_SECOND, LIVE_TIMEOUT_SECONDS, Endpoint
 from rosterflow.sources.tables import read_table
-from rosterflow.sources.topics import KAFKA_SCHEME, Topic, open_topic
+from rosterflow.sources.topics import KAFKA_SCHEME, Topic, open_topic, send_probe
 from rosterflow.sources.user_tables import (
     CASSANDRA_SCHEME,
     DEFAULT_NAMESPACE,
@@ -40,6 +40,8 @@ from rosterflow.streaming.service import run_service
 from rosterflow.streaming.sessions import EditSessions
 from rosterflow.streaming.signups import DistinctSignups
 
+_TOPIC_HELP = f"{KAFKA_SCHEME}HOST:PORT[,...] or a folder"
+
 # The live views that need nothing but the topic.
 _VIEWS = {
     "archive": TopicArchive,
@@ -89,6 +91,11 @@ def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
         table.upsert(spark.read.schema(USER_SCHEMA).parquet(args.users))
 
 
+def _probe(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check that the executors can publish, before any request is spent."""
+    send_probe(spark, args.topic)
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish stored API responses to the topic."""
     responses = spark.read.schema(TABLE_SCHEMAS["api_responses"]).parquet(args.responses)
@@ -107,7 +114,9 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live view of the topic up to date."""
-    _VIEWS[args.view](spark, args.output).run(_topic(spark, args).stream(), _run(args))
+    view = _VIEWS[args.view](spark, args.output)
+    messages = _topic(spark, args).stream(in_log_order=isinstance(view, EmailChanges | LatenessRouter))
+    view.run(messages, _run(args))
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -198,7 +207,7 @@ def _limit(text: str) -> float | None:
 
 
 def _topic_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--topic", required=True, help=f"{KAFKA_SCHEME}HOST:PORT[,...] or a folder")
+    parser.add_argument("--topic", required=True, help=_TOPIC_HELP)
     parser.add_argument("--topic-name", default=USER_TOPIC)
     parser.add_argument("--max-per-batch", type=int, help="most offsets (Kafka) or files (folder) to read at once")
 
@@ -261,6 +270,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--set", type=_assignment, action="append", default=[], metavar="OPTION=VALUE")
 
     command("setup", _setup, _table_options).add_argument("--users", help="Parquet users to upsert afterwards")
+    command("probe", _probe).add_argument("--topic", required=True, help=_TOPIC_HELP)
     command("publish", _publish, _topic_options).add_argument("--responses", required=True, help="Parquet responses")
     command("poll", _poll, _producer_options, _topic_options, _stream_options)
     command("ingest", _ingest, _topic_options, _table_options, _stream_options, _drain_option, _consumer_options)

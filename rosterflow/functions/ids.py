@@ -14,7 +14,8 @@ def canonical_uuid(text: Column) -> Column:
     """
     unmarked = F.replace(F.replace(text, F.lit("urn:")), F.lit("uuid:"))
     digits = F.replace(F.btrim(unmarked, F.lit("{}")), F.lit("-"))
-    grouped = F.regexp_replace(F.lower(digits), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+    lowered = F.translate(digits, "ABCDEF", "abcdef")  # lower() makes every executor load Unicode tables first.
+    grouped = F.regexp_replace(lowered, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
     return F.when(text.rlike(rf"\A{UUID_PATTERN}\z"), text).when(digits.rlike(r"\A[0-9a-fA-F]{32}\z"), grouped)
 
 

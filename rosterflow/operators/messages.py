@@ -69,8 +69,9 @@ def assign_ids(parsed: DataFrame, new_id: Column | None = None) -> DataFrame:
     stay separate users and a message that is read twice gets the same id.
     """
     new_id = id_from_position() if new_id is None else new_id
-    checked = parsed.withColumns({"raw_id": F.col("id"), "supplied_id": supplied_id()})
-    return checked.withColumns({"id": F.coalesce("supplied_id", new_id), "id_generated": F.isnull("supplied_id")})
+    checked = parsed.withColumn("supplied_id", supplied_id())
+    marked = checked.selectExpr("*", "id AS raw_id", "supplied_id IS NULL AS id_generated")
+    return marked.withColumn("id", F.coalesce("supplied_id", new_id))
 
 
 @cache

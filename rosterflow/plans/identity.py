@@ -13,7 +13,7 @@ from rosterflow.operators.similarity import similar_pairs
 from rosterflow.operators.windows import shared_groups
 from rosterflow.schemas import USER_FIELDS
 from rosterflow.sources.tables import read_table
-from rosterflow.storage import fresh_path, save
+from rosterflow.storage import fresh_path, materialize, save
 
 
 def contested_usernames(users: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def with_person_ids(users: DataFrame) -> DataFrame:
     born = date_of("dob").cast("string")
     name_and_phone = F.concat(phone_digits("phone"), F.lit(" "), normalise("first_name"))
     links = [F.concat(born, evidence) for evidence in (normalise("email"), normalise("username"), name_and_phone)]
-    grouped = users.join(account_groups(users, links), "id", "left")
+    grouped = users.join(materialize(account_groups(users, links)), "id", "left")
     return grouped.withColumn("person_id", F.coalesce("group_id", "id")).drop("group_id", "group_size")
 
 

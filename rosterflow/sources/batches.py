@@ -51,11 +51,9 @@ class BatchTable:
         folder = self._folder_of(label)
         return self._scan([folder] if folder else [])
 
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, **options: object) -> DataFrame:
         make_folder(self.spark, self.path)
-        return stream_parquet(
-            self.spark, self.path, self.schema, recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch
-        )
+        return stream_parquet(self.spark, self.path, self.schema, recursiveFileLookup=True, **options)
 
     def _newest_first(self, ending: str = "*") -> Iterator[str]:
         return names_descending(self.spark, self.path, "[0-9]" * _DIGITS + ending)

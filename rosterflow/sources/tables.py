@@ -7,6 +7,9 @@ from rosterflow.schemas import TABLE_SCHEMAS
 from rosterflow.session import shuffle_partitions
 from rosterflow.storage import is_file
 
+# Options for a stream that takes every file that is waiting into one batch.
+ALL_WAITING_FILES = {"maxBytesPerTrigger": None}
+
 _BATCH_BYTES_PER_TASK = 128 * 2**20
 
 
@@ -29,7 +32,7 @@ def stream_messages(spark: SparkSession, data_dir: str, in_log_order: bool = Fal
     Stored files can hold the offsets in any order. ``in_log_order`` therefore makes one batch of all
     files that are waiting; files that arrive later must hold later offsets.
     """
-    options = {"maxBytesPerTrigger": None} if in_log_order else {}
+    options = ALL_WAITING_FILES if in_log_order else {}
     return of_topic(stream_table(spark, data_dir, "topic_messages", **options))
 
 

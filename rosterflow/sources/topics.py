@@ -15,8 +15,10 @@ from rosterflow.operators.messages import of_topic
 from rosterflow.operators.rows import conform
 from rosterflow.schemas import MESSAGE_SCHEMA, USER_TOPIC
 from rosterflow.sources.batches import BatchTable
+from rosterflow.sources.tables import ALL_WAITING_FILES
 
 KAFKA_SCHEME = "kafka://"
+PROBE_TOPIC = "test_topic"
 
 # Spark gives each Kafka partition to one task unless it may split it, and one can hold most of the topic.
 KAFKA_CONSUMER_OPTIONS = {"startingOffsets": "earliest", "maxRecordsPerPartition": "500000"}
@@ -46,8 +48,11 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """Everything that the topic retains."""
 
-    def stream(self) -> DataFrame:
-        """The topic as a stream, from its earliest offset unless a checkpoint says otherwise."""
+    def stream(self, in_log_order: bool = False) -> DataFrame:
+        """The topic as a stream, from its earliest offset unless a checkpoint says otherwise.
+
+        With ``in_log_order``, batches are not cut in a way that mixes up the offsets of a partition.
+        """
 
 
 @dataclass(frozen=True)
@@ -68,7 +73,7 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         return self._load(self.spark.read, {})
 
-    def stream(self) -> DataFrame:
+    def stream(self, in_log_order: bool = False) -> DataFrame:
         limit = self.max_offsets_per_batch
         return self._load(self.spark.readStream, {"maxOffsetsPerTrigger": str(limit)} if limit else {})
 
@@ -83,9 +88,10 @@ class KafkaTopic:
 class FolderTopic:
     """A topic kept as Parquet files.
 
-    There is no broker to hand out positions. Messages that bring a ``sequence`` number, unique over
-    the life of the topic, get it as their offset in partition 0. All others are numbered in
-    partition 1, after those already there. Partitions are only labels here and do not limit parallelism.
+    There is no broker to hand out positions. Messages that bring a ``sequence`` number get it as their
+    offset in partition 0. A labelled batch must bring new numbers; of any other batch, the numbers
+    that the topic has already are left out. Messages without one are numbered in partition 1, after
+    those already there. Partitions are only labels here and do not limit parallelism.
     """
 
     def __init__(
@@ -98,6 +104,9 @@ class FolderTopic:
     def append(self, messages: DataFrame, label: str | None = None) -> None:
         if "sequence" in messages.columns:
             partition, offset = 0, F.col("sequence")
+            if label is None and self._log.has_batches():
+                taken = self.read().where("msg_partition = 0").selectExpr("msg_offset AS sequence")
+                messages = messages.join(taken, "sequence", "left_anti")
         else:
             last = self.read().where("msg_partition = 1").agg(F.max("msg_offset")).first()[0]
             partition, offset = 1, F.monotonically_increasing_id() + (0 if last is None else last + 1)
@@ -115,8 +124,9 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return of_topic(self._log.read(), self.name)
 
-    def stream(self) -> DataFrame:
-        return of_topic(self._log.stream(self.max_files_per_batch), self.name)
+    def stream(self, in_log_order: bool = False) -> DataFrame:
+        options = ALL_WAITING_FILES if in_log_order else {"maxFilesPerTrigger": self.max_files_per_batch}
+        return of_topic(self._log.stream(**options), self.name)
 
 
 def open_topic(spark: SparkSession, address: str, name: str = USER_TOPIC, max_per_batch: int | None = None) -> Topic:
@@ -124,3 +134,9 @@ def open_topic(spark: SparkSession, address: str, name: str = USER_TOPIC, max_pe
     if address.startswith(KAFKA_SCHEME):
         return KafkaTopic(spark, address.removeprefix(KAFKA_SCHEME), name, max_per_batch)
     return FolderTopic(spark, address, name, max_per_batch)
+
+
+def send_probe(spark: SparkSession, address: str) -> None:
+    """Send one message to the probe topic from an executor; raises if it is not accepted."""
+    probe = spark.range(0, 1, numPartitions=1).select(F.lit(b"Test message").alias("msg_value"))
+    open_topic(spark, address, PROBE_TOPIC).append(probe)

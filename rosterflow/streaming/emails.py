@@ -44,7 +44,8 @@ class EmailChanges:
             remembered = self._accounts.look_up(updates, ["email_key"], before=batch.label)
             emails = updates.unionByName(remembered, allowMissingColumns=True)
             changes = with_previous(emails, ["id"], ["email_key"], F.expr("email_key != previous.email_key"))
-            events = changes.selectExpr(
+            # A remembered row has no stamp. It follows a new one only if that was overtaken on its way.
+            events = changes.where("msg_ts IS NOT NULL").selectExpr(
                 *POSITION, "id", "previous.email_key AS old_email", "email_key AS new_email", "msg_ts AS changed_at"
             )
             self._changes.write(events, batch.label)

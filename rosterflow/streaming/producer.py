@@ -51,8 +51,13 @@ def polling_requests(spark: SparkSession, url: str, requests_per_batch: int, run
 
 
 def paced_requests(spark: SparkSession, url: str, requests_per_second: float, interval_seconds: float) -> DataFrame:
-    """The :func:`polling_requests` of a run that starts now, with as many as fit into each interval."""
-    return polling_requests(spark, url, math.ceil(requests_per_second * interval_seconds), run_id=int(time.time()))
+    """The :func:`polling_requests` of a run that starts now, with as many as fit into each interval.
+
+    The start time is the run's id and leads each request id, so even a run with a new checkpoint
+    repeats none.
+    """
+    requests = polling_requests(spark, url, math.ceil(requests_per_second * interval_seconds), int(time.time()))
+    return requests.withColumn("request_id", F.col("run_id") * 10**9 + F.col("request_id"))
 
 
 def due_within_run(requests: DataFrame, runs: DataFrame, limit_seconds: float = RUN_SECONDS) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rosterflow.functions.dates import utc_day
-from rosterflow.sources.tables import read_table, stream_parquet, stream_table
+from rosterflow.sources.tables import ALL_WAITING_FILES, read_table, stream_parquet, stream_table
 from rosterflow.storage import PARQUET_OPTIONS, make_folder, names_descending, rename
 
 
@@ -42,8 +42,7 @@ class DailyReplay:
         make_folder(self._spark, self._delivered)
 
     def stream(self) -> DataFrame:
-        whole_days = {"recursiveFileLookup": True, "maxBytesPerTrigger": None}
-        return stream_parquet(self._spark, self._delivered, self._schema, **whole_days)
+        return stream_parquet(self._spark, self._delivered, self._schema, recursiveFileLookup=True, **ALL_WAITING_FILES)
 
     def trigger(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.trigger(processingTime="0 seconds")

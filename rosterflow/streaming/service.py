@@ -1,9 +1,10 @@
 """Producer and consumer side by side, as they run in a deployment."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rosterflow.streaming.consumer import Consumer
 from rosterflow.streaming.producer import Producer
@@ -20,12 +21,34 @@ def run_service(
 ) -> None:
     """Consume every ``interval_seconds`` while the producer polls, then consume what it published last.
 
-    Each side has its own checkpoint. If one fails, the other still finishes before the error is raised.
+    If one side fails, both end and the error is raised. Each resumes from a checkpoint of its own.
     """
     produce = inheritable_thread_target(requests.sparkSession)(producer.run)
+    stoppable = _Stoppable(polling)
     messages = producer.topic.stream()
     with ThreadPoolExecutor(max_workers=1) as background:
-        producing = background.submit(produce, requests, Run(f"{checkpoints}/producer", polling))
-        for schedule in (Alongside(producing, interval_seconds), Drain()):
-            consumer.run(messages, Run(f"{checkpoints}/consumer", schedule))
+        producing = background.submit(produce, requests, Run(f"{checkpoints}/producer", stoppable))
+        try:
+            for schedule in (Alongside(producing, interval_seconds), Drain()):
+                consumer.run(messages, Run(f"{checkpoints}/consumer", schedule))
+        finally:
+            stoppable.stop()
         producing.result()
+
+
+class _Stoppable:
+    """A schedule that another thread can end early, even before its stream has started."""
+
+    def __init__(self, schedule: Schedule):
+        self._schedule = schedule
+        self._query: Future[StreamingQuery] = Future()
+
+    def trigger(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return self._schedule.trigger(writer)
+
+    def wait(self, query: StreamingQuery) -> None:
+        self._query.set_result(query)
+        self._schedule.wait(query)
+
+    def stop(self) -> None:
+        self._query.add_done_callback(lambda started: started.result().stop())

@@ -33,3 +33,13 @@ def test_with_a_url_the_api_is_polled_until_the_limit(spark, odd, tmp_path):
     sent = [plain.user_of(json.loads(row["msg_value"])) for row in rows(FolderTopic(spark, addresses["topic"]).read())]
     assert 1 <= len(sent) <= 6
     assert_rows(users, sent, ignore=["id"])
+
+
+def test_runs_with_separate_checkpoints_overwrite_no_user(spark, odd, tmp_path):
+    body = odd.profiles[0]["body"]
+    addresses = {"url": "https://api.example/", "topic": str(tmp_path / "topic")}
+    with patch.object(Endpoint, "live", return_value=Endpoint(lambda: nullcontext(lambda request: (200, body)))):
+        for _ in range(2):
+            users = live_services_run(spark, odd.path, **addresses, interval_seconds=1, limit_seconds=2)
+    assert_unique_uuids(rows(users))
+    assert users.count() == FolderTopic(spark, addresses["topic"]).read().count() >= 2

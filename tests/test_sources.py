@@ -84,6 +84,13 @@ def test_a_folder_topic_never_repeats_a_position(spark, tmp_path):
     assert topic.read().select("msg_partition", "msg_offset").distinct().count() == 60
 
 
+def test_a_folder_topic_takes_each_sequence_number_once(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path))
+    for end in (5, 5, 8):
+        topic.append(spark.range(end).selectExpr("id AS sequence", "binary(string(id)) AS msg_value"))
+    assert sorted(row["msg_offset"] for row in rows(topic.read())) == list(range(8))
+
+
 def test_kafka_is_read_from_the_earliest_offset_into_message_columns(spark):
     session = MagicMock()
     session.readStream.load.return_value = session.read.load.return_value = frame(spark, [], KAFKA_SCHEMA)

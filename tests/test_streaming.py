@@ -2,6 +2,7 @@
 
 import json
 import random
+import time
 from collections import Counter
 from contextlib import contextmanager
 from dataclasses import replace
@@ -212,6 +213,19 @@ def test_the_service_stores_everything_that_it_publishes(spark, api, table, tmp_
     assert_rows(table.read().select("email"), [json.loads(row["msg_value"]) for row in rows(producer.topic.read())])
 
 
+def test_a_failed_consumer_ends_the_service(spark, api, table, tmp_path):
+    def fail(batch):
+        raise RuntimeError("made-up outage")
+
+    answers = BatchTable(spark, str(tmp_path / "answers"), ANSWER_SCHEMA)
+    producer = Producer(api, answers, FolderTopic(spark, str(tmp_path / "topic")))
+    requests = polling_requests(spark, "https://api.example/", 3, run_id=1)
+    started, polling = time.monotonic(), Timed(0.5, 60)
+    with pytest.raises(StreamingQueryException, match="made-up outage"):
+        run_service(producer, requests, Consumer(table, after_write=fail), str(tmp_path / "checkpoints"), polling, 0.5)
+    assert time.monotonic() - started < polling.limit_seconds
+
+
 def test_hourly_signups(spark, odd, inbox, out, tmp_path):
     job = HourlySignups(spark, out)
     run_roughly(job.run, tmp_path, {inbox: thirds(odd.messages)})
@@ -267,6 +281,14 @@ def test_email_changes(spark, odd, inbox, out, tmp_path):
     assert_rows(job.read(), expected.email_changes(odd))
 
 
+def test_an_overtaken_update_is_no_change_of_email(spark, inbox, out, tmp_path):
+    job = EmailChanges(spark, out)
+    for offset, email in ((5, "new@mail.example"), (2, "old@mail.example"), (6, "new@mail.example")):
+        inbox.add([message(offset, {"id": uid(1), "email": email})])
+        job.run(inbox.stream, Run(str(tmp_path / "checkpoint"), Drain()))
+    assert job.read().isEmpty()
+
+
 def test_email_lookup(spark, odd, inbox, out, tmp_path):
     job = EmailLookup(spark, out)
     job.build(read_table(spark, odd.path, "stored_users"))
