@@ -36,13 +36,8 @@ def parse_messages(messages: DataFrame, columns: Sequence[str] = USER_COLUMNS) -
     ``unreadable``. Only objects have non-null columns. Ask for few columns: the rest are skipped
     without being decoded.
     """
-    parsed = F.from_json(
-        F.expr("CAST(msg_value AS string)"),
-        text_schema([*columns, "_unreadable"]),
-        {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_unreadable"},
-    )
     return (
-        evaluate_once(messages, "_parsed", parsed)
+        evaluate_once(messages, "_parsed", _parsed_value(tuple(columns)))
         .selectExpr(
             "*",
             "CASE WHEN _parsed IS NULL THEN 'empty' "
@@ -55,6 +50,12 @@ def parse_messages(messages: DataFrame, columns: Sequence[str] = USER_COLUMNS) -
     )
 
 
+def parse_ids(messages: DataFrame) -> DataFrame:
+    """Add only the ``id`` of :func:`parse_messages`. Values that cannot hold one are not parsed."""
+    parsed = evaluate_once(messages, "id", F.when(may_have_id(), _parsed_value(("id",))))
+    return parsed.withColumn("id", F.expr("IF(id._unreadable IS NULL, id.id, NULL)"))
+
+
 @cache
 def may_have_id() -> Column:
     """False if a message certainly has no ``id`` key. A byte search, at a fraction of the cost of a parse."""
@@ -121,6 +122,12 @@ def user_messages(users: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _parsed_value(columns: tuple[str, ...]) -> Column:
+    options = {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_unreadable"}
+    return F.from_json(F.col("msg_value").cast("string"), text_schema([*columns, "_unreadable"]), options)
+
+
 def _with_valid_id(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (
         evaluate_once(parsed, "_account", supplied_id())

@@ -71,11 +71,11 @@ def user_versions(messages: DataFrame) -> DataFrame:
 
 def _block_context(starts: DataFrame) -> DataFrame:
     """Per block: 1 if it opens with the values on which the last one ended, and the versions around it."""
-    digest = fingerprint(*USER_FIELDS)
-    blocks = starts.groupBy("id", "block").agg(
+    digested = starts.withColumn("digest", F.when(F.expr("no = 1 OR next_ts IS NULL"), fingerprint(*USER_FIELDS)))
+    blocks = digested.groupBy("id", "block").agg(
         F.count("*").alias("starts"),
-        F.max(F.when(F.col("no") == 1, digest)).alias("opens_with"),
-        F.max(F.when(F.isnull("next_ts"), digest)).alias("ends_with"),
+        F.expr("max(IF(no = 1, digest, NULL)) AS opens_with"),
+        F.expr("max(IF(next_ts IS NULL, digest, NULL)) AS ends_with"),
         F.expr("max(IF(no = 1, msg_ts, NULL)) AS first_ts"),
         F.expr("max(IF(no = 2, msg_ts, NULL)) AS second_ts"),
     )

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.dates import MICROS_PER_SECOND, micros_between, utc_day
-from rosterflow.functions.ids import canonical_uuid
-from rosterflow.operators.messages import account_updates, parse_messages
+from rosterflow.operators.messages import account_updates, parse_ids, supplied_id
 from rosterflow.operators.windows import with_previous
 from rosterflow.schemas import LOG_ORDER, POSITION
 from rosterflow.sources.tables import read_messages, read_table
@@ -135,8 +134,8 @@ def resent_messages(messages: DataFrame, within_seconds: float = RETRY_SECONDS)
     Copies are recognised by SHA-256, so no value is shuffled.
     """
     content = F.expr("unhex(sha2(concat_ws(':', sha2(msg_value, 256), hex(msg_key)), 256))")
-    copies = parse_messages(messages.where("msg_value IS NOT NULL"), ["id"]).select(
-        *POSITION, "msg_ts", content.alias("content"), F.isnull(canonical_uuid(F.col("id"))).alias("makes_extra_user")
+    copies = parse_ids(messages.where("msg_value IS NOT NULL")).select(
+        *POSITION, "msg_ts", content.alias("content"), F.isnull(supplied_id()).alias("makes_extra_user")
     )
     soon = F.abs(micros_between("previous.msg_ts", "msg_ts")) <= int(within_seconds * MICROS_PER_SECOND)
     return with_previous(copies, ["msg_partition", "content"], ["msg_offset", "msg_ts"], soon).selectExpr(

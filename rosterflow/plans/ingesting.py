@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.dates import utc_day
-from rosterflow.operators.messages import assign_ids, may_have_id, of_topic, parse_messages, supplied_id
+from rosterflow.operators.messages import assign_ids, may_have_id, parse_messages, supplied_id
 from rosterflow.plans.producing import publish_responses
-from rosterflow.schemas import POSITION, USER_COLUMNS
+from rosterflow.schemas import POSITION, USER_COLUMNS, USER_TOPIC
 from rosterflow.sources.tables import read_messages, read_table, stream_messages
 from rosterflow.sources.topics import FolderTopic
 from rosterflow.sources.user_tables import DEFAULT_NAMESPACE, DEFAULT_TABLE, ParquetUserTable
@@ -104,7 +104,7 @@ def ingest_users_restart(spark: SparkSession, data_dir: str, output: str | None
     """
     output = output or fresh_path(spark, "recovery-drill")
     table = copy_of_stored_users(spark, data_dir, output)
-    before_stop, after_stop = map(of_topic, log_in_halves(spark, data_dir))
+    before_stop, after_stop = log_in_halves(spark, data_dir, USER_TOPIC)
     run = Run(f"{output}/checkpoint", Drain())
 
     Consumer(table).run(before_stop, run)

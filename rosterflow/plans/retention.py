@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.ids import canonical_uuid
 from rosterflow.functions.json_values import decode_text
-from rosterflow.operators.messages import account_events, assign_ids, id_from_position, may_have_id, parse_messages
+from rosterflow.operators.messages import account_events, assign_ids, id_from_position, may_have_id, parse_ids
 from rosterflow.operators.rows import latest_per_key
 from rosterflow.schemas import LOG_ORDER, POSITION
 from rosterflow.sources.tables import read_messages
@@ -21,7 +21,7 @@ def without_overwritten(messages: DataFrame) -> DataFrame:
     A broker compacts by key and within a partition, which fails for these topics: sign-ups have no
     key, and one account comes in several spellings and on several partitions.
     """
-    named = assign_ids(parse_messages(messages.where(may_have_id()), ["id"]))
+    named = assign_ids(parse_ids(messages.where(may_have_id())))
     last = latest_per_key(named, ["id"], LOG_ORDER).select(*messages.columns)
     return last.union(messages.where(~may_have_id()))
 
@@ -49,7 +49,7 @@ def without_accounts(messages: DataFrame, accounts: DataFrame) -> DataFrame:
     well. Null values stay: they hold nothing, and later readers need them to close the account too.
     """
     owner = F.coalesce(canonical_uuid(decode_text(F.col("msg_key"))), id_from_position())
-    owned = assign_ids(parse_messages(messages, ["id"]), owner).select(*messages.columns, "id")
+    owned = assign_ids(parse_ids(messages), owner).select(*messages.columns, "id")
     purged = accounts.selectExpr("id AS purged_id")
     return owned.join(purged, F.expr("id = purged_id AND msg_value IS NOT NULL"), "left_anti").drop("id")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.json_values import decode_text
-from rosterflow.operators.messages import account_updates, assign_ids, parse_messages
+from rosterflow.operators.messages import account_updates, assign_ids, parse_ids, parse_messages
 from rosterflow.operators.responses import first_result, flatten_responses, judge_responses, profile_messages
 from rosterflow.operators.rows import conform, latest_per_key, with_reject_reason
 from rosterflow.schemas import LOG_ORDER, POSITION, USER_FIELDS, USER_SCHEMA
@@ -82,4 +82,4 @@ def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assign_ids(parse_messages(read_messages(spark, data_dir), ["id"]))
+    return assign_ids(parse_ids(read_messages(spark, data_dir)))

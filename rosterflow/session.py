@@ -1,9 +1,12 @@
-"""Session set-up for the command line. Library functions work with any session that they are given."""
+"""Building a session for the command line, and reading the size of any session that a job is given."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
@@ -20,7 +23,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, without a cluster."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks for which the session's owner has sized a shuffle."""
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+    """The tasks for a shuffle that Spark cannot size itself: as set in the session, or else by the cores."""
+    for setting in ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", SHUFFLE_PARTITIONS):
+        if chosen := spark.conf.get(setting, None):
+            return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster may not have started its executors yet, so it never gets fewer than Spark's default.
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))

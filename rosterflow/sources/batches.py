@@ -4,6 +4,7 @@ A batch is written under a hidden name and then renamed, so readers see all of i
 streaming checkpoint, this needs a file system with atomic renames and one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 
@@ -13,10 +14,12 @@ from rosterflow.operators.rows import conform, latest_per_key
 from rosterflow.sources.tables import stream_parquet
 from rosterflow.storage import PARQUET_OPTIONS, exists, make_folder, names_descending, rename
 
+log = logging.getLogger(__name__)
+
 COMPACT_AFTER = 32
 
 _DIGITS = 10
-_SNAPSHOT = ".snapshot"  # Sorts after the batch of the same number.
+_SNAPSHOT = ".snapshot-"  # Between the number of its last batch, after which it sorts, and how many it spans.
 
 
 class BatchTable:
@@ -37,7 +40,7 @@ class BatchTable:
     def next_number(self) -> int:
         """The number that the next batch will get; it only ever rises."""
         newest = next(self._newest_first(), None)
-        return int(newest[:_DIGITS]) + 1 if newest else 0
+        return _number(newest) + 1 if newest else 0
 
     def has_batches(self) -> bool:
         return self.next_number() > 0
@@ -52,7 +55,9 @@ class BatchTable:
         return self._scan([folder] if folder else [])
 
     def stream(self, **options: object) -> DataFrame:
-        make_folder(self.spark, self.path)
+        if not exists(self.spark, self.path):
+            log.warning("%s does not exist yet and starts empty", self.path)
+            make_folder(self.spark, self.path)
         return stream_parquet(self.spark, self.path, self.schema, recursiveFileLookup=True, **options)
 
     def _newest_first(self, ending: str = "*") -> Iterator[str]:
@@ -76,8 +81,8 @@ class KeyedTable(BatchTable):
     """A table in which, of the rows written for a key, the last by ``order`` is the current one.
 
     An upsert only appends, so it costs as much as the batch however large the table is; versions are
-    merged on read. Each batch must hold a key at most once. With ``compact_after``, a snapshot is
-    added whenever a read would have to merge more batches than that.
+    merged on read. Each batch must hold a key at most once. With ``compact_after``, the newest
+    batches are merged into a snapshot whenever there are more of them than that.
     """
 
     def __init__(
@@ -96,8 +101,8 @@ class KeyedTable(BatchTable):
 
     def write(self, rows: DataFrame, label: str | None = None) -> bool:
         written = super().write(rows, label)
-        if self.compact_after and len(self._live_folders()) > self.compact_after:
-            self._add_snapshot()
+        if self.compact_after:
+            self._merge_newest()
         return written
 
     def read(self, before: str | None = None) -> DataFrame:
@@ -120,25 +125,50 @@ class KeyedTable(BatchTable):
 
     def compact(self) -> list[str]:
         """Add a snapshot of the current rows, and return the older folders, which reads now skip."""
-        self._add_snapshot()
+        self._add_snapshot(self._live_folders())
         live = self._live_folders()
         return sorted(f"{self.path}/{name}" for name in self._newest_first() if name not in live)
 
-    def _add_snapshot(self) -> None:
+    def _merge_newest(self) -> None:
+        """An older snapshot is taken in only if it spans no more batches, so a row is seldom rewritten."""
         live = self._live_folders()
-        if len(live) > 1:
-            self._commit(self._merge(self._scan(live), live), live[0][:_DIGITS] + _SNAPSHOT)
+        chosen = [name for name in live if _span(name) == 1]
+        if len(chosen) > self.compact_after:
+            for snapshot in live[len(chosen) :]:
+                if _span(snapshot) > sum(map(_span, chosen)):
+                    break
+                chosen.append(snapshot)
+            self._add_snapshot(chosen)
+
+    def _add_snapshot(self, folders: Sequence[str]) -> None:
+        if len(folders) > 1:
+            name = f"{_number(folders[0]):0{_DIGITS}d}{_SNAPSHOT}{sum(map(_span, folders)):0{_DIGITS}d}"
+            self._commit(self._merge(self._scan(folders), folders), name)
 
     def _live_folders(self, before: str | None = None) -> list[str]:
-        """From the newest folder back to the last snapshot."""
+        """The batches since the last snapshot, and the snapshots that span all others; newest first."""
         hidden_from = before and self._folder_of(before)
         live = []
         for name in self._newest_first():
             if not hidden_from or name < hidden_from:
                 live.append(name)
-                if name.endswith(_SNAPSHOT):
+                if _span(name) > 1:
                     break
+        while live and (previous := _number(live[-1]) - _span(live[-1])) >= 0:
+            folder = next(names_descending(self.spark, self.path, f"{previous:0{_DIGITS}d}*"), None)
+            if folder is None:
+                raise FileNotFoundError(f"{self.path} has lost its batch {previous}.")
+            live.append(folder)
         return live
 
     def _merge(self, versions: DataFrame, folders: Sequence[str]) -> DataFrame:
         return latest_per_key(versions, self.key, self.order) if len(folders) > 1 else versions
+
+
+def _number(folder: str) -> int:
+    return int(folder[:_DIGITS])
+
+
+def _span(folder: str) -> int:
+    """How many batches a folder stands for."""
+    return int(folder[-_DIGITS:]) if folder.startswith(_SNAPSHOT, _DIGITS) else 1

@@ -1,10 +1,12 @@
 """CSV files that carry any text without loss.
 
 Fields are quoted as in RFC 4180. On top of that a null is written ``\\N``, and a backslash, line
-feed, carriage return or NUL in a value is written ``\\b``, ``\\n``, ``\\r`` or ``\\0``. No value can
+feed, carriage return or NUL in a value is written ``\\\\``, ``\\n``, ``\\r`` or ``\\0``. No value can
 then be taken for a null, and every record is one line, so large files are read in parallel.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,27 +19,24 @@ _OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_ESCAPES = (("\\", r"\b"), ("\n", r"\n"), ("\r", r"\r"), ("\0", r"\0"))
+_ESCAPES = (("\\", r"\\"), ("\n", r"\n"), ("\r", r"\r"), ("\0", r"\0"))
+# An escaped backslash is first set aside as \b, so that it cannot form an escape with the letter after it.
+_UNESCAPES = ((r"\\", r"\b"), (r"\n", "\n"), (r"\r", "\r"), (r"\0", "\0"), (r"\b", "\\"))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write text columns to a new folder of CSV files with headers."""
-    rows.withColumns({name: _escape(F.col(name)) for name in rows.columns}).write.csv(path, **_OPTIONS)
+    rows.withColumns({name: _replaced(name, _ESCAPES) for name in rows.columns}).write.csv(path, **_OPTIONS)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read what :func:`write_csv` wrote. A wrong header or a damaged record fails the job."""
     rows = spark.read.csv(path, schema=schema, mode="FAILFAST", enforceSchema=False, **_OPTIONS)
-    return rows.withColumns({name: _unescape(F.col(name)) for name in rows.columns})
-
-
-def _escape(text: Column) -> Column:
-    for plain, written in _ESCAPES:
-        text = F.replace(text, F.lit(plain), F.lit(written))
-    return text
+    return rows.withColumns({name: _replaced(name, _UNESCAPES) for name in rows.columns})
 
 
-def _unescape(text: Column) -> Column:
-    for plain, written in reversed(_ESCAPES):
-        text = F.replace(text, F.lit(written), F.lit(plain))
+def _replaced(name: str, replacements: Sequence[tuple[str, str]]) -> Column:
+    text = F.col(name)
+    for old, new in replacements:
+        text = F.replace(text, F.lit(old), F.lit(new))
     return text

@@ -8,6 +8,8 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterflow.session import is_local
+
 # Most columns of a user or a message hardly repeat, so building dictionaries for them only slows a write.
 PARQUET_OPTIONS = {
     "parquet.enable.dictionary": "false",
@@ -21,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rosterflow-"))
     return context.getCheckpointDir()

@@ -5,22 +5,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rosterflow.functions.dates import utc_day
+from rosterflow.session import shuffle_partitions
 from rosterflow.sources.tables import ALL_WAITING_FILES, read_table, stream_parquet, stream_table
 from rosterflow.storage import PARQUET_OPTIONS, make_folder, names_descending, rename
 
+_MIN_FILE_ROWS = 4096
+_FILES_PER_TASK = 32
 
-def log_in_halves(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+
+def log_in_halves(spark: SparkSession, data_dir: str, topic: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Two streams for one checkpoint: the log up to its middle offset, and the log once the rest has arrived.
 
     Nothing is copied. Both streams have one source per half over the same files, and in the first
-    stream the source of the upper half is shown no file yet.
+    stream the source of the upper half is shown no file yet. Without ``topic``, all topics are read.
     """
-    low, high = read_table(spark, data_dir, "topic_messages").agg(F.min("msg_offset"), F.max("msg_offset")).first()
+    wanted = F.lit(True) if topic is None else F.col("topic") == topic
+    log = read_table(spark, data_dir, "topic_messages").where(wanted)
+    low, high = log.agg(F.min("msg_offset"), F.max("msg_offset")).first()
     is_lower = F.col("msg_offset") <= (0 if low is None else (low + high) // 2)
 
     def with_upper_files(pattern: str) -> DataFrame:
         lower = stream_table(spark, data_dir, "topic_messages").where(is_lower)
-        return lower.union(stream_table(spark, data_dir, "topic_messages", pathGlobFilter=pattern).where(~is_lower))
+        upper = stream_table(spark, data_dir, "topic_messages", pathGlobFilter=pattern).where(~is_lower)
+        return lower.union(upper).where(wanted)
 
     return with_upper_files("_none"), with_upper_files("*")
 
@@ -38,7 +45,10 @@ class DailyReplay:
         self._waiting = f"{folder}/waiting"
         self._delivered = f"{folder}/delivered"
         dated = log.withColumn("day", utc_day("msg_ts"))
-        dated.write.options(**PARQUET_OPTIONS).parquet(self._waiting, partitionBy="day")
+        # In a log that is stored in time order, a day could fill a single file and be read by one task.
+        rows_per_file = max(_MIN_FILE_ROWS, log.count() // (_FILES_PER_TASK * shuffle_partitions(self._spark)))
+        writer = dated.write.options(maxRecordsPerFile=rows_per_file, **PARQUET_OPTIONS)
+        writer.parquet(self._waiting, partitionBy="day")
         make_folder(self._spark, self._delivered)
 
     def stream(self) -> DataFrame:

@@ -9,6 +9,7 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rosterflow.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from rosterflow.storage import PARQUET_OPTIONS
 
 # For streams whose state grows with the data: keep it off the heap, upload only what changed, and
@@ -127,7 +128,8 @@ class Run:
     def _started(
         self, writer: DataStreamWriter, spark: SparkSession, settings: Mapping[str, str] | None
     ) -> Iterator[StreamingQuery]:
-        with _session_defaults(spark, settings or {}):
+        # A stream keeps the number of state partitions with which it first started.
+        with _session_defaults(spark, {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark)), **(settings or {})}):
             query = self.schedule.trigger(writer).option("checkpointLocation", self.checkpoint).start()
             try:
                 yield query
@@ -153,8 +155,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _finish_batch(query: StreamingQuery) -> None:
+    """Wait for the batch that is under way, or for the first one if the stream is still starting."""
     reported = _last_report(query)
-    while query.isActive and query.status["isTriggerActive"] and _last_report(query) == reported:
+    while query.isActive and _last_report(query) == reported and (reported is None or query.status["isTriggerActive"]):
         query.awaitTermination(_POLL_SECONDS)
 
 

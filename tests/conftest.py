@@ -21,7 +21,7 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        "local[*,2]",  # A task that fails is tried again, as on a cluster.
         {
             "spark.sql.shuffle.partitions": "8",
             # Half an hour off UTC, so that any use of the session's days or hours gives wrong results.

@@ -135,6 +135,12 @@ class Data:
         return [{**row, **{name: plain.as_text(value) for name, value in row["profile"].items()}} for row in accepted]
 
 
+@cache
+def result_of(job, spark, data: Data) -> DataFrame:
+    """The result of a job with its default options. Tests that need the same one share a single run."""
+    return job(spark, data.path)
+
+
 @cache
 def _read_distinct(path: Path) -> list[dict]:
     return list({repr(row): _in_utc(row) for row in pq.read_table(path).to_pylist()}.values())

@@ -6,7 +6,7 @@ import pytest
 from rosterflow.plans import api_health
 from rosterflow.sources.tables import read_table
 from tests.support import plain
-from tests.support.data import assert_rows
+from tests.support.data import assert_rows, result_of
 
 STAGES = ("unanswered", "transport", "http_error", "bad_json", "no_result", "missing_path", "accepted")
 
@@ -42,11 +42,11 @@ def test_poll_run_funnel(spark, data):
     for run in data.table("poll_runs"):
         counts = Counter(outcomes.get(row["request_id"], "unanswered") for row in planned.get(run["run_id"], []))
         expected.append({**run, "planned": counts.total(), **{stage: counts[stage] for stage in STAGES}})
-    assert_rows(api_health.poll_run_funnel(spark, data.path), expected)
+    assert_rows(result_of(api_health.poll_run_funnel, spark, data), expected)
 
 
 def test_api_outages(spark, data):
-    assert_rows(api_health.api_outages(spark, data.path), outages(data))
+    assert_rows(result_of(api_health.api_outages, spark, data), outages(data))
 
 
 @pytest.mark.parametrize("slices", [7, 120])

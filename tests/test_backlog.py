@@ -3,7 +3,7 @@ from rosterflow.plans.ingesting import copy_of_stored_users
 from rosterflow.sources.tables import read_messages
 from rosterflow.sources.user_tables import ParquetUserTable
 from tests.support import plain
-from tests.support.data import assert_rows, assert_unique_uuids, frame, message, rows
+from tests.support.data import assert_rows, assert_unique_uuids, frame, message, result_of, rows
 
 
 def test_catch_up_backlog(spark, data):
@@ -14,7 +14,7 @@ def test_catch_up_backlog(spark, data):
         for row in data.messages
         if row["msg_offset"] >= saved.get(row["msg_partition"], row["msg_offset"])
     }
-    found = rows(backlog.catch_up_backlog(spark, data.path))
+    found = rows(result_of(backlog.catch_up_backlog, spark, data))
     assert_rows(found, expected.values(), ignore=["id"])
     assert_unique_uuids(found)
     assert all(row["supplied_id"] in (None, row["id"]) for row in found)

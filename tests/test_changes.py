@@ -2,7 +2,7 @@ from itertools import groupby, zip_longest
 
 from rosterflow.plans import changes
 from tests.support import plain
-from tests.support.data import assert_rows
+from tests.support.data import assert_rows, result_of
 
 
 def test_user_change_feed(spark, data):
@@ -13,7 +13,7 @@ def test_user_change_feed(spark, data):
         if differing or not before:
             kind = "update" if before else "insert"
             expected.append({**row, "change_type": kind, "changed_fields": ",".join(differing)})
-    assert_rows(changes.user_change_feed(spark, data.path), expected)
+    assert_rows(result_of(changes.user_change_feed, spark, data), expected)
 
 
 def test_user_history(spark, data):
@@ -23,7 +23,7 @@ def test_user_history(spark, data):
         for number, (row, following) in enumerate(zip_longest(starts, starts[1:]), 1):
             span = {"valid_from": row["msg_ts"], "valid_to": following and following["msg_ts"]}
             expected.append({**row, **span, "version_no": number, "is_current": following is None})
-    assert_rows(changes.user_history(spark, data.path), expected)
+    assert_rows(result_of(changes.user_history, spark, data), expected)
 
 
 def test_erased_values(spark, data):
@@ -34,4 +34,4 @@ def test_erased_values(spark, data):
             if holders and states[-1][name] is None:
                 holder, eraser = states[holders[-1]], states[holders[-1] + 1]
                 expected.append({**eraser, "field_name": name, "lost_value": holder[name]})
-    assert_rows(changes.erased_values(spark, data.path), expected)
+    assert_rows(result_of(changes.erased_values, spark, data), expected)

@@ -6,7 +6,7 @@ from statistics import mean
 
 from rosterflow.plans import delivery
 from tests.support import plain
-from tests.support.data import assert_rows
+from tests.support.data import assert_rows, result_of
 
 position = itemgetter("topic", "msg_partition", "msg_offset")
 
@@ -37,7 +37,7 @@ def test_delivery_report(spark, data):
         }
         for log in partitions(data)
     ]
-    assert_rows(delivery.delivery_report(spark, data.path), expected)
+    assert_rows(result_of(delivery.delivery_report, spark, data), expected)
 
 
 def test_offset_gaps(spark, data):
@@ -54,7 +54,7 @@ def test_offset_gaps(spark, data):
         for low, high in pairwise(log)
         if high["msg_offset"] - low["msg_offset"] > 1
     ]
-    assert_rows(delivery.offset_gaps(spark, data.path), expected)
+    assert_rows(result_of(delivery.offset_gaps, spark, data), expected)
 
 
 def test_reconcile_receipts(spark, data):
@@ -67,7 +67,7 @@ def test_reconcile_receipts(spark, data):
             expected.append({**receipt, "stored_bytes": None, "problem": problem})
         elif receipt["value_bytes"] not in (None, size):
             expected.append({**receipt, "stored_bytes": size, "problem": "size_differs"})
-    assert_rows(delivery.reconcile_receipts(spark, data.path), expected)
+    assert_rows(result_of(delivery.reconcile_receipts, spark, data), expected)
 
 
 def test_retry_duplicates(spark, data):
@@ -78,7 +78,7 @@ def test_retry_duplicates(spark, data):
         for previous, row in pairwise(copies)
         if abs((row["msg_ts"] - previous["msg_ts"]).total_seconds()) <= 10
     ]
-    assert_rows(delivery.retry_duplicates(spark, data.path), expected)
+    assert_rows(result_of(delivery.retry_duplicates, spark, data), expected)
 
 
 def test_producer_health(spark, data):
@@ -100,7 +100,7 @@ def test_producer_health(spark, data):
                 "max_ack_ms": max(waits, default=None),
             }
         )
-    assert_rows(delivery.producer_health(spark, data.path), expected)
+    assert_rows(result_of(delivery.producer_health, spark, data), expected)
 
 
 def test_misrouted_accounts(spark, data):
@@ -114,4 +114,4 @@ def test_misrouted_accounts(spark, data):
         }
         if len(last_stamps) > 1:
             expected.append({"id": account, **counts, "stale": updates[-1]["msg_ts"] < max(last_stamps.values())})
-    assert_rows(delivery.misrouted_accounts(spark, data.path), expected)
+    assert_rows(result_of(delivery.misrouted_accounts, spark, data), expected)

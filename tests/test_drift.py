@@ -2,7 +2,7 @@ from collections import defaultdict
 
 from rosterflow.plans import drift
 from tests.support import plain
-from tests.support.data import assert_rows
+from tests.support.data import assert_rows, result_of
 
 
 def leaves(value, path="$"):
@@ -29,7 +29,7 @@ def test_message_schema_drift(spark, data):
         }
         for (name, kind), seen in stamps.items()
     ]
-    assert_rows(drift.message_schema_drift(spark, data.path), expected)
+    assert_rows(result_of(drift.message_schema_drift, spark, data), expected)
 
 
 def test_response_path_census(spark, data):

@@ -4,7 +4,7 @@ from itertools import combinations
 
 from rosterflow.plans import identity
 from tests.support import plain
-from tests.support.data import assert_rows
+from tests.support.data import assert_rows, result_of
 
 
 def groups_by(data, links_of):
@@ -28,7 +28,7 @@ def test_username_conflicts(spark, data):
         if key:
             conflict = {"username_key": key, "owner_id": owner["id"], "holders": len(holders)}
             expected += [{**user, **conflict} for user in others]
-    assert_rows(identity.username_conflicts(spark, data.path), expected)
+    assert_rows(result_of(identity.username_conflicts, spark, data), expected)
 
 
 def test_similar_user_pairs(spark, data):

@@ -1,7 +1,9 @@
+from unittest.mock import patch
+
 from rosterflow.plans import ingesting
 from rosterflow.sources.user_tables import ParquetUserTable
 from tests.support import plain
-from tests.support.data import Data, assert_rows, assert_unique_uuids, frame, message, rows, uid
+from tests.support.data import Data, assert_rows, assert_unique_uuids, frame, message, result_of, rows, uid
 
 
 def assert_user_table(result, stored, messages):
@@ -14,19 +16,26 @@ def assert_user_table(result, stored, messages):
 
 
 def test_bootstrap_user_table(spark, data):
-    assert_rows(ingesting.bootstrap_user_table(spark, data.path), data.users.values())
+    assert_rows(result_of(ingesting.bootstrap_user_table, spark, data), data.users.values())
 
 
 def test_ingest_users(spark, data):
-    assert_user_table(ingesting.ingest_users(spark, data.path), {}, data.messages)
+    assert_user_table(result_of(ingesting.ingest_users, spark, data), {}, data.messages)
 
 
 def test_ingest_users_restart(spark, data):
-    assert_user_table(ingesting.ingest_users_restart(spark, data.path), data.users, data.messages)
+    assert_user_table(result_of(ingesting.ingest_users_restart, spark, data), data.users, data.messages)
+
+
+def test_the_drill_crashes_once_and_writes_each_half_once(spark, sample, tmp_path):
+    with patch.object(ingesting, "_crash", wraps=ingesting._crash) as crash:
+        ingesting.ingest_users_restart(spark, sample.path, str(tmp_path))
+    assert [call.args[0].number for call in crash.call_args_list] == [1]
+    assert ParquetUserTable.private(spark, str(tmp_path)).versions.next_number() == 3
 
 
 def test_api_to_user_table(spark, data):
-    found = rows(ingesting.api_to_user_table(spark, data.path))
+    found = rows(result_of(ingesting.api_to_user_table, spark, data))
     assert_rows(found, data.profiles, ignore=["id"])
     assert_unique_uuids(found)
 
@@ -40,7 +49,7 @@ def test_ingest_with_quarantine(spark, data):
             rejects.append({**entry, "destination": "quarantine"})
         else:
             table[row["user_ref"]] = {**entry, "destination": "table"}
-    assert_rows(ingesting.ingest_with_quarantine(spark, data.path), [*rejects, *table.values()])
+    assert_rows(result_of(ingesting.ingest_with_quarantine, spark, data), [*rejects, *table.values()])
 
 
 def test_ingest_batch_audit(spark, data):
@@ -56,11 +65,11 @@ def test_ingest_batch_audit(spark, data):
         }
         for day, batch in plain.grouped(data.messages, lambda row: row["msg_ts"].date()).items()
     ]
-    assert_rows(ingesting.ingest_batch_audit(spark, data.path), expected)
+    assert_rows(result_of(ingesting.ingest_batch_audit, spark, data), expected)
 
 
 def test_parse_user_messages(spark, data):
-    assert_rows(ingesting.parse_user_messages(spark, data.path), data.messages)
+    assert_rows(result_of(ingesting.parse_user_messages, spark, data), data.messages)
 
 
 def test_replaced_id_log(spark, data):
@@ -74,7 +83,7 @@ def test_replaced_id_log(spark, data):
         for row in data.messages
         if row["id"] and row["id"] != row["valid_id"]
     ]
-    found = rows(ingesting.replaced_id_log(spark, data.path))
+    found = rows(result_of(ingesting.replaced_id_log, spark, data))
     assert_rows(found, expected, ignore=["id"])
     assert_unique_uuids([row for row in found if row["outcome"] == "replaced"])
     assert all(row["id"] == row["canonical_id"] for row in found if row["outcome"] == "respelled")
@@ -93,7 +102,7 @@ def test_preview_messages(spark, data):
         for day, batch in plain.grouped(by_position, lambda row: row["msg_ts"].date()).items()
         for number, row in enumerate(batch[:20], 1)
     ]
-    assert_rows(ingesting.preview_messages(spark, data.path), expected)
+    assert_rows(result_of(ingesting.preview_messages, spark, data), expected)
 
 
 def test_an_update_can_name_the_id_that_a_sign_up_was_given(spark, tmp_path):

@@ -3,7 +3,7 @@ from datetime import datetime
 from rosterflow.plans import merging
 from rosterflow.sources.tables import read_messages
 from tests.support import plain
-from tests.support.data import assert_rows, assert_unique_uuids, frame, message, rows, uid
+from tests.support.data import assert_rows, assert_unique_uuids, frame, message, result_of, rows, uid
 
 NO_POSITION = {"msg_partition": None, "msg_offset": None}
 
@@ -12,7 +12,7 @@ def test_upsert_stored_users(spark, data):
     expected = {user_id: {**user, "user_ref": user_id, "outcome": "kept"} for user_id, user in data.users.items()}
     for row in data.messages:
         expected[row["user_ref"]] = {**row, "outcome": "overwritten" if row["user_ref"] in data.users else "inserted"}
-    found = rows(merging.upsert_stored_users(spark, data.path))
+    found = rows(result_of(merging.upsert_stored_users, spark, data))
     assert_rows(found, expected.values(), ignore=["id"])
     assert_unique_uuids(found)
     assert all(row["id"] == row["user_ref"] for row in found if ":" not in row["user_ref"])
@@ -26,7 +26,7 @@ def test_merging_the_same_messages_again_changes_no_user(spark, odd):
 def test_restore_users_as_of(spark, data):
     expected = {user_id: {**user, **NO_POSITION} for user_id, user in data.users.items()}
     expected.update({row["id"]: row for row in data.updates if row["msg_ts"] < merging.RESTORE_MOMENT})
-    assert_rows(merging.restore_users_as_of(spark, data.path), expected.values())
+    assert_rows(result_of(merging.restore_users_as_of, spark, data), expected.values())
 
 
 def test_a_moment_without_time_zone_is_utc_and_is_excluded(spark):
@@ -40,7 +40,7 @@ def test_patch_merge_users(spark, data):
     for row in data.updates:
         given = {name: value for name, value in row.items() if value is not None}
         expected[row["id"]] = {**expected.get(row["id"], plain.NO_FIELDS), **given}
-    assert_rows(merging.patch_merge_users(spark, data.path), expected.values())
+    assert_rows(result_of(merging.patch_merge_users, spark, data), expected.values())
 
 
 def test_apply_deletes(spark, data):
@@ -50,4 +50,4 @@ def test_apply_deletes(spark, data):
             expected[row["valid_id"]] = {**row, "id": row["valid_id"]}
         elif row["msg_value"] is None and row["msg_key"]:
             expected.pop(plain.valid_id(row["msg_key"].decode(errors="replace")), None)
-    assert_rows(merging.apply_deletes(spark, data.path), expected.values())
+    assert_rows(result_of(merging.apply_deletes, spark, data), expected.values())

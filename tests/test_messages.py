@@ -1,6 +1,6 @@
 """The byte searches that spare messages a parse never change a result."""
 
-from rosterflow.operators.messages import account_updates, signups
+from rosterflow.operators.messages import account_updates, parse_ids, signups
 from rosterflow.sources.tables import read_messages
 from tests.support.data import Data, assert_rows, message, uid
 
@@ -26,3 +26,4 @@ def test_updates_and_sign_ups_are_told_apart_as_by_a_full_parse(spark, tmp_path)
     assert (len(data.updates), len(data.signups)) == (5, 5)
     assert_rows(account_updates(read_messages(spark, data.path)), data.updates)
     assert_rows(signups(read_messages(spark, data.path)), data.signups)
+    assert_rows(parse_ids(read_messages(spark, data.path)), data.messages)

@@ -5,7 +5,7 @@ from rosterflow.plans import producing
 from rosterflow.sources.daily import DailyUsers
 from rosterflow.sources.tables import read_table
 from tests.support import plain
-from tests.support.data import assert_rows, assert_unique_uuids, rows
+from tests.support.data import assert_rows, assert_unique_uuids, result_of, rows
 
 
 def test_publish_profiles(spark, data):
@@ -38,18 +38,18 @@ def test_poll_and_publish_stream(spark, data):
         for request in data.table("api_requests")
         if request["run_id"] in starts and 0 <= (request["due_at"] - starts[request["run_id"]]).total_seconds() <= 300
     ]
-    assert_rows(producing.poll_and_publish_stream(spark, data.path), expected)
+    assert_rows(result_of(producing.poll_and_publish_stream, spark, data), expected)
 
 
 def test_http_fetch(spark, data):
     answers = {row["request_id"]: row for row in data.responses if row["status"] is not None}
     no_answer = {"status": None, "body": None}
     expected = [{**answers.get(request["request_id"], no_answer), **request} for request in data.table("api_requests")]
-    assert_rows(producing.http_fetch(spark, data.path), expected)
+    assert_rows(result_of(producing.http_fetch, spark, data), expected)
 
 
 def test_response_rejects(spark, data):
-    assert_rows(producing.response_rejects(spark, data.path), [row for row in data.responses if row["reason"]])
+    assert_rows(result_of(producing.response_rejects, spark, data), [row for row in data.responses if row["reason"]])
 
 
 def test_flatten_nested_profiles(spark, data):
@@ -58,7 +58,7 @@ def test_flatten_nested_profiles(spark, data):
         for record in data.table("nested_profiles")
         if record["results"] and not plain.missing_paths(record["results"][0])
     ]
-    assert_rows(producing.flatten_nested_profiles(spark, data.path), expected)
+    assert_rows(result_of(producing.flatten_nested_profiles, spark, data), expected)
 
 
 def test_daily_run_load(spark, data):
@@ -69,7 +69,7 @@ def test_daily_run_load(spark, data):
         total += loaded
         counts = {"responses": len(answered), "users_loaded": loaded, "dropped": len(answered) - loaded}
         expected.append({"run_date": day, "runs": len(runs), **counts, "users_total": total})
-    assert_rows(producing.daily_run_load(spark, data.path), expected)
+    assert_rows(result_of(producing.daily_run_load, spark, data), expected)
 
 
 def test_loading_a_day_again_replaces_only_that_day(spark, odd, tmp_path):

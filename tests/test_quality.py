@@ -2,7 +2,7 @@ from collections import Counter
 
 from rosterflow.plans import quality
 from tests.support import plain
-from tests.support.data import assert_rows
+from tests.support.data import assert_rows, result_of
 
 
 def is_email(text):
@@ -29,7 +29,7 @@ def test_user_table_profile(spark, data):
                 "top_count": top_count,
             }
         )
-    assert_rows(quality.user_table_profile(spark, data.path), expected)
+    assert_rows(result_of(quality.user_table_profile, spark, data), expected)
 
 
 def test_validate_user_values(spark, data):
@@ -46,7 +46,7 @@ def test_validate_user_values(spark, data):
             "date_order": not (born and registered and born > registered),
         }
         expected += [{"id": user["id"], "rule_name": name} for name, good in holds.items() if not good]
-    assert_rows(quality.validate_user_values(spark, data.path), expected)
+    assert_rows(result_of(quality.validate_user_values, spark, data), expected)
 
 
 def test_remove_replayed_users(spark, data, tmp_path):

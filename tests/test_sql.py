@@ -6,7 +6,7 @@ import pytest
 from rosterflow.jobs import all_jobs
 from rosterflow.plans import sql
 from rosterflow.schemas import TABLE_SCHEMAS
-from tests.support.data import assert_rows, rows
+from tests.support.data import assert_rows, result_of, rows
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +20,7 @@ def database(stated):
 @pytest.mark.parametrize("name", sql.names())
 def test_job_matches_its_statement(spark, stated, database, name):
     stated_result = database.sql(sql.statement(name))
-    result = all_jobs()[name](spark, stated.path)
+    result = result_of(all_jobs()[name], spark, stated)
 
     spark_names = {"varchar": "string", "integer": "int"}
     types = [spark_names.get(kind, kind) for kind in (str(kind).lower() for kind in stated_result.types)]

@@ -74,3 +74,27 @@ def test_snapshots_change_neither_the_present_nor_the_past(spark, tmp_path):
     wanted = batch(spark, ("a",), ("a",), ("k2",))
     assert_rows(table.look_up(wanted, ["value"], before="batch-2"), records(("a", 1, "x")))
     assert not table.write(batch(spark, ("a", 9, "again")), "batch-0")
+
+
+def test_a_long_stream_seldom_rewrites_its_first_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"], compact_after=1)
+    for version in range(15):
+        table.write(batch(spark, ("a", version, "x"), (f"k{version}", 0, "y")), f"batch-{version}")
+
+    def state_after(last):
+        return records(("a", last, "x"), *((f"k{n}", 0, "y") for n in range(last + 1)))
+
+    assert_rows(table.read(), state_after(14))
+    assert_rows(table.read(before="batch-11"), state_after(10))
+    every_folder = BatchTable(spark, str(tmp_path), SCHEMA).read()
+    assert every_folder.where("key = 'k0'").count() == 4
+
+    unneeded = table.compact()
+    assert len(unneeded) == len(list(tmp_path.iterdir())) - 1
+    assert_rows(table.read(), state_after(14))
+
+
+def test_a_lost_batch_fails_the_read(spark, tmp_path):
+    batch(spark, ("a", 1, "x")).write.parquet(str(tmp_path / "0000000001-second"))
+    with pytest.raises(FileNotFoundError, match="batch 0"):
+        KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"]).read()

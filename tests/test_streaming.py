@@ -11,7 +11,9 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from rosterflow.schemas import TABLE_SCHEMAS
 from rosterflow.sources.batches import BatchTable
@@ -126,6 +128,43 @@ def test_consumer_with_quarantine_and_audit(spark, odd, inbox, table, tmp_path):
     assert_rows(audit.read().select(*counts[0]), counts)
 
 
+def test_tasks_that_fail_half_way_change_no_user_and_no_count(spark, odd, inbox, table, tmp_path):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of an executor")
+
+    for part in thirds(odd.messages):
+        inbox.add(part)
+    audit = Audit(spark, str(tmp_path / "audit"))
+    unsteady = inbox.stream.mapInArrow(fail_at_first, inbox.stream.schema)
+    Consumer(table, audit=audit).run(unsteady, Run(str(tmp_path / "checkpoint"), Drain()))
+
+    users = {row["user_ref"]: row for row in odd.messages}
+    assert_rows(table.read_with_refs(), users.values(), ignore=["id"])
+    counts = {"rows_in": len(odd.messages), "rows_written": len(users)}
+    assert_rows(audit.read().select(*counts), [counts])
+
+
+@pytest.mark.parametrize("rule", ["false", "email IS NOT NULL"])
+def test_a_batch_of_nothing_but_rejects_is_audited(spark, inbox, table, tmp_path, rule):
+    inbox.add([message(0, {"id": uid(1)}), message(1, None)])
+    rejects = Quarantine(spark, str(tmp_path / "rejects"), {"refused": F.expr(rule)})
+    audit = Audit(spark, str(tmp_path / "audit"))
+    Consumer(table, rejects, audit).run(inbox.stream, Run(str(tmp_path / "checkpoint"), Drain()))
+    counts = {"rows_in": 2, "rows_rejected": 2, "rows_written": 0}
+    assert_rows(audit.read().select(*counts), [counts])
+    assert table.read().isEmpty()
+
+
+def test_a_timed_run_ends_on_an_idle_topic_and_always_makes_one_batch(inbox, table, tmp_path):
+    run = Run(str(tmp_path / "checkpoint"), Timed(1, 0.01))
+    Consumer(table).run(inbox.stream, run)
+    inbox.add([message(0, "{}")])
+    Consumer(table).run(inbox.stream, run)
+    assert table.read().count() == 1
+
+
 def test_a_lost_checkpoint_neither_doubles_nor_skips_users(inbox, table, tmp_path):
     for number in range(2):
         inbox.add([message(number, {"email": "same@mail.example"})])

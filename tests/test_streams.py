@@ -11,7 +11,7 @@ from rosterflow.plans import streams
 from rosterflow.streaming.archive import TopicArchive
 from rosterflow.streaming.lateness import LatenessRouter
 from tests.support import plain
-from tests.support.data import Data, arrow_table, assert_rows, assert_unique_uuids, rows
+from tests.support.data import Data, arrow_table, assert_rows, assert_unique_uuids, result_of, rows
 
 position = itemgetter("topic", "msg_partition", "msg_offset")
 
@@ -127,37 +127,37 @@ def test_stream_archive_topic(spark, data, tmp_path):
 
 
 def test_stream_signups_hourly(spark, data):
-    assert_rows(streams.stream_signups_hourly(spark, data.path), hourly_signups(data))
+    assert_rows(result_of(streams.stream_signups_hourly, spark, data), hourly_signups(data))
 
 
 def test_stream_api_error_rate(spark, data):
-    assert_rows(streams.stream_api_error_rate(spark, data.path), error_rates(data))
+    assert_rows(result_of(streams.stream_api_error_rate, spark, data), error_rates(data))
 
 
 def test_stream_distinct_signups(spark, data):
-    found = rows(streams.stream_distinct_signups(spark, data.path))
+    found = rows(result_of(streams.stream_distinct_signups, spark, data))
     assert_rows(found, distinct_signups(data), ignore=["id"])
     assert_unique_uuids(found)
 
 
 def test_stream_edit_sessions(spark, data):
-    assert_rows(streams.stream_edit_sessions(spark, data.path), edit_sessions(data))
+    assert_rows(result_of(streams.stream_edit_sessions, spark, data), edit_sessions(data))
 
 
 def test_stream_match_receipts(spark, data):
-    assert_rows(streams.stream_match_receipts(spark, data.path), confirmed_sends(data))
+    assert_rows(result_of(streams.stream_match_receipts, spark, data), confirmed_sends(data))
 
 
 def test_stream_email_changes(spark, data):
-    assert_rows(streams.stream_email_changes(spark, data.path), email_changes(data))
+    assert_rows(result_of(streams.stream_email_changes, spark, data), email_changes(data))
 
 
 def test_email_lookup_table(spark, data):
-    assert_rows(streams.email_lookup_table(spark, data.path), lookup_entries(data))
+    assert_rows(result_of(streams.email_lookup_table, spark, data), lookup_entries(data))
 
 
 def test_stream_returning_signups(spark, data):
-    assert_rows(streams.stream_returning_signups(spark, data.path), returning_signups(data))
+    assert_rows(result_of(streams.stream_returning_signups, spark, data), returning_signups(data))
 
 
 def test_stream_late_messages(spark, data, tmp_path):

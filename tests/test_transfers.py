@@ -8,7 +8,7 @@ from rosterflow.plans.ingesting import copy_of_stored_users
 from rosterflow.sources.tables import read_table
 from rosterflow.sources.topics import FolderTopic
 from tests.support import plain
-from tests.support.data import assert_rows, assert_unique_uuids, frame, rows, uid
+from tests.support.data import assert_rows, assert_unique_uuids, frame, result_of, rows, uid
 
 
 def test_import_legacy_users(spark, data):
@@ -22,7 +22,7 @@ def test_import_legacy_users(spark, data):
             "supplied_id": supplied,
             "was_stored": supplied in data.users,
         }
-    found = rows(transfers.import_legacy_users(spark, data.path))
+    found = rows(result_of(transfers.import_legacy_users, spark, data))
     assert_rows(found, expected.values(), ignore=["id"])
     assert_unique_uuids(found)
     assert all(row["supplied_id"] in (None, row["id"]) for row in found)
@@ -43,7 +43,7 @@ def test_insert_new_profiles(spark, data):
         if email is None or email not in known:
             known.add(email)
             expected.append(row)
-    found = rows(transfers.insert_new_profiles(spark, data.path))
+    found = rows(result_of(transfers.insert_new_profiles, spark, data))
     assert_rows(found, expected, ignore=["id"])
     assert_unique_uuids([*found, *data.users.values()])
 
@@ -64,7 +64,7 @@ def test_republish_users(spark, data):
 
 
 def test_migrate_user_table(spark, data):
-    assert_rows(transfers.migrate_user_table(spark, data.path), data.users.values())
+    assert_rows(result_of(transfers.migrate_user_table, spark, data), data.users.values())
 
 
 @pytest.mark.parametrize("target", [[], [{"id": uid(1), "email": ""}], [{"id": uid(2)}], [{"id": uid(1)}] * 2])
