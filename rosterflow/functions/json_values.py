@@ -3,16 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The Spark types that parsed JSON can have, which differ in their first three letters.
-_JSON_TYPES = {
+# The Spark types that a JSON scalar can have, which differ in their first three letters.
+_SCALAR_TYPES = {
     "STRING": "string",
     "BIGINT": "number",
     "DECIMAL": "number",
     "DOUBLE": "number",
     "BOOLEAN": "boolean",
     "VOID": "null",
-    "OBJECT": "object",
-    "ARRAY": "array",
 }
 
 
@@ -32,7 +30,15 @@ def decode_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def json_type(variant: Column | str) -> Column:
-    """``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``; null for a missing value."""
-    names = F.map_from_arrays(F.lit([name[:3] for name in _JSON_TYPES]), F.lit(list(_JSON_TYPES.values())))
-    return names[F.substring(F.schema_of_variant(variant), 1, 3)]
+def json_type(variant: Column) -> Column:
+    """``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``; null for a missing value.
+
+    Objects and arrays are told by a cast. ``schema_of_variant`` would walk all through them, and a
+    few hundred levels of nesting in one message overflow its stack and end the executor.
+    """
+    scalars = F.map_from_arrays(F.lit([name[:3] for name in _SCALAR_TYPES]), F.lit(list(_SCALAR_TYPES.values())))
+    return (
+        F.when(variant.try_cast("map<string, variant>").isNotNull(), "object")
+        .when(variant.try_cast("array<variant>").isNotNull(), "array")
+        .otherwise(scalars[F.substring(F.schema_of_variant(variant), 1, 3)])
+    )

@@ -12,7 +12,8 @@ from rosterflow.functions.text import mailbox, normalise, real_phone
 from rosterflow.schemas import USER_FIELDS
 
 _UNKNOWN = -1.0
-_MAX_EDITS = 8  # Values that differ by more are simply unlike, which keeps long ones cheap to compare.
+_MAX_EDITS = 8  # Values that differ by more are simply unlike.
+_MAX_TYPED_LENGTH = 1000  # Longer values hold no typos and are equal or unlike; counting edits takes quadratic time.
 
 
 def compare_pairs(pairs: DataFrame, users: DataFrame) -> DataFrame:
@@ -72,4 +73,5 @@ def _traits(user: Column) -> Column:
 def _distance(left: Column, right: Column) -> Column:
     # Beyond its threshold Spark answers -1, which pmod turns into the threshold plus one.
     edits = F.pmod(F.levenshtein(left, right, _MAX_EDITS), F.lit(_MAX_EDITS + 2))
-    return F.when(left == right, 0).when(left != right, edits).otherwise(_UNKNOWN)
+    unequal = F.when(F.greatest(F.length(left), F.length(right)) <= _MAX_TYPED_LENGTH, edits).otherwise(_MAX_EDITS + 1)
+    return F.when(left == right, 0).when(left != right, unequal).otherwise(_UNKNOWN)

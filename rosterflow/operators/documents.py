@@ -31,8 +31,3 @@ def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
 def document_part(name: str, path: str = "", as_type: str = "variant") -> Column:
     """The part of a document at a path such as ``.results[0]``; null if it is absent or of another type."""
     return F.try_variant_get(name, f"$[0]{path}", as_type)
-
-
-def document_element(name: str, index: Column) -> Column:
-    """An element of a document that is an array, as a variant."""
-    return F.try_variant_get(name, F.format_string("$[0][%d]", index), "variant")

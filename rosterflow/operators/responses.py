@@ -32,8 +32,6 @@ REQUIRED_PATHS = tuple(path for paths in FIELD_PATHS.values() for path in paths)
 
 REJECT_REASONS = ("transport", "http_error", "bad_json", "no_result", "missing_path")
 
-_PLAIN_TYPES = "('STRING', 'BIGINT', 'BOOLEAN', 'VOID')"
-
 
 def request_failed() -> Column:
     """Whether a request got no answer or an error status."""
@@ -82,10 +80,11 @@ def profile_messages(responses: DataFrame) -> DataFrame:
     The value is a JSON object of the 11 user fields. Leaves keep the JSON type that the API gave
     them, so a numeric post code stays a number.
     """
-    members = F.concat_ws(",", *map(_json_member, FIELD_PATHS))
+    # Compact JSON holds no line break, so one marks the seams at which the small objects are joined.
+    objects = F.concat_ws("\n", *map(_json_object, FIELD_PATHS))
     return _with_user_fields(_accepted(responses)).select(
         F.col("request_id").alias("sequence"),
-        F.concat(F.lit("{"), members, F.lit("}")).cast("binary").alias("msg_value"),
+        F.replace(objects, F.lit("}\n{"), F.lit(",")).cast("binary").alias("msg_value"),
     )
 
 
@@ -105,14 +104,15 @@ def flatten_typed(records: DataFrame) -> DataFrame:
 def _accepted(responses: DataFrame) -> DataFrame:
     """The accepted responses, with their profile once more as ``typed``, whose leaves are text.
 
-    A variant sorts an object's keys and turns ``1.0`` into ``1``. The rare profile with a fraction, an
-    object or an array as a leaf is therefore read again from the body.
+    The text is read from the body, since a variant sorts an object's keys and turns ``1.0`` into ``1``.
+    If later results do not fit the schema, the first is cut out and parsed on its own.
     """
     schema = profile_type("string")
-    is_plain = " AND ".join(f"schema_of_variant(profile.{path}) IN {_PLAIN_TYPES}" for path in REQUIRED_PATHS)
-    from_body = F.from_json(F.get(F.from_json("body", "results array<string>")["results"], 0), schema)
-    typed = F.when(F.expr(is_plain), F.col("profile").cast(schema)).otherwise(from_body)
-    return evaluate_once(judge_responses(responses).where("reason IS NULL"), "typed", typed)
+    whole = F.from_json("body", f"results array<{schema}>, misfit string", {"columnNameOfCorruptRecord": "misfit"})
+    first_alone = F.from_json(F.get(F.from_json("body", "results array<string>")["results"], 0), schema)
+    typed = F.when(F.isnull("_whole.misfit"), F.get("_whole.results", 0)).otherwise(first_alone)
+    accepted = judge_responses(responses).where("reason IS NULL")
+    return evaluate_once(accepted, "_whole", whole).withColumn("typed", typed)
 
 
 def _with_user_fields(profiles: DataFrame) -> DataFrame:
@@ -121,10 +121,11 @@ def _with_user_fields(profiles: DataFrame) -> DataFrame:
     return profiles.selectExpr("*", *copied).withColumn("address", address)
 
 
-def _json_member(field: str) -> Column:
-    """``"<field>":<value>``. The text of any leaf but a string or a null is JSON already."""
-    value = f"btrim(to_json(array({field})), '[]')"
-    if field != "address":
-        (path,) = FIELD_PATHS[field]
-        value = f"IF(schema_of_variant(profile.{path}) IN ('STRING', 'VOID'), {value}, {field})"
-    return F.expr(f"""concat('"{field}":', {value})""")
+def _json_object(field: str) -> Column:
+    """``{"<field>":<value>}``. The text of any leaf but a string or a null is JSON already."""
+    as_string = f"to_json(struct({field}), map('ignoreNullFields', 'false'))"
+    if field == "address":
+        return F.expr(as_string)
+    (path,) = FIELD_PATHS[field]
+    is_string = f"try_cast(profile.{path} AS binary) IS NOT NULL"
+    return F.expr(f"""IF({is_string} OR {field} IS NULL, {as_string}, concat('{{"{field}":', {field}, '}}'))""")

@@ -8,6 +8,7 @@ text. Texts meet only in the bucket of such a segment, never merely because they
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.operators.rows import evaluate_once
 from rosterflow.operators.windows import shared_groups
 from rosterflow.session import shuffle_partitions
 from rosterflow.storage import materialize
@@ -18,6 +19,7 @@ TILE_ROWS = 512
 
 _SEGMENTS = MAX_EDITS + 1
 _MAX_SPLITS = 6
+_LONG_TEXT = 100
 
 
 def similar_pairs(rows: DataFrame, crowded: int = CROWDED_BUCKET, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -56,14 +58,43 @@ def _similar_spellings(spellings: DataFrame, crowded: int) -> DataFrame:
     entries = _bucket_entries(spellings, crowded)
     indexed = entries.where("NOT probe").select("bucket", "block", "text", "tiles")
     probes = entries.where("probe").selectExpr("bucket", "block", "text AS other_text", "tiles AS other_tiles")
+    distance = F.when(F.length("text") <= _LONG_TEXT, F.levenshtein("text", "other_text", MAX_EDITS))
     return (
         indexed.join(probes, ["bucket", "block"])
         .where("struct(length(text), text) < struct(length(other_text), other_text)")
-        .withColumn("distance", F.levenshtein("text", "other_text", MAX_EDITS))
-        .where("distance > 0")
+        .withColumn("distance", distance)
+        .where("distance IS DISTINCT FROM -1")
         .drop("bucket")
         .distinct()
+        .transform(_measure_long_texts)
+        .where("distance > 0")
+    )
+
+
+def _measure_long_texts(pairs: DataFrame) -> DataFrame:
+    """Fill in a null ``distance`` exactly, without the quadratic time of ``levenshtein``.
+
+    The common start and end are found by bisection and cut off. If much remains, it differs at both
+    ends, and is within two edits only if one edit at each end makes it equal.
+    """
+    common_start = F.expr(
+        """aggregate(transform(sequence(30, 0), bit -> 1 << bit), 0, (known, step) -> IF(
+            known + step <= length(rest.a) AND left(rest.a, known + step) = left(rest.b, known + step),
+            known + step, known))"""
     )
+    cut_and_turned = F.expr("struct(reverse(substr(rest.a, cut + 1)) AS a, reverse(substr(rest.b, cut + 1)) AS b)")
+    rows = pairs.withColumn("rest", F.expr("IF(distance IS NULL, struct(text AS a, other_text AS b), NULL)"))
+    for _ in range(2):
+        rows = evaluate_once(rows, "cut", F.when(F.isnull("distance"), common_start))
+        rows = evaluate_once(rows, "rest", cut_and_turned)
+
+    edits = "array((1 AS a, 1 AS b), (1 AS a, 0 AS b), (0 AS a, 1 AS b))"  # The letters that an edit uses up.
+    measured = f"""CASE
+        WHEN length(rest.a) <= {_LONG_TEXT} THEN levenshtein(rest.a, rest.b, {MAX_EDITS})
+        WHEN exists({edits}, head -> exists({edits}, tail ->
+            substr(rest.a, 1 + head.a, length(rest.a) - head.a - tail.a)
+            = substr(rest.b, 1 + head.b, length(rest.b) - head.b - tail.b))) THEN 2 END"""
+    return evaluate_once(rows, "distance", F.expr(f"coalesce(distance, {measured})")).drop("rest", "cut")
 
 
 def _bucket_entries(spellings: DataFrame, crowded: int) -> DataFrame:

@@ -30,7 +30,7 @@ def field_usage(messages: DataFrame) -> DataFrame:
     return (
         documents.lateralJoin(members)
         .where("key IS NOT NULL")  # The elements of an array have none.
-        .groupBy(F.col("key").alias("field_name"), json_type("value").alias("json_type"))
+        .groupBy(F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type"))
         .agg(
             F.col("field_name").isin(*USER_COLUMNS).alias("in_schema"),
             F.count("*").alias("messages"),

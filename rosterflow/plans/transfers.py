@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.ids import derived_uuid
 from rosterflow.functions.json_values import decode_text, fingerprint, json_type
 from rosterflow.functions.text import normalise
-from rosterflow.operators.documents import document_element, document_part, with_document
+from rosterflow.operators.documents import document_part, with_document
 from rosterflow.operators.messages import assign_ids, parse_messages, user_messages
 from rosterflow.operators.responses import flatten_responses
 from rosterflow.operators.rows import conform, latest_per_key
@@ -130,19 +130,23 @@ def recovered_messages(messages: DataFrame) -> DataFrame:
     """
     text = F.col("msg_value").cast("string")
     suspects = with_document(messages.where(text.rlike(r'\A[ \t\r\n]*["\[]')), "outer", text)
-    quoted = json_type(document_part("outer")) == "string"
-    content = F.array(document_part("outer", as_type="string"))
-    # Elements are taken from the text, because a variant would reorder their keys.
-    elements = F.when(quoted, content).otherwise(F.from_json(text, "array<string>"))
-    unpacked = suspects.where("outer IS NOT NULL").select("*", F.posexplode(elements).alias("element_no", "element"))
-    parsed = with_document(unpacked, "inner", F.when(quoted, F.col("element")))
-    candidate = F.coalesce(document_part("inner"), document_element("outer", F.col("element_no")))
+    suspects = suspects.where("outer IS NOT NULL").withColumn("quoted", json_type(document_part("outer")) == "string")
+    quoted = F.col("quoted")
+    # The variants tell which elements are objects, but they reorder keys, so the texts are what is sent.
+    texts = F.when(quoted, F.array(document_part("outer", as_type="string"))).otherwise(
+        F.from_json(text, "array<string>")
+    )
+    variants = F.coalesce(document_part("outer", as_type="array<variant>"), F.array())
+    elements = F.arrays_zip(texts.alias("text"), variants.alias("variant"))
+    unpacked = suspects.select(*POSITION, "msg_key", "quoted", F.posexplode(elements).alias("element_no", "element"))
+    parsed = with_document(unpacked, "inner", F.when(quoted, F.col("element.text")))
+    candidate = F.coalesce(document_part("inner"), F.col("element.variant"))
     return parsed.where(json_type(candidate) == "object").select(
         *POSITION,
         "element_no",
         F.when(quoted, "unquoted").otherwise("unwrapped").alias("repair"),
         F.when(quoted, F.col("msg_key")).alias("msg_key"),
-        F.col("element").cast("binary").alias("msg_value"),
+        F.col("element.text").cast("binary").alias("msg_value"),
     )
 
 
