@@ -3,77 +3,67 @@
 The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from rosterflow.operators.joins import salt_of
 from rosterflow.storage import materialize
 
-RESIDUE_EDGES = 200_000
-
 
-def connected_components(edges: DataFrame, residue_edges: int = RESIDUE_EDGES) -> DataFrame:
-    """Label every ``node`` of the text edges ``(a, b)`` with a ``component``, one of its members.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every ``node`` of the edges ``(a, b)`` with a ``component``, one of its members.
 
     Each pass moves every node to the first of its neighbours and drops the edges that become loops.
     That removes a steady share of the graph whatever its shape, so long chains take a logarithmic
-    number of ever smaller passes. Once at most ``residue_edges`` edges are left, they are cheaper to
-    finish in memory than in further passes. Every pass is written to shared storage.
+    number of ever smaller passes. Every pass is written to shared storage. The edges of a node are
+    salted by their other end, so the hub of a star is spread over many tasks.
     """
     edges = materialize(edges)
     moves = []
-    while True:
+    while not moves or not edges.isEmpty():
         moves.append(materialize(_first_neighbours(edges, len(moves))))
         edges = materialize(_contract(edges, moves[-1]))
-        remaining = edges.count()
-        if remaining <= residue_edges:
-            break
-    if remaining:
-        moves.append(edges.repartition(1).mapInArrow(_label_residue, "node string, component string"))
 
-    labels = moves.pop()
+    labels = _once_per_node(moves.pop()).select("node", "component")
     for move in reversed(moves):
-        onward = labels.toDF("component", "final")
-        labels = move.join(onward, "component", "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
-    return materialize(labels)
+        labels = materialize(_follow(move, labels))
+    return labels
 
 
 def _first_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
+    """Where each ``node`` moves, once for its own ``salt`` and once for each salt among its neighbours."""
     # Plain order settles stars around their least member at once. Later passes shuffle the order,
     # since a chain of ascending names would otherwise lose only one node per pass.
-    order = f"struct(xxhash64({pass_no}, other), other)" if pass_no else "other"
+    rank = F.xxhash64(F.lit(pass_no), "other") if pass_no else F.lit(0)
     return (
         edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        .groupBy("node")
-        .agg(F.expr(f"min_by(other, {order}) AS component"))
+        .groupBy("node", salt_of("other").alias("salt"))
+        .agg(F.min(F.struct(rank, "other")).alias("first"))
+        .select("node", "salt", F.min("first").over(Window.partitionBy("node"))["other"].alias("component"))
     )
 
 
+def _once_per_node(move: DataFrame) -> DataFrame:
+    return move.where(F.col("salt") == salt_of("node"))
+
+
 def _contract(edges: DataFrame, move: DataFrame) -> DataFrame:
     return (
-        edges.join(move.toDF("a", "new_a"), "a")
-        .join(move.toDF("b", "new_b"), "b")
+        edges.select("a", "b", salt_of("b").alias("a_salt"), salt_of("a").alias("b_salt"))
+        .join(move.toDF("a", "a_salt", "new_a"), ["a", "a_salt"])
+        .join(move.toDF("b", "b_salt", "new_b"), ["b", "b_salt"])
         .where("new_a != new_b")
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()
     )
 
 
-def _label_residue(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[root(a)] = root(b)
-    nodes = list(parent)
-    yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
+def _follow(move: DataFrame, later_labels: DataFrame) -> DataFrame:
+    """The labels of a pass's nodes, given those of the nodes that they moved to."""
+    onward = move.select("node", "salt").join(later_labels, "node").toDF("component", "salt", "final")
+    return (
+        _once_per_node(move)
+        .join(onward, ["component", "salt"], "left")
+        .selectExpr("node", "coalesce(final, component) AS component")
+    )
