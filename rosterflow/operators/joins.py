@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most tasks over which the rows of one key are spread.
-SALTS = 4096
+SALTS = 1024
 
 
 def salt_of(*columns: Column | str) -> Column:
@@ -12,7 +12,7 @@ def salt_of(*columns: Column | str) -> Column:
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, *spread_by: str) -> DataFrame:
-    """Left-join ``rows`` with ``table``, which has at most one row per ``key``.
+    """Left-join ``rows`` with ``table``, which has few rows per ``key``.
 
     The rows of a key are salted by ``spread_by``. A row of the table is copied only for the salts that
     its key really has, so rare keys cost nothing extra. ``rows`` is read twice.

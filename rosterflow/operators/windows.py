@@ -11,12 +11,12 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rosterflow.operators.joins import salt_of
 from rosterflow.schemas import LOG_ORDER
 from rosterflow.session import shuffle_partitions
 
 # A block spans 4,096 offsets, so it holds at most that many messages of a topic partition.
 BLOCK_BITS = 12
-SALTS = 1024
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -81,11 +81,11 @@ def shared_groups(rows: DataFrame, key: Sequence[str], member: str, rank: Column
     """Rows whose key is also that of another row, with the group's ``size`` and its ``least`` rank.
 
     The totals are a plain aggregate, which every task starts on its own rows. For the join back, a
-    group is spread over at most :data:`SALTS` salts by ``member``, and its totals are copied only to
+    group is spread over a bounded number of salts by ``member``, and its totals are copied only to
     the salts that it uses. Neither step brings a large group together. Null keys match nothing.
     """
     has_key = " AND ".join(f"`{name}` IS NOT NULL" for name in key)
-    salted = rows.where(has_key).withColumn("_salt", F.expr(f"pmod(hash(`{member}`), {SALTS})"))
+    salted = rows.where(has_key).withColumn("_salt", salt_of(member))
     totals = (
         salted.groupBy(*key)
         .agg(F.count("*").alias("size"), F.min(rank).alias("least"), F.collect_set("_salt").alias("_salt"))

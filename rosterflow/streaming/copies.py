@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.operators.windows import SALTS
+from rosterflow.operators.joins import SALTS
 
 
 def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
