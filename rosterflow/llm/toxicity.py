@@ -37,7 +37,8 @@ _LEAN = 4
 _NEUTRAL_LOG_ODDS = math.log(1 - 0.02)
 # Words come in bursts, so a word that comes again within so many words is no new evidence.
 _BURST_WORDS = 50
-_LEAST_SEGMENT_SCORE = 0.5
+# Weaker segments are mostly words that met two toxic documents by chance.
+_LEAST_SEGMENT_SCORE = 1.5
 
 _SCANNED = "label boolean, weight double, words long, scores array<double>"
 _PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()})
@@ -215,16 +216,26 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _fit_lexicon(examples: DataFrame, max_keys: int) -> _Lexicon:
-    partial_counts = examples.mapInArrow(_count_keys, "key string, toxic long, clean long")
-    counts = materialize(partial_counts.groupBy("key").sum().toDF(*partial_counts.columns))
-    toxic, clean = (total or 0 for total in counts.agg(F.sum("toxic"), F.sum("clean")).first())
+    partial_counts = examples.mapInArrow(_count_words, "key string, toxic long, clean long")
+    words = materialize(partial_counts.groupBy("key").sum().toDF(*partial_counts.columns))
+    toxic, clean = (total or 0 for total in words.agg(F.sum("toxic"), F.sum("clean")).first())
     share = (toxic + 1) / (toxic + clean + 2)
     both = F.col("toxic") + F.col("clean")
     lean = (F.col("toxic") - share * both) / F.sqrt(both)
-    kept = counts.where(lean > 0).orderBy(lean.desc(), "key").limit(max_keys).toArrow()
+    kept = words.union(_stem_counts(words)).where(lean > 0).orderBy(lean.desc(), "key").limit(max_keys).toArrow()
     return _Lexicon(kept["key"].combine_chunks(), kept["toxic"].to_numpy(), kept["clean"].to_numpy(), share)
 
 
+def _stem_counts(words: DataFrame) -> DataFrame:
+    """The most toxic word of a stem counts only once, as one insult says little about words that start alike."""
+    stems = F.array(*(F.expr(f"IF(length(key) > {n}, concat(left(key, {n}), '-'), NULL)") for n in _STEM_LENGTHS))
+    return (
+        words.withColumn("key", F.explode(F.array_compact(stems)))
+        .groupBy("key")
+        .agg(F.expr("sum(toxic) - greatest(max(toxic) - 1, 0)"), F.sum("clean"))
+    )
+
+
 def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.RecordBatch, _Words]]:
     """The examples in slices of bounded size that have one label each."""
     for batch in batches:
@@ -234,15 +245,11 @@ def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, p
                 yield label, rows[first:stop], _Words.of(rows["text"][first:stop])
 
 
-def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for label, _, words in _labelled_words(batches):
-        texts = words.text_numbers()
-        for keys in words.keys():
-            encoded = keys.dictionary_encode()
-            numbers = encoded.indices.fill_null(-1).to_numpy()[words.numbers]
-            pairs = np.sort((numbers.astype(np.int64) << 32 | texts)[numbers >= 0])
-            holders = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] >> 32)
-            yield pa.record_batch({"key": encoded.dictionary, "toxic": holders * label, "clean": holders * (not label)})
+        pairs = np.sort(words.numbers.astype(np.int64) << 32 | words.text_numbers())
+        holders = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] >> 32)
+        yield pa.record_batch({"key": words.distinct, "toxic": holders * label, "clean": holders * (not label)})
 
 
 def _scan(lexicon: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
