@@ -46,6 +46,8 @@ _POSITIONS = -1
 # What a row adds to the size of a block besides its text.
 _ROW_BYTES = 256
 _WORDS_PER_BATCH = 2**18
+# Decoding explodes strips of this many tokens, because a row costs many times as much as a join.
+_STRIP_TOKENS = 8
 
 
 class Vocabulary:
@@ -111,51 +113,56 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     kept = docs.drop("tokens", "decoded")
     columns = (docs[f"`{name.replace('`', '``')}`"] for name in kept.columns)
-    exploded = docs.select(F.struct(*columns).alias("row"), F.posexplode_outer("tokens").alias("position", "token"))
-    position = F.coalesce("position", F.lit(0))
-    missing = F.when(F.isnull("position"), F.lit(b"")).otherwise(F.lit("\ufffd".encode()))
-    return (
-        exploded.join(F.broadcast(vocabulary.token_bytes(docs.sparkSession)), "token", "left")
-        .select(
-            F.when(position == 0, F.col("row")).alias("row"),
-            position.alias("position"),
-            F.coalesce("bytes", missing).alias("bytes"),
-        )
-        .mapInArrow(_concatenate_tokens, StructType(kept.schema.fields + StructType.fromDDL("decoded binary").fields))
-    )
+    starts = F.sequence(F.lit(0), F.greatest(F.size("tokens") - 1, F.lit(0)), F.lit(_STRIP_TOKENS))
+    strips = docs.select(F.struct(*columns).alias("row"), "tokens", F.explode(starts).alias("position"))
+
+    table, found = vocabulary.token_bytes(docs.sparkSession), []
+    for step in range(_STRIP_TOKENS):
+        token, its_bytes, position = f"token_{step}", f"bytes_{step}", F.col("position") + step
+        is_token = F.get("tokens", position) == F.col(token)
+        strips = strips.join(F.broadcast(table.toDF(token, its_bytes)), is_token, "left")
+        missing = F.when(position < F.size("tokens"), F.lit("\ufffd".encode())).otherwise(F.lit(b""))
+        found.append(F.coalesce(its_bytes, missing))
+    joined = strips.select(F.expr("IF(position = 0, row, NULL) AS row"), "position", F.concat(*found).alias("bytes"))
+    decoded = StructType(kept.schema.fields + StructType.fromDDL("decoded binary").fields)
+    return joined.mapInArrow(_concatenate_strips, decoded)
 
 
 def _explode_blocks(
     shipped: Broadcast, buckets: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    # A block is named after its task and all that this has read, so two blocks never share a name.
     name = xxhash.xxh3_128(str(TaskContext.get().partitionId()).encode())
-    for doc_ids, texts in _blocks(batches, block_bytes):
-        name.update(repr([doc_ids, [xxhash.xxh3_64_intdigest(text.encode()) for text in texts]]).encode())
-        exploded = [pa.array(shipped.value.words(text), pa.string()) for text in texts]
-        words, positions = _by_frequency(pa.concat_arrays(exploded))
-        bucket_of = np.array([xxhash.xxh3_64_intdigest(word) % buckets for word in _byte_strings(words)], np.int64)
-        layout = [_squeeze(np.array(part)) for part in (list(map(len, exploded)), positions, bucket_of)]
-        yield _parcel(name.digest(), _POSITIONS, layout, doc_ids)
-
-        words = words.take(np.argsort(bucket_of, kind="stable"))
-        used, counts = np.unique(bucket_of, return_counts=True)
-        for bucket, start, count in zip(used, offsets_of(counts), counts):
-            data, offsets = flat_bytes(words[start : start + count])
-            yield _parcel(name.digest(), bucket, [_squeeze(np.diff(offsets)), zstandard.compress(data.tobytes())])
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[tuple[list[int | None], list[str]]]:
-    doc_ids, texts, size = [], [], 0
+    doc_ids, exploded, size = [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            name.update(f"/{doc_id}/{xxhash.xxh3_64_intdigest(text.as_buffer())}".encode())
             doc_ids.append(doc_id)
-            texts.append(text.as_py())
-            size += _ROW_BYTES + len(texts[-1])
+            exploded.append(pa.array(shipped.value.words(text.as_py()), pa.string()))
+            size += _ROW_BYTES + text.as_buffer().size
             if size >= block_bytes:
-                yield doc_ids, texts
-                doc_ids, texts, size = [], [], 0
-    if texts:
-        yield doc_ids, texts
+                yield from _block_parcels(name.digest(), doc_ids, exploded, buckets)
+                doc_ids, exploded, size = [], [], 0
+    if doc_ids:
+        yield from _block_parcels(name.digest(), doc_ids, exploded, buckets)
+    # The worker lives on beside those of the later steps, and would keep its peak memory.
+    exploded.clear()
+    pa.default_memory_pool().release_unused()
+
+
+def _block_parcels(
+    block: bytes, doc_ids: list[int | None], exploded: list[pa.Array], buckets: int
+) -> Iterator[pa.RecordBatch]:
+    words, positions = _by_frequency(pa.concat_arrays(exploded))
+    bucket_of = np.array([xxhash.xxh3_64_intdigest(word) % buckets for word in _byte_strings(words)], np.int64)
+    layout = [_squeeze(np.asarray(part)) for part in (list(map(len, exploded)), positions, bucket_of)]
+    yield _parcel(block, _POSITIONS, layout, doc_ids)
+
+    words = words.take(np.argsort(bucket_of, kind="stable"))
+    used, counts = np.unique(bucket_of, return_counts=True)
+    for bucket, start, count in zip(used, offsets_of(counts), counts):
+        data, offsets = flat_bytes(words[start : start + count])
+        yield _parcel(block, bucket, [_squeeze(np.diff(offsets)), zstandard.compress(data.tobytes())])
 
 
 def _by_frequency(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -204,12 +211,12 @@ def _reassemble_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             )
 
 
-def _concatenate_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the bytes of each row's tokens, which arrive in order and may span batches."""
+def _concatenate_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the bytes of each row's strips, which arrive in order and may span batches."""
     open_row, open_parts, last_position = None, [], -1
     for batch in batches:
         positions = batch["position"].to_numpy()
-        if np.any(positions[np.diff(positions, prepend=last_position) != 1]):
+        if np.any(positions[np.diff(positions, prepend=last_position) != _STRIP_TOKENS]):
             raise RuntimeError("The tokens of a row arrived out of order.")
         last_position = positions[-1]
         data, offsets = flat_bytes(batch["bytes"])
