@@ -23,7 +23,7 @@ _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x20
 _WIDE_SPACE_ENDINGS = np.array([int.from_bytes(chr(code).encode()[-2:]) for code in _WIDE_SPACES])
 
 # A text with every kind of boundary, on which a tokenizer must show that cutting changes nothing.
-_PROBE = "It's  a test, e.g. of 12 345 cuts.\n\n  Ünï  code: ΟΔΟΣ.Α\tend, \n (a.b),c ́x!\nlast "
+_PROBE = "It's  a test, e.g. of 12 345 cuts.\n\n  Ünï\u00a0 code: ΟΔΟΣ.Α\tend, \n (a.b),c \u0301x!\nlast "
 
 _WORDS_PER_CALL = 512
 
@@ -156,7 +156,8 @@ class Tokenizer:
 
     def _remember(self, words: pa.Array, ids: pa.Array) -> None:
         # Common words are met first, so a full memo gives up its later half.
-        self._memo.append((words, ids))
+        if len(words):
+            self._memo.append((words, ids))
         while sum(known.nbytes + known_ids.nbytes for known, known_ids in self._memo) > self._memo_bytes:
             del self._memo[len(self._memo) // 2 :]
 
