@@ -2,50 +2,69 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.text import normalise, shape
+from rosterflow.operators.joins import look_up
+from rosterflow.storage import materialize
 
 EVIDENCE = ("first_name", "last_name", "phone", "post_code")
 
-# The world has fewer countries than this, so rarer values are damaged addresses and are not learnt.
-_MAX_COUNTRIES = 300
-# Countries times hashed clues. This keeps the model, which every task gets, at 4 MB.
-_MODEL_WEIGHTS = 1 << 19
+# A country gives this share of its chances to the clues of all users, so that no clue rules it out.
+_SMOOTHING = 0.01
+# Every user has this clue. It speaks for the most common country only, so everyone has a candidate.
+_ANYONE = "anyone"
 
 
 @dataclass(frozen=True)
 class CountryModel:
-    """Naive Bayes over hashed clues. It is trained in one pass and applied without a shuffle."""
+    """Naive Bayes as a table, with a row for each ``clue`` and ``country`` that were seen together.
 
-    classifier: NaiveBayesModel
-    countries: list[str]
+    A country's weight for a user is its ``prior`` times the ``factor`` of each such row. A clue that a
+    country never had has the factor 1 and needs no row, so any number of countries can be learnt.
+    """
+
+    factors: DataFrame
 
     @classmethod
     def fit(cls, users: DataFrame) -> "CountryModel":
-        """Learn from the users whose ``country`` is known."""
-        common = users.where("country IS NOT NULL").groupBy("country").count().orderBy(F.desc("count"), "country")
-        countries = [row.country for row in common.take(_MAX_COUNTRIES)]
-        if not countries:
+        """Learn from all users whose ``country`` is known."""
+        seen = users.where("country IS NOT NULL").select("country", F.explode(_clues()).alias("clue"))
+        counts = materialize(seen.groupBy("clue", "country").agg(F.count("*").alias("holders")))
+        sizes = counts.where(F.col("clue") == _ANYONE).selectExpr("country", "holders AS size")
+        total, most_common = sizes.agg(F.sum("size"), F.expr("min_by(country, struct(-size, country))")).first()
+        if not total:
             raise ValueError("No user has a country to learn from.")
-        labelled = users.withColumn("label", F.array_position(F.lit(countries), F.col("country")) - 1.0)
-        examples = _with_features(labelled.where("label >= 0"), _MODEL_WEIGHTS // len(countries))
-        return cls(NaiveBayes(smoothing=0.01).fit(examples), countries)
+        overall = F.sum("holders").over(Window.partitionBy("clue")) / total
+        factor = 1 + (1 - _SMOOTHING) * F.col("holders") / F.col("size") / (_SMOOTHING * overall)
+        telling = counts.where((F.col("clue") != _ANYONE) | (F.col("country") == most_common))
+        factors = look_up(telling, sizes, "country", "clue").select(
+            "clue",
+            "country",
+            (F.col("size") / total).alias("prior"),
+            F.when(F.col("clue") == _ANYONE, 1.0).otherwise(factor).alias("factor"),
+        )
+        return cls(materialize(factors))
 
     def predict(self, users: DataFrame) -> DataFrame:
-        """Add ``predicted_country`` and the model's ``confidence`` in it."""
-        return self.classifier.transform(_with_features(users, self.classifier.numFeatures)).select(
-            *users.columns,
-            F.get(F.lit(self.countries), F.col("prediction").cast("int")).alias("predicted_country"),
-            F.array_max(vector_to_array("probability")).alias("confidence"),
+        """Add ``predicted_country`` and the model's ``confidence`` in it to users with distinct ids."""
+        clues = users.select("id", F.explode(_clues()).alias("clue"))
+        guesses = (
+            look_up(clues, self.factors, "clue", "id")
+            .where("country IS NOT NULL")
+            .groupBy("id", "country", "prior")
+            .agg(F.expr("prior * exp(round(sum(ln(factor)), 9)) AS weight"))
+            .groupBy("id")
+            .agg(
+                F.expr("min_by(country, struct(-weight, country)) AS predicted_country"),
+                F.expr("least(1, max(weight) / (sum(weight) + 1 - sum(prior))) AS confidence"),
+            )
         )
+        return users.join(guesses, "id")
 
 
-def _with_features(users: DataFrame, size: int) -> DataFrame:
+def _clues() -> Column:
     """Countries differ in how they lay out numbers, in their names and in the letters of those."""
     phone, post_code = shape(normalise("phone")), shape(normalise("post_code"))
     name = F.lower(F.concat_ws(" ", "first_name", "last_name"))
@@ -56,7 +75,6 @@ def _with_features(users: DataFrame, size: int) -> DataFrame:
         "first": normalise("first_name"),
         "last": normalise("last_name"),
     }
-    tagged = F.array_compact(F.array(*(F.concat(F.lit(f"{tag}:"), clue) for tag, clue in clues.items())))
+    tagged = F.array(F.lit(_ANYONE), *(F.concat(F.lit(f"{tag}:"), clue) for tag, clue in clues.items()))
     letters = F.array_distinct(F.regexp_extract_all(name, F.lit(r"[^\p{ASCII}]"), 0))
-    hashing = HashingTF(numFeatures=size, inputCol="clues", outputCol="features")
-    return hashing.transform(users.withColumn("clues", F.concat(tagged, letters)))
+    return F.concat(F.array_compact(tagged), letters)

@@ -1,5 +1,6 @@
 """A classifier that tells whether two accounts belong to one person."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -12,15 +13,15 @@ from rosterflow.functions.text import mailbox, normalise, real_phone
 from rosterflow.schemas import USER_FIELDS
 
 _UNKNOWN = -1.0
-_MAX_EDITS = 8  # Values that differ by more are simply unlike.
-_MAX_TYPED_LENGTH = 1000  # Longer values hold no typos and are equal or unlike; counting edits takes quadratic time.
+_UNLIKE = 9  # Values that differ over this many characters or more are simply unlike.
 
 
 def compare_pairs(pairs: DataFrame, users: DataFrame) -> DataFrame:
     """Add ``evidence`` to the pairs whose ``left_id`` and ``right_id`` are both users.
 
-    The evidence is one edit distance per trait. It ignores the ids and is the same for both orders
-    of a pair.
+    The evidence is, per trait, over how many characters the two values differ once their common start
+    and end are taken away: 1 for a typo, however long they are. It ignores the ids and is the same for
+    both orders of a pair.
     """
     # A picture can be a huge inline image, and is either the same or not.
     described = users.withColumn("picture", F.md5("picture")).select("id", F.struct(*USER_FIELDS))
@@ -71,7 +72,18 @@ def _traits(user: Column) -> Column:
 
 
 def _distance(left: Column, right: Column) -> Column:
-    # Beyond its threshold Spark answers -1, which pmod turns into the threshold plus one.
-    edits = F.pmod(F.levenshtein(left, right, _MAX_EDITS), F.lit(_MAX_EDITS + 2))
-    unequal = F.when(F.greatest(F.length(left), F.length(right)) <= _MAX_TYPED_LENGTH, edits).otherwise(_MAX_EDITS + 1)
-    return F.when(left == right, 0).when(left != right, unequal).otherwise(_UNKNOWN)
+    # Spark's edit distance takes quadratic time even with a threshold, so one long pair would stall the job.
+    shorter, longer = F.least(F.length(left), F.length(right)), F.greatest(F.length(left), F.length(right))
+    common = _common_length(F.left, left, right, shorter) + _common_length(F.right, left, right, shorter)
+    differing = F.least(longer - F.least(common, shorter), F.lit(_UNLIKE))
+    return F.when(left == right, 0).when(left != right, differing).otherwise(_UNKNOWN)
+
+
+def _common_length(end: Callable[[Column, Column], Column], left: Column, right: Column, most: Column) -> Column:
+    """How many characters at one ``end`` of two texts agree, by binary search."""
+
+    def extended(length: Column, power: Column) -> Column:
+        longer = length + F.pow(F.lit(2), power).cast("int")
+        return F.when((longer <= most) & (end(left, longer) == end(right, longer)), longer).otherwise(length)
+
+    return F.aggregate(F.sequence(F.log2(most + 1).cast("int"), F.lit(0), F.lit(-1)), F.lit(0), extended)

@@ -27,8 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = _once_per_node(moves.pop()).select("node", "component")
     for move in reversed(moves):
-        labels = materialize(_follow(move, labels))
-    return labels
+        labels = _follow(move, labels)
+    return materialize(labels)
 
 
 def _first_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:

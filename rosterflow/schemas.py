@@ -24,6 +24,13 @@ USER_COLUMNS = ("id", *USER_FIELDS)
 POSITION = ("msg_partition", "msg_offset")
 LOG_ORDER = ("msg_offset", "msg_partition")
 
+# The order of a user's versions in a table. Each log that the table meets is a new generation, and
+# revisions part the versions that have one position.
+VERSION_ORDER = ("generation", *LOG_ORDER, "revision")
+
+# Where a message stood before it was copied or repaired; ``element`` counts the users of one message.
+ORIGIN_TYPE = "struct<log: string, topic: string, msg_partition: int, msg_offset: bigint, element: int>"
+
 
 def text_schema(names: Iterable[str]) -> str:
     """Schema of nullable string columns with the given names."""
@@ -78,4 +85,5 @@ TABLE_SCHEMAS = {
         "post_code bigint, dob string, newsletter boolean, referrer string"
     ),
     "pair_labels": "pair_id bigint, left_id string, right_id string, same_person boolean, held_out boolean",
+    "signup_reviews": "review_id bigint, msg_partition int, msg_offset bigint, scripted boolean, held_out boolean",
 }

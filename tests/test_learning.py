@@ -1,9 +1,12 @@
 import random
 from datetime import timedelta
 from statistics import mean
+from string import ascii_lowercase
 
 import pytest
 
+from rosterflow.models.country import EVIDENCE, CountryModel
+from rosterflow.models.same_person import compare_pairs
 from rosterflow.models.traffic import TrafficModel
 from rosterflow.plans import learning
 from tests.support import plain
@@ -63,6 +66,38 @@ def test_held_out_users_and_those_without_a_country_get_a_learnt_one(spark, requ
     assert all(row["predicted_country"] in learnt and 0 <= row["confidence"] <= 1 for row in found)
 
 
+def test_every_country_is_learnt_however_many_there_are(spark):
+    users = [{"id": str(n), "last_name": f"Name{n % 400}", "country": f"Land {n % 400}"} for n in range(1200)]
+    users = frame(spark, users, ", ".join(f"{name} string" for name in ("id", *EVIDENCE, "country")))
+    found = rows(CountryModel.fit(users.where("int(id) < 800")).predict(users.where("int(id) >= 800")))
+    assert len(found) == 400 and accuracy(found, "predicted_country", "country") == 1
+
+
+def test_a_typo_counts_alike_at_any_length(spark):
+    texts = {length: "ab" * (length // 4) for length in (4, 1000, 1004, 100_000)}
+    users = [
+        {"id": f"{length}{side}", "address": f"{half}{middle}{half}"}
+        for length, half in texts.items()
+        for side, middle in (("left", "x"), ("changed", "é"), ("dropped", ""), ("unlike", "y" * 20))
+    ]
+    expected = {f"{n}{side}": edits for n in texts for side, edits in (("changed", 1), ("dropped", 1), ("unlike", 9))}
+    pairs = [{"left_id": f"{right.rstrip(ascii_lowercase)}left", "right_id": right} for right in expected]
+    compared = compare_pairs(frame(spark, pairs, "pair_labels"), frame(spark, users, "stored_users"))
+    assert {row["right_id"]: max(row["evidence"]) for row in rows(compared)} == expected
+
+
+def test_scripted_sign_ups_agree_with_the_moderators(spark, large):
+    found = rows(learning.detect_signup_abuse(spark, large.path))
+    flagged = {(row["msg_partition"], row["msg_offset"]) for row in found}
+    known = {(row["msg_partition"], row["msg_offset"]) for row in large.signups}
+    verdicts = [
+        {"flagged": position in flagged, "scripted": review["scripted"]}
+        for review in large.table("signup_reviews")
+        if (position := (review["msg_partition"], review["msg_offset"])) in known
+    ]
+    assert accuracy(verdicts, "flagged", "scripted") >= 0.95
+
+
 def test_country_accuracy(spark, large):
     assert accuracy(rows(learning.learn_missing_country(spark, large.path)), "predicted_country", "country") >= 0.9
 
