@@ -1,22 +1,18 @@
 """The shapes that senders and the API really use, including what the fixed schemas ignore."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.json_values import json_type
-from rosterflow.operators.documents import accept_repeated_keys
+from rosterflow.operators.documents import accept_repeated_keys, document_part, with_document
 from rosterflow.operators.messages import JSON_OPTIONS
 from rosterflow.operators.responses import request_failed
+from rosterflow.operators.rows import evaluate_once
 from rosterflow.schemas import USER_COLUMNS
 from rosterflow.sources.tables import read_messages, read_table
 
-_JSON_TYPES = {str: "string", float: "number", bool: "boolean", type(None): "null", dict: "object", list: "array"}
-_CENSUS_SCHEMA = "json_path string, json_type string, leaves bigint, responses bigint, first_seen bigint"
+_NODES = "array<struct<path: string, value: variant>>"
+_WALK = f"struct<level: {_NODES}, leaves: {_NODES}>"
 
 
 def field_usage(messages: DataFrame) -> DataFrame:
@@ -52,19 +48,23 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def path_usage(responses: DataFrame) -> DataFrame:
     """Per leaf path and JSON type of the successful JSON answers: leaves, responses and first sighting.
 
-    Spark has no function that walks a document to any depth, so tasks do that in Python. Each passes
-    on one row per path and Arrow batch, not one per leaf.
+    Each document is taken apart inside its row, so only totals per path are shuffled after the copies.
     """
-    bodies = responses.where(~request_failed() & F.isnotnull("body"))
+    bodies = responses.where(~request_failed()).select("request_id", "body", "fetched_at").distinct()
+    documents = with_document(bodies, "document", F.col("body")).where("document IS NOT NULL")
+    # A text is nested no deeper than it has opening brackets.
+    leaves = _leaves(document_part("document"), F.regexp_count("body", F.lit(r"[\[{]")))
+    typed = F.transform(leaves, lambda leaf: F.struct(leaf["path"], json_type(leaf["value"])))
+    listed = evaluate_once(documents, "found", F.sort_array(typed))
+    flagged = F.transform("found", lambda leaf, at: F.struct(leaf, ~leaf.eqNullSafe(F.get("found", at - 1))))
+    flagged = flagged.cast("array<struct<leaf: struct<json_path: string, json_type: string>, is_first: boolean>>")
     return (
-        bodies.select("request_id", "body", F.unix_micros("fetched_at").alias("fetched"))
-        .distinct()
-        .mapInArrow(_count_paths, _CENSUS_SCHEMA)
-        .groupBy("json_path", "json_type")
+        listed.select("fetched_at", F.inline(flagged))
+        .groupBy("leaf.json_path", "leaf.json_type")
         .agg(
-            F.sum("leaves").alias("leaves"),
-            F.sum("responses").alias("responses"),
-            F.timestamp_micros(F.min("first_seen")).alias("first_seen"),
+            F.count("*").alias("leaves"),
+            F.count_if("is_first").alias("responses"),
+            F.min("fetched_at").alias("first_seen"),
         )
     )
 
@@ -79,35 +79,28 @@ def response_path_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return path_usage(read_table(spark, data_dir, "api_responses"))
 
 
-def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        totals: dict[tuple[str, str], list[int]] = {}
-        for body, fetched in zip(batch["body"].to_pylist(), batch["fetched"].to_pylist()):
-            for leaf, count in Counter(_leaves(body)).items():
-                total = totals.setdefault(leaf, [0, 0, fetched])
-                total[0] += count
-                total[1] += 1
-                total[2] = min(total[2], fetched)
-        # A key can hold half a surrogate pair, which UTF-8 cannot express.
-        rows = [(path.encode(errors="replace").decode(), kind, *total) for (path, kind), total in totals.items()]
-        if rows:
-            yield pa.record_batch(list(zip(*rows)), ["json_path", "json_type", "leaves", "responses", "first_seen"])
-
-
-def _leaves(body: str) -> Iterator[tuple[str, str]]:
-    try:
-        pending = [("$", json.loads(body, parse_int=float, parse_constant=_refuse_constant))]
-    except (ValueError, RecursionError):
-        return
-    while pending:
-        path, value = pending.pop()
-        if value and type(value) is dict:
-            pending.extend([(f"{path}.{key}", child) for key, child in value.items()])
-        elif value and type(value) is list:
-            pending.extend([(f"{path}[]", child) for child in value])
-        else:
-            yield path, _JSON_TYPES[type(value)]
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not standard JSON.")
+def _leaves(document: Column, most_levels: Column) -> Column:
+    """The ``path`` and ``value`` of every leaf, found level by level until no node is left."""
+    start = F.struct(F.array(F.struct(F.lit("$"), document)), F.array()).cast(_WALK)
+    return F.aggregate(F.sequence(F.lit(0), most_levels), start, lambda walk, _: _descend(walk))["leaves"]
+
+
+def _descend(walk: Column) -> Column:
+    def below(children: Column) -> Column:
+        childless = F.filter(walk["level"], lambda _, at: F.size(children[at]) == 0)
+        return F.struct(F.flatten(children), F.concat(walk["leaves"], childless)).cast(_WALK)
+
+    # As the one element of an array, the children are computed once although they are used twice.
+    next_walk = F.transform(F.array(F.transform(walk["level"], _children)), below)[0]
+    return F.when(F.size(walk["level"]) > 0, next_walk).otherwise(walk)
+
+
+def _children(node: Column) -> Column:
+    members = F.transform(
+        F.map_entries(node["value"].try_cast("map<string, variant>")),
+        lambda member: F.struct(F.concat(node["path"], F.lit("."), member["key"]), member["value"]),
+    )
+    elements = F.transform(
+        node["value"].try_cast("array<variant>"), lambda element: F.struct(F.concat(node["path"], F.lit("[]")), element)
+    )
+    return F.coalesce(*(nodes.cast(_NODES) for nodes in (members, elements, F.array())))
