@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from rosterflow import jobs
 from rosterflow.operators.messages import DEFAULT_ID_SALT
 from rosterflow.plans.backlog import catch_up, saved_positions
+from rosterflow.plans.privacy import PersonalDataIndex
 from rosterflow.plans.producing import load_days, publish_responses
 from rosterflow.schemas import TABLE_SCHEMAS, USER_SCHEMA, USER_TOPIC
 from rosterflow.session import build_session
 from rosterflow.sources.batches import BatchTable
 from rosterflow.sources.daily import DailyUsers
+from rosterflow.sources.dead_letters import MAX_VALUE_BYTES, TopicWithDeadLetters
 from rosterflow.sources.http import ANSWER_SCHEMA, LIVE_REQUESTS_PER_SECOND, LIVE_TIMEOUT_SECONDS, Endpoint
 from rosterflow.sources.tables import read_table
 from rosterflow.sources.topics import KAFKA_SCHEME, Topic, open_topic, send_probe
@@ -99,7 +101,7 @@ def _probe(spark: SparkSession, args: argparse.Namespace) -> None:
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish stored API responses to the topic."""
     responses = spark.read.schema(TABLE_SCHEMAS["api_responses"]).parquet(args.responses)
-    publish_responses(responses, _topic(spark, args))
+    publish_responses(responses, _guarded(spark, args, args.dead_letters) if args.dead_letters else _topic(spark, args))
 
 
 def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,7 +131,9 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply, in one batch, the messages beyond the saved positions."""
     table = _table(spark, args)
     table.ensure()
-    written = catch_up(table, _topic(spark, args).read(), saved_positions(spark, args.positions), args.id_salt)
+    positions = saved_positions(spark, args.positions)
+    messages = _topic(spark, args).read(skip_before=dict(positions.read().collect()))
+    written = catch_up(table, messages, positions, args.id_salt)
     print(f"{written.count()} users written")
 
 
@@ -141,10 +145,16 @@ def _load_days(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a snapshot to a Parquet user table, and print the folders that it no longer needs."""
-    for folder in ParquetUserTable(spark, args.table, args.namespace, args.table_name).versions.compact():
+    for folder in ParquetUserTable(spark, args.table, args.namespace, args.table_name).compact():
         print(folder)
 
 
+def _find_records(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the records that concern the owners of some emails, from the index of locate_personal_data."""
+    for record in PersonalDataIndex(spark, args.index).records(args.emails).toLocalIterator():
+        print(*record, sep="\t")
+
+
 def _run(args: argparse.Namespace) -> Run:
     return Run(args.checkpoint, Drain() if args.drain else Timed(args.interval, args.limit))
 
@@ -153,13 +163,18 @@ def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
     return open_topic(spark, args.topic, args.topic_name, args.max_per_batch)
 
 
+def _guarded(spark: SparkSession, args: argparse.Namespace, dead_letters: str) -> Topic:
+    return TopicWithDeadLetters(spark, _topic(spark, args), dead_letters, args.max_value_bytes or MAX_VALUE_BYTES)
+
+
 def _table(spark: SparkSession, args: argparse.Namespace) -> UserTable:
     return open_user_table(spark, args.table, args.namespace, args.table_name)
 
 
 def _producer(spark: SparkSession, args: argparse.Namespace) -> Producer:
     answers = BatchTable(spark, args.answers, ANSWER_SCHEMA)
-    return Producer(Endpoint.live(args.rate, args.timeout), answers, _topic(spark, args))
+    topic = _guarded(spark, args, args.dead_letters or f"{args.answers.rstrip('/')}-dead-letters")
+    return Producer(Endpoint.live(args.rate, args.timeout), answers, topic)
 
 
 def _requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -174,6 +189,7 @@ def _consumer(spark: SparkSession, args: argparse.Namespace) -> Consumer:
         audit=Audit(spark, args.audit) if args.audit else None,
         preview_rows=args.preview,
         id_salt=args.id_salt,
+        random_ids=args.random_ids,
     )
 
 
@@ -185,6 +201,8 @@ def _check(args: argparse.Namespace) -> None:
         jobs.parse_options(jobs.all_jobs()[args.name], dict(args.set))
     if "rule" in args and bool(args.rule) != bool(args.quarantine):
         raise ValueError("--rule and --quarantine must be given together.")
+    if args.command == "publish" and args.max_value_bytes and not args.dead_letters:
+        raise ValueError("--max-value-bytes needs --dead-letters.")
     if args.command == "compact" and args.table.startswith(CASSANDRA_SCHEME):
         raise ValueError("Cassandra compacts its tables itself.")
 
@@ -229,7 +247,12 @@ def _drain_option(parser: argparse.ArgumentParser) -> None:
 
 
 def _salt_option(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--id-salt", default=DEFAULT_ID_SALT, help="change it when the topic is recreated")
+    parser.add_argument("--id-salt", default=DEFAULT_ID_SALT, help="tells apart stored logs that have no identity")
+
+
+def _dead_letter_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--dead-letters", help="folder for messages that are too long; by default beside any answers")
+    parser.add_argument("--max-value-bytes", type=int, help=f"longest message to send; {MAX_VALUE_BYTES} by default")
 
 
 def _producer_options(parser: argparse.ArgumentParser) -> None:
@@ -237,6 +260,7 @@ def _producer_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--answers", required=True, help="folder for the raw answers")
     parser.add_argument("--rate", type=_positive, default=LIVE_REQUESTS_PER_SECOND, help="requests per second")
     parser.add_argument("--timeout", type=_positive, default=LIVE_TIMEOUT_SECONDS, help="seconds to wait for an answer")
+    _dead_letter_options(parser)
 
 
 def _consumer_options(parser: argparse.ArgumentParser) -> None:
@@ -246,6 +270,7 @@ def _consumer_options(parser: argparse.ArgumentParser) -> None:
     )
     parser.add_argument("--audit", help="folder for one row of counts per batch")
     parser.add_argument("--preview", type=int, default=0, metavar="ROWS", help="print the start of each batch")
+    parser.add_argument("--random-ids", action="store_true", help="give new users ids that no sender can guess")
     _salt_option(parser)
 
 
@@ -271,7 +296,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("setup", _setup, _table_options).add_argument("--users", help="Parquet users to upsert afterwards")
     command("probe", _probe).add_argument("--topic", required=True, help=_TOPIC_HELP)
-    command("publish", _publish, _topic_options).add_argument("--responses", required=True, help="Parquet responses")
+    publish = command("publish", _publish, _topic_options, _dead_letter_options)
+    publish.add_argument("--responses", required=True, help="Parquet responses")
     command("poll", _poll, _producer_options, _topic_options, _stream_options)
     command("ingest", _ingest, _topic_options, _table_options, _stream_options, _drain_option, _consumer_options)
     watch = command("watch", _watch, _topic_options, _stream_options, _drain_option)
@@ -286,4 +312,7 @@ def _parser() -> argparse.ArgumentParser:
     days.add_argument("--store", required=True, help="folder for the dated users")
     days.add_argument("--dates", type=date.fromisoformat, nargs="+", metavar="YYYY-MM-DD")
     command("compact", _compact, _table_options)
+    find = command("find-records", _find_records)
+    find.add_argument("--index", required=True, help="the output folder of the job locate_personal_data")
+    find.add_argument("emails", nargs="+")
     return parser

@@ -19,11 +19,27 @@ def canonical_uuid(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{UUID_PATTERN}\z"), text).when(digits.rlike(r"\A[0-9a-fA-F]{32}\z"), grouped)
 
 
-def derived_uuid(salt: str, *origin: Column | str) -> Column:
+def derived_uuid(salt: Column | str, *origin: Column | str) -> Column:
     """A version 8 UUID that depends only on ``salt`` and on where a row came from.
 
-    A random id would change whenever a task or a batch runs again, and the row would be stored
+    An id drawn per row would change whenever a task or a batch runs again, and the row would be stored
     twice. These ids can be predicted by anyone who knows the salt.
     """
-    digest = F.md5(F.concat_ws(":", F.lit(salt), *origin))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-8$3-8$4-$5")
+    return _as_uuid(F.md5(F.concat_ws(":", F.lit(salt), *origin)), version=8)
+
+
+def random_uuid(secret: str, origin: Column) -> Column:
+    """A version 4 UUID that is random to anyone without ``secret``, yet always the same for one origin."""
+    return _as_uuid(F.sha2(F.concat_ws(":", F.lit(secret), origin), 256), version=4)
+
+
+def mentioned_uuids(text: Column) -> Column:
+    """The canonical forms of the UUIDs that stand anywhere in a text, in any accepted spelling."""
+    usual = F.regexp_extract_all(text, F.lit(f"(?i){UUID_PATTERN}"), 0)
+    unmarked = F.regexp_replace(text, "urn:|uuid:|-", "")
+    others = F.regexp_extract_all(unmarked, F.lit(r"(?<!\p{XDigit})\p{XDigit}{32}(?!\p{XDigit})"), 0)
+    return F.array_distinct(F.transform(F.concat(usual, others), canonical_uuid))
+
+
+def _as_uuid(digest: Column, version: int) -> Column:
+    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", f"$1-$2-{version}$3-8$4-$5")

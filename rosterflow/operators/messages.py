@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from rosterflow.functions.ids import UUID_PATTERN, canonical_uuid, derived_uuid
 from rosterflow.functions.json_values import decode_text, encode_json
 from rosterflow.operators.rows import evaluate_once
-from rosterflow.schemas import POSITION, USER_COLUMNS, USER_FIELDS, USER_TOPIC, text_schema
+from rosterflow.schemas import ORIGIN_TYPE, POSITION, USER_COLUMNS, USER_FIELDS, USER_TOPIC, text_schema
 
-# Change the salt when a topic is recreated: its offsets start again and would repeat old ids.
+# Stored logs that have no identity of their own are told apart by their salt.
 DEFAULT_ID_SALT = "v1"
 
 JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
@@ -28,6 +28,22 @@ def of_topic(log: DataFrame, topic: str = USER_TOPIC) -> DataFrame:
     return log.where(F.col("topic") == topic)
 
 
+def with_log_identity(messages: DataFrame, identity: str) -> DataFrame:
+    """Note in the schema which log the messages come from, as the positions of two logs can be equal."""
+    return messages.withMetadata("topic", {"log": identity})
+
+
+def log_identity(messages: DataFrame) -> str:
+    """What :func:`with_log_identity` noted; empty for a stored log."""
+    return messages.schema["topic"].metadata.get("log", "")
+
+
+def origin_of(messages: DataFrame) -> Column:
+    """Where each message first stood: its ``origin`` if it brings one, and else its own position."""
+    own = F.struct(F.lit(log_identity(messages)), "topic", *POSITION, F.lit(None)).cast(ORIGIN_TYPE)
+    return F.coalesce("origin", own) if "origin" in messages.columns else own
+
+
 def parse_messages(messages: DataFrame, columns: Sequence[str] = USER_COLUMNS) -> DataFrame:
     """Add ``form`` and the given top-level keys of each message's JSON value as text columns.
 
@@ -66,10 +82,10 @@ def assign_ids(parsed: DataFrame, new_id: Column | None = None) -> DataFrame:
     """Give every row a UUID in ``id``: the supplied one if it is valid, else ``new_id``.
 
     Adds ``raw_id`` (as it was sent), ``supplied_id`` (its canonical form, null if missing or invalid)
-    and ``id_generated``. By default a new id follows from the message's position, so equal sign-ups
+    and ``id_generated``. By default a new id follows from the message's origin, so equal sign-ups
     stay separate users and a message that is read twice gets the same id.
     """
-    new_id = id_from_position() if new_id is None else new_id
+    new_id = id_from_origin(parsed) if new_id is None else new_id
     checked = parsed.withColumn("supplied_id", supplied_id())
     marked = checked.selectExpr("*", "id AS raw_id", "supplied_id IS NULL AS id_generated")
     return marked.withColumn("id", F.coalesce("supplied_id", new_id))
@@ -81,9 +97,16 @@ def supplied_id() -> Column:
     return canonical_uuid(F.col("id"))
 
 
-@cache
-def id_from_position(salt: str = DEFAULT_ID_SALT) -> Column:
-    return derived_uuid(salt, "topic", *POSITION)
+def id_from_origin(messages: DataFrame, salt: str = DEFAULT_ID_SALT) -> Column:
+    """An id that no message of another log or position gets, and that a copy shares with its original."""
+    origin = origin_of(messages)
+    place = (origin[name] for name in ("topic", *POSITION, "element"))
+    return derived_uuid(salt, F.when(origin["log"] != "", origin["log"]), *place)
+
+
+def key_id() -> Column:
+    """The canonical form of a message's key, if that is a valid id."""
+    return canonical_uuid(decode_text(F.col("msg_key")))
 
 
 def user_ref() -> Column:

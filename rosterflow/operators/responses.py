@@ -32,6 +32,11 @@ REQUIRED_PATHS = tuple(path for paths in FIELD_PATHS.values() for path in paths)
 
 REJECT_REASONS = ("transport", "http_error", "bad_json", "no_result", "missing_path")
 
+# Tests of a variant. The cast comes first, as ``schema_of_variant`` would walk all through a deep value.
+_IS_STRING = "try_cast({0} AS binary) IS NOT NULL"
+_IS_WHOLE_NUMBER = "try_cast({0} AS bigint) IS NOT NULL AND schema_of_variant({0}) = 'BIGINT'"
+_IS_ORDINARY = f"({_IS_STRING} OR is_variant_null({{0}}) OR {_IS_WHOLE_NUMBER})"
+
 
 def request_failed() -> Column:
     """Whether a request got no answer or an error status."""
@@ -104,15 +109,14 @@ def flatten_typed(records: DataFrame) -> DataFrame:
 def _accepted(responses: DataFrame) -> DataFrame:
     """The accepted responses, with their profile once more as ``typed``, whose leaves are text.
 
-    The text is read from the body, since a variant sorts an object's keys and turns ``1.0`` into ``1``.
-    If later results do not fit the schema, the first is cut out and parsed on its own.
+    Strings, nulls and whole numbers are read from the parsed document. Only a body with any other leaf is
+    parsed again, since a variant sorts an object's keys and turns ``1.0`` into ``1``.
     """
     schema = profile_type("string")
-    whole = F.from_json("body", f"results array<{schema}>, misfit string", {"columnNameOfCorruptRecord": "misfit"})
-    first_alone = F.from_json(F.get(F.from_json("body", "results array<string>")["results"], 0), schema)
-    typed = F.when(F.isnull("_whole.misfit"), F.get("_whole.results", 0)).otherwise(first_alone)
+    is_ordinary = F.expr(" AND ".join(_IS_ORDINARY.format(f"profile.{path}") for path in REQUIRED_PATHS))
+    from_body = F.from_json(F.get(F.from_json("body", "results array<string>")["results"], 0), schema)
     accepted = judge_responses(responses).where("reason IS NULL")
-    return evaluate_once(accepted, "_whole", whole).withColumn("typed", typed)
+    return evaluate_once(accepted, "typed", F.when(is_ordinary, first_result(schema)).otherwise(from_body))
 
 
 def _with_user_fields(profiles: DataFrame) -> DataFrame:
@@ -127,5 +131,7 @@ def _json_object(field: str) -> Column:
     if field == "address":
         return F.expr(as_string)
     (path,) = FIELD_PATHS[field]
-    is_string = f"try_cast(profile.{path} AS binary) IS NOT NULL"
-    return F.expr(f"""IF({is_string} OR {field} IS NULL, {as_string}, concat('{{"{field}":', {field}, '}}'))""")
+    is_string = _IS_STRING.format(f"profile.{path}")
+    # A number beyond the range of a double reads as Infinity, which is no JSON.
+    as_json = f"CASE {field} WHEN 'Infinity' THEN '1e999' WHEN '-Infinity' THEN '-1e999' ELSE {field} END"
+    return F.expr(f"""IF({is_string} OR {field} IS NULL, {as_string}, concat('{{"{field}":', {as_json}, '}}'))""")

@@ -1,6 +1,7 @@
 """General row-level operators: fitting rows to a schema, checking rules and picking winners."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,21 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def compute(rows: DataFrame) -> None:
+    """Compute every row and keep none."""
+    rows.write.save(format="noop", mode="append")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch for the several jobs that read it, so that it is read and parsed once."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Select the columns of ``schema`` by name, in its order and types; absent ones become null."""
     present = set(rows.columns)

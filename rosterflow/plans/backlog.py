@@ -1,19 +1,23 @@
 """Applying in batch what the consumer has not applied: its unread backlog, and the messages that it skipped."""
 
+import math
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.operators.messages import DEFAULT_ID_SALT, account_updates, assign_ids, id_from_position, parse_messages
+from rosterflow.operators.messages import DEFAULT_ID_SALT, account_updates, assign_ids, id_from_origin, parse_messages
 from rosterflow.operators.rows import latest_per_key
 from rosterflow.plans.consumption import irregular_reads
 from rosterflow.plans.ingesting import copy_of_stored_users
-from rosterflow.schemas import LOG_ORDER, POSITION, USER_COLUMNS
+from rosterflow.schemas import LOG_ORDER, POSITION, USER_COLUMNS, VERSION_ORDER
 from rosterflow.sources.batches import COMPACT_AFTER, KeyedTable
 from rosterflow.sources.tables import read_messages, read_table
-from rosterflow.sources.user_tables import UserTable, flag_stored
+from rosterflow.sources.user_tables import VERSION_COLUMNS, UserTable, admit_log, flag_stored
 from rosterflow.storage import fresh_path, materialize
 
-_MAX_PUSHED_POSITIONS = 200
+# The filter that reaches the scan has one term per band of partitions.
+_BANDS = 64
 _REPORT = (*POSITION, "supplied_id", *USER_COLUMNS, "was_stored")
 
 
@@ -26,26 +30,31 @@ def saved_positions(spark: SparkSession, path: str) -> KeyedTable:
 def unread_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Messages at or beyond their partition's ``next_offset``; all of a partition that has none.
 
-    A few positions become a filter that lets the scan skip what was read. Many are joined instead.
+    Partitions with close positions form a band, and the scan skips what lies before a band's least
+    position, so the filter stays short for any number of them. ``positions`` has one row per partition.
     """
-    few = positions.take(_MAX_PUSHED_POSITIONS + 1)
-    if len(few) > _MAX_PUSHED_POSITIONS:
-        joined = messages.join(positions, "msg_partition", "left")
-        return joined.where("next_offset IS NULL OR msg_offset >= next_offset").drop("next_offset")
-    unread = [f"(msg_partition != {row.msg_partition} OR msg_offset >= {row.next_offset}L)" for row in few]
-    return messages.where(" AND ".join(unread) or "true")
+    saved = sorted(positions.select("next_offset", "msg_partition").collect())
+    skippable = [
+        f"msg_partition IN ({', '.join(str(row.msg_partition) for row in band)}) AND msg_offset < {band[0][0]}L"
+        for band in batched(saved, math.ceil(len(saved) / _BANDS) or 1)
+    ]
+    return (
+        messages.where(f"NOT ({' OR '.join(skippable) or 'false'})")
+        .join(F.broadcast(positions), "msg_partition", "left")
+        .where("next_offset IS NULL OR msg_offset >= next_offset")
+        .select(*messages.columns)
+    )
 
 
 def catch_up(table: UserTable, messages: DataFrame, positions: KeyedTable, id_salt: str = DEFAULT_ID_SALT) -> DataFrame:
     """Upsert the unread messages, then save the new positions. Returns the rows written.
 
-    The new positions are taken before the rows are read, so a message that arrives meanwhile can be
-    applied twice, which is harmless, but is never skipped.
+    The topic is read once, so the positions are those of the very messages that were applied.
     """
-    backlog = unread_messages(messages, positions.read())
-    reached = materialize(backlog.groupBy("msg_partition").agg(F.expr("max(msg_offset) + 1 AS next_offset")))
-    written = materialize(flag_stored(_last_per_user(backlog, id_salt), table))
-    if not reached.isEmpty():
+    backlog = materialize(unread_messages(messages, positions.read()))
+    reached = backlog.groupBy("msg_partition").agg(F.expr("max(msg_offset) + 1 AS next_offset"))
+    written = materialize(flag_stored(_last_per_user(table, backlog, id_salt), table))
+    if not backlog.isEmpty():
         table.upsert(written)
         positions.write(reached)
     return written.select(*_REPORT)
@@ -74,7 +83,7 @@ def recover_skipped(
     back into a database in which the last write wins.
     """
     skipped = materialize(irregular_reads(messages, progress).where("verdict = 'skipped'").select(*POSITION))
-    users = _last_per_user(messages.join(skipped, list(POSITION), "left_semi"), id_salt)
+    users = _last_per_user(table, messages.join(skipped, list(POSITION), "left_semi"), id_salt)
     place = f"struct({', '.join(LOG_ORDER)})"
     last_updates = latest_per_key(account_updates(messages, []), ["id"], LOG_ORDER).selectExpr("id", f"{place} AS last")
     still_current = users.join(last_updates, "id", "left").where(f"last IS NULL OR last <= {place}").drop("last")
@@ -93,6 +102,7 @@ def recover_skipped_messages(spark: SparkSession, data_dir: str, output: str | N
     return recover_skipped(table, read_messages(spark, data_dir), read_table(spark, data_dir, "consumer_batches"))
 
 
-def _last_per_user(messages: DataFrame, id_salt: str) -> DataFrame:
-    users = assign_ids(parse_messages(messages), id_from_position(id_salt))
-    return latest_per_key(users.select(*USER_COLUMNS, *POSITION, "id_generated"), ["id"], LOG_ORDER)
+def _last_per_user(table: UserTable, messages: DataFrame, id_salt: str) -> DataFrame:
+    with_places = admit_log(table, messages, id_salt)
+    users = with_places(assign_ids(parse_messages(messages), id_from_origin(messages, id_salt)))
+    return latest_per_key(users.select(*VERSION_COLUMNS), ["id"], VERSION_ORDER)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.sources.batches import BatchTable
+from rosterflow.sources.dead_letters import TopicWithDeadLetters
 from rosterflow.sources.http import ANSWER_SCHEMA, LIVE_REQUESTS_PER_SECOND, Endpoint
 from rosterflow.sources.tables import read_table, stream_table
 from rosterflow.sources.topics import open_topic
@@ -42,7 +43,8 @@ def live_services_run(
         requests = due_within_run(planned, read_table(spark, data_dir, "poll_runs"), limit_seconds)
 
     answers = BatchTable(spark, f"{output}/answers", ANSWER_SCHEMA)
-    producer = Producer(endpoint, answers, open_topic(spark, topic or f"{output}/topic"))
+    guarded = TopicWithDeadLetters(spark, open_topic(spark, topic or f"{output}/topic"), f"{output}/dead-letters")
+    producer = Producer(endpoint, answers, guarded)
     users = open_user_table(spark, table) if table else ParquetUserTable.private(spark, output)
     run_service(producer, requests, Consumer(users), f"{output}/checkpoints", polling, interval_seconds)
     return users.read()

@@ -12,12 +12,12 @@ from rosterflow.plans.producing import publish_responses
 from rosterflow.schemas import POSITION, USER_COLUMNS, USER_TOPIC
 from rosterflow.sources.tables import read_messages, read_table, stream_messages
 from rosterflow.sources.topics import FolderTopic
-from rosterflow.sources.user_tables import DEFAULT_NAMESPACE, DEFAULT_TABLE, ParquetUserTable
-from rosterflow.storage import fresh_path
+from rosterflow.sources.user_tables import DEFAULT_NAMESPACE, DEFAULT_TABLE, ParquetUserTable, cql_definitions
+from rosterflow.storage import fresh_path, read_or_create_text
 from rosterflow.streaming.audit import Audit
 from rosterflow.streaming.consumer import Consumer
 from rosterflow.streaming.quarantine import Quarantine, default_rules
-from rosterflow.streaming.replay import DailyReplay, log_in_halves
+from rosterflow.streaming.replay import Replay, log_in_halves
 from rosterflow.streaming.run import Batch, Drain, Run, Timed
 
 PREVIEW_ROWS = 20
@@ -45,13 +45,14 @@ def bootstrap_user_table(
 ) -> DataFrame:
     """Set up the user table, load the stored users, and set it up again as every consumer start does.
 
-    The table at ``output`` is called ``spark_streams.created_users`` unless other names are given. A
-    trial without ``output`` gets a namespace of its own, so that it never takes the real table's name.
+    The table is called ``spark_streams.created_users`` unless other names are given. Without ``output``
+    it is a trial that starts from nothing: it takes the name from an earlier trial, but never from a real
+    table.
     """
     if output:
         table = ParquetUserTable(spark, output, namespace, name)
     else:
-        table = ParquetUserTable.private(spark, fresh_path(spark, "users"))
+        table = ParquetUserTable.on_trial(spark, namespace, name)
     table.ensure()
     table.upsert(read_table(spark, data_dir, "stored_users"), STORED_USERS_LABEL)
     table.ensure()
@@ -63,25 +64,42 @@ def ingest_users(
     data_dir: str,
     output: str | None = None,
     follow: bool = False,
-    interval_seconds: float = Timed.interval_seconds,
-    limit_seconds: float = Timed.limit_seconds,
+    interval_seconds: float | None = None,
+    limit_seconds: float | None = None,
 ) -> DataFrame:
     """Stream the retained log into an empty user table and return the table.
 
     This is the consumer. The last message of each valid id replaces the whole row. Every other message,
     even an unreadable one, becomes a user with a new id, whose ``user_ref`` is the message's position.
 
-    The stream ends with the log. With ``follow`` it goes on looking for new messages every
-    ``interval_seconds`` (5) until ``limit_seconds`` (300) have passed. The command ``ingest`` runs the
-    same consumer with any topic, table and checkpoint.
+    The stream ends with the log. With ``follow``, or if one of the times is given, it looks for new messages
+    every ``interval_seconds`` (5) until ``limit_seconds`` (300) have passed. The command ``ingest`` runs
+    the same consumer with any topic, table and checkpoint.
     """
     output = output or fresh_path(spark, "consumer")
     table = ParquetUserTable.private(spark, output)
-    schedule = Timed(interval_seconds, limit_seconds) if follow else Drain()
+    times = {"interval_seconds": interval_seconds, "limit_seconds": limit_seconds}
+    given = {name: seconds for name, seconds in times.items() if seconds is not None}
+    schedule = Timed(**given) if follow or given else Drain()
     Consumer(table).run(stream_messages(spark, data_dir), Run(f"{output}/checkpoint", schedule))
     return table.read_with_refs()
 
 
+def issue_random_user_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the retained log into an empty user table, giving new users ids that no sender can guess.
+
+    Whoever knows an id can overwrite its user. These ids come from a secret that is kept with the
+    checkpoint, so a replayed batch gives the same ones. Writes ``table.cql``, which defines the table in
+    Cassandra with a UUID as its key, and returns each new user with the position of their message. The
+    commands ``ingest`` and ``live`` give such ids with ``--random-ids``.
+    """
+    output = output or fresh_path(spark, "consumer")
+    table = ParquetUserTable.private(spark, output)
+    read_or_create_text(spark, output, "table.cql", "".join(f"{statement};\n" for statement in cql_definitions()))
+    Consumer(table, random_ids=True).run(stream_messages(spark, data_dir), Run(f"{output}/checkpoint", Drain()))
+    return table.versions.read().where("id_generated").select(*POSITION, *USER_COLUMNS)
+
+
 def api_to_user_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the producer and then the consumer: stored API responses go through a topic into the user table.
 
@@ -113,6 +131,9 @@ def ingest_users_restart(spark: SparkSession, data_dir: str, output: str | None
     except StreamingQueryException as failure:
         if PlannedCrash.__name__ not in str(failure):
             raise
+    else:
+        if not read_messages(spark, data_dir).isEmpty():
+            raise RuntimeError(f"The drill proved nothing: no batch was left to crash under {output}.")
     Consumer(table).run(after_stop, run)
     return table.read_with_refs()
 
@@ -150,7 +171,7 @@ def ingest_batch_audit(spark: SparkSession, data_dir: str, output: str | None =
     """
     output = output or fresh_path(spark, "consumer")
     audit = Audit(spark, f"{output}/audit")
-    replay = DailyReplay(read_messages(spark, data_dir), f"{output}/replay")
+    replay = Replay.by_day(read_messages(spark, data_dir), f"{output}/replay")
     consumer = Consumer(ParquetUserTable.private(spark, output), audit=audit)
     consumer.run(replay.stream(), Run(f"{output}/checkpoint", replay))
     return audit.read().select(

@@ -16,21 +16,23 @@ from rosterflow.operators.responses import (
     profile_messages,
     request_failed,
 )
+from rosterflow.operators.rows import cached, compute
 from rosterflow.schemas import USER_FIELDS
 from rosterflow.sources.batches import BatchTable
 from rosterflow.sources.daily import DailyUsers
+from rosterflow.sources.dead_letters import TopicWithDeadLetters
 from rosterflow.sources.http import ANSWER_SCHEMA, Endpoint
 from rosterflow.sources.tables import read_table, stream_table
 from rosterflow.sources.topics import FolderTopic, Topic
 from rosterflow.storage import fresh_path, save
+from rosterflow.streaming.copies import drop_copies
 from rosterflow.streaming.producer import RUN_SECONDS, Producer, due_within_run
-from rosterflow.streaming.run import Drain, Run
+from rosterflow.streaming.run import LARGE_STATE, Batch, Drain, Run
 
 
 def publish_responses(responses: DataFrame, topic: Topic, label: str | None = None) -> None:
-    """Publish one message per accepted request. Repeated rows are dropped before the costly parse."""
-    answered = responses.where(~request_failed()).select("request_id", "status", "body").distinct()
-    topic.append(profile_messages(answered), label)
+    """Publish one message per accepted request. Copies are dropped as messages, so no body is shuffled."""
+    topic.append(profile_messages(responses.where(~request_failed())).distinct(), label)
 
 
 def publish_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -52,6 +54,34 @@ def publish_profiles(spark: SparkSession, data_dir: str, output: str | None = No
     )
 
 
+def publish_with_dead_letters(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_value_bytes: int = 450
+) -> DataFrame:
+    """Stream the stored API responses to a topic, and set aside the messages that are too long for it.
+
+    A message of more than ``max_value_bytes`` goes whole to a dead-letter table, and the rest of its batch
+    is published. Returns one row per accepted request, as read back from its ``destination``. The commands
+    ``publish``, ``poll`` and ``live`` protect a real broker in the same way.
+    """
+    output = output or fresh_path(spark, "producer")
+    topic = FolderTopic(spark, f"{output}/topic")
+    guarded = TopicWithDeadLetters(spark, topic, f"{output}/dead-letters", max_value_bytes)
+
+    def publish(messages: DataFrame, batch: Batch) -> None:
+        with cached(messages):
+            compute(messages)  # The stream must note these requests even if their batch was written before.
+            guarded.append(messages, batch.label)
+
+    messages = drop_copies(profile_messages(stream_table(spark, data_dir, "api_responses")), ["sequence"])
+    Run(f"{output}/checkpoint", Drain()).batches(messages, publish, settings=LARGE_STATE)
+
+    sent = topic.read().selectExpr("msg_offset AS request_id", "'topic' AS destination", "msg_value")
+    refused = guarded.dead_letters.read().withColumn("destination", F.lit("dead_letter"))
+    return parse_messages(sent.unionByName(refused, allowMissingColumns=True), USER_FIELDS).selectExpr(
+        "request_id", "destination", "reason", "bigint(octet_length(msg_value)) AS value_bytes", *USER_FIELDS
+    )
+
+
 def poll_and_publish_stream(
     spark: SparkSession,
     data_dir: str,

@@ -1,18 +1,31 @@
-"""Smaller copies of the retained log: without overwritten updates, or without closed accounts.
+"""Copies of the retained log: without overwritten updates, without closed accounts, or in more partitions.
 
-Messages keep their bytes and their positions, so sign-ups get the same ids from a copy as from the log.
+Messages keep their bytes and their origin, so sign-ups get the same ids from a copy as from the log.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.functions.ids import canonical_uuid
+from rosterflow.functions.ids import mentioned_uuids
 from rosterflow.functions.json_values import decode_text
-from rosterflow.operators.messages import account_events, assign_ids, id_from_position, may_have_id, parse_ids
+from rosterflow.operators.joins import look_up
+from rosterflow.operators.messages import (
+    account_events,
+    assign_ids,
+    key_id,
+    may_have_id,
+    origin_of,
+    parse_ids,
+    supplied_id,
+)
 from rosterflow.operators.rows import latest_per_key
+from rosterflow.operators.windows import Running, with_running
 from rosterflow.schemas import LOG_ORDER, POSITION
 from rosterflow.sources.tables import read_messages
-from rosterflow.storage import fresh_path, save
+from rosterflow.sources.topics import FolderTopic
+from rosterflow.storage import fresh_path, materialize, save
+
+_NEW_POSITION = ("new_partition", "new_offset")
 
 
 def without_overwritten(messages: DataFrame) -> DataFrame:
@@ -45,13 +58,17 @@ def closed_accounts(messages: DataFrame) -> DataFrame:
 def without_accounts(messages: DataFrame, accounts: DataFrame) -> DataFrame:
     """The messages that hold no values of the accounts with these ids.
 
-    A message without a valid id belongs to the account in its key, so that a cut-off update goes as
-    well. Null values stay: they hold nothing, and later readers need them to close the account too.
+    A message with a valid id belongs to that account alone. Any other goes if its key or any part of its
+    value names one of the accounts, which takes in cut-off, twice-quoted and wrapped updates; repair first
+    if an array may also hold other accounts. Null values stay: they hold nothing, and later readers need
+    them to close the account too. Only ids and positions are shuffled by account.
     """
-    owner = F.coalesce(canonical_uuid(decode_text(F.col("msg_key"))), id_from_position())
-    owned = assign_ids(parse_ids(messages), owner).select(*messages.columns, "id")
-    purged = accounts.selectExpr("id AS purged_id")
-    return owned.join(purged, F.expr("id = purged_id AND msg_value IS NOT NULL"), "left_anti").drop("id")
+    mentioned = F.array_append(mentioned_uuids(decode_text(F.col("msg_value"))), key_id())
+    named = parse_ids(messages.where("msg_value IS NOT NULL")).withColumn("id", supplied_id())
+    owners = F.when(F.isnull("id"), F.array_compact(mentioned)).otherwise(F.array("id"))
+    claims = materialize(named.select(*POSITION, F.explode(owners).alias("id")))
+    purged = look_up(claims, accounts.selectExpr("id", "true AS purged"), "id", *POSITION).where("purged")
+    return messages.join(materialize(purged.select(*POSITION)), list(POSITION), "left_anti").select(*messages.columns)
 
 
 def purge_closed_accounts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -66,5 +83,38 @@ def purge_closed_accounts(spark: SparkSession, data_dir: str, output: str | None
     return _listing(save(without_accounts(messages, closed), f"{output}/topic_messages.parquet"))
 
 
+def new_positions(messages: DataFrame, partitions: int) -> DataFrame:
+    """Each message's position and ``account``, and its ``new_partition`` and ``new_offset``.
+
+    The account is the message's valid id, or else its key if that is one. Accounts, and messages without
+    one, are spread by hash. Offsets count from 0 in log order and are numbered block by block, so no task
+    has to sort a whole partition.
+    """
+    named = parse_ids(messages).select(*POSITION, F.coalesce(supplied_id(), key_id()).alias("account"))
+    draw = F.when(F.isnull("account"), F.xxhash64(*POSITION)).otherwise(F.xxhash64("account"))
+    routed = materialize(named.withColumn("new_partition", F.pmod(draw, F.lit(partitions)).cast("int")))
+    earlier = {"new_offset": Running(F.sum, F.lit(1))}
+    numbered = with_running(routed, ["new_partition"], earlier, ties=["msg_partition"]).fillna({"new_offset": 0})
+    return numbered.select(*POSITION, "account", *_NEW_POSITION)
+
+
+def repartition_topic(spark: SparkSession, data_dir: str, output: str | None = None, partitions: int = 12) -> DataFrame:
+    """Copy the log to a topic with another number of ``partitions``, keeping each account together and in order.
+
+    Use it to spread the load over more brokers. Writes ``topic``, with keys, values and stamps unchanged, and
+    ``positions``, which maps the old positions to the new. Returns one row per copy as read back, with the
+    SHA-256 of its value. A table that has consumed the old log gains and loses nothing by consuming the new.
+    """
+    output = output or fresh_path(spark, "repartitioned-log")
+    messages, topic = read_messages(spark, data_dir), FolderTopic(spark, f"{output}/topic")
+    positions = save(new_positions(messages, partitions), f"{output}/positions")
+    copies = messages.withColumn("origin", origin_of(messages)).join(positions, list(POSITION))
+    topic.append_placed(copies.drop(*POSITION).withColumnsRenamed(dict(zip(_NEW_POSITION, POSITION))))
+
+    stored = topic.read().select(*POSITION, "msg_ts", F.sha2("msg_value", 256).alias("value_digest"))
+    stored = stored.withColumnsRenamed(dict(zip(POSITION, _NEW_POSITION)))
+    return stored.join(positions, list(_NEW_POSITION)).select(*positions.columns, "msg_ts", "value_digest")
+
+
 def _listing(messages: DataFrame) -> DataFrame:
     return messages.select(*POSITION, "msg_ts", F.octet_length("msg_value").alias("value_bytes"))

@@ -14,7 +14,7 @@ from rosterflow.streaming.counts import ApiErrorRate, HourlySignups
 from rosterflow.streaming.emails import EmailChanges, EmailLookup
 from rosterflow.streaming.lateness import LATE_SECONDS, LatenessRouter
 from rosterflow.streaming.receipts import ConfirmedSends
-from rosterflow.streaming.replay import log_in_halves
+from rosterflow.streaming.replay import Replay, log_in_halves
 from rosterflow.streaming.run import Drain, Run
 from rosterflow.streaming.sessions import EditSessions
 from rosterflow.streaming.signups import DistinctSignups, ReturningSignups
@@ -103,15 +103,19 @@ def stream_match_receipts(
     return sends.read()
 
 
-def stream_email_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_email_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_messages: int | None = None
+) -> DataFrame:
     """Emit an event for every change of an account's email, for example to warn the old address.
 
     Returns one row per change, with both emails in normalised form. A change of case is none, and an
-    update without an email is skipped. Each account's last email is remembered across restarts.
+    update without an email is skipped. Each account's last email is remembered across restarts. The log
+    is copied under ``output`` and fed in order, about ``batch_messages`` at a time.
     """
     output = output or fresh_path(spark, "email-changes")
     changes = EmailChanges(spark, output)
-    changes.run(stream_messages(spark, data_dir, in_log_order=True), _to_the_end(output))
+    replay = Replay.in_log_order(spark, data_dir, f"{output}/replay", batch_messages)
+    changes.run(replay.stream(), Run(f"{output}/checkpoint", replay))
     return changes.read()
 
 
@@ -141,17 +145,23 @@ def stream_returning_signups(spark: SparkSession, data_dir: str, output: str | N
 
 
 def stream_late_messages(
-    spark: SparkSession, data_dir: str, output: str | None = None, late_seconds: float = LATE_SECONDS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    late_seconds: float = LATE_SECONDS,
+    batch_messages: int | None = None,
 ) -> DataFrame:
     """Route late and on-time messages to separate tables, and list the late ones.
 
     A message is late if it is stamped more than ``late_seconds`` before an earlier message of its
     partition. Each comes with that ``high_mark`` and how far behind it is, which also shows how long a
-    watermark would have to wait.
+    watermark would have to wait. The log is copied under ``output`` and fed in order, about
+    ``batch_messages`` at a time.
     """
     output = output or fresh_path(spark, "late-messages")
     router = LatenessRouter(spark, output, late_seconds)
-    router.run(stream_messages(spark, data_dir, in_log_order=True), _to_the_end(output))
+    replay = Replay.in_log_order(spark, data_dir, f"{output}/replay", batch_messages)
+    router.run(replay.stream(), Run(f"{output}/checkpoint", replay))
     return router.late.read().select(*POSITION, "msg_ts", "high_mark", "late_seconds")
 
 

@@ -7,7 +7,7 @@ from rosterflow.functions.ids import derived_uuid
 from rosterflow.functions.json_values import decode_text, fingerprint, json_type
 from rosterflow.functions.text import normalise
 from rosterflow.operators.documents import document_part, with_document
-from rosterflow.operators.messages import assign_ids, parse_messages, user_messages
+from rosterflow.operators.messages import assign_ids, origin_of, parse_messages, user_messages
 from rosterflow.operators.responses import flatten_responses
 from rosterflow.operators.rows import conform, latest_per_key
 from rosterflow.plans.ingesting import copy_of_stored_users
@@ -126,7 +126,8 @@ def recovered_messages(messages: DataFrame) -> DataFrame:
     """One readable message per object that was encoded twice or wrapped in an array.
 
     The position stays that of the original, and ``element_no`` counts within its array. A key is kept
-    only for an unquoted value, since the elements of an array can belong to different accounts.
+    only for an unquoted value, since the elements of an array can belong to different accounts. ``origin``
+    tells the consumer where in the log the object belongs.
     """
     text = F.col("msg_value").cast("string")
     suspects = with_document(messages.where(text.rlike(r'\A[ \t\r\n]*["\[]')), "outer", text)
@@ -138,7 +139,8 @@ def recovered_messages(messages: DataFrame) -> DataFrame:
     )
     variants = F.coalesce(document_part("outer", as_type="array<variant>"), F.array())
     elements = F.arrays_zip(texts.alias("text"), variants.alias("variant"))
-    unpacked = suspects.select(*POSITION, "msg_key", "quoted", F.posexplode(elements).alias("element_no", "element"))
+    kept = (*POSITION, "msg_key", "quoted", origin_of(messages).alias("origin"))
+    unpacked = suspects.select(*kept, F.posexplode(elements).alias("element_no", "element"))
     parsed = with_document(unpacked, "inner", F.when(quoted, F.col("element.text")))
     candidate = F.coalesce(document_part("inner"), F.col("element.variant"))
     return parsed.where(json_type(candidate) == "object").select(
@@ -147,6 +149,7 @@ def recovered_messages(messages: DataFrame) -> DataFrame:
         F.when(quoted, "unquoted").otherwise("unwrapped").alias("repair"),
         F.when(quoted, F.col("msg_key")).alias("msg_key"),
         F.col("element.text").cast("binary").alias("msg_value"),
+        F.col("origin").withField("element", F.col("element_no")).alias("origin"),
     )
 
 
@@ -154,9 +157,10 @@ def repair_rejected_messages(spark: SparkSession, data_dir: str, output: str | N
     """Recover users from wrongly wrapped messages, and send them again.
 
     The consumer cannot read an object that was encoded twice or put into an array. Returns one row per
-    object that was ``unquoted`` or ``unwrapped``, with the position that it came from.
+    object that was ``unquoted`` or ``unwrapped``, with the position that it came from. Ingest the folder
+    ``topic`` after the log: its sign-ups become new users, and its updates undo no later ones.
     """
     output = output or fresh_path(spark, "repairs")
     recovered = save(recovered_messages(read_messages(spark, data_dir)), f"{output}/recovered")
-    FolderTopic(spark, f"{output}/topic").append(recovered.select("msg_key", "msg_value"))
+    FolderTopic(spark, f"{output}/topic").append(recovered.select("msg_key", "msg_value", "origin"))
     return parse_messages(recovered).select(*POSITION, "element_no", "repair", *USER_COLUMNS)

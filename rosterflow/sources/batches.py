@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.operators.rows import conform, latest_per_key
 from rosterflow.sources.tables import stream_parquet
-from rosterflow.storage import PARQUET_OPTIONS, exists, make_folder, names_descending, rename
+from rosterflow.storage import exists, make_folder, names_descending, save_unless_empty
 
 log = logging.getLogger(__name__)
 
@@ -31,11 +31,13 @@ class BatchTable:
         self.schema = schema
 
     def write(self, rows: DataFrame, label: str | None = None) -> bool:
-        """Add a batch. If one with this label exists, ``rows`` is not computed and the result is False."""
+        """Add a batch, and tell whether that was done.
+
+        No rows make no batch. If one with this label exists, ``rows`` is not even computed.
+        """
         if label and self._folder_of(label):
             return False
-        self._commit(rows, f"{self.next_number():0{_DIGITS}d}-{label or uuid.uuid4().hex}")
-        return True
+        return save_unless_empty(rows, self.path, f"{self.next_number():0{_DIGITS}d}-{label or uuid.uuid4().hex}")
 
     def next_number(self) -> int:
         """The number that the next batch will get; it only ever rises."""
@@ -66,11 +68,6 @@ class BatchTable:
     def _folder_of(self, label: str) -> str | None:
         return next(self._newest_first(f"-{label}"), None)
 
-    def _commit(self, rows: DataFrame, folder: str) -> None:
-        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-        rows.write.options(**PARQUET_OPTIONS).parquet(staging)
-        rename(self.spark, staging, f"{self.path}/{folder}")
-
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return conform(self.spark.range(0), self.schema).limit(0)
@@ -111,7 +108,7 @@ class KeyedTable(BatchTable):
         ``before`` leaves out the batch with that label and all later ones, so that a micro-batch that
         runs again sees what it saw at first.
         """
-        folders = self._live_folders(before)
+        folders = self.live_folders(before)
         return self._merge(self._scan(folders), folders)
 
     def look_up(self, keys: DataFrame, columns: Sequence[str] = (), before: str | None = None) -> DataFrame:
@@ -119,33 +116,17 @@ class KeyedTable(BatchTable):
 
         Other keys are dropped before versions are merged, so for few keys the table is not shuffled.
         """
-        folders = self._live_folders(before)
+        folders = self.live_folders(before)
         versions = self._scan(folders).select(*self.key, *self.order, *columns)
         return self._merge(versions.join(keys.select(*self.key).distinct(), self.key, "left_semi"), folders)
 
     def compact(self) -> list[str]:
         """Add a snapshot of the current rows, and return the older folders, which reads now skip."""
-        self._add_snapshot(self._live_folders())
-        live = self._live_folders()
+        self._add_snapshot(self.live_folders())
+        live = self.live_folders()
         return sorted(f"{self.path}/{name}" for name in self._newest_first() if name not in live)
 
-    def _merge_newest(self) -> None:
-        """An older snapshot is taken in only if it spans no more batches, so a row is seldom rewritten."""
-        live = self._live_folders()
-        chosen = [name for name in live if _span(name) == 1]
-        if len(chosen) > self.compact_after:
-            for snapshot in live[len(chosen) :]:
-                if _span(snapshot) > sum(map(_span, chosen)):
-                    break
-                chosen.append(snapshot)
-            self._add_snapshot(chosen)
-
-    def _add_snapshot(self, folders: Sequence[str]) -> None:
-        if len(folders) > 1:
-            name = f"{_number(folders[0]):0{_DIGITS}d}{_SNAPSHOT}{sum(map(_span, folders)):0{_DIGITS}d}"
-            self._commit(self._merge(self._scan(folders), folders), name)
-
-    def _live_folders(self, before: str | None = None) -> list[str]:
+    def live_folders(self, before: str | None = None) -> list[str]:
         """The batches since the last snapshot, and the snapshots that span all others; newest first."""
         hidden_from = before and self._folder_of(before)
         live = []
@@ -161,6 +142,22 @@ class KeyedTable(BatchTable):
             live.append(folder)
         return live
 
+    def _merge_newest(self) -> None:
+        """An older snapshot is taken in only if it spans no more batches, so a row is seldom rewritten."""
+        live = self.live_folders()
+        chosen = [name for name in live if _span(name) == 1]
+        if len(chosen) > self.compact_after:
+            for snapshot in live[len(chosen) :]:
+                if _span(snapshot) > sum(map(_span, chosen)):
+                    break
+                chosen.append(snapshot)
+            self._add_snapshot(chosen)
+
+    def _add_snapshot(self, folders: Sequence[str]) -> None:
+        if len(folders) > 1:
+            name = f"{_number(folders[0]):0{_DIGITS}d}{_SNAPSHOT}{sum(map(_span, folders)):0{_DIGITS}d}"
+            save_unless_empty(self._merge(self._scan(folders), folders), self.path, name)
+
     def _merge(self, versions: DataFrame, folders: Sequence[str]) -> DataFrame:
         return latest_per_key(versions, self.key, self.order) if len(folders) > 1 else versions
 

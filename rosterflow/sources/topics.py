@@ -1,27 +1,32 @@
 """Topics: a Kafka topic, and a folder that can take its place where there is no broker.
 
-Both are read with the columns of ``MESSAGE_SCHEMA`` and written from rows that have ``msg_value`` and,
-optionally, ``msg_key``.
+Both are read with the columns of ``MESSAGE_SCHEMA`` and ``origin``, and written from rows that have
+``msg_value`` and, optionally, ``msg_key``, ``origin`` and ``sequence``. Both note their identity on what
+they read, so a topic that is created anew is never taken for the old one.
 """
 
+import json
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.operators.messages import of_topic
+from rosterflow.operators.messages import of_topic, with_log_identity
 from rosterflow.operators.rows import conform
-from rosterflow.schemas import MESSAGE_SCHEMA, USER_TOPIC
+from rosterflow.schemas import MESSAGE_SCHEMA, ORIGIN_TYPE, USER_TOPIC
 from rosterflow.sources.batches import BatchTable
 from rosterflow.sources.tables import ALL_WAITING_FILES
+from rosterflow.storage import exists, is_file, names_descending, read_or_create_text
 
 KAFKA_SCHEME = "kafka://"
 PROBE_TOPIC = "test_topic"
 
 # Spark gives each Kafka partition to one task unless it may split it, and one can hold most of the topic.
-KAFKA_CONSUMER_OPTIONS = {"startingOffsets": "earliest", "maxRecordsPerPartition": "500000"}
+KAFKA_CONSUMER_OPTIONS = {"startingOffsets": "earliest", "maxRecordsPerPartition": "500000", "includeHeaders": "true"}
 
 # Wait for all replicas, and keep one request in flight so that a retry cannot reorder messages.
 KAFKA_PRODUCER_OPTIONS = {
@@ -40,13 +45,16 @@ _KAFKA_COLUMNS = {
     "timestampType": "ts_type",
 }
 
+_TOPIC_SCHEMA = f"{MESSAGE_SCHEMA}, origin {ORIGIN_TYPE}"
+_IDENTITY_FILE = "_identity"
+
 
 class Topic(Protocol):
     def append(self, messages: DataFrame, label: str | None = None) -> None:
-        """Publish messages. A topic that can do so ignores a second batch with the same label."""
+        """Publish messages. Those with a ``sequence`` number make no second users if their label comes again."""
 
-    def read(self) -> DataFrame:
-        """Everything that the topic retains."""
+    def read(self, skip_before: Mapping[int, int] | None = None) -> DataFrame:
+        """Everything that the topic retains. It may leave out a partition's offsets before ``skip_before``."""
 
     def stream(self, in_log_order: bool = False) -> DataFrame:
         """The topic as a stream, from its earliest offset unless a checkpoint says otherwise.
@@ -57,7 +65,11 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a broker. Needs Spark's Kafka connector on the class path; delivery is at least once."""
+    """A topic on a broker. Needs Spark's Kafka connector on the class path.
+
+    Delivery is at least once. A message's origin, or else its label and sequence number, therefore travels
+    in the header ``origin``, and the consumer gives all copies one id.
+    """
 
     spark: SparkSession
     servers: str
@@ -66,12 +78,20 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def append(self, messages: DataFrame, label: str | None = None) -> None:
-        records = conform(messages, "msg_key binary, msg_value binary").toDF("key", "value")
+        numbered = F.struct(F.lit(label or uuid.uuid4().hex), F.lit(self.name), F.lit(0), "sequence", F.lit(None))
+        origin = F.coalesce("origin", F.when(F.isnotnull("sequence"), numbered.cast(ORIGIN_TYPE)))
+        header = F.struct(F.lit("origin").alias("key"), F.to_json(origin).cast("binary").alias("value"))
+        records = conform(messages, f"msg_key binary, msg_value binary, sequence bigint, origin {ORIGIN_TYPE}")
+        records = records.select("msg_key", "msg_value", F.when(origin.isNotNull(), F.array(header)))
         options = self._options({"topic": self.name, **KAFKA_PRODUCER_OPTIONS})
-        records.write.save(format="kafka", mode="append", **options)
+        records.toDF("key", "value", "headers").write.save(format="kafka", mode="append", **options)
 
-    def read(self) -> DataFrame:
-        return self._load(self.spark.read, {})
+    def read(self, skip_before: Mapping[int, int] | None = None) -> DataFrame:
+        if not skip_before:
+            return self._load(self.spark.read, {})
+        # The connector wants an offset for every partition, and takes -2 for the earliest.
+        offsets = {number: skip_before.get(number, -2) for number in range(len(self._description().partitions()))}
+        return self._load(self.spark.read, {"startingOffsets": json.dumps({self.name: offsets})})
 
     def stream(self, in_log_order: bool = False) -> DataFrame:
         limit = self.max_offsets_per_batch
@@ -79,7 +99,16 @@ class KafkaTopic:
 
     def _load(self, reader, extra: Mapping[str, str]) -> DataFrame:
         options = self._options({"subscribe": self.name, **KAFKA_CONSUMER_OPTIONS, **extra})
-        return reader.load(format="kafka", **options).withColumnsRenamed(_KAFKA_COLUMNS)
+        origin = F.from_json(F.expr("string(get(filter(headers, h -> h.key = 'origin'), 0).value)"), ORIGIN_TYPE)
+        records = reader.load(format="kafka", **options).withColumn("origin", origin).drop("headers")
+        return with_log_identity(records.withColumnsRenamed(_KAFKA_COLUMNS), self._description().topicId().toString())
+
+    def _description(self):
+        """What the broker knows of the topic. Spark has no call for this, but its connector brings the client."""
+        options = self._options({}).items()
+        settings = {name.removeprefix("kafka."): value for name, value in options if name.startswith("kafka.")}
+        with closing(self.spark._jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)) as admin:
+            return admin.describeTopics([self.name]).allTopicNames().get()[self.name]
 
     def _options(self, defaults: Mapping[str, str]) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
@@ -92,6 +121,9 @@ class FolderTopic:
     offset in partition 0. A labelled batch must bring new numbers; of any other batch, the numbers
     that the topic has already are left out. Messages without one are numbered in partition 1, after
     those already there. Partitions are only labels here and do not limit parallelism.
+
+    A topic that starts empty draws an identity and keeps it in its folder. A log that was stored by
+    other means has none.
     """
 
     def __init__(
@@ -99,7 +131,7 @@ class FolderTopic:
     ):
         self.name = name
         self.max_files_per_batch = max_files_per_batch
-        self._log = BatchTable(spark, path, MESSAGE_SCHEMA)
+        self._log = BatchTable(spark, path, _TOPIC_SCHEMA)
 
     def append(self, messages: DataFrame, label: str | None = None) -> None:
         if "sequence" in messages.columns:
@@ -110,23 +142,28 @@ class FolderTopic:
         else:
             last = self.read().where("msg_partition = 1").agg(F.max("msg_offset")).first()[0]
             partition, offset = 1, F.monotonically_increasing_id() + (0 if last is None else last + 1)
-        stamped = messages.withColumns(
-            {
-                "topic": F.lit(self.name),
-                "msg_partition": F.lit(partition),
-                "msg_offset": offset,
-                "msg_ts": F.current_timestamp(),
-                "ts_type": F.lit(0),
-            }
-        )
-        self._log.write(conform(stamped, MESSAGE_SCHEMA), label)
-
-    def read(self) -> DataFrame:
-        return of_topic(self._log.read(), self.name)
+        place = {"msg_partition": F.lit(partition), "msg_offset": offset}
+        self.append_placed(messages.withColumns({**place, "msg_ts": F.current_timestamp(), "ts_type": F.lit(0)}), label)
+
+    def append_placed(self, messages: DataFrame, label: str | None = None) -> None:
+        """Add messages that bring their own stamps, and positions that are still free."""
+        self._identity()
+        self._log.write(conform(messages.withColumn("topic", F.lit(self.name)), _TOPIC_SCHEMA), label)
+
+    def read(self, skip_before: Mapping[int, int] | None = None) -> DataFrame:
+        identity = self._identity() if exists(self._log.spark, self._log.path) else ""
+        return with_log_identity(of_topic(self._log.read(), self.name), identity)
 
     def stream(self, in_log_order: bool = False) -> DataFrame:
         options = ALL_WAITING_FILES if in_log_order else {"maxFilesPerTrigger": self.max_files_per_batch}
-        return of_topic(self._log.stream(**options), self.name)
+        return with_log_identity(of_topic(self._log.stream(**options), self.name), self._identity())
+
+    def _identity(self) -> str:
+        spark, path = self._log.spark, self._log.path
+        has_messages = is_file(spark, path) or next(names_descending(spark, path, "[!_.]*"), None)
+        if has_messages and not exists(spark, f"{path}/{_IDENTITY_FILE}"):
+            return ""
+        return read_or_create_text(spark, path, _IDENTITY_FILE, uuid.uuid4().hex)
 
 
 def open_topic(spark: SparkSession, address: str, name: str = USER_TOPIC, max_per_batch: int | None = None) -> Topic:

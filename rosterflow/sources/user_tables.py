@@ -1,6 +1,9 @@
 """The user table, keyed by ``id``: in Cassandra, or as Parquet in Spark's own catalog."""
 
 import hashlib
+import uuid
+from collections.abc import Callable
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -8,28 +11,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterflow.operators.messages import user_ref
-from rosterflow.operators.rows import conform
-from rosterflow.schemas import LOG_ORDER, POSITION, USER_COLUMNS, USER_FIELDS, USER_SCHEMA
-from rosterflow.sources.batches import KeyedTable
-from rosterflow.storage import make_folder, qualified
+from rosterflow.operators.messages import log_identity, origin_of, user_ref
+from rosterflow.operators.rows import cached, compute, conform
+from rosterflow.schemas import POSITION, USER_COLUMNS, USER_FIELDS, USER_SCHEMA, VERSION_ORDER
+from rosterflow.sources.batches import COMPACT_AFTER, KeyedTable
+from rosterflow.storage import make_folder, names_descending, qualified, shared_folder, write_text
 
 DEFAULT_NAMESPACE = "spark_streams"
 DEFAULT_TABLE = "created_users"
 CASSANDRA_SCHEME = "cassandra://"
 
-_VERSION_SCHEMA = f"{USER_SCHEMA}, msg_partition int, msg_offset bigint, id_generated boolean, revision int"
-_VERSION_ORDER = (*LOG_ORDER, "revision")
+# A user who comes from a message has these columns.
+VERSION_COLUMNS = (*USER_COLUMNS, *VERSION_ORDER, "id_generated")
+
+_PLACE_SCHEMA = "generation int, msg_offset bigint, msg_partition int, revision int"
+_VERSION_SCHEMA = f"{USER_SCHEMA}, {_PLACE_SCHEMA}, id_generated boolean"
+_TRIAL_COMMENT = "Trial table; the next set-up under this name takes its place."
 
 
 class UserTable(Protocol):
+    """A table in which a row from a message beats those from earlier places, whichever was written first.
+
+    A row from anywhere else replaces the current row and holds until the next later message.
+    """
+
     def ensure(self) -> None:
         """Create the namespace and the table if they are absent. Stored rows are never touched."""
 
+    def admit(self, log: str) -> dict[str, int]:
+        """Make a log the newest generation unless the table knows it. Returns the generation of every log."""
+
     def upsert(self, users: DataFrame, label: str | None = None) -> bool:
         """Replace whole rows by id, so that nulls erase. ``users`` holds each id once.
 
-        Returns False, without computing ``users``, if the table knows that it has this label already.
+        Returns False if the table can tell that there was nothing to write: there are no users, or it has
+        this label already, in which case they are not computed.
         """
 
     def read(self) -> DataFrame:
@@ -43,19 +59,29 @@ class TableMismatch(RuntimeError):
 class ParquetUserTable:
     """The user table on a file system, with the namespace at ``location``.
 
-    Upserts append to the table ``<name>_versions``. SQL users query ``<name>``, a view with the
-    current 12 columns. A row from a message beats rows from earlier positions, whichever was written
-    first. A row from anywhere else replaces the current row and holds until the next later message.
+    Upserts append batches, which are merged whenever there are more than ``compact_after``. The live ones
+    are the partitions of the table ``<name>_versions``. SQL users query ``<name>``, a view with the current
+    12 columns. A ``trial`` table starts empty, and gives up its name to the next table that is set up.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, namespace: str = DEFAULT_NAMESPACE, name: str = DEFAULT_TABLE
+        self,
+        spark: SparkSession,
+        location: str,
+        namespace: str = DEFAULT_NAMESPACE,
+        name: str = DEFAULT_TABLE,
+        compact_after: int = COMPACT_AFTER,
+        trial: bool = False,
     ):
         self.spark = spark
         self.location = qualified(spark, location)
         self.namespace = namespace
         self.name = name
-        self.versions = KeyedTable(spark, f"{self.location}/{name}", _VERSION_SCHEMA, ["id"], _VERSION_ORDER)
+        self.trial = trial
+        path = f"{self.location}/{name}-{uuid.uuid4().hex}" if trial else f"{self.location}/{name}"
+        self.versions = KeyedTable(spark, path, _VERSION_SCHEMA, ["id"], VERSION_ORDER, compact_after)
+        self._view = _identifier(namespace, name)
+        self._table = _identifier(namespace, f"{name}_versions")
 
     @classmethod
     def private(cls, spark: SparkSession, location: str) -> "ParquetUserTable":
@@ -63,42 +89,57 @@ class ParquetUserTable:
         suffix = hashlib.sha256(qualified(spark, location).encode()).hexdigest()[:12]
         return cls(spark, location, f"{DEFAULT_NAMESPACE}_{suffix}")
 
+    @classmethod
+    def on_trial(cls, spark: SparkSession, namespace: str, name: str) -> "ParquetUserTable":
+        """A trial table, whose namespace always lies at the same place in the shared folder."""
+        return cls(spark, f"{shared_folder(spark)}/rosterflow/{namespace}", namespace, name, trial=True)
+
     def ensure(self) -> None:
-        versions = _identifier(self.namespace, f"{self.name}_versions")
-        view = _identifier(self.namespace, self.name)
         make_folder(self.spark, self.versions.path)
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {_identifier(self.namespace)} LOCATION {_literal(self.location)}"
         )
-        if self.spark.catalog.tableExists(versions):
-            self._check_existing(versions)
-        elif self.spark.catalog.tableExists(view):
-            raise TableMismatch(f"{view} exists but is not a view of {versions}.")
+        if self.spark.catalog.tableExists(self._table):
+            self._claim_existing()
+        elif self.spark.catalog.tableExists(self._view):
+            raise TableMismatch(f"{self._view} exists but is not a view of {self._table}.")
+        comment = _TRIAL_COMMENT if self.trial else "The stored versions of each user."
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {versions} ({_VERSION_SCHEMA}) USING parquet "
-            f"OPTIONS (recursiveFileLookup true) LOCATION {_literal(self.versions.path)}"
+            f"CREATE TABLE IF NOT EXISTS {self._table} ({_VERSION_SCHEMA}) USING parquet PARTITIONED BY (batch string) "
+            f"LOCATION {_literal(self.versions.path)} COMMENT {_literal(comment)}"
         )
         self.spark.sql(
-            f"""CREATE VIEW IF NOT EXISTS {view} AS
+            f"""CREATE VIEW IF NOT EXISTS {self._view} AS
             SELECT id, latest.* FROM (
-                SELECT id, max_by(struct({", ".join(USER_FIELDS)}), struct({", ".join(_VERSION_ORDER)})) AS latest
-                FROM {versions} GROUP BY id)"""
+                SELECT id, max_by(struct({", ".join(USER_FIELDS)}), struct({", ".join(VERSION_ORDER)})) AS latest
+                FROM {self._table} GROUP BY id)"""
         )
+        self._list_live_batches()
+
+    def admit(self, log: str) -> dict[str, int]:
+        folder = f"{self.versions.path}/_logs"
+        entries = (name.split("-") for name in names_descending(self.spark, folder, "[0-9]*"))
+        generations = {known: int(number) for number, known in entries}
+        if log not in generations:
+            generations[log] = len(generations)
+            write_text(self.spark, folder, f"{generations[log]}-{log}", "")
+        return generations
 
     def upsert(self, users: DataFrame, label: str | None = None) -> bool:
-        if "msg_offset" in users.columns:
-            rows = users.selectExpr(*USER_COLUMNS, *POSITION, "id_generated", "0 AS revision")
-        elif self.versions.has_batches():
+        if "msg_offset" not in users.columns and self.versions.has_batches():
             current = self.versions.look_up(users, ["id_generated"])
-            rows = users.select(*USER_COLUMNS).join(current, "id", "left")
-            rows = rows.withColumn("revision", F.expr("coalesce(revision + 1, 0)"))
-        else:
-            rows = conform(users.selectExpr(*USER_COLUMNS, "0 AS revision"), _VERSION_SCHEMA)
-        written = self.versions.write(rows, label)
-        # The session remembers a table's file list, and would go on showing the old rows in SQL.
-        self.spark.catalog.refreshTable(_identifier(self.namespace, f"{self.name}_versions"))
+            users = users.select(*USER_COLUMNS).join(current, "id", "left")
+            users = users.withColumn("revision", F.expr("coalesce(revision + 1, 0)"))
+        written = self.versions.write(conform(users, _VERSION_SCHEMA), label)
+        self._list_live_batches()
         return written
 
+    def compact(self) -> list[str]:
+        """Merge all batches into one, and return the folders that no reader needs any more."""
+        replaced = self.versions.compact()
+        self.ensure()
+        return replaced
+
     def read(self) -> DataFrame:
         return self.versions.read().select(*USER_COLUMNS)
 
@@ -106,20 +147,36 @@ class ParquetUserTable:
         """The current users, preceded by the ``user_ref`` under which their senders know them."""
         return self.versions.read().select(user_ref(), *USER_COLUMNS)
 
-    def _check_existing(self, versions: str) -> None:
-        _check_columns(self.spark, versions, _VERSION_SCHEMA)
-        location = self.spark.sql(f"DESCRIBE EXTENDED {versions}").where("col_name = 'Location'").first()
-        if location is None or qualified(self.spark, location["data_type"]) != self.versions.path:
-            raise TableMismatch(f"{versions} exists but is not stored at {self.versions.path}.")
+    def _claim_existing(self) -> None:
+        _check_columns(self.spark, self._table, f"{_VERSION_SCHEMA}, batch string")
+        details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {self._table}").collect()}
+        if "Location" in details and qualified(self.spark, details["Location"]) == self.versions.path:
+            return
+        if (details.get("Type"), details.get("Comment")) != ("EXTERNAL", _TRIAL_COMMENT):
+            raise TableMismatch(f"{self._table} exists but is not stored at {self.versions.path}.")
+        self.spark.sql(f"DROP TABLE {self._table}")  # It is external, so its files stay.
+
+    def _list_live_batches(self) -> None:
+        """Bring the catalog up to date. Snapshots are added first, so the view is right at every moment."""
+        shown = self.spark.sql(f"SHOW PARTITIONS {self._table}").collect()
+        listed, live = {row[0].removeprefix("batch=") for row in shown}, set(self.versions.live_folders())
+        if added := " ".join(
+            f"PARTITION (batch = {_literal(batch)}) LOCATION {_literal(f'{self.versions.path}/{batch}')}"
+            for batch in live - listed
+        ):
+            self.spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {added}")
+        if replaced := ", ".join(f"PARTITION (batch = {_literal(batch)})" for batch in listed - live):
+            self.spark.sql(f"ALTER TABLE {self._table} DROP IF EXISTS {replaced}")
 
 
 @dataclass(frozen=True)
 class CassandraUserTable:
-    """The user table in Cassandra, written from the executors.
+    """The user table in Cassandra, with a UUID as its primary key, written from the executors.
 
-    ``catalog`` names a Spark catalog that the Cassandra connector provides. Between batches the last
-    write wins, so senders that supply ids must key their messages by id. Spark has no UUID type: a
-    table created here has a text key, and an existing table with a UUID key is used as it is.
+    ``catalog`` names a Spark catalog that the Cassandra connector provides. In the database the last write
+    wins, so ``<name>_places`` keeps the place of each account's last message, and a row from an earlier
+    place is not written. Write times made of offsets would do without that table, but would lie in the
+    future and shut out every other client. Keep to one writing job at a time.
     """
 
     spark: SparkSession
@@ -129,25 +186,82 @@ class CassandraUserTable:
     replication_factor: int = 1
 
     def ensure(self) -> None:
-        self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS {_identifier(self.catalog, self.namespace)} WITH DBPROPERTIES "
-            f"(class = 'SimpleStrategy', replication_factor = '{self.replication_factor}')"
-        )
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} ({USER_SCHEMA}) USING cassandra PARTITIONED BY (id)"
-        )
-        _check_columns(self.spark, self._table, USER_SCHEMA)
+        # Spark has no UUID type, so the tables are defined in the database's own language.
+        prefix, settings = f"spark.sql.catalog.{self.catalog}.", self.spark.sparkContext.getConf()
+        for name, value in sorted(self.spark.conf.getAll.items(), key=lambda item: item[0].startswith(prefix)):
+            settings.set(name.removeprefix(prefix), value)
+        connector = self.spark._jvm.com.datastax.spark.connector.cql.CassandraConnector.apply(settings._jconf)
+        with closing(connector.openSession()) as session:
+            for statement in cql_definitions(self.namespace, self.name, self.replication_factor):
+                session.execute(statement)
+        _check_columns(self.spark, self._table(), USER_SCHEMA)
+
+    def admit(self, log: str) -> dict[str, int]:
+        generations = dict(self.spark.table(self._table("_logs")).select("log", "generation").collect())
+        if log not in generations:
+            generations[log] = len(generations)
+            entry = self.spark.range(1).select(F.lit(log).alias("log"), F.lit(generations[log]).alias("generation"))
+            entry.writeTo(self._table("_logs")).append()
+        return generations
 
     def upsert(self, users: DataFrame, label: str | None = None) -> bool:
-        users.select(*USER_COLUMNS).writeTo(self._table).append()
+        if "msg_offset" not in users.columns:
+            users.select(*USER_COLUMNS).writeTo(self._table()).append()
+            return True
+        place = F.struct(*VERSION_ORDER)
+        with cached(conform(users, _VERSION_SCHEMA)) as versions:
+            compute(versions)
+            # The connector answers an inner join on the key by looking up just those rows.
+            known = versions.select("id").join(self.spark.table(self._table("_places")), "id")
+            known = known.select(F.col("id").alias("known_id"), place.alias("known_place"))
+            is_overtaken = (F.col("id") == F.col("known_id")) & (place <= F.col("known_place"))
+            with cached(versions.join(known, is_overtaken, "left_anti")) as newer:
+                newer.select(*USER_COLUMNS).writeTo(self._table()).append()
+                newer.where("NOT id_generated").select("id", *VERSION_ORDER).writeTo(self._table("_places")).append()
         return True
 
     def read(self) -> DataFrame:
-        return self.spark.table(self._table).select(*USER_COLUMNS)
-
-    @property
-    def _table(self) -> str:
-        return _identifier(self.catalog, self.namespace, self.name)
+        return self.spark.table(self._table()).select(*USER_COLUMNS)
+
+    def _table(self, suffix: str = "") -> str:
+        return _identifier(self.catalog, self.namespace, self.name + suffix)
+
+
+def cql_definitions(
+    namespace: str = DEFAULT_NAMESPACE, name: str = DEFAULT_TABLE, replication_factor: int = 1
+) -> list[str]:
+    """The statements that give Cassandra the keyspace, the user table and its two companions, if absent."""
+    tables = {
+        name: f"id UUID PRIMARY KEY, {', '.join(f'{field} TEXT' for field in USER_FIELDS)}",
+        f"{name}_places": f"id UUID PRIMARY KEY, {_PLACE_SCHEMA}",
+        f"{name}_logs": "log TEXT PRIMARY KEY, generation int",
+    }
+    keyspace = _cql_name(namespace)
+    replication = f"{{'class': 'SimpleStrategy', 'replication_factor': {replication_factor:d}}}"
+    return [
+        f"CREATE KEYSPACE IF NOT EXISTS {keyspace} WITH replication = {replication}",
+        *(f"CREATE TABLE IF NOT EXISTS {keyspace}.{_cql_name(table)} ({columns})" for table, columns in tables.items()),
+    ]
+
+
+def admit_log(table: UserTable, messages: DataFrame, id_salt: str) -> Callable[[DataFrame], DataFrame]:
+    """Let the table meet the log of ``messages``, and return the step that gives its rows their places.
+
+    A log is known by its identity and salt. One that is new to the table, such as a recreated topic, beats
+    all earlier ones whatever its offsets. A copied or repaired message keeps the place of its original, so
+    it cannot undo a later update.
+    """
+    own_log = hashlib.sha256(f"{id_salt}:{log_identity(messages)}".encode()).hexdigest()
+    generations = table.admit(own_log)
+    by_log = F.create_map(*(F.lit(part) for entry in generations.items() for part in entry))
+    origin = origin_of(messages)
+    first_log = F.sha2(F.concat(F.lit(f"{id_salt}:"), origin["log"]), 256)
+    place = {
+        "generation": F.coalesce(by_log[first_log], F.lit(generations[own_log])),
+        **{name: origin[name] for name in POSITION},
+        "revision": origin["element"],
+    }
+    return lambda rows: rows.withColumns(place)
 
 
 def open_user_table(
@@ -179,5 +293,9 @@ def _identifier(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+def _cql_name(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

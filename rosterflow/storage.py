@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,14 +41,14 @@ def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch table that lasts until the application ends.
 
     Unlike a cache, the table survives lost executors, cuts the lineage and tells the planner its
     true size.
     """
     path = fresh_path(rows.sparkSession, "scratch")
-    stored = save(rows, path)
+    stored = save(rows, path, partition_by)
     files, location = _locate(rows.sparkSession, path)
     files.deleteOnExit(location)
     return stored
@@ -102,6 +103,29 @@ def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     rename(spark, staging, f"{folder}/{name}")
 
 
+def read_or_create_text(spark: SparkSession, folder: str, name: str, first_text: str) -> str:
+    """The text of a small file. If there is none yet, it is written with ``first_text``."""
+    if not exists(spark, f"{folder}/{name}"):
+        write_text(spark, folder, name, first_text)
+    files, location = _locate(spark, f"{folder}/{name}")
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def save_unless_empty(rows: DataFrame, folder: str, name: str) -> bool:
+    """Add a Parquet table to a folder, so that readers see all of it or none. No rows leave no table."""
+    spark, staging = rows.sparkSession, f"{folder}/_staging-{uuid.uuid4().hex}"
+    rows.write.options(**PARQUET_OPTIONS).parquet(staging)
+    # The first task always writes a file, and the others only if they have rows.
+    last, *others = islice(names_descending(spark, staging, "part-*"), 2)
+    if not others and spark.read.schema(rows.schema).parquet(f"{staging}/{last}").isEmpty():
+        files, location = _locate(spark, staging)
+        files.delete(location, True)
+        return False
+    rename(spark, staging, f"{folder}/{name}")
+    return True
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 

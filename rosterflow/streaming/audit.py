@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.dates import utc_day
 from rosterflow.operators.messages import has_user_fields
 from rosterflow.operators.rows import latest_with_totals
-from rosterflow.schemas import LOG_ORDER
+from rosterflow.schemas import VERSION_ORDER
 from rosterflow.storage import exists, make_folder, write_text
 from rosterflow.streaming.run import Batch
 
@@ -46,7 +46,7 @@ class Audit:
 
     def last_per_user(self, counted: DataFrame) -> DataFrame:
         """The last message per id and ``reason``, with the counts of all those that it overwrites."""
-        return latest_with_totals(counted, ["id", "reason"], LOG_ORDER, self._per_user)
+        return latest_with_totals(counted, ["id", "reason"], VERSION_ORDER, self._per_user)
 
     def observe(self, counted: DataFrame) -> tuple[DataFrame, Observation]:
         """The same rows, and the totals that will be known once they have been computed."""
@@ -54,9 +54,9 @@ class Audit:
         return counted.observe(totals, *self._per_batch), totals
 
     def record(self, batch: Batch, totals: Observation) -> None:
-        """Store the totals of a batch. A batch that runs again keeps its first row."""
+        """Store the totals of a batch that had messages. A batch that runs again keeps its first row."""
         name = f"{batch.label}.json"
-        if not exists(self.spark, f"{self.path}/{name}"):
+        if totals.get.get("rows_in") and not exists(self.spark, f"{self.path}/{name}"):
             row = {"query_id": batch.query_id, "batch_no": batch.number, **totals.get}
             write_text(self.spark, self.path, name, json.dumps(row, default=str) + "\n")
 

@@ -1,34 +1,43 @@
 """The consumer: messages are parsed, given ids and upserted into the user table."""
 
 import logging
+import secrets
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rosterflow.operators.messages import DEFAULT_ID_SALT, assign_ids, id_from_position, may_have_id, parse_messages
-from rosterflow.operators.rows import latest_per_key, with_reject_reason
-from rosterflow.schemas import LOG_ORDER, POSITION, USER_COLUMNS
-from rosterflow.sources.user_tables import UserTable
+from rosterflow.functions.ids import random_uuid
+from rosterflow.operators.messages import DEFAULT_ID_SALT, assign_ids, id_from_origin, parse_messages
+from rosterflow.operators.rows import cached, compute, latest_per_key, with_reject_reason
+from rosterflow.schemas import POSITION, USER_COLUMNS, VERSION_ORDER
+from rosterflow.sources.user_tables import VERSION_COLUMNS, UserTable, admit_log
+from rosterflow.storage import read_or_create_text
 from rosterflow.streaming.audit import Audit
 from rosterflow.streaming.quarantine import Quarantine
-from rosterflow.streaming.run import Batch, Run, compute
+from rosterflow.streaming.run import Batch, Run
 
 log = logging.getLogger(__name__)
 
-_USER_ROW = (*USER_COLUMNS, *POSITION, "id_generated")
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Consumer:
-    """Streams messages into ``table``.
+    """Streams messages into ``table``, reading and parsing each once.
 
     Per id the last message in log order wins. Any message without a valid id, even an unreadable one,
     becomes a user of its own unless ``quarantine`` sets it aside. A failed write fails its batch,
     which then runs again after a restart and adds nothing twice.
 
+    A new id follows from the message's log and position. With ``random_ids`` it also follows from a secret
+    that is drawn for the checkpoint and kept in it: no sender can guess such an id, but reading a log again
+    under a new checkpoint makes its sign-ups a second time.
+
     ``preview_rows`` prints the start of each batch, and is off by default because the rows are
-    personal data. ``after_write`` is called when a batch is written but not yet committed.
+    personal data. ``after_write`` is called when a batch has added rows but is not yet committed.
     """
 
     table: UserTable
@@ -36,43 +45,46 @@ class Consumer:
     audit: Audit | None = None
     preview_rows: int = 0
     id_salt: str = DEFAULT_ID_SALT
+    random_ids: bool = False
     after_write: Callable[[Batch], None] | None = None
 
     def run(self, messages: DataFrame, run: Run) -> None:
         self.table.ensure()
-        run.batches(messages, self._consume)
+        new_id = id_from_origin(messages, self.id_salt)
+        if self.random_ids:
+            secret = read_or_create_text(messages.sparkSession, run.checkpoint, "id-secret", secrets.token_hex(32))
+            new_id = random_uuid(secret, new_id)
+        run.batches(messages, partial(self._consume, new_id, admit_log(self.table, messages, self.id_salt)))
 
-    def _consume(self, messages: DataFrame, batch: Batch) -> None:
-        # Messages without ids cannot overwrite each other, so a batch of sign-ups needs no shuffle.
-        ids_can_repeat = not messages.where(may_have_id()).isEmpty()
-        if not ids_can_repeat and messages.isEmpty():
-            log.info("Batch %d is empty", batch.number)
-            return
+    def _consume(self, new_id: Column, with_places: Step, messages: DataFrame, batch: Batch) -> None:
         if self.preview_rows:
-            first = parse_messages(messages.orderBy(*POSITION).limit(self.preview_rows))
-            first.select(*POSITION, *USER_COLUMNS).show(self.preview_rows, truncate=False)
-
-        rows = assign_ids(parse_messages(messages), id_from_position(self.id_salt))
+            self._preview(messages)
+        rows = assign_ids(parse_messages(messages), new_id)
         rows = with_reject_reason(rows, self.quarantine.rules if self.quarantine else {})
         if self.quarantine:
-            # A second pass over the batch costs less than caching its parsed rows, and needs no memory.
-            self.quarantine.set_aside(rows, batch)
-        if self.audit:
-            self._upsert_and_audit(rows, batch, ids_can_repeat)
+            # Both tables are written from one parse, and only the rejects keep their raw value for it.
+            with cached(rows.withColumn("msg_value", F.expr("IF(reason IS NULL, NULL, msg_value)"))) as checked:
+                written = self.quarantine.set_aside(checked, batch) | self._upsert(with_places(checked), batch)
         else:
-            self._upsert(rows, batch, ids_can_repeat)
-        log.info("Batch %d is written", batch.number)
-        if self.after_write:
+            written = self._upsert(with_places(rows), batch)
+        log.info("Batch %d %s", batch.number, "is written" if written else "adds nothing")
+        if written and self.after_write:
             self.after_write(batch)
 
-    def _upsert(self, rows: DataFrame, batch: Batch, ids_can_repeat: bool) -> None:
-        users = rows.where("reason IS NULL").selectExpr(*_USER_ROW)
-        self.table.upsert(latest_per_key(users, ["id"], LOG_ORDER) if ids_can_repeat else users, batch.label)
+    def _preview(self, messages: DataFrame) -> None:
+        with cached(messages.orderBy(*POSITION).limit(self.preview_rows)) as first:
+            if not first.isEmpty():
+                parse_messages(first).select(*POSITION, *USER_COLUMNS).show(self.preview_rows, truncate=False)
 
-    def _upsert_and_audit(self, rows: DataFrame, batch: Batch, ids_can_repeat: bool) -> None:
-        counted = self.audit.count_messages(rows, _USER_ROW)
-        observed, totals = self.audit.observe(self.audit.last_per_user(counted) if ids_can_repeat else counted)
+    def _upsert(self, rows: DataFrame, batch: Batch) -> bool:
+        if not self.audit:
+            users = rows.where("reason IS NULL").selectExpr(*VERSION_COLUMNS)
+            return self.table.upsert(latest_per_key(users, ["id"], VERSION_ORDER), batch.label)
+        counted = self.audit.last_per_user(self.audit.count_messages(rows, VERSION_COLUMNS))
+        observed, totals = self.audit.observe(counted)
         users = observed.where("reason IS NULL")
-        if not self.table.upsert(users, batch.label):
-            compute(users)  # An earlier attempt wrote the users, but may have failed before their audit row.
+        written = self.table.upsert(users, batch.label)
+        if not written:
+            compute(users)  # An earlier attempt may have written the users and failed before their audit row.
         self.audit.record(batch, totals)
+        return written

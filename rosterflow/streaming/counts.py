@@ -9,9 +9,10 @@ from rosterflow.functions.address import address_piece
 from rosterflow.functions.dates import utc_hour
 from rosterflow.operators.messages import signups
 from rosterflow.operators.responses import request_failed
+from rosterflow.operators.rows import compute
 from rosterflow.sources.batches import COMPACT_AFTER, KeyedTable
 from rosterflow.streaming.copies import drop_copies, with_max_delay
-from rosterflow.streaming.run import LARGE_STATE, Batch, Run, compute
+from rosterflow.streaming.run import LARGE_STATE, Batch, Run
 
 
 class LiveTotals:

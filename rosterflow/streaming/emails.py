@@ -1,21 +1,28 @@
 """Following the email of each account through the stream.
 
-Both jobs remember one short row per account in a keyed table rather than in Spark's state store,
-which would pass all messages of a busy account through a single task.
+Both jobs keep each account's last email in Spark's state store, so a batch touches only its own accounts.
+Every task first reduces its messages to the last of each account, so a busy one floods no state partition.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rosterflow.functions.text import normalise
 from rosterflow.operators.messages import account_updates
-from rosterflow.operators.rows import conform, latest_per_key
+from rosterflow.operators.rows import cached, compute, conform
 from rosterflow.operators.windows import with_previous
 from rosterflow.schemas import LOG_ORDER, POSITION
 from rosterflow.sources.batches import COMPACT_AFTER, BatchTable, KeyedTable
-from rosterflow.streaming.run import Batch, Run, cached
+from rosterflow.streaming.run import LARGE_STATE, Batch, Run
 
-_ACCOUNT_SCHEMA = "id string, email_key string, msg_partition int, msg_offset bigint"
+_EMAIL_SCHEMA = "email_key string, msg_partition int, msg_offset bigint"
+_STORED_USERS = "stored-users"
 
 
 class EmailChanges:
@@ -30,26 +37,22 @@ class EmailChanges:
             "changed_at timestamp"
         )
         self._changes = BatchTable(spark, f"{path}/changes", schema)
-        self._accounts = _account_emails(spark, path)
 
     def run(self, messages: DataFrame, run: Run) -> None:
         updates = account_updates(messages, ["email"]).withColumn("email_key", normalise("email"))
-        run.batches(updates.where("email_key IS NOT NULL").drop("email"), self._compare)
+        emails = _with_remembered(updates.where("email_key IS NOT NULL").drop("email"))
+        run.batches(emails, self._compare, settings=LARGE_STATE)
 
     def read(self) -> DataFrame:
         return self._changes.read()
 
-    def _compare(self, updates: DataFrame, batch: Batch) -> None:
-        with cached(updates):
-            remembered = self._accounts.look_up(updates, ["email_key"], before=batch.label)
-            emails = updates.unionByName(remembered, allowMissingColumns=True)
-            changes = with_previous(emails, ["id"], ["email_key"], F.expr("email_key != previous.email_key"))
-            # A remembered row has no stamp. It follows a new one only if that was overtaken on its way.
-            events = changes.where("msg_ts IS NOT NULL").selectExpr(
-                *POSITION, "id", "previous.email_key AS old_email", "email_key AS new_email", "msg_ts AS changed_at"
-            )
-            self._changes.write(events, batch.label)
-            self._accounts.write(latest_per_key(updates.drop("msg_ts"), ["id"], LOG_ORDER), batch.label)
+    def _compare(self, emails: DataFrame, batch: Batch) -> None:
+        changes = with_previous(emails, ["id"], ["email_key"], F.expr("email_key != previous.email_key"))
+        # A remembered row follows a new one only if that was overtaken on its way.
+        events = changes.where("NOT remembered").selectExpr(
+            *POSITION, "id", "previous.email_key AS old_email", "email_key AS new_email", "msg_ts AS changed_at"
+        )
+        _write_after_state(self._changes, events, batch)
 
 
 class EmailLookup:
@@ -59,19 +62,21 @@ class EmailLookup:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{_ACCOUNT_SCHEMA}, username string, removed boolean"
+        schema = f"id string, {_EMAIL_SCHEMA}, username string, removed boolean"
         self._entries = KeyedTable(spark, f"{path}/entries", schema, ["email_key", "id"], LOG_ORDER, COMPACT_AFTER)
-        self._accounts = _account_emails(spark, path)
+        self._stored = BatchTable(spark, f"{path}/stored", "id string, email_key string")
 
     def build(self, users: DataFrame) -> None:
         """Start from the stored users. Only the first call does anything."""
         entries = users.select("id", normalise("email").alias("email_key"), "username").where("email_key IS NOT NULL")
-        self._entries.write(conform(entries, self._entries.schema).sortWithinPartitions("email_key"), "stored-users")
-        self._accounts.write(conform(entries, _ACCOUNT_SCHEMA), "stored-users")
+        self._entries.write(conform(entries, self._entries.schema).sortWithinPartitions("email_key"), _STORED_USERS)
+        self._stored.write(entries.drop("username"), _STORED_USERS)
 
     def run(self, messages: DataFrame, run: Run) -> None:
         updates = account_updates(messages, ["email", "username"]).withColumn("email_key", normalise("email"))
-        run.batches(updates.drop("email", "msg_ts"), self._update)
+        # The stored emails reach the state through the stream, once, as rows without a position.
+        emails = updates.drop("email", "msg_ts").unionByName(self._stored.stream(), allowMissingColumns=True)
+        run.batches(_with_remembered(emails), self._update, settings=LARGE_STATE)
 
     def read(self) -> DataFrame:
         return self._entries.read().where("removed IS NOT TRUE").select("email_key", "id", "username")
@@ -80,24 +85,58 @@ class EmailLookup:
         """The users with this email. The filter reaches the files, before any versions are merged."""
         return self.read().where(F.col("email_key") == normalise(F.lit(email)))
 
-    def _update(self, updates: DataFrame, batch: Batch) -> None:
-        with cached(latest_per_key(updates, ["id"], LOG_ORDER)) as latest:
-            known = self._accounts.look_up(latest, ["email_key"], before=batch.label)
-            old = known.select("id", F.col("email_key").alias("old_key"), F.struct(*LOG_ORDER).alias("old_place"))
-            entries = (
-                latest.join(old, "id", "left")
-                .where(F.isnull("old_place") | (F.struct(*LOG_ORDER) > F.col("old_place")))
-                .selectExpr(
-                    "id",
-                    *POSITION,
-                    """stack(2, email_key, username, false,
-                                nullif(old_key, email_key), NULL, true) AS (email_key, username, removed)""",
-                )
-                .where("email_key IS NOT NULL")
-            )
-            self._entries.write(entries.sortWithinPartitions("email_key"), batch.label)
-            self._accounts.write(latest.drop("username"), batch.label)
-
-
-def _account_emails(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, f"{path}/accounts", _ACCOUNT_SCHEMA, ["id"], LOG_ORDER, COMPACT_AFTER)
+    def _update(self, emails: DataFrame, batch: Batch) -> None:
+        accounts = emails.groupBy("id").agg(
+            F.max(F.struct(*LOG_ORDER, "remembered", "email_key", "username")).alias("last"),
+            F.expr("max(IF(remembered, email_key, NULL)) AS remembered_key"),
+            F.expr("max(IF(msg_offset IS NULL, email_key, NULL)) AS stored_key"),
+        )
+        entries = accounts.selectExpr(
+            "id",
+            *(f"last.{name}" for name in POSITION),
+            """stack(3, IF(last.remembered OR last.msg_offset IS NULL, NULL, last.email_key), last.username, false,
+                        nullif(remembered_key, last.email_key), NULL, true,
+                        nullif(nullif(stored_key, remembered_key), last.email_key), NULL, true)
+               AS (email_key, username, removed)""",
+        )
+        entries = entries.where("email_key IS NOT NULL").sortWithinPartitions("email_key")
+        _write_after_state(self._entries, entries, batch)
+
+
+def _with_remembered(emails: DataFrame) -> DataFrame:
+    """Add to each batch, marked as ``remembered``, the last email that its accounts had before it."""
+    # The email and its position pass through Python as one text, which keeps nulls and large offsets exact.
+    ordered = emails.select(
+        "id",
+        *(F.coalesce(name, F.lit(-(2**63))).alias(name) for name in LOG_ORDER),
+        F.to_json(F.struct("email_key", *POSITION)).alias("email"),
+    )
+    schemas = "id string, email string", "msg_offset bigint, msg_partition bigint, email string"
+    remembered = (
+        ordered.mapInArrow(_last_per_account, ordered.schema)
+        .groupBy("id")
+        .applyInPandasWithState(_exchange, *schemas, "append", GroupStateTimeout.NoTimeout)
+        .select("id", F.inline(F.array(F.from_json("email", _EMAIL_SCHEMA))), F.lit(True).alias("remembered"))
+    )
+    return emails.withColumn("remembered", F.lit(False)).unionByName(remembered, allowMissingColumns=True)
+
+
+def _last_per_account(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        latest_first = batch.sort_by([(name, "descending") for name in LOG_ORDER])
+        yield latest_first.take(np.unique(latest_first["id"].dictionary_encode().indices, return_index=True)[1])
+
+
+def _exchange(key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Hand out what was known of an account, and keep its last email."""
+    known = [tuple(state.get)] if state.exists else []
+    state.update(max([*known, *(tuple(row[1:]) for rows in arrivals for row in rows.to_numpy().tolist())]))
+    for *_, email in known:
+        yield pd.DataFrame({"id": key, "email": [email]})
+
+
+def _write_after_state(table: BatchTable, rows: DataFrame, batch: Batch) -> None:
+    # The state moves on only if the batch is computed, which a write that has happened before would skip.
+    with cached(rows):
+        compute(rows)
+        table.write(rows, batch.label)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.dates import MICROS_PER_SECOND, MINUTE, micros_between
+from rosterflow.operators.rows import cached, compute
 from rosterflow.operators.windows import Running, with_running
-from rosterflow.schemas import MESSAGE_SCHEMA
+from rosterflow.schemas import MESSAGE_SCHEMA, POSITION
 from rosterflow.sources.batches import COMPACT_AFTER, BatchTable, KeyedTable
-from rosterflow.streaming.run import Batch, Run, cached
+from rosterflow.streaming.run import Batch, Run
 
 LATE_SECONDS = 10 * MINUTE
 
@@ -32,18 +33,19 @@ class LatenessRouter:
         run.batches(messages, self._route)
 
     def _route(self, messages: DataFrame, batch: Batch) -> None:
-        # Earlier batches take part as one row per partition, which is told apart by its null topic.
-        earlier = self._marks.read(before=batch.label)
-        marked = with_running(
-            messages.unionByName(earlier, allowMissingColumns=True),
-            ["msg_partition"],
-            {"high_mark": Running(F.max, "msg_ts")},
-        )
-        behind = micros_between("msg_ts", "high_mark")
-        whole_seconds = F.call_function("div", behind, F.lit(MICROS_PER_SECOND))
-        late_seconds = F.when(behind > int(self.late_seconds * MICROS_PER_SECOND), whole_seconds)
-        with cached(marked.where("topic IS NOT NULL").withColumn("late_seconds", late_seconds)) as judged:
-            self.late.write(judged.where("late_seconds IS NOT NULL"), batch.label)
-            self.on_time.write(judged.where("late_seconds IS NULL").select(*messages.columns), batch.label)
-            newest = judged.groupBy("msg_partition").agg(*(F.max(c).alias(c) for c in ("msg_offset", "msg_ts")))
+        with cached(messages.select(*POSITION, "msg_ts")) as stamps, cached(self._late_ones(stamps, batch)) as late:
+            compute(late)  # Once Spark knows that they are few, it brings them to the messages.
+            self.late.write(messages.join(late, list(POSITION)), batch.label)
+            self.on_time.write(messages.join(late, list(POSITION), "left_anti"), batch.label)
+            newest = stamps.groupBy("msg_partition").agg(*(F.max(c).alias(c) for c in ("msg_offset", "msg_ts")))
             self._marks.write(newest, batch.label)
+
+    def _late_ones(self, stamps: DataFrame, batch: Batch) -> DataFrame:
+        # Earlier batches take part as one row per partition.
+        earlier = self._marks.read(before=batch.label).withColumn("is_new", F.lit(False))
+        both = stamps.withColumn("is_new", F.lit(True)).unionByName(earlier)
+        marked = with_running(both, ["msg_partition"], {"high_mark": Running(F.max, "msg_ts")})
+        behind = micros_between("msg_ts", "high_mark")
+        return marked.where(F.col("is_new") & (behind > int(self.late_seconds * MICROS_PER_SECOND))).select(
+            *POSITION, "high_mark", F.call_function("div", behind, F.lit(MICROS_PER_SECOND)).alias("late_seconds")
+        )

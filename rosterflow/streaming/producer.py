@@ -22,7 +22,8 @@ class Producer:
     """Fetches each micro-batch of requests into ``answers`` and publishes from there.
 
     The API gives a different profile on every call. Because the raw answers are stored first, a batch
-    that runs again publishes the same profiles and makes no new requests.
+    that runs again publishes the same profiles and makes no new requests. Give it a
+    ``TopicWithDeadLetters``, or one message that the broker refuses would fail its batch every time.
     """
 
     endpoint: Endpoint

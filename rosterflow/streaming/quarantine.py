@@ -27,9 +27,9 @@ class Quarantine:
         self.rules = rules
         self._table = BatchTable(spark, path, f"{MESSAGE_SCHEMA}, reason string")
 
-    def set_aside(self, checked: DataFrame, batch: Batch) -> None:
-        """Store the messages that have a ``reason``. A batch that runs again adds nothing."""
-        self._table.write(conform(checked.where("reason IS NOT NULL"), self._table.schema), batch.label)
+    def set_aside(self, checked: DataFrame, batch: Batch) -> bool:
+        """Store the messages that have a ``reason``; False if there are none or the batch has run before."""
+        return self._table.write(conform(checked.where("reason IS NOT NULL"), self._table.schema), batch.label)
 
     def read(self) -> DataFrame:
         return self._table.read()

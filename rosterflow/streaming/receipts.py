@@ -21,15 +21,24 @@ class ConfirmedSends:
 
     A stream-stream join, in which either side may come first. Without ``max_delay`` both sides wait
     for ever; their state holds positions and times only, never message values.
+
+    Claims on one position are spread by their time and over ``salts`` tasks at any one time. Each message
+    is kept once per salt, so raise that only if stuck producers still flood a task.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, within_seconds: int = CONFIRM_SECONDS, max_delay: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        within_seconds: int = CONFIRM_SECONDS,
+        max_delay: str | None = None,
+        salts: int = 4,
     ):
         self.spark = spark
         self.path = path
         self.within_seconds = within_seconds
         self.max_delay = max_delay
+        self.salts = salts
 
     def run(self, receipts: DataFrame, log: DataFrame, run: Run) -> None:
         margin = F.expr(f"INTERVAL {self.within_seconds} SECONDS")
@@ -41,11 +50,13 @@ class ConfirmedSends:
         claims = receipts.select("send_id", "producer", "topic", *POSITION, "sent_at").dropna(subset=POSITION)
         claims = drop_copies(with_max_delay(claims, "sent_at", self.max_delay), ["send_id", "sent_at"])
         stored = with_max_delay(log.select("topic", *POSITION, "msg_ts"), "msg_ts", self.max_delay)
+        stored = stored.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
+        salt = F.pmod(F.hash("send_id"), F.lit(self.salts))
         confirmed = (
-            claims.withColumn("slot", time_slot("sent_at", width))
-            .join(stored.withColumn("slot", F.explode(slots)), ["topic", *POSITION, "slot"])
+            claims.withColumns({"slot": time_slot("sent_at", width), "salt": salt})
+            .join(stored.withColumn("slot", F.explode(slots)), ["topic", *POSITION, "slot", "salt"])
             .where(F.col("msg_ts").between(F.col("sent_at") - margin, F.col("sent_at") + margin))
-            .drop("slot")
+            .drop("slot", "salt")
         )
         run.to_files(confirmed, self.path, settings=LARGE_STATE)
 

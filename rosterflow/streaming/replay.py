@@ -1,14 +1,22 @@
-"""Feeding a stored log to a stream in instalments: in two halves, or day by day."""
+"""Feeding a stored log to a stream in instalments: in two halves, day by day, or by ranges of offsets."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+import uuid
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rosterflow.functions.dates import utc_day
+from rosterflow.operators.key_ranges import range_number, range_starts
+from rosterflow.schemas import LOG_ORDER, MESSAGE_SCHEMA
 from rosterflow.session import shuffle_partitions
-from rosterflow.sources.tables import ALL_WAITING_FILES, read_table, stream_parquet, stream_table
-from rosterflow.storage import PARQUET_OPTIONS, make_folder, names_descending, rename
+from rosterflow.sources.tables import ALL_WAITING_FILES, read_table, stream_messages, stream_parquet, stream_table
+from rosterflow.storage import PARQUET_OPTIONS, exists, make_folder, names_descending, rename
+from rosterflow.streaming.run import Batch, Drain, Run
 
+_MESSAGES_PER_TASK = 250_000
 _MIN_FILE_ROWS = 4096
 _FILES_PER_TASK = 32
 
@@ -21,8 +29,11 @@ def log_in_halves(spark: SparkSession, data_dir: str, topic: str | None = None)
     """
     wanted = F.lit(True) if topic is None else F.col("topic") == topic
     log = read_table(spark, data_dir, "topic_messages").where(wanted)
-    low, high = log.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-    is_lower = F.col("msg_offset") <= (0 if low is None else (low + high) // 2)
+    low, last = log.agg(F.min("msg_offset"), F.max(F.struct(*LOG_ORDER))).first()
+    high, last_partition = last or (0, 0)
+    # The last message always counts to the upper half, even if all offsets are equal.
+    is_last = (F.col("msg_offset") == high) & (F.col("msg_partition") == last_partition)
+    is_lower = (F.col("msg_offset") <= ((low or 0) + high) // 2) & ~is_last
 
     def with_upper_files(pattern: str) -> DataFrame:
         lower = stream_table(spark, data_dir, "topic_messages").where(is_lower)
@@ -32,32 +43,66 @@ def log_in_halves(spark: SparkSession, data_dir: str, topic: str | None = None)
     return with_upper_files("_none"), with_upper_files("*")
 
 
-class DailyReplay:
-    """A stream of ``log``, and the schedule that makes one micro-batch of each UTC day of it.
+class Replay:
+    """A stream of a log, and the schedule that makes one micro-batch of each of its instalments.
 
-    One pass cuts the log into a folder per day, with any number of files. A day arrives when its
-    folder is moved to where the stream looks.
+    One pass, without a shuffle, copies the log into a folder per instalment. An instalment arrives when
+    its folder is moved to where the stream looks, so a failure costs only the one that was under way.
     """
 
-    def __init__(self, log: DataFrame, folder: str):
-        self._spark = log.sparkSession
-        self._schema = log.schema.toDDL()
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._waiting = f"{folder}/waiting"
         self._delivered = f"{folder}/delivered"
-        dated = log.withColumn("day", utc_day("msg_ts"))
-        # In a log that is stored in time order, a day could fill a single file and be read by one task.
-        rows_per_file = max(_MIN_FILE_ROWS, log.count() // (_FILES_PER_TASK * shuffle_partitions(self._spark)))
-        writer = dated.write.options(maxRecordsPerFile=rows_per_file, **PARQUET_OPTIONS)
-        writer.parquet(self._waiting, partitionBy="day")
-        make_folder(self._spark, self._delivered)
+        make_folder(spark, self._delivered)
+
+    @classmethod
+    def by_day(cls, log: DataFrame, folder: str) -> "Replay":
+        """One instalment per UTC day."""
+        replay = cls(log.sparkSession, folder)
+        replay._add(0, log, utc_day("msg_ts"), log.count() // _FILES_PER_TASK)
+        return replay
+
+    @classmethod
+    def in_log_order(
+        cls, spark: SparkSession, data_dir: str, folder: str, batch_messages: int | None = None
+    ) -> "Replay":
+        """The user topic in ascending ranges of offsets, however its files are ordered.
+
+        A range has about ``batch_messages``, by default as many as suit the session's shuffle. With the
+        same ``folder`` again, only new files are added, and these must hold later offsets.
+        """
+        replay = cls(spark, folder)
+        add = partial(replay._add_ranges, batch_messages or _MESSAGES_PER_TASK * shuffle_partitions(spark))
+        Run(f"{folder}/checkpoint", Drain()).batches(stream_messages(spark, data_dir, in_log_order=True), add)
+        return replay
 
     def stream(self) -> DataFrame:
-        return stream_parquet(self._spark, self._delivered, self._schema, recursiveFileLookup=True, **ALL_WAITING_FILES)
+        options = {"recursiveFileLookup": True, **ALL_WAITING_FILES}
+        return stream_parquet(self._spark, self._delivered, MESSAGE_SCHEMA, **options)
 
     def trigger(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.trigger(processingTime="0 seconds")
 
     def wait(self, query: StreamingQuery) -> None:
-        for day in sorted(names_descending(self._spark, self._waiting, "day=*")):
-            rename(self._spark, f"{self._waiting}/{day}", f"{self._delivered}/{day}")
-            query.processAllAvailable()
+        query.processAllAvailable()
+        for arrival in sorted(names_descending(self._spark, self._waiting, "[0-9]*")):
+            make_folder(self._spark, f"{self._delivered}/{arrival}")
+            for name in sorted(names_descending(self._spark, f"{self._waiting}/{arrival}", "instalment=*")):
+                rename(self._spark, f"{self._waiting}/{arrival}/{name}", f"{self._delivered}/{arrival}/{name}")
+                query.processAllAvailable()
+
+    def _add_ranges(self, batch_messages: int, log: DataFrame, arrival: Batch) -> None:
+        if ranges := math.ceil(log.count() / batch_messages):
+            number = range_number(F.col("msg_offset"), range_starts(log, "msg_offset", ranges))
+            self._add(arrival.number, log, F.lpad(number.cast("string"), 10, "0"), batch_messages)
+
+    def _add(self, arrival: int, log: DataFrame, instalment: Column, usual_messages: int) -> None:
+        folder, staging = f"{self._waiting}/{arrival:010d}", f"{self._waiting}/_staging-{uuid.uuid4().hex}"
+        if exists(self._spark, folder):
+            return
+        # In a log that is stored in order, an instalment could fill a single file and be read by one task.
+        rows_per_file = max(_MIN_FILE_ROWS, usual_messages // shuffle_partitions(self._spark))
+        writer = log.withColumn("instalment", instalment).write.options(**PARQUET_OPTIONS)
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(staging, partitionBy="instalment")
+        rename(self._spark, staging, folder)

@@ -1,5 +1,6 @@
 """Starting, waiting for and stopping streams. No function here leaves a stream running."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
@@ -23,6 +24,7 @@ LARGE_STATE = {
 }
 
 _POLL_SECONDS = 0.05
+_SETTINGS_LOCK = threading.Lock()
 
 
 class Schedule(Protocol):
@@ -131,27 +133,12 @@ class Run:
         # A stream keeps the number of state partitions with which it first started.
         with _session_defaults(spark, {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark)), **(settings or {})}):
             query = self.schedule.trigger(writer).option("checkpointLocation", self.checkpoint).start()
-            try:
-                yield query
-                if failure := query.exception():
-                    raise failure
-            finally:
-                query.stop()
-
-
-def compute(rows: DataFrame) -> None:
-    """Compute every row and keep none."""
-    rows.write.save(format="noop", mode="append")
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch for the several jobs that read it, so that it is read and parsed once."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+        try:
+            yield query
+            if failure := query.exception():
+                raise failure
+        finally:
+            query.stop()
 
 
 def _finish_batch(query: StreamingQuery) -> None:
@@ -168,12 +155,13 @@ def _last_report(query: StreamingQuery) -> str | None:
 
 @contextmanager
 def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a while, those settings that the session's owner has not chosen."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    """Apply those settings that the session's owner has not chosen, for one stream to copy as it starts."""
+    with _SETTINGS_LOCK:
+        added = [name for name in settings if spark.conf.get(name, None) is None]
         for name in added:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in added:
+                spark.conf.unset(name)

@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.ids import derived_uuid
 from rosterflow.functions.text import mailbox
+from rosterflow.operators.joins import look_up
 from rosterflow.operators.messages import signups
+from rosterflow.operators.rows import cached
 from rosterflow.schemas import POSITION, USER_FIELDS, USER_SCHEMA
 from rosterflow.sources.batches import BatchTable
 from rosterflow.storage import materialize
 from rosterflow.streaming.copies import drop_copies
 from rosterflow.streaming.run import LARGE_STATE, Batch, Run
 
+_MAX_FOLDERS = 65_536
+
 
 class DistinctSignups:
     """One user per distinct sign-up value, however often and however late it is sent again.
@@ -39,20 +43,27 @@ class DistinctSignups:
 class ReturningSignups:
     """Sign-ups whose email belongs to stored users, with the number and the least id of those users."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, users_per_folder: int = 50_000):
+        self.users_per_folder = users_per_folder
         schema = "msg_partition int, msg_offset bigint, email_key string, stored_accounts bigint, stored_id string"
         self._flagged = BatchTable(spark, path, schema)
 
     def run(self, messages: DataFrame, users: DataFrame, run: Run) -> None:
-        """``users`` is reduced to one row per email once, when the stream starts."""
+        """``users`` is reduced to one row per email once, when the stream starts.
+
+        The emails are laid out in folders by their hash, and a batch reads only the folders of its own.
+        """
         email_key = mailbox("email").alias("email_key")
-        known = materialize(
-            users.groupBy(email_key).agg(F.count("*").alias("stored_accounts"), F.min("id").alias("stored_id"))
-        )
+        folders = min(1 + users.count() // self.users_per_folder, _MAX_FOLDERS)
+        folder = F.pmod(F.xxhash64("email_key"), F.lit(folders)).cast("int")
+        emails = users.groupBy(email_key).agg(F.count("*").alias("stored_accounts"), F.min("id").alias("stored_id"))
+        known = materialize(emails.withColumn("folder", folder).repartition("folder"), partition_by=["folder"])
 
         def flag(arrivals: DataFrame, batch: Batch) -> None:
-            # As a batch join, this lets Spark broadcast whichever side is small and split a hot email.
-            self._flagged.write(arrivals.join(known, "email_key"), batch.label)
+            with cached(arrivals.where("email_key IS NOT NULL")) as asking:
+                needed = ",".join(map(str, asking.agg(F.collect_set(folder)).first()[0])) or "NULL"
+                found = look_up(asking, known.where(f"folder IN ({needed})").drop("folder"), "email_key", *POSITION)
+                self._flagged.write(found.where("stored_id IS NOT NULL"), batch.label)
 
         run.batches(signups(messages).select(*POSITION, email_key), flag)
 

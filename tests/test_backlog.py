@@ -31,11 +31,11 @@ def test_a_second_catch_up_writes_nothing(spark, odd, tmp_path):
     assert set(tmp_path.rglob("*")) == files
 
 
-def test_positions_of_many_partitions_are_joined(spark):
-    log = [message(offset, "x", partition) for partition in range(301) for offset in (4, 5)]
-    positions = spark.range(300).selectExpr("int(id) AS msg_partition", "5L AS next_offset")
+def test_positions_of_many_partitions_are_exact(spark):
+    log = [message(offset, "x", partition) for partition in range(301) for offset in (partition, partition + 1)]
+    positions = spark.range(300).selectExpr("int(id) AS msg_partition", "id + 1 AS next_offset")
     unread = backlog.unread_messages(frame(spark, log, "topic_messages"), positions)
-    assert_rows(unread, [row for row in log if row["msg_offset"] == 5 or row["msg_partition"] == 300])
+    assert_rows(unread, [row for row in log if row["msg_offset"] > row["msg_partition"] or row["msg_partition"] == 300])
 
 
 def test_recover_skipped_messages(spark, data, tmp_path):

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from rosterflow.plans import drift, ingesting, producing, transfers
+from tests.support import plain
 from tests.support.data import Data, assert_rows, at, message, rows
 
 DEEP = '{"a":' * 900 + "1" + "}" * 900
@@ -39,6 +40,21 @@ def test_deep_values_have_a_type(spark, extreme):
     assert_rows(found, [{"json_type": kind, "messages": 1} for kind in ("object", "array", "string")])
 
 
+def test_the_census_reaches_the_deepest_leaves(spark, extreme):
+    found = {row["json_path"] for row in rows(drift.response_path_census(spark, extreme))}
+    assert {f"$.results[].location.postcode{step}{'.a' * 900}" for step in ("", "[]")} <= found
+
+
+def test_a_number_beyond_a_double_is_published_as_a_number(spark, odd, tmp_path):
+    profile = json.loads(odd.profiles[0]["body"])["results"][0]
+    profile["location"]["postcode"] = "VALUE"
+    body, values = json.dumps({"results": [profile]}), ["1e999", "-1E+400", '"Infinity"', "1.0", "7"]
+    responses = [{"request_id": n, "status": 200, "body": body.replace('"VALUE"', v)} for n, v in enumerate(values)]
+    found = rows(producing.publish_profiles(spark, Data.write(tmp_path, api_responses=responses).path))
+    sent = {row["request_id"]: repr(plain.strict_json(row["payload"])["post_code"]) for row in found}
+    assert sent == {number: repr(json.loads(value)) for number, value in enumerate(values)}
+
+
 def test_deep_values_are_repaired_and_published(spark, extreme):
     expected = [{"post_code": value} for value in STORED]
     for job in (transfers.repair_rejected_messages, producing.publish_profiles):

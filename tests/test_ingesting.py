@@ -1,7 +1,12 @@
 from unittest.mock import patch
+from uuid import UUID
+
+import pytest
 
 from rosterflow.plans import ingesting
-from rosterflow.sources.user_tables import ParquetUserTable
+from rosterflow.sources.user_tables import ParquetUserTable, TableMismatch
+from rosterflow.streaming.consumer import Consumer
+from rosterflow.streaming.run import Drain, Timed
 from tests.support import plain
 from tests.support.data import Data, assert_rows, assert_unique_uuids, frame, message, result_of, rows, uid
 
@@ -119,3 +124,41 @@ def test_a_repeated_bootstrap_keeps_later_upserts(spark, odd, tmp_path):
     ParquetUserTable(spark, str(tmp_path), "bootstrapped").upsert(frame(spark, [changed], "stored_users"))
     ingesting.bootstrap_user_table(spark, odd.path, str(tmp_path), namespace="bootstrapped")
     assert_rows(spark.table("bootstrapped.created_users"), {**odd.users, uid(10): changed}.values())
+
+
+def test_a_trial_bootstrap_takes_its_names_but_never_those_of_a_real_table(spark, odd, sample, tmp_path):
+    for data in (odd, sample):
+        ingesting.bootstrap_user_table(spark, data.path)
+        assert_rows(spark.table("spark_streams.created_users"), data.users.values())
+    trial = ingesting.bootstrap_user_table(spark, sample.path, namespace="chosen", name="people")
+    ingesting.bootstrap_user_table(spark, odd.path, str(tmp_path), namespace="chosen", name="people")
+    with pytest.raises(TableMismatch):
+        ingesting.bootstrap_user_table(spark, sample.path, namespace="chosen", name="people")
+    assert_rows(spark.table("chosen.people"), odd.users.values())
+    assert_rows(trial, sample.users.values())
+
+
+def test_the_drill_crashes_even_if_all_offsets_are_equal_and_fails_if_it_cannot(spark, tmp_path):
+    data = Data.write(tmp_path / "in", topic_messages=[message(7, "{}", partition) for partition in range(3)])
+    with patch.object(ingesting, "_crash", wraps=ingesting._crash) as crash:
+        assert ingesting.ingest_users_restart(spark, data.path, str(tmp_path / "out")).count() == 3
+    assert crash.call_count == 1
+    with pytest.raises(RuntimeError, match="proved nothing"):
+        ingesting.ingest_users_restart(spark, data.path, str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize(
+    ("options", "schedule"), [({}, Drain()), ({"follow": True}, Timed(5, 300)), ({"limit_seconds": 9}, Timed(5, 9))]
+)
+def test_given_times_are_honoured(spark, empty, options, schedule):
+    with patch.object(Consumer, "run") as run:
+        ingesting.ingest_users(spark, empty.path, **options)
+    assert run.call_args.args[1].schedule == schedule
+
+
+def test_issue_random_user_ids(spark, data, tmp_path):
+    found = rows(ingesting.issue_random_user_ids(spark, data.path, str(tmp_path)))
+    assert_rows(found, [row for row in data.messages if not row["valid_id"]], ignore=["id"])
+    assert_unique_uuids(found + rows(ingesting.issue_random_user_ids(spark, data.path)))
+    assert all(UUID(row["id"]).version == 4 for row in found)
+    assert '"created_users" (id UUID PRIMARY KEY, first_name TEXT,' in (tmp_path / "table.cql").read_text()

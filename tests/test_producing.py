@@ -1,11 +1,13 @@
 import json
 from datetime import date
 
+import pyarrow.parquet as pq
+
 from rosterflow.plans import producing
 from rosterflow.sources.daily import DailyUsers
 from rosterflow.sources.tables import read_table
 from tests.support import plain
-from tests.support.data import assert_rows, assert_unique_uuids, result_of, rows
+from tests.support.data import Data, arrow_table, assert_rows, assert_unique_uuids, result_of, rows
 
 
 def test_publish_profiles(spark, data):
@@ -24,6 +26,23 @@ def test_publish_profiles(spark, data):
     assert_rows(found, expected)
 
 
+def test_publish_with_dead_letters(spark, data):
+    expected = []
+    for row in data.profiles:
+        size = len(plain.as_text(row["profile"]).encode())
+        outcome = {"destination": "dead_letter", "reason": "too_large"} if size > 450 else {"destination": "topic"}
+        expected.append({**row, **outcome, "value_bytes": size})
+    assert_rows(producing.publish_with_dead_letters(spark, data.path), expected)
+
+
+def test_a_response_that_comes_again_after_a_restart_is_not_published_again(spark, odd, tmp_path):
+    data = Data.write(tmp_path / "in", api_responses=odd.responses[::2])
+    producing.publish_with_dead_letters(spark, data.path, str(tmp_path / "out"))
+    pq.write_table(arrow_table(odd.responses, "api_responses"), data.folder / "api_responses.parquet" / "later.parquet")
+    found = producing.publish_with_dead_letters(spark, data.path, str(tmp_path / "out"))
+    assert_rows(found.select("request_id", *plain.FIELDS), odd.profiles)
+
+
 def test_poll_and_publish_stream(spark, data):
     starts = {run["run_id"]: run["started_at"] for run in data.table("poll_runs") if run["started_at"]}
     statuses = {row["request_id"]: row["status"] for row in data.responses}

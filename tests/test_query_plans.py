@@ -1,11 +1,24 @@
 """The properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from unittest.mock import MagicMock
 
 import pytest
 
 from rosterflow.operators.rows import latest_per_key
-from rosterflow.plans import analytics, api_health, backlog, consumption, delivery, ingesting, merging, stages, streams
+from rosterflow.plans import (
+    analytics,
+    api_health,
+    backlog,
+    consumption,
+    delivery,
+    drift,
+    ingesting,
+    merging,
+    producing,
+    stages,
+    streams,
+)
 from rosterflow.sources.tables import read_messages, read_table
 from rosterflow.streaming.emails import EmailLookup
 from tests.support.data import frame
@@ -72,6 +85,25 @@ def test_a_catch_up_skips_what_was_read_in_the_scan(spark, sample, plan):
     assert "GreaterThanOrEqual(msg_offset,70)" in lines(text, "PushedFilters")
 
 
+def test_a_catch_up_over_a_thousand_partitions_still_skips_in_the_scan(spark, sample, plan):
+    positions = spark.range(1000).selectExpr("int(id) AS msg_partition", "id + 70 AS next_offset")
+    text = plan(backlog.unread_messages(read_messages(spark, sample.path), positions))
+    assert lines(text, "PushedFilters").count("GreaterThanOrEqual(msg_offset,") == 63
+    assert "Exchange" not in nodes(text)
+
+
+def test_the_census_needs_no_python(spark, sample, plan):
+    assert not re.search("Python|Arrow|Pandas", " ".join(nodes(plan(drift.response_path_census(spark, sample.path)))))
+
+
+def test_publishing_shuffles_no_body_and_parses_again_only_on_a_condition(spark, sample, plan):
+    topic = MagicMock()
+    producing.publish_responses(read_table(spark, sample.path, "api_responses"), topic)
+    text = plan(topic.append.call_args.args[0])
+    assert "body" not in re.search(r"^\(\d+\) Exchange\n(.*)", text, re.MULTILINE)[1]
+    assert text.count("parseJson") == 1 and "from_json" not in re.sub(r" ELSE from_json\(.* END", "", text)
+
+
 def test_an_email_is_looked_up_in_the_scan(spark, sample, plan, tmp_path):
     streams.email_lookup_table(spark, sample.path, str(tmp_path))
     text = plan(EmailLookup(spark, str(tmp_path)).find(" A@mail.example"))

@@ -1,8 +1,16 @@
-from rosterflow.plans import retention
+import hashlib
+import json
+from collections import Counter
+
+from rosterflow.plans import ingesting, retention
 from rosterflow.plans.merging import apply_deletes, upsert_stored_users
 from rosterflow.sources.tables import read_messages
+from rosterflow.sources.topics import FolderTopic
+from rosterflow.sources.user_tables import ParquetUserTable
+from rosterflow.streaming.consumer import Consumer
+from rosterflow.streaming.run import Drain, Run
 from tests.support import plain
-from tests.support.data import assert_rows, rows
+from tests.support.data import Data, assert_rows, message, rows, uid
 
 
 def key_id(row):
@@ -25,7 +33,14 @@ def test_purge_closed_accounts(spark, data, tmp_path):
         closed.pop(row["valid_id"], None)
         if row["msg_value"] is None and key_id(row):
             closed[key_id(row)] = {"id": key_id(row), "closed_at": row["msg_ts"]}
-    kept = [row for row in data.messages if row["msg_value"] is None or (row["valid_id"] or key_id(row)) not in closed]
+    digits = [account.replace("-", "").encode() for account in closed]
+
+    def is_purged(row):
+        if row["valid_id"] or row["msg_value"] is None:
+            return row["valid_id"] in closed
+        return key_id(row) in closed or any(own in row["msg_value"].lower().replace(b"-", b"") for own in digits)
+
+    kept = [row for row in data.messages if not is_purged(row)]
 
     assert_rows(retention.purge_closed_accounts(spark, data.path, str(tmp_path)), listed(kept))
     assert_rows(read_messages(spark, str(tmp_path)), kept)
@@ -39,3 +54,48 @@ def test_the_shorter_logs_give_the_same_users(spark, odd, tmp_path):
         assert shorten(spark, odd.path, str(folder)).count() < len(odd.messages)
         (folder / "stored_users.parquet").symlink_to(odd.folder / "stored_users.parquet")
         assert_rows(merge(spark, str(folder)), rows(merge(spark, odd.path)))
+
+
+def test_no_written_byte_names_a_closed_account(spark, tmp_path):
+    def damaged(user):
+        # Made-up ways in which an unkeyed update is spoilt.
+        text = json.dumps(user)
+        respelt = text.replace(user["id"], "urn:uuid:" + user["id"].upper().replace("-", ""))
+        return [text, json.dumps(text), f"[{text}]", text[:-2], respelt[:-2], f"id-{user['id']}-a {user['email']}"]
+
+    values = damaged({"id": uid(1), "email": "gone@mail.example"})
+    values += damaged({"id": uid(2), "email": "kept@mail.example"})
+    log = [*(message(offset, value) for offset, value in enumerate(values)), message(99, None, msg_key=uid(1).encode())]
+    retention.purge_closed_accounts(spark, Data.write(tmp_path / "in", topic_messages=log).path, str(tmp_path / "out"))
+    written = b"".join(row["msg_value"] or b"" for row in Data(tmp_path / "out").table("topic_messages"))
+    assert b"gone@" not in written and uid(1).encode() not in written and written.count(b"kept@") == 6
+
+
+def test_repartition_topic(spark, data, tmp_path):
+    found = rows(retention.repartition_topic(spark, data.path, str(tmp_path)))
+    expected = [
+        {
+            **row,
+            "account": row["valid_id"] or key_id(row),
+            "value_digest": None if row["msg_value"] is None else hashlib.sha256(row["msg_value"]).hexdigest(),
+        }
+        for row in data.messages
+    ]
+    assert_rows(found, expected, ignore=["new_partition", "new_offset"])
+    for partition, copies in plain.grouped(found, "new_partition").items():
+        copies.sort(key=lambda row: (row["msg_offset"], row["msg_partition"]))
+        assert partition in range(12) and [row["new_offset"] for row in copies] == list(range(len(copies)))
+    homes = {(row["account"], row["new_partition"]) for row in found if row["account"]}
+    assert len(homes) == len(dict(homes))
+    for spread in (list(dict(homes).values()), [row["new_partition"] for row in found if not row["account"]]):
+        assert len(spread) < 1200 or max(Counter(spread).values()) <= 1.5 * len(spread) / 12
+    assert_rows(FolderTopic(spark, str(tmp_path / "topic")).read().select("msg_key", "msg_value", "msg_ts"), expected)
+
+
+def test_consuming_the_repartitioned_topic_as_well_changes_no_user(spark, odd, tmp_path):
+    before = rows(ingesting.ingest_users(spark, odd.path, str(tmp_path / "users")))
+    retention.repartition_topic(spark, odd.path, str(tmp_path / "moved"))
+    table, topic = ParquetUserTable.private(spark, f"{tmp_path}/users"), FolderTopic(spark, f"{tmp_path}/moved/topic")
+    Consumer(table).run(topic.stream(), Run(str(tmp_path / "checkpoint"), Drain()))
+    assert table.versions.next_number() == 2
+    assert_rows(table.read_with_refs(), before)

@@ -9,8 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import DataFrameWriter, DataFrameWriterV2
 
+from rosterflow.operators.messages import assign_ids, parse_messages
 from rosterflow.schemas import MESSAGE_SCHEMA, USER_COLUMNS
 from rosterflow.sources.csv_files import read_csv, write_csv
+from rosterflow.sources.dead_letters import TopicWithDeadLetters
 from rosterflow.sources.http import Endpoint
 from rosterflow.sources.topics import FolderTopic, KafkaTopic
 from rosterflow.sources.user_tables import CassandraUserTable, ParquetUserTable, TableMismatch
@@ -18,7 +20,8 @@ from tests.support import plain
 from tests.support.data import assert_rows, frame, rows, uid
 
 KAFKA_SCHEMA = (
-    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int, "
+    "headers array<struct<key: string, value: binary>>"
 )
 
 
@@ -26,6 +29,29 @@ def users(spark, *emails):
     return frame(spark, [{"id": uid(n), "email": email} for n, email in enumerate(emails)], "stored_users")
 
 
+def from_message(spark, email, offset):
+    origin = ["0 AS generation", "0 AS msg_partition", f"{offset}L AS msg_offset", "false AS id_generated"]
+    return users(spark, email).selectExpr("*", *origin)
+
+
+def broker(records, topic_id="made-up-topic-id", partitions=3):
+    """A session whose Kafka source gives ``records``."""
+    session = MagicMock()
+    session.readStream.load.return_value = session.read.load.return_value = records
+    admin = session._jvm.org.apache.kafka.clients.admin.AdminClient.create()
+    description = admin.describeTopics().allTopicNames().get()["user_data"]
+    description.topicId().toString.return_value = topic_id
+    description.partitions.return_value = range(partitions)
+    return session
+
+
+def sent_to_kafka(topic, messages, label=None):
+    sent = []
+    with patch.object(DataFrameWriter, "save", lambda writer, **_: sent.extend(rows(writer._df))):
+        topic.append(messages, label)
+    return sent
+
+
 def emails(table):
     return [row["email"] for row in sorted(rows(table), key=lambda row: row["id"])]
 
@@ -45,23 +71,31 @@ def test_the_default_table_is_a_view_of_twelve_columns_that_follows_upserts(spar
     table.ensure()
     table.upsert(users(spark, None))
     assert emails(spark.table(view)) == emails(table.read()) == [None, "b"]
-    table.versions.compact()
+    table.compact()
     table.upsert(users(spark, "c"))
     assert emails(spark.table(view)) == emails(table.read()) == ["c", "b"]
+    spark.sql(f"DROP VIEW {view}")
+    spark.sql(f"DROP TABLE {view}_versions")
 
 
-def test_a_loaded_row_holds_until_a_later_message(spark, tmp_path):
-    def from_message(email, offset):
-        origin = ["0 AS msg_partition", f"{offset}L AS msg_offset", "false AS id_generated"]
-        return users(spark, email).selectExpr("*", *origin)
+def test_many_batches_leave_few_live_folders_and_the_view_reads_no_other(spark, tmp_path):
+    table = ParquetUserTable(spark, str(tmp_path), "merging", compact_after=2)
+    table.ensure()
+    for offset in range(10):
+        table.upsert(from_message(spark, f"version {offset}", offset))
+    read = {path.split("/")[-2] for path in spark.table("merging.created_users").inputFiles()}
+    assert read == set(table.versions.live_folders()) and len(read) == 3
+    assert emails(spark.table("merging.created_users")) == ["version 9"]
 
+
+def test_a_loaded_row_holds_until_a_later_message(spark, tmp_path):
     table = ParquetUserTable.private(spark, str(tmp_path))
     table.ensure()
-    table.upsert(from_message("sent", 5))
+    table.upsert(from_message(spark, "sent", 5))
     table.upsert(users(spark, "loaded"))
-    table.upsert(from_message("sent", 5))
+    table.upsert(from_message(spark, "sent", 5))
     assert emails(table.read()) == ["loaded"]
-    table.upsert(from_message("later", 6))
+    table.upsert(from_message(spark, "later", 6))
     assert emails(table.read()) == ["later"]
 
 
@@ -80,7 +114,7 @@ def test_a_folder_topic_never_repeats_a_position(spark, tmp_path):
     messages = spark.range(0, 20, 1, 3).selectExpr("id AS sequence", "binary(string(id)) AS msg_value")
     for batch in (messages.drop("sequence"), messages, messages.drop("sequence")):
         topic.append(batch)
-    assert topic.read().dtypes == frame(spark, [], MESSAGE_SCHEMA).dtypes
+    assert topic.read().drop("origin").dtypes == frame(spark, [], MESSAGE_SCHEMA).dtypes
     assert topic.read().select("msg_partition", "msg_offset").distinct().count() == 60
 
 
@@ -92,25 +126,49 @@ def test_a_folder_topic_takes_each_sequence_number_once(spark, tmp_path):
 
 
 def test_kafka_is_read_from_the_earliest_offset_into_message_columns(spark):
-    session = MagicMock()
-    session.readStream.load.return_value = session.read.load.return_value = frame(spark, [], KAFKA_SCHEMA)
+    session = broker(frame(spark, [], KAFKA_SCHEMA))
     topic = KafkaTopic(session, "broker.example:9092", max_offsets_per_batch=500)
-    assert topic.stream().dtypes == topic.read().dtypes == frame(spark, [], MESSAGE_SCHEMA).dtypes
+    assert topic.stream().dtypes == topic.read().dtypes
+    assert topic.read().drop("origin").dtypes == frame(spark, [], MESSAGE_SCHEMA).dtypes
     assert session.readStream.load.call_args.kwargs == {
         "format": "kafka",
         "kafka.bootstrap.servers": "broker.example:9092",
         "subscribe": "user_data",
         "startingOffsets": "earliest",
         "maxRecordsPerPartition": "500000",
+        "includeHeaders": "true",
         "maxOffsetsPerTrigger": "500",
     }
+    topic.read(skip_before={1: 70})
+    assert session.read.load.call_args.kwargs["startingOffsets"] == '{"user_data": {"0": -2, "1": 70, "2": -2}}'
+
+
+def test_a_batch_that_reaches_kafka_twice_makes_its_users_once(spark):
+    def ids(records, topic_id):
+        stored = [{**record, "topic": "user_data", "partition": 0, "offset": at} for at, record in enumerate(records)]
+        messages = KafkaTopic(broker(frame(spark, stored, KAFKA_SCHEMA), topic_id), "broker.example:9092").read()
+        return [row["id"] for row in rows(assign_ids(parse_messages(messages)))]
+
+    topic, messages = KafkaTopic(spark, "broker.example:9092"), spark.sql("SELECT 1 AS sequence, X'7B7D' AS msg_value")
+    records = [*(sent_to_kafka(topic, messages, label)[0] for label in ("a-0", "a-0", "b-0")), {"value": b"{}"}]
+    first, replayed, of_another_producer, foreign = ids(records, "old")
+    assert first == replayed and len({first, of_another_producer, foreign, ids(records, "recreated")[3]}) == 4
+
+
+def test_a_message_that_kafka_would_refuse_is_set_aside_whole(spark, tmp_path):
+    topic = TopicWithDeadLetters(spark, KafkaTopic(spark, "broker.example:9092"), str(tmp_path))
+    messages = spark.range(2).selectExpr("id AS sequence", "binary(repeat('x', 1000000 + int(id))) AS msg_value")
+    for label in ("a-0", "a-0", None):
+        assert [len(record["value"]) for record in sent_to_kafka(topic, messages, label)] == [1_000_000]
+    letter = {"request_id": 1, "reason": "too_large", "msg_key": None, "msg_value": b"x" * 1_000_001}
+    assert rows(topic.dead_letters.read()) == [letter]
 
 
 def test_kafka_is_written_with_full_acknowledgement_and_in_order(spark):
     with patch.object(DataFrameWriter, "save", autospec=True) as save:
         KafkaTopic(spark, "broker.example:9092").append(spark.sql("SELECT 1 AS sequence, X'7B7D' AS msg_value"))
     (writer,), options = save.call_args
-    assert rows(writer._df) == [{"key": None, "value": b"{}"}]
+    assert rows(writer._df.drop("headers")) == [{"key": None, "value": b"{}"}]
     wanted = {
         "topic": "user_data",
         "kafka.acks": "all",
@@ -120,22 +178,40 @@ def test_kafka_is_written_with_full_acknowledgement_and_in_order(spark):
     assert wanted.items() <= options.items()
 
 
-def test_cassandra_gets_a_table_keyed_by_id_and_whole_rows(spark):
+def test_cassandra_gets_a_table_with_a_uuid_key(spark):
     session = MagicMock()
+    session.conf.getAll = {"spark.sql.catalog.db.spark.cassandra.connection.host": "cassandra.example"}
     session.table.return_value = users(spark).select(*sorted(USER_COLUMNS))
     table = CassandraUserTable(session, "db")
     table.ensure()
-    namespace, definition = (call.args[0] for call in session.sql.call_args_list)
-    assert namespace.startswith("CREATE NAMESPACE IF NOT EXISTS `db`.`spark_streams`")
-    assert definition.startswith("CREATE TABLE IF NOT EXISTS `db`.`spark_streams`.`created_users`")
-    assert definition.endswith("PARTITIONED BY (id)")
-    for statement in (namespace, definition):
-        spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
-
-    with patch.object(DataFrameWriterV2, "append", autospec=True) as append:
-        table.upsert(users(spark, None).selectExpr("7 AS msg_offset", "*"))
-    assert rows(append.call_args.args[0]._df) == [{"id": uid(0), **plain.NO_FIELDS}]
-    assert table.read().columns == list(USER_COLUMNS)
+    session.sparkContext.getConf().set.assert_called_with("spark.cassandra.connection.host", "cassandra.example")
+    database = session._jvm.com.datastax.spark.connector.cql.CassandraConnector.apply().openSession()
+    keyspace, definition, *_ = (call.args[0] for call in database.execute.call_args_list)
+    assert keyspace.startswith('CREATE KEYSPACE IF NOT EXISTS "spark_streams"')
+    fields = ", ".join(f"{name} TEXT" for name in plain.FIELDS)
+    assert definition == f'CREATE TABLE IF NOT EXISTS "spark_streams"."created_users" (id UUID PRIMARY KEY, {fields})'
+    assert database.close.called and table.read().columns == list(USER_COLUMNS)
+
+
+def test_cassandra_gets_whole_rows_and_none_that_was_overtaken(spark):
+    schemas = {
+        "created_users": "stored_users",
+        "created_users_places": "id string, generation int, msg_offset bigint, msg_partition int, revision int",
+        "created_users_logs": "log string, generation int",
+    }
+    database = {f"`db`.`spark_streams`.`{name}`": ([], schema) for name, schema in schemas.items()}
+
+    def write_to(written, name):
+        return MagicMock(append=lambda: database[name][0].extend(rows(written)))
+
+    table = CassandraUserTable(MagicMock(table=lambda name: frame(spark, *database[name]), range=spark.range), "db")
+    with patch.object(type(spark.range(0)), "writeTo", write_to):
+        for email, offset in (("first", 5), ("overtaken", 2), ("first", 5), (None, 6)):
+            table.upsert(from_message(spark, email, offset))
+        table.upsert(users(spark, "loaded"))
+        assert [table.admit(log)[log] for log in ("old", "new", "old")] == [0, 1, 0]
+    written = [{"id": uid(0), **plain.NO_FIELDS, "email": email} for email in ("first", None, "loaded")]
+    assert rows(table.read()) == written
 
 
 def test_live_http_makes_one_plain_get_with_a_timeout():

@@ -15,6 +15,8 @@ from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from rosterflow.operators.joins import look_up
+from rosterflow.plans import streams
 from rosterflow.schemas import TABLE_SCHEMAS
 from rosterflow.sources.batches import BatchTable
 from rosterflow.sources.http import ANSWER_SCHEMA, Endpoint
@@ -30,7 +32,7 @@ from rosterflow.streaming.producer import Producer, polling_requests
 from rosterflow.streaming.quarantine import Quarantine, default_rules
 from rosterflow.streaming.receipts import ConfirmedSends
 from rosterflow.streaming.replay import log_in_halves
-from rosterflow.streaming.run import Drain, Run, Timed
+from rosterflow.streaming.run import LARGE_STATE, Drain, Run, Timed
 from rosterflow.streaming.service import run_service
 from rosterflow.streaming.sessions import EditSessions
 from rosterflow.streaming.signups import DistinctSignups, ReturningSignups
@@ -182,6 +184,47 @@ def test_committed_batches_are_not_read_again_and_empty_ones_write_nothing(inbox
     assert table.versions.next_number() == 2
 
 
+@pytest.mark.parametrize("rules", [None, default_rules])
+def test_the_consumer_reads_each_message_once(spark, odd, inbox, table, tmp_path, rules):
+    reports = []
+
+    class Reporting(Drain):
+        def wait(self, query):
+            super().wait(query)
+            reports.extend(query.recentProgress)
+
+    inbox.add(odd.signups)
+    quarantine = rules and Quarantine(spark, str(tmp_path / "rejects"), rules())
+    Consumer(table, quarantine).run(inbox.stream, Run(str(tmp_path / "checkpoint"), Reporting()))
+    assert sum(report.numInputRows for report in reports) == len(odd.signups)
+
+
+def test_an_empty_batch_leaves_no_audit_row_and_no_folder(spark, inbox, table, tmp_path):
+    inbox.add([])
+    rejects, audit = Quarantine(spark, f"{tmp_path}/rejects", default_rules()), Audit(spark, f"{tmp_path}/audit")
+    Consumer(table, rejects, audit).run(inbox.stream, Run(str(tmp_path / "checkpoint"), Drain()))
+    assert audit.read().isEmpty() and not [*tmp_path.glob("out/**/*.parquet"), *tmp_path.glob("rejects/*")]
+
+
+def test_random_ids_survive_a_replay_and_are_not_given_again(inbox, table, tmp_path):
+    inbox.add([message(0, "{}"), message(1, "{}")])
+    offered = []
+    with patch.object(table, "upsert", side_effect=lambda users, _: offered.append({u["id"] for u in rows(users)})):
+        for kind, checkpoint in ((CrashingRun, "one"), (Run, "one"), (Run, "other")):
+            Consumer(table, random_ids=True).run(inbox.stream, kind(str(tmp_path / checkpoint), Drain()))
+    assert len(offered[0]) == 2 and offered[0] == offered[1] and not offered[0] & offered[2]
+
+
+@pytest.mark.parametrize(
+    ("job", "plain_version"),
+    [(streams.stream_late_messages, expected.late_messages), (streams.stream_email_changes, expected.email_changes)],
+)
+def test_ordered_streams_take_an_unordered_log_in_several_batches(spark, odd, tmp_path, job, plain_version):
+    for _ in range(2):
+        assert_rows(job(spark, odd.path, str(tmp_path), batch_messages=len(odd.messages) // 3 + 1), plain_version(odd))
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == 3
+
+
 def test_a_backlog_is_read_in_batches_of_bounded_size(spark, odd, tmp_path):
     sizes = []
     with patch("rosterflow.sources.tables._BATCH_BYTES_PER_TASK", 1):
@@ -295,11 +338,31 @@ def test_distinct_signups(spark, odd, inbox, out, tmp_path):
 
 
 def test_returning_signups(spark, odd, inbox, out, tmp_path):
-    job, users = ReturningSignups(spark, out), read_table(spark, odd.path, "stored_users")
+    job, users = ReturningSignups(spark, out, users_per_folder=20), read_table(spark, odd.path, "stored_users")
     run_roughly(lambda messages, run: job.run(messages, users, run), tmp_path, {inbox: thirds(odd.messages)})
     assert_rows(job.read(), expected.returning_signups(odd))
 
 
+def test_a_small_batch_reads_only_the_known_emails_that_it_needs(spark, odd, inbox, out, tmp_path):
+    inbox.add([message(0, {"email": "c150@chain.example"})])
+    job, users = ReturningSignups(spark, out, users_per_folder=20), read_table(spark, odd.path, "stored_users")
+    with patch("rosterflow.streaming.signups.look_up", wraps=look_up) as asked:
+        job.run(inbox.stream, users, Run(str(tmp_path / "checkpoint"), Drain()))
+    assert asked.call_args.args[1].select(F.input_file_name()).distinct().count() == 1
+    assert [row["stored_accounts"] for row in rows(job.read())] == [2]
+
+
+def test_settings_are_held_only_while_a_stream_starts(spark, inbox, tmp_path):
+    seen, setting = [], next(iter(LARGE_STATE))
+
+    def note(batch_rows, _):
+        seen.extend(session.conf.get(setting, None) for session in (spark, batch_rows.sparkSession))
+
+    inbox.add([message(0, "{}")])
+    Run(str(tmp_path / "checkpoint"), Drain()).batches(inbox.stream, note, settings=LARGE_STATE)
+    assert seen == [None, LARGE_STATE[setting]]
+
+
 def test_edit_sessions(spark, odd, inbox, out, tmp_path):
     job = EditSessions(spark, out)
     run_roughly(job.run, tmp_path, {inbox: thirds(odd.messages)})
