@@ -145,17 +145,22 @@ def _explode_blocks(
                 doc_ids, exploded, size = [], [], 0
     if doc_ids:
         yield from _block_parcels(name.digest(), doc_ids, exploded, buckets)
-    # The worker lives on beside those of the later steps, and would keep its peak memory.
-    exploded.clear()
-    pa.default_memory_pool().release_unused()
 
 
 def _block_parcels(
     block: bytes, doc_ids: list[int | None], exploded: list[pa.Array], buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    words, positions = _by_frequency(pa.concat_arrays(exploded))
+    """The parcels of a block. ``exploded``, the words of each document, is used up."""
+    words_per_doc = list(map(len, exploded))
+    encoded = pa.chunked_array(exploded).dictionary_encode().chunks or [exploded[0].dictionary_encode()]
+    words, positions = encoded[-1].dictionary, np.concatenate([part.indices for part in encoded])
+    # The worker lives on beside those of the later steps, and would keep its peak memory.
+    del encoded, exploded[:]
+    pa.default_memory_pool().release_unused()
+
+    words, positions = _by_frequency(words, positions)
     bucket_of = np.array([xxhash.xxh3_64_intdigest(word) % buckets for word in _byte_strings(words)], np.int64)
-    layout = [_squeeze(np.asarray(part)) for part in (list(map(len, exploded)), positions, bucket_of)]
+    layout = [_squeeze(np.asarray(part)) for part in (words_per_doc, positions, bucket_of)]
     yield _parcel(block, _POSITIONS, layout, doc_ids)
 
     words = words.take(np.argsort(bucket_of, kind="stable"))
@@ -165,12 +170,10 @@ def _block_parcels(
         yield _parcel(block, bucket, [_squeeze(np.diff(offsets)), zstandard.compress(data.tobytes())])
 
 
-def _by_frequency(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The distinct words, most frequent first, and the number of the word at each position."""
-    encoded = words.dictionary_encode()
-    positions = encoded.indices.to_numpy()
+def _by_frequency(words: pa.Array, positions: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Give the frequent words the small numbers, which compress best."""
     order = np.argsort(-np.bincount(positions), kind="stable")
-    return encoded.dictionary.take(order), np.argsort(order).astype(TOKEN_ID)[positions]
+    return words.take(order), np.argsort(order).astype(TOKEN_ID)[positions]
 
 
 def _encode_bucket(shipped: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
