@@ -206,13 +206,12 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .drop("hashes")
     )
     # Near copies most likely share their least or greatest shingle hash. So may texts with a common line.
-    whole, least, greatest = (
-        F.dense_rank().over(Window.partitionBy("label", signature).orderBy("doc_id"))
-        for signature in ("whole", "least", "greatest")
-    )
-    judged = sample.select("doc_id", "label", ((whole > 1) | (least > 2) | (greatest > 2)).alias("is_copy"))
-    copies = materialize(judged.where("is_copy").distinct())
-    return sample.join(F.broadcast(copies), ["doc_id", "label"], "anti").select("label", "weight", "text")
+    kept = sample.drop("text")
+    for signature, holders in {"whole": 1, "least": 2, "greatest": 2}.items():
+        place = F.dense_rank().over(Window.partitionBy("label", signature).orderBy("doc_id"))
+        kept = kept.withColumn("place", place).where(F.col("place") <= holders)
+    kept = materialize(kept.select("doc_id", "label"))
+    return sample.join(F.broadcast(kept), ["doc_id", "label"], "semi").select("label", "weight", "text")
 
 
 def _fit_lexicon(examples: DataFrame, max_keys: int) -> _Lexicon:
