@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.arrays import offsets_of
-from rosterflow.llm.learning import fit_sigmoid, sample_per_label, sigmoid
+from rosterflow.llm.learning import fit_sigmoid, sample_per_label
 from rosterflow.llm.tasks import batch_function, ship, text_of
 from rosterflow.storage import materialize
 

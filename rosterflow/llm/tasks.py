@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rosterflow.llm.arrays import slices_by_bytes
 
 BATCH_BYTES = 4 * 2**20
+MAX_MODEL_BYTES = 512 * 2**20
 
 
 def text_of(column: Column | str) -> Column:
@@ -27,8 +28,11 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def ship(model: object) -> Broadcast:
-    """Broadcast a model of bounded size together with its code. A Python worker keeps it between tasks."""
-    return SparkSession.active().sparkContext.broadcast(_WithCode(model))
+    """Broadcast a model together with its code, if it is small enough. A Python worker keeps it between tasks."""
+    pickled = cloudpickle.dumps(model)
+    if len(pickled) > MAX_MODEL_BYTES:
+        raise ValueError(f"A model of {len(pickled)} bytes is too large to send to every task.")
+    return SparkSession.active().sparkContext.broadcast(_Pickled(pickled))
 
 
 def batch_function(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
@@ -40,11 +44,11 @@ def batch_function(function: Callable[[pa.Array], pa.Array], returns: str) -> Ca
     return F.arrow_udf(over_batches, returns)
 
 
-class _WithCode:
-    """Unpickles as the object that it wraps. A plain broadcast would need the library on the executors."""
+class _Pickled:
+    """Unpickles as what it holds. Spark's own pickling of a broadcast would need the library on the executors."""
 
-    def __init__(self, model: object) -> None:
-        self.model = model
+    def __init__(self, pickled: bytes) -> None:
+        self.pickled = pickled
 
     def __reduce__(self) -> tuple:
-        return pickle.loads, (cloudpickle.dumps(self.model),)
+        return pickle.loads, (self.pickled,)
