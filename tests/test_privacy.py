@@ -54,7 +54,7 @@ def test_locate_personal_data(spark, data):
     for email, (accounts, found) in concerned(data).items():
         counts = Counter(source for source, _ in found)
         expected.append({"email_key": email, "accounts": len(accounts)} | {n: counts[s] for n, s in SOURCES.items()})
-    assert_rows(privacy.locate_personal_data(spark, data.path), expected)
+    assert_rows(result_of(privacy.locate_personal_data, spark, data), expected)
 
 
 def test_the_records_of_given_emails_are_listed(spark, odd, tmp_path, capsys):

@@ -7,7 +7,7 @@ import pytest
 import requests
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import DataFrameWriter, DataFrameWriterV2
+from pyspark.sql import DataFrameWriter
 
 from rosterflow.operators.messages import assign_ids, parse_messages
 from rosterflow.schemas import MESSAGE_SCHEMA, USER_COLUMNS
