@@ -107,7 +107,8 @@ def api_to_user_table(spark: SparkSession, data_dir: str, output: str | None = N
     profiles from different requests stay separate users.
     """
     output = output or fresh_path(spark, "api-to-users")
-    topic = FolderTopic(spark, f"{output}/topic")
+    # The offsets of this topic are request ids, so even if it is made anew they stand for the same users.
+    topic = FolderTopic(spark, f"{output}/topic", identity="requests")
     table = ParquetUserTable.private(spark, output)
     publish_responses(read_table(spark, data_dir, "api_responses"), topic)
     Consumer(table).run(topic.stream(), Run(f"{output}/checkpoint", Drain()))

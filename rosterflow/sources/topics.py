@@ -122,16 +122,22 @@ class FolderTopic:
     that the topic has already are left out. Messages without one are numbered in partition 1, after
     those already there. Partitions are only labels here and do not limit parallelism.
 
-    A topic that starts empty draws an identity and keeps it in its folder. A log that was stored by
-    other means has none.
+    A topic that starts empty draws an ``identity``, unless it is given one, and keeps it in its folder.
+    A log that was stored by other means has none.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, name: str = USER_TOPIC, max_files_per_batch: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        name: str = USER_TOPIC,
+        max_files_per_batch: int | None = None,
+        identity: str | None = None,
     ):
         self.name = name
         self.max_files_per_batch = max_files_per_batch
         self._log = BatchTable(spark, path, _TOPIC_SCHEMA)
+        self._first_identity = identity
 
     def append(self, messages: DataFrame, label: str | None = None) -> None:
         if "sequence" in messages.columns:
@@ -163,7 +169,7 @@ class FolderTopic:
         has_messages = is_file(spark, path) or next(names_descending(spark, path, "[!_.]*"), None)
         if has_messages and not exists(spark, f"{path}/{_IDENTITY_FILE}"):
             return ""
-        return read_or_create_text(spark, path, _IDENTITY_FILE, uuid.uuid4().hex)
+        return read_or_create_text(spark, path, _IDENTITY_FILE, self._first_identity or uuid.uuid4().hex)
 
 
 def open_topic(spark: SparkSession, address: str, name: str = USER_TOPIC, max_per_batch: int | None = None) -> Topic:
