@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, by the operators of ``rosterflow.llm``.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but
-the last return the documents that they keep, with their columns unchanged.
+the last return the documents that they keep, with their columns unchanged. Unless the session's owner has
+chosen a size for Arrow batches, the stages set it to 8 MB and leave it so.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,27 +13,33 @@ from rosterflow.llm.simhash import drop_near_duplicates
 from rosterflow.llm.toxicity import drop_toxic
 from rosterflow.storage import fresh_path, save
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not more likely than not in one learnt language.
 
     The languages are learnt from ``docs``. If none of them has a ``lang``, every text with a letter stays.
     """
+    _prefer_small_batches(spark)
     return keep_identified(docs, queries.language_model(docs))
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic texts, as learnt from the folder's ``labels``. Null and empty texts stay."""
+    _prefer_small_batches(spark)
     return drop_toxic(docs, queries.toxicity_model(docs, sf_dir), queries.TOXIC_FROM)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the least id, of each group of repeated rows, copies and near copies."""
+    _prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of a document, with its token ``ids``, a place in a sequence. A null text is empty."""
+    _prefer_small_batches(spark)
     return queries.packed_pieces(docs, keep_ids=True)
 
 
@@ -51,3 +58,9 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = save(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    # A task holds several copies of a batch outside the heap. Spark reads the setting only when a query runs.
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
