@@ -12,12 +12,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.arrays import offsets_of
 from rosterflow.llm.learning import fit_sigmoid, sample_per_label
-from rosterflow.llm.tasks import batch_function, ship, text_of
+from rosterflow.llm.tasks import batch_function, releasing_memory, ship, text_of
 from rosterflow.storage import materialize
 
 UNDETERMINED = "und"
@@ -133,7 +134,7 @@ def _ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each whole text, and a few of its words as a second example, since short texts are the hard cases."""
-    for batch in batches:
+    for batch in releasing_memory(batches):
         examples = []
         for lang, text in zip(batch["label"].to_pylist(), batch["text"].to_pylist()):
             words, draw = text.split() or [""], zlib.crc32(text.encode())
@@ -147,7 +148,8 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _vectors(examples: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
-    stored = zip(examples["features"].to_pylist(), examples["values"].to_pylist())
+    """Views of the stored features and values; nothing is copied."""
+    stored = zip(*((value.as_buffer() for value in examples[name]) for name in ("features", "values")))
     return [(np.frombuffer(features, np.uint16), np.frombuffer(values, np.float32)) for features, values in stored]
 
 
@@ -197,8 +199,9 @@ def _train_contests(examples: DataFrame, contests: list[tuple[list[str], list[st
 
 def _train(examples: pa.Table) -> pa.Table:
     """Train on all examples; a first machine, tried on a quarter that it has not seen, gives the scale."""
-    examples = examples.sort_by([("draw", "ascending"), ("features", "ascending"), ("is_first", "ascending")])
-    vectors, is_first = _vectors(examples), examples["is_first"].to_numpy()
+    order = pc.sort_indices(examples, [(name, "ascending") for name in ("draw", "features", "is_first")]).to_numpy()
+    stored = _vectors(examples)
+    vectors, is_first = [stored[row] for row in order], examples["is_first"].to_numpy()[order]
     seen = len(vectors) - len(vectors) // 4
     trial = _fit_machine(vectors[:seen], is_first[:seen])
     margins = np.array([trial[features] @ values for features, values in vectors[seen:]])

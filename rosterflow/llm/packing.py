@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterflow.llm.arrays import TOKEN_ID
+from rosterflow.llm.tasks import releasing_memory
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,7 @@ def _pieces(docs: DataFrame, longest: int) -> DataFrame:
 
 def _place_group(packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bins = _OpenSequences(packing)
-    for batch in batches:
+    for batch in releasing_memory(batches):
         numbers, offsets = np.array([bins.place(length) for length in batch["length"].to_pylist()], np.int64).T
         sequence_ids = batch["group"].to_numpy().astype(np.int64) << 32 | numbers
         pieces = batch.drop_columns(["group"]).append_column("sequence_id", pa.array(sequence_ids))

@@ -2,7 +2,7 @@
 
 import os
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -35,15 +35,28 @@ def ship(model: object) -> Broadcast:
     return SparkSession.active().sparkContext.broadcast(_Pickled(pickled))
 
 
-def batch_function(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
+def batch_function(
+    function: Callable[[pa.Array], pa.Array], returns: str, batch_bytes: int = BATCH_BYTES
+) -> Callable[[Column], Column]:
     """A column function that calls ``function`` on Arrow batches of even and bounded byte size."""
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(function, slices_by_bytes(batches, BATCH_BYTES))
+        return map(function, slices_by_bytes(releasing_memory(batches), batch_bytes))
 
     return F.arrow_udf(over_batches, returns)
 
 
+def releasing_memory(batches: Iterable) -> Iterator:
+    """The same batches, with freed memory given back to the system after each.
+
+    Workers outlive their tasks, and would otherwise hold on to the peaks of Arrow and of numpy together.
+    """
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 class _Pickled:
     """Unpickles as what it holds. Spark's own pickling of a broadcast would need the library on the executors."""
 

@@ -25,7 +25,7 @@ from rosterflow.llm.arrays import balanced_runs, cut_bytes, flat_bytes
 from rosterflow.llm.learning import fit_sigmoid, sample_per_label, sigmoid
 from rosterflow.llm.minhash import shingle_hashes
 from rosterflow.llm.segments import ExtremeValues, Segment, maximal_segments
-from rosterflow.llm.tasks import BATCH_BYTES, batch_function, ship, text_of
+from rosterflow.llm.tasks import batch_function, releasing_memory, ship, text_of
 from rosterflow.storage import materialize
 
 # A word is also counted under its first letters, so that a form not yet seen scores like its relatives.
@@ -40,6 +40,9 @@ _BURST_WORDS = 50
 # Weaker segments are mostly words that met two toxic documents by chance.
 _LEAST_SEGMENT_SCORE = 1.5
 
+# Texts take some thirty times their size while they are cut into words.
+_BATCH_BYTES = 2 * 2**20
+
 _SCANNED = "label boolean, weight double, words long, scores array<double>"
 _PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()})
 _ASSESSMENT = "score double, passages array<struct<start: long, end: long, log_odds: double, p_value: double>>"
@@ -137,7 +140,8 @@ class ToxicityModel:
         and the lowest score. Equal texts get equal results.
         """
         shipped = ship(self)
-        return batch_function(lambda texts: shipped.value.assess_texts(texts, max_p_value), _ASSESSMENT)(text_of(text))
+        assess = batch_function(lambda texts: shipped.value.assess_texts(texts, max_p_value), _ASSESSMENT, _BATCH_BYTES)
+        return assess(text_of(text))
 
     def assess_texts(self, texts: pa.Array, max_p_value: float = 0.05) -> pa.Array:
         words, evidence, passages = _Words.of(texts), np.zeros(len(texts)), []
@@ -237,10 +241,10 @@ def _stem_counts(words: DataFrame) -> DataFrame:
 
 def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.RecordBatch, _Words]]:
     """The examples in slices of bounded size that have one label each."""
-    for batch in batches:
+    for batch in releasing_memory(batches):
         for label in (False, True):
             rows = batch.filter(pc.equal(batch["label"], label))
-            for first, stop in balanced_runs(flat_bytes(rows["text"])[1], BATCH_BYTES):
+            for first, stop in balanced_runs(flat_bytes(rows["text"])[1], _BATCH_BYTES):
                 yield label, rows[first:stop], _Words.of(rows["text"][first:stop])
 
 
