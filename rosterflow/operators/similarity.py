@@ -102,7 +102,7 @@ def _bucket_entries(spellings: DataFrame, crowded: int) -> DataFrame:
 
     Many texts can share a segment, such as a first name. What remains of two similar texts without
     the shared segment is still within two edits, so a crowded bucket is split again by the same
-    rule. Whatever is still crowded after the last split is compared in full.
+    rule. Whatever is still crowded after the last split is compared in full, slice by slice.
     """
     roles = ["(false, 0)", *(f"(true, {extra})" for extra in range(_SEGMENTS))]
     pending = spellings.selectExpr("*", f"inline(array({', '.join(roles)})) AS (probe, extra)").selectExpr(
@@ -118,10 +118,22 @@ def _bucket_entries(spellings: DataFrame, crowded: int) -> DataFrame:
             .where(F.col("count") > crowded)
         )
         if full.isEmpty():
-            break
+            return settled.unionByName(pending)
         settled = settled.unionByName(pending.join(full, "bucket", "left_anti"))
         pending = pending.join(full, "bucket", "left_semi").distinct()
-    return settled.unionByName(pending)
+    return settled.unionByName(_slice_buckets(pending, full, crowded))
+
+
+def _slice_buckets(entries: DataFrame, sizes: DataFrame, crowded: int) -> DataFrame:
+    """Deal the indexed texts of each bucket into new buckets of about ``crowded``. A probe visits them all."""
+    slices = F.ceil(F.col("count") / max(crowded, 1))
+    every, own = F.sequence(F.lit(0), slices - 1), F.array(F.pmod(F.xxhash64("text"), slices))
+    return (
+        entries.join(sizes, "bucket")
+        .withColumn("slice", F.explode(F.when(F.col("probe"), every).otherwise(own)))
+        .withColumn("bucket", F.xxhash64("bucket", "slice"))
+        .drop("count", "slice")
+    )
 
 
 def _split_buckets(entries: DataFrame) -> DataFrame:
