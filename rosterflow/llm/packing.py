@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from rosterflow.llm.arrays import TOKEN_ID
 from rosterflow.llm.tasks import releasing_memory
+from rosterflow.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,8 @@ def pack(
 
     Only a document that fits no empty sequence is cut, into full pieces after a shorter first one. Pieces
     are dealt by hash into groups, one per ``group_documents`` documents, so every group has the same mix
-    of lengths. A task streams a group, longest piece first, and holds only the room of its open sequences.
+    of lengths. A task streams its groups in turn, longest piece first, and holds only the room of the open
+    sequences of one. The session's shuffle partitions bound the number of tasks and do not change the result.
 
     A document with null or no ids has no piece. A null ``doc_id`` is carried along, and repeated rows are
     each packed. Of equally good sequences the oldest is chosen. Other columns are ignored.
@@ -77,9 +79,9 @@ def pack(
     placed = StructType(pieces.schema.fields + StructType.fromDDL("sequence_id long, offset long").fields)
     return (
         pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups)).cast("int"))
-        .repartitionById(groups, "group")
-        .sortWithinPartitions(F.desc("length"), *pieces.columns)
-        .mapInArrow(partial(_place_group, packing), placed)
+        .repartitionById(min(groups, shuffle_partitions(docs.sparkSession)), "group")
+        .sortWithinPartitions("group", F.desc("length"), *pieces.columns)
+        .mapInArrow(partial(_place_groups, packing), placed)
     )
 
 
@@ -110,10 +112,15 @@ def _pieces(docs: DataFrame, longest: int) -> DataFrame:
     )
 
 
-def _place_group(packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bins = _OpenSequences(packing)
+def _place_groups(packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    current = None
     for batch in releasing_memory(batches):
-        numbers, offsets = np.array([bins.place(length) for length in batch["length"].to_pylist()], np.int64).T
+        places = []
+        for group, length in zip(batch["group"].to_pylist(), batch["length"].to_pylist()):
+            if group != current:
+                current, bins = group, _OpenSequences(packing)
+            places.append(bins.place(length))
+        numbers, offsets = np.array(places, np.int64).T
         sequence_ids = batch["group"].to_numpy().astype(np.int64) << 32 | numbers
         pieces = batch.drop_columns(["group"]).append_column("sequence_id", pa.array(sequence_ids))
         yield pieces.append_column("offset", pa.array(offsets))
