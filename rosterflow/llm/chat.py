@@ -6,7 +6,7 @@ conversation shows what each turn adds. Rendering a turn with two different text
 
 from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, chain, groupby, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -42,11 +42,12 @@ class Rendering(NamedTuple):
 Template = Callable[[Sequence[Turn]], str]
 
 _SPAN = pa.struct({"role": pa.string(), **dict.fromkeys(Span._fields[1:], pa.int64()), "loss": pa.bool_()})
-_FORMATTED = pa.schema(
+SAMPLES = pa.schema(
     {
         "conv_id": pa.int64(),
         "first_turn": pa.int64(),
         "part": pa.int64(),
+        "is_whole": pa.bool_(),
         "formatted": pa.string(),
         "spans": pa.list_(_SPAN),
         "rewrites_history": pa.bool_(),
@@ -59,27 +60,30 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training samples.
 
-    Returns ``conv_id``, ``first_turn``, ``part``, ``formatted``, ``spans`` and ``rewrites_history``. A span
-    has the fields of :class:`Span` and ``loss``; the loss mask covers the texts of the spans that have it.
+    Returns ``conv_id``, ``first_turn``, ``part``, ``is_whole``, ``formatted``, ``spans`` and ``rewrites_history``.
+    A span has the fields of :class:`Span` and ``loss``; the loss mask covers the texts of the spans that have it.
 
     A conversation gives one row for each ``max_turns`` turn numbers, and a further ``part`` wherever more
     than ``max_turns`` rows share these. So no task holds or renders a conversation of unbounded length, and
-    no turn is lost. Its rows are in order by ``first_turn``, nulls last, and ``part``.
+    no turn is lost. Its rows are in order by ``first_turn``, nulls last, and ``part``. ``is_whole`` marks a
+    row that is the only one of its conversation.
 
     A null role or text is empty. Turns are ordered by number, nulls last, and then by role and text. A
     repeated row is a repeated turn. Rows without ``conv_id`` are one conversation. Other columns are ignored.
     """
+    turns = turns.select(
+        F.col("conv_id").cast("long"),
+        F.col("turn").cast("long"),
+        text_of("role").alias("role"),
+        text_of("text").alias("text"),
+    ).withColumn("stretch", F.expr(f"coalesce(turn DIV {max_turns:d}, {2**63 - 1}L)"))
+    # A row without a role heads each stretch that is the only one of its conversation. It is found without texts.
+    extents = turns.groupBy("conv_id").agg(F.min("stretch").alias("stretch"), F.max("stretch").alias("last"))
     return (
-        turns.select(
-            F.col("conv_id").cast("long"),
-            F.col("turn").cast("long"),
-            text_of("role").alias("role"),
-            text_of("text").alias("text"),
-        )
-        .withColumn("stretch", F.expr(f"turn DIV {max_turns:d}"))
+        turns.unionByName(extents.where("stretch = last").drop("last"), allowMissingColumns=True)
         .repartition(shuffle_partitions(turns.sparkSession), "conv_id", "stretch")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
-        .mapInArrow(partial(_format_sorted, template, frozenset(loss_roles), max_turns), from_arrow_schema(_FORMATTED))
+        .sortWithinPartitions("conv_id", "stretch", F.isnotnull("role"), F.asc_nulls_last("turn"), "role", "text")
+        .mapInArrow(partial(_format_sorted, template, frozenset(loss_roles), max_turns), from_arrow_schema(SAMPLES))
     )
 
 
@@ -134,16 +138,25 @@ def _shared_length(texts: list[str]) -> int:
 def _format_sorted(
     template: Template, loss_roles: frozenset[str], max_turns: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
     samples, size = [], 0
+    for place, turns in _parts((row for batch in batches for row in batch.to_pylist()), max_turns):
+        rendering = render(template, turns)
+        spans = [{**span._asdict(), "loss": span.role in loss_roles} for span in rendering.spans]
+        samples.append({**place, **rendering._asdict(), "spans": spans})
+        size += len(rendering.formatted) + 256 * len(spans)
+        if size >= BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(samples, SAMPLES)
+            samples, size = [], 0
+    yield pa.RecordBatch.from_pylist(samples, SAMPLES)
+
+
+def _parts(rows: Iterator[dict], max_turns: int) -> Iterator[tuple[dict, list[Turn]]]:
+    """Each sample's place in its conversation, and its turns."""
     for (conv_id, _), stretch in groupby(rows, lambda row: (row["conv_id"], row["stretch"])):
-        for part, some in enumerate(batched(stretch, max_turns)):
-            rendering = render(template, [Turn(row["role"], row["text"]) for row in some])
-            spans = [{**span._asdict(), "loss": span.role in loss_roles} for span in rendering.spans]
-            place = {"conv_id": conv_id, "first_turn": some[0]["turn"], "part": part}
-            samples.append({**place, **rendering._asdict(), "spans": spans})
-            size += len(rendering.formatted) + 256 * len(spans)
-            if size >= BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(samples, _FORMATTED)
-                samples, size = [], 0
-    yield pa.RecordBatch.from_pylist(samples, _FORMATTED)
+        first = next(stretch)
+        is_only = first["role"] is None
+        parts = batched(stretch if is_only else chain([first], stretch), max_turns)
+        for part, (some, following) in enumerate(pairwise(chain(parts, [None]))):
+            is_whole = is_only and part == 0 and following is None
+            place = {"conv_id": conv_id, "first_turn": some[0]["turn"], "part": part, "is_whole": is_whole}
+            yield place, [Turn(row["role"], row["text"]) for row in some]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rosterflow.llm.chat import Turn
+from rosterflow.llm.chat import SAMPLES, Turn
 
 _ESCAPES = {"\\": r"\\", "###": r"\h", "</turn>": r"\e"}
 _ROLE_ESCAPES = {**_ESCAPES, ":": r"\c"}
@@ -33,6 +33,7 @@ _DIGESTS = pa.schema(
         "rewrites_history": pa.bool_(),
     }
 )
+_SAMPLES_OR_DIGESTS = SAMPLES.append(pa.field("digest", pa.struct(_DIGESTS)))
 
 
 class MarkedTurns:
@@ -60,10 +61,12 @@ def conversation_digests(samples: DataFrame) -> DataFrame:
     """Read formatted samples back and digest each conversation, to compare it with its source.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the loss mask. SHA-256 cannot be split, so the samples
-    of one conversation stream through one task, which holds a batch of them at a time.
+    ``loss_sha256`` cover the unescaped text under the loss mask. A sample that holds a whole conversation is
+    digested where it is. SHA-256 cannot be split, so the samples of a longer one stream through one task,
+    which holds a batch of them at a time.
     """
-    ordered = samples.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("first_turn"), "part")
+    reduced = samples.mapInArrow(_digest_whole, from_arrow_schema(_SAMPLES_OR_DIGESTS))
+    ordered = reduced.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("first_turn"), "part")
     return ordered.mapInArrow(_digest_sorted, from_arrow_schema(_DIGESTS))
 
 
@@ -77,9 +80,19 @@ def _escape(text: str, escapes: dict[str, str]) -> str:
     return text
 
 
+def _digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [
+            {"conv_id": row["conv_id"], "digest": _digest(row["conv_id"], [row])} if row["is_whole"] else row
+            for row in batch.to_pylist()
+        ]
+        yield pa.RecordBatch.from_pylist(rows, _SAMPLES_OR_DIGESTS)
+
+
 def _digest_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    samples = (sample for batch in batches for sample in batch.to_pylist())
-    digests = (_digest(*conversation) for conversation in groupby(samples, lambda sample: sample["conv_id"]))
+    rows = (row for batch in batches for row in batch.to_pylist())
+    conversations = groupby(rows, lambda row: (row["conv_id"], row["digest"]))
+    digests = (digest or _digest(conv_id, samples) for (conv_id, digest), samples in conversations)
     return (pa.RecordBatch.from_pylist(list(some), _DIGESTS) for some in batched(digests, 10_000))
 
 

@@ -104,5 +104,19 @@ def test_an_endless_conversation_is_formatted_in_bounded_parts(spark):
     assert_rows(conversation_digests(samples), expected_digests(turns))
 
 
+def test_a_sample_is_whole_exactly_if_its_conversation_has_no_other(spark):
+    whole = {1: [0, 1], 2: [0, 1, 2, 3], 3: [8, 9], 4: [None, None], None: [0]}
+    split = {5: [3, 4], 6: [0, None], 7: [1] * 5, 8: [-9, 0]}
+    turns = [
+        {"conv_id": conv_id, "turn": turn, "role": "assistant", "text": str(turn)}
+        for conv_id, numbers in (whole | split).items()
+        for turn in numbers
+    ]
+    samples = format_conversations(frame(spark, turns, SCHEMA), MarkedTurns(), max_turns=4)
+    expected = [{"conv_id": conv_id, "is_whole": conv_id in whole} for conv_id in (*whole, *split, *split)]
+    assert_rows(samples.select("conv_id", "is_whole"), expected)
+    assert_rows(conversation_digests(samples), expected_digests(turns))
+
+
 def test_no_conversations(spark):
     assert not rows(conversation_digests(format_conversations(frame(spark, [], SCHEMA), MarkedTurns())))
