@@ -47,13 +47,7 @@ def near_duplicate_groups(
     Other columns are ignored.
     """
     prints = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    labels = connected_components(spanning_links(distinct.select("fingerprint"), max_distance))
-    linked = distinct.join(labels.toDF("fingerprint", "component"), "fingerprint")
-    least = shared_groups(linked, ["component"], member="fingerprint", rank="first_id").select("fingerprint", "least")
-    groups = distinct.join(least, "fingerprint", "left").selectExpr(
-        "fingerprint", "coalesce(least, first_id) AS component_id"
-    )
+    groups = _fingerprint_groups(prints, max_distance)
     return look_up(prints, groups, "fingerprint", "doc_id").select("doc_id", "fingerprint", "component_id")
 
 
@@ -63,14 +57,27 @@ def drop_near_duplicates(
     """Keep, with all its columns, the document with the least ``doc_id`` of each group of near duplicates.
 
     Rows that share an id are one document, and only the one with the least text stays. A row without an
-    id cannot be told from its copies: it takes no part and stays.
+    id cannot be told from its copies: it takes no part and stays. The documents are shuffled once, after
+    each task has dropped its own repeats of an id.
     """
     named = docs.where("doc_id IS NOT NULL")
-    groups = near_duplicate_groups(named, shingle_words, max_distance)
-    keepers = groups.where("doc_id = component_id").select("doc_id")
-    kept = named.select("doc_id", F.struct("*").alias("row")).join(keepers, "doc_id", "semi")
+    prints = named.select("doc_id", simhash("text", shingle_words).alias("fingerprint"))
+    keepers = _fingerprint_groups(prints, max_distance).selectExpr("component_id AS doc_id").distinct()
+    # An inner join, as Catalyst would move a semi join, and with it the shuffle, in front of the window.
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    return kept.withColumn("copy", copy).where("copy = 1").select("row.*").union(docs.where("doc_id IS NULL"))
+    once = named.select("doc_id", F.struct("*").alias("row")).withColumn("copy", copy).where("copy = 1")
+    return once.join(keepers, "doc_id").select("row.*").union(docs.where("doc_id IS NULL"))
+
+
+def _fingerprint_groups(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its ``component_id``."""
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    labels = connected_components(spanning_links(distinct.select("fingerprint"), max_distance))
+    linked = distinct.join(labels.toDF("fingerprint", "component"), "fingerprint")
+    least = shared_groups(linked, ["component"], member="fingerprint", rank="first_id").select("fingerprint", "least")
+    return distinct.join(least, "fingerprint", "left").selectExpr(
+        "fingerprint", "coalesce(least, first_id) AS component_id"
+    )
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:

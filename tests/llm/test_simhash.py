@@ -10,7 +10,7 @@ import xxhash
 from rosterflow.llm import queries
 from rosterflow.llm.hamming import allocate_thresholds, group_bits, spanning_links
 from rosterflow.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.llm.corpus import awkward_documents, documents, given, given_folder, prose
+from tests.llm.corpus import awkward_documents, documents, given, given_folder, plan_of, prose
 from tests.support import plain
 from tests.support.data import assert_rows, frame, rows
 
@@ -92,6 +92,15 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     assert_rows(kept.select("doc_id", "row"), [{"doc_id": doc_id, "row": "extra"} for doc_id in (3, 7, None, 11)])
 
 
+def test_a_flood_of_one_row_is_thinned_before_any_text_is_shuffled_or_joined(spark):
+    rng = random.Random(3)
+    docs = [{"doc_id": doc_id, "text": prose(rng, 30)} for doc_id in range(20)]
+    kept = drop_near_duplicates(documents(spark, docs + docs[:1] * 500))
+    first_steps = re.search(r"WindowGroupLimit[^\n]*Partial(.*?)Scan", plan_of(kept), re.DOTALL)[1]
+    assert "Join" not in first_steps and "hashpartitioning" not in first_steps
+    assert_rows(kept.select("doc_id", "text"), docs)
+
+
 def test_groups_of_the_corpus(spark):
     expected = [{**doc, "fingerprint": f"{doc['fingerprint']:016x}"} for doc in expected_groups(given("documents"))]
     assert len({doc["component_id"] for doc in expected}) < len({doc["fingerprint"] for doc in expected})
