@@ -116,7 +116,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live view of the topic up to date."""
-    view = _VIEWS[args.view](spark, args.output)
+    sizing = {"expected_accounts": args.expected_accounts} if args.expected_accounts else {}
+    view = _VIEWS[args.view](spark, args.output, **sizing)
     messages = _topic(spark, args).stream(in_log_order=isinstance(view, EmailChanges | LatenessRouter))
     view.run(messages, _run(args))
 
@@ -205,6 +206,8 @@ def _check(args: argparse.Namespace) -> None:
         raise ValueError("--max-value-bytes needs --dead-letters.")
     if args.command == "compact" and args.table.startswith(CASSANDRA_SCHEME):
         raise ValueError("Cassandra compacts its tables itself.")
+    if args.command == "watch" and args.expected_accounts and _VIEWS[args.view] not in (EmailChanges, EmailLookup):
+        raise ValueError("--expected-accounts is only for email-changes and email-lookup.")
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -303,6 +306,7 @@ def _parser() -> argparse.ArgumentParser:
     watch = command("watch", _watch, _topic_options, _stream_options, _drain_option)
     watch.add_argument("view", choices=_VIEWS)
     watch.add_argument("--output", required=True, help="folder for the view's tables")
+    watch.add_argument("--expected-accounts", type=int, help="sizes the state of an email view with a new checkpoint")
     command("live", _live, _producer_options, _topic_options, _table_options, _stream_options, _consumer_options)
     catch_up_command = command("catch-up", _catch_up, _topic_options, _table_options, _salt_option)
     catch_up_command.add_argument("--positions", required=True, help="folder for the saved positions")

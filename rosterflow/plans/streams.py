@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.schemas import POSITION
-from rosterflow.sources.tables import read_table, stream_messages, stream_table
+from rosterflow.sources.tables import read_messages, read_table, stream_messages, stream_table
 from rosterflow.storage import fresh_path
 from rosterflow.streaming.archive import TopicArchive
 from rosterflow.streaming.counts import ApiErrorRate, HourlySignups
@@ -113,7 +113,7 @@ def stream_email_changes(
     is copied under ``output`` and fed in order, about ``batch_messages`` at a time.
     """
     output = output or fresh_path(spark, "email-changes")
-    changes = EmailChanges(spark, output)
+    changes = EmailChanges(spark, output, expected_accounts=read_messages(spark, data_dir).count())
     replay = Replay.in_log_order(spark, data_dir, f"{output}/replay", batch_messages)
     changes.run(replay.stream(), Run(f"{output}/checkpoint", replay))
     return changes.read()
@@ -126,8 +126,9 @@ def email_lookup_table(spark: SparkSession, data_dir: str, output: str | None =
     normalised form. When an email is changed or erased, the same batch removes the old entry.
     """
     output = output or fresh_path(spark, "email-lookup")
-    lookup = EmailLookup(spark, output)
-    lookup.build(read_table(spark, data_dir, "stored_users"))
+    users = read_table(spark, data_dir, "stored_users")
+    lookup = EmailLookup(spark, output, expected_accounts=users.count() + read_messages(spark, data_dir).count())
+    lookup.build(users)
     lookup.run(stream_messages(spark, data_dir), _to_the_end(output))
     return lookup.read()
 

@@ -1,6 +1,8 @@
 """Following the email of each account through the stream.
 
-Both jobs keep each account's last email in Spark's state store, so a batch touches only its own accounts.
+Both jobs keep each account's last email in Spark's state store. A call into Python costs far more than the work
+on one account, so accounts are dealt by hash into buckets, and a batch makes one call per bucket that it touches.
+``expected_accounts`` sets the number of buckets when a checkpoint is new; it affects the speed, never the result.
 Every task first reduces its messages to the last of each account, so a busy one floods no state partition.
 """
 
@@ -9,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -19,11 +22,16 @@ from rosterflow.operators.rows import cached, compute, conform
 from rosterflow.operators.windows import with_previous
 from rosterflow.schemas import LOG_ORDER, POSITION
 from rosterflow.sources.batches import COMPACT_AFTER, BatchTable, KeyedTable
+from rosterflow.storage import read_or_create_text
 from rosterflow.streaming.run import LARGE_STATE, Batch, Run
 
 _EMAIL_SCHEMA = "email_key string, msg_partition int, msg_offset bigint"
 _STORED_USERS = "stored-users"
 
+_ACCOUNTS_PER_BUCKET = 2048
+_MIN_BUCKETS = 1024
+_BUCKET_SCHEMA = pa.schema({"id": pa.string(), **dict.fromkeys(LOG_ORDER, pa.int64()), "email": pa.string()})
+
 
 class EmailChanges:
     """One event whenever an account's normalised email differs from its previous one.
@@ -31,7 +39,8 @@ class EmailChanges:
     Messages without an email are skipped. Batches must follow log order.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, expected_accounts: int = 0):
+        self.expected_accounts = expected_accounts
         schema = (
             "msg_partition int, msg_offset bigint, id string, old_email string, new_email string, "
             "changed_at timestamp"
@@ -40,7 +49,8 @@ class EmailChanges:
 
     def run(self, messages: DataFrame, run: Run) -> None:
         updates = account_updates(messages, ["email"]).withColumn("email_key", normalise("email"))
-        emails = _with_remembered(updates.where("email_key IS NOT NULL").drop("email"))
+        buckets = _bucket_count(messages.sparkSession, run, self.expected_accounts)
+        emails = _with_remembered(updates.where("email_key IS NOT NULL").drop("email"), buckets)
         run.batches(emails, self._compare, settings=LARGE_STATE)
 
     def read(self) -> DataFrame:
@@ -61,7 +71,8 @@ class EmailLookup:
     Entries carry the position of their message, so messages may arrive in any order.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, expected_accounts: int = 0):
+        self.expected_accounts = expected_accounts
         schema = f"id string, {_EMAIL_SCHEMA}, username string, removed boolean"
         self._entries = KeyedTable(spark, f"{path}/entries", schema, ["email_key", "id"], LOG_ORDER, COMPACT_AFTER)
         self._stored = BatchTable(spark, f"{path}/stored", "id string, email_key string")
@@ -76,7 +87,8 @@ class EmailLookup:
         updates = account_updates(messages, ["email", "username"]).withColumn("email_key", normalise("email"))
         # The stored emails reach the state through the stream, once, as rows without a position.
         emails = updates.drop("email", "msg_ts").unionByName(self._stored.stream(), allowMissingColumns=True)
-        run.batches(_with_remembered(emails), self._update, settings=LARGE_STATE)
+        buckets = _bucket_count(messages.sparkSession, run, self.expected_accounts)
+        run.batches(_with_remembered(emails, buckets), self._update, settings=LARGE_STATE)
 
     def read(self) -> DataFrame:
         return self._entries.read().where("removed IS NOT TRUE").select("email_key", "id", "username")
@@ -103,7 +115,13 @@ class EmailLookup:
         _write_after_state(self._entries, entries, batch)
 
 
-def _with_remembered(emails: DataFrame) -> DataFrame:
+def _bucket_count(spark: SparkSession, run: Run, expected_accounts: int) -> int:
+    """A checkpoint keeps the count with which it started, as another would seek accounts in the wrong bucket."""
+    wanted = max(_MIN_BUCKETS, expected_accounts // _ACCOUNTS_PER_BUCKET)
+    return int(read_or_create_text(spark, run.checkpoint, "account-buckets", str(wanted)))
+
+
+def _with_remembered(emails: DataFrame, buckets: int) -> DataFrame:
     """Add to each batch, marked as ``remembered``, the last email that its accounts had before it."""
     # The email and its position pass through Python as one text, which keeps nulls and large offsets exact.
     ordered = emails.select(
@@ -111,28 +129,43 @@ def _with_remembered(emails: DataFrame) -> DataFrame:
         *(F.coalesce(name, F.lit(-(2**63))).alias(name) for name in LOG_ORDER),
         F.to_json(F.struct("email_key", *POSITION)).alias("email"),
     )
-    schemas = "id string, email string", "msg_offset bigint, msg_partition bigint, email string"
+    schemas = "id string, email string", "accounts binary"
     remembered = (
-        ordered.mapInArrow(_last_per_account, ordered.schema)
-        .groupBy("id")
+        ordered.mapInArrow(lambda batches: map(_last_per_account, batches), ordered.schema)
+        .withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
+        .groupBy("bucket")
         .applyInPandasWithState(_exchange, *schemas, "append", GroupStateTimeout.NoTimeout)
         .select("id", F.inline(F.array(F.from_json("email", _EMAIL_SCHEMA))), F.lit(True).alias("remembered"))
     )
     return emails.withColumn("remembered", F.lit(False)).unionByName(remembered, allowMissingColumns=True)
 
 
-def _last_per_account(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        latest_first = batch.sort_by([(name, "descending") for name in LOG_ORDER])
-        yield latest_first.take(np.unique(latest_first["id"].dictionary_encode().indices, return_index=True)[1])
+def _last_per_account(*parts: pa.RecordBatch) -> pa.RecordBatch:
+    latest_first = pa.concat_batches(parts).sort_by([(name, "descending") for name in (*LOG_ORDER, "email")])
+    accounts = latest_first["id"].dictionary_encode(null_encoding="encode").indices
+    return latest_first.take(np.unique(accounts, return_index=True)[1])
+
+
+def _exchange(bucket: tuple[int], arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Hand out what was known of the accounts that arrive in a bucket, and keep the last email of each."""
+    known = arrived = pa.RecordBatch.from_pylist([], _BUCKET_SCHEMA)
+    if state.exists:
+        known = _unpack(*state.get)
+    for rows in arrivals:
+        arrived = _last_per_account(arrived, pa.record_batch(dict(rows.items()), schema=_BUCKET_SCHEMA))
+    state.update((_pack(_last_per_account(known, arrived)),))
+    yield known.filter(pc.is_in(known["id"], arrived["id"])).select(["id", "email"]).to_pandas(use_threads=False)
+
+
+def _pack(accounts: pa.RecordBatch) -> bytes:
+    packed, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(packed, accounts.schema, options=options) as writer:
+        writer.write_batch(accounts)
+    return packed.getvalue().to_pybytes()
 
 
-def _exchange(key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Hand out what was known of an account, and keep its last email."""
-    known = [tuple(state.get)] if state.exists else []
-    state.update(max([*known, *(tuple(row[1:]) for rows in arrivals for row in rows.to_numpy().tolist())]))
-    for *_, email in known:
-        yield pd.DataFrame({"id": key, "email": [email]})
+def _unpack(packed: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
 def _write_after_state(table: BatchTable, rows: DataFrame, batch: Batch) -> None:

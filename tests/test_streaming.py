@@ -400,6 +400,56 @@ def test_email_lookup(spark, odd, inbox, out, tmp_path):
     assert_rows(job.find(" N/A "), [entry for entry in entries if entry["email_key"] == "n/a"])
 
 
+def state_writes(job, inbox, tmp_path):
+    """Run a job over what is waiting, and count the state rows that it writes. Each is one call into Python."""
+    reports = []
+
+    class Reporting(Drain):
+        def wait(self, query):
+            super().wait(query)
+            reports.extend(query.recentProgress)
+
+    job.run(inbox.stream, Run(str(tmp_path / "checkpoint"), Reporting()))
+    return sum(operator.numRowsUpdated for report in reports for operator in report.stateOperators)
+
+
+def test_stored_users_share_state_rows_and_lose_only_their_own_entry(spark, inbox, out, tmp_path):
+    emails = {uid(n): f"{n}@mail.example" for n in range(6000)}
+    job = EmailLookup(spark, out)
+    job.build(spark.createDataFrame(list(emails.items()), "id string, email string").withColumn("username", F.lit("u")))
+    assert 0 < state_writes(job, inbox, tmp_path) < len(emails) / 5
+
+    for offset, changed in enumerate([{uid(1): "new@mail.example"}, {uid(n): None for n in range(0, 6000, 2)}]):
+        updates = ({"id": account, "email": email, "username": "u"} for account, email in changed.items())
+        inbox.add([message(offset + n, update) for n, update in enumerate(updates)])
+        assert 0 < state_writes(job, inbox, tmp_path) <= min(len(changed), len(emails) / 5)
+        emails |= changed
+        entries = [{"email_key": email, "id": account, "username": "u"} for account, email in emails.items() if email]
+        assert_rows(job.read(), entries)
+
+
+def test_changing_accounts_share_state_rows_and_keep_their_own_email(spark, inbox, out, tmp_path):
+    job, accounts = EmailChanges(spark, out), 6000
+    batches = [("a", range(accounts)), ("b", range(0, accounts, 2)), ("c", range(accounts))]
+    last, changes = {}, []
+    for number, (name, present) in enumerate(batches):
+        emails = {uid(n): f"{name}{n}@mail.example" for n in present}
+        updates = ({"id": account, "email": email} for account, email in emails.items())
+        inbox.add([message(2**60 + number * accounts + n, update) for n, update in enumerate(updates)])
+        assert 0 < state_writes(job, inbox, tmp_path) < accounts / 5
+        changes += [{"id": key, "old_email": last[key], "new_email": emails[key]} for key in emails if key in last]
+        last |= emails
+    assert_rows(job.read().select(*changes[0]), changes)
+
+
+def test_emails_are_remembered_when_a_restart_expects_more_accounts(spark, inbox, out, tmp_path):
+    for number, expected_accounts in enumerate((10**7, 10**9)):
+        inbox.add([message(20 * number + n, {"id": uid(n), "email": f"{number}@mail.example"}) for n in range(20)])
+        job = EmailLookup(spark, out, expected_accounts)
+        job.run(inbox.stream, Run(str(tmp_path / "checkpoint"), Drain()))
+    assert_rows(job.read().drop("username"), [{"email_key": "1@mail.example", "id": uid(n)} for n in range(20)])
+
+
 def test_lateness_router(spark, odd, inbox, out, tmp_path):
     job = LatenessRouter(spark, out)
     run_roughly(job.run, tmp_path, {inbox: thirds(odd.messages, in_order=True)})
